@@ -18,6 +18,7 @@ INFERRED_TYPES = ("bigint", "double", "boolean", "string")
 
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INFINITY = r"[+-]?(?i:inf|infinity)"
 _BOOLEAN = r"(?i:true|false)"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = rf"{_DATE}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?"
@@ -38,19 +39,23 @@ def _is(text: Column, pattern: str) -> Column:
 
 def present(text: Column) -> Column:
     """The text, or null if it is a null token."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    tokens = F.split(F.lit(",".join(NULL_TOKENS)), ",")
+    return F.when(~F.array_contains(tokens, text), text)
 
 
-def parse_as(text: Column, data_type: T.DataType) -> Column:
+def parse_as(text: Column, data_type: T.DataType, infinities: bool = False) -> Column:
     """The text as a value of ``data_type``, or null if it does not fit.
 
-    A time without an offset is UTC, whatever the session's zone.
+    A time without an offset is UTC, whatever the session's zone. With ``infinities``, a double
+    may also be spelled ``inf`` or ``Infinity``.
     """
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.TimestampType):
         zoned = F.when(_is(text, _CLOCK + _OFFSET), text)
         return zoned.when(_is(text, _CLOCK), F.concat(text, F.lit("Z"))).try_cast(data_type)
+    if infinities and isinstance(data_type, T.DoubleType):
+        return F.when(_is(text, f"(?:{_NUMBER}|{_INFINITY})"), text).try_cast(data_type)
     for family, pattern in _PATTERNS:
         if isinstance(data_type, family):
             return F.when(_is(text, pattern), text).try_cast(data_type)

@@ -15,12 +15,13 @@ from flightloom.plans.feed.listing import daily_key
 from flightloom.plans.feed.matching import apply_matches
 from flightloom.plans.feed.reports import DayReport, Outcome, finish_reports
 from flightloom.plans.feed.schemas import file_columns
-from flightloom.session import exact_names, run_concurrently
+from flightloom.session import differ_only_in_case, exact_names, run_concurrently, tuned
 from flightloom.sinks.day_table import DayTable
 from flightloom.sinks.named_files import write_named_files
 from flightloom.sources.feed import feed_days, read_files
 from flightloom.sources.records import align_records, parse_files, typed_fields
-from flightloom.storage import escape_glob, materialize
+from flightloom.sources.tables import parquet_schema
+from flightloom.storage import materialize
 
 # Files that lost their header turn every first record into column names. Such a day fails
 # like one with a broken file, instead of building a plan that never finishes.
@@ -82,15 +83,17 @@ def write_typed_days(
     ``write`` is called once per different schema, with ``ds``, `RECORD_ORDER` and the columns.
     """
     spark = parsed.sparkSession
-    groups, failures = _survey(parsed, as_struct(declared or T.StructType()))
 
     def load(columns: Columns) -> list[DayReport]:
-        days = groups[columns]
+        days, schema = groups[columns], _stored_schema(columns)
         records = align_records(parsed.where(F.col("ds").isin(days)), [name for name, _ in columns])
         order = F.struct("file_key", "record_no").alias(RECORD_ORDER)
-        return list(write(records.select("ds", order, *typed_fields(_stored_schema(columns))), days))
+        typed = records.select("ds", order, *typed_fields(schema, infinities=True))
+        with exact_names(spark, differ_only_in_case(typed.columns)):
+            return list(write(typed, days))
 
-    with exact_names(spark):
+    with tuned(spark):
+        groups, failures = _survey(parsed, as_struct(declared or T.StructType()))
         written = run_concurrently(spark, load, groups)
     return failures + [report for reports in written for report in reports]
 
@@ -158,32 +161,29 @@ def read_compacted(
 
     A column that a day lacks is null, and so is a value that does not fit.
     """
-    wanted = as_struct(schema)
+    wanted, day_field = as_struct(schema), T.StructField("ds", T.DateType())
     table = DayTable(spark, root, "ds")
     days = sorted(set(table.days()) if days is None else set(table.days()).intersection(days))
 
-    def stored_schema(day: date) -> T.StructType:
-        return spark.read.parquet(escape_glob(table.folder(day))).schema
-
-    def read(stored: T.StructType, alike: list[date]) -> DataFrame:
-        with_day = T.StructType([T.StructField("ds", T.DateType()), *stored])
+    def read(stored: T.StructType) -> DataFrame:
+        with_day = T.StructType([day_field, *stored])
         places = {name: f"_{place}" for place, name in enumerate(stored.names)}
-        rows = DayTable(spark, root, "ds", with_day).read(alike).toDF("ds", *places.values())
         values = [
             convert(F.col(places[field.name]), stored[field.name].dataType, field.dataType)
             if field.name in places
             else F.lit(None).cast(field.dataType)
             for field in wanted
         ]
-        converted = rows.select("ds", *values).toDF("ds", *wanted.names)
-        # Names that differ only in case can be scanned only while the setting is on.
-        clash = len({name.lower() for name in with_day.names}) < len(with_day)
-        return materialize(converted) if clash else converted
-
-    with exact_names(spark):
-        groups = defaultdict(list)
-        for day, stored in zip(days, run_concurrently(spark, stored_schema, days)):
-            groups[stored].append(day)
-        frames = [read(stored, alike) for stored, alike in groups.items()]
-    no_rows = T.StructType([T.StructField("ds", T.DateType()), *wanted])
-    return union_all(frames or [empty_frame(spark, no_rows)])
+        clash = differ_only_in_case(with_day.names)
+        with exact_names(spark, clash):
+            rows = DayTable(spark, root, "ds", with_day).read(groups[stored])
+            rows = rows.toDF("ds", *places.values()).select("ds", *values).toDF("ds", *wanted.names)
+            # Names that differ only in case can be scanned only inside this block.
+            return materialize(rows) if clash else rows
+
+    groups = defaultdict(list)
+    schemas = run_concurrently(spark, lambda day: parquet_schema(spark, table.folder(day)), days)
+    for day, stored in zip(days, schemas):
+        groups[stored].append(day)
+    frames = [read(stored) for stored in groups]
+    return union_all(frames or [empty_frame(spark, T.StructType([day_field, *wanted]))])

@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from flightloom.errors import NoDataFilesError
 from flightloom.functions.keys import dataset_prefix, output_key
-from flightloom.operators.relational import empty_frame, named, union_all
+from flightloom.operators.relational import empty_frame, union_all
 from flightloom.plans.feed.compaction import RECORD_ORDER, write_typed_days
 from flightloom.plans.feed.listing import COPY_DATASET, copy_key
 from flightloom.plans.feed.reports import DayReport, Outcome, broken_files, finish_reports
-from flightloom.session import exact_names, run_concurrently
+from flightloom.session import differ_only_in_case, exact_names, tuned
 from flightloom.sinks.csv import csv_text
 from flightloom.sinks.named_files import write_named_files
 from flightloom.sources.feed import feed_days, list_files, read_files
 from flightloom.sources.records import explode_cells, explode_records, parse_files
+from flightloom.sources.tables import parquet_schema
 from flightloom.storage import escape_glob, join_path, materialize
 
+SHOWN_RECORDS = 5
+
 _DESCRIPTION_SCHEMA = (
     "ds date, file_name string, column_no int, column_name string, column_type string, "
     "row_count bigint, filled_count bigint"
@@ -31,7 +34,8 @@ _DESCRIPTION_SCHEMA = (
 
 def latest_keys(files: DataFrame) -> dict[date, str]:
     """The greatest key of each day, found without opening a file."""
-    return dict(files.groupBy("ds").agg(F.max("file_key")).collect())
+    with tuned(files.sparkSession):
+        return dict(files.groupBy("ds").agg(F.max("file_key")).collect())
 
 
 def _parse_latest(
@@ -43,7 +47,7 @@ def _parse_latest(
 
 
 def inspect_latest(
-    spark: SparkSession, source: str, day: date | None = None, shown_records: int = 5
+    spark: SparkSession, source: str, day: date | None = None, shown_records: int = SHOWN_RECORDS
 ) -> DataFrame:
     """The name, record count and first records of the newest file of ``day``, or of every day.
 
@@ -158,23 +162,24 @@ def describe_conversions(
     """Read back what `convert_latest` wrote: each column's stored type and filled values."""
 
     def describe(report: DayReport) -> DataFrame:
-        stored = spark.read.parquet(escape_glob(join_path(destination, report.output_key)))
-        counts = stored.agg(
-            F.count("*").alias("row_count"),
-            F.array(*(F.count(named(name)) for name in stored.columns)).alias("filled"),
-        )
-        return counts.select("row_count", F.posexplode("filled").alias("place", "filled")).select(
+        path = join_path(destination, report.output_key)
+        schema = parquet_schema(spark, path)
+        places = [f"_{place}" for place in range(len(schema))]
+        clash = differ_only_in_case(schema.names)
+        with exact_names(spark, clash):
+            stored = spark.read.schema(schema).parquet(escape_glob(path)).toDF(*places)
+            counts = stored.agg(F.count("*"), F.array(*map(F.count, places))).toDF("rows", "filled")
+            counts = materialize(counts) if clash else counts
+        types = [column.dataType.simpleString() for column in schema]
+        return counts.select("rows", F.posexplode("filled").alias("place", "filled")).select(
             F.lit(report.day).alias("ds"),
             F.lit(report.file_key.rpartition("/")[2]).alias("file_name"),
             (F.col("place") + 1).alias("column_no"),
-            F.get(F.lit(stored.columns), "place").alias("column_name"),
-            F.get(F.lit([kind for _, kind in stored.dtypes]), "place").alias("column_type"),
-            "row_count",
+            F.get(F.lit(schema.names), "place").alias("column_name"),
+            F.get(F.lit(types), "place").alias("column_type"),
+            F.col("rows").alias("row_count"),
             F.col("filled").alias("filled_count"),
         )
 
     written = [report for report in reports if report.outcome is Outcome.WRITTEN]
-    if not written:
-        return empty_frame(spark, _DESCRIPTION_SCHEMA)
-    with exact_names(spark):
-        return materialize(union_all(run_concurrently(spark, describe, written)))
+    return union_all([*map(describe, written)] or [empty_frame(spark, _DESCRIPTION_SCHEMA)])

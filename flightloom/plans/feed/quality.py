@@ -108,7 +108,9 @@ def reconcile_flights(files: DataFrame, flights: DataFrame) -> DataFrame:
     stacked and counted instead of joined, so repeated rows never multiply.
     """
     schema = as_struct("flight_number string, departure_time timestamp, status string")
-    reported = align_records(parse_files(files), schema.names).select(*typed_fields(schema))
+    # Filters stay above a generator, so each time is parsed once instead of once per condition.
+    typed_once = F.inline(F.array(F.struct(*typed_fields(schema))))
+    reported = align_records(parse_files(files), schema.names).select(typed_once)
     both = reported.withColumn("in_feed", F.lit(True)).unionByName(
         flights.select(*schema.names, F.lit(False).alias("in_feed"))
     )

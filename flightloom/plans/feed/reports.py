@@ -35,7 +35,7 @@ class DayReport:
     """The key under the destination, if the output is a single named file."""
 
     reason: str | None = None
-    """Why the day failed."""
+    """Why the day failed, or why it had to be written."""
 
 
 def finish_reports(days: Iterable[date], reports: Iterable[DayReport]) -> list[DayReport]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightloom.operators.relational import as_struct
 from flightloom.plans.feed.reports import broken_files, quarantine_table
 from flightloom.plans.mart.publishing import publish_mart
+from flightloom.session import tuned
 from flightloom.sinks.day_table import DayTable
 from flightloom.sources.feed import read_files
 from flightloom.sources.records import align_records, parse_files, typed_fields
@@ -65,7 +66,7 @@ def publish_from_feed(
     schema = as_struct(_MESSAGE_SCHEMA)
     aligned = align_records(parse_files(read_files(spark, source)), schema.names, keep_files=True)
     origin = ["ds", "file_key", "fault", "record_no"]
-    with cached(aligned.select(*origin, *typed_fields(schema))) as messages:
+    with tuned(spark), cached(aligned.select(*origin, *typed_fields(schema))) as messages:
         table = publish_mart(last_reports(messages), airports, destination, loaded_at=loaded_at)
         quarantine_table(spark, quarantine).replace_all(broken_files(messages))
         incomplete = F.exists(F.array(*map(F.isnull, _REQUIRED)), lambda missing: missing)

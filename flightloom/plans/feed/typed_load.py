@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from flightloom.operators.relational import as_struct, union_all
 from flightloom.plans.feed.reports import broken_files, quarantine_table
+from flightloom.session import tuned
 from flightloom.sinks.day_table import DayTable
 from flightloom.sources.feed import feed_days, read_files
 from flightloom.sources.records import align_records, parse_files, typed_fields
@@ -77,7 +78,7 @@ def load_typed(
     days = feed_days(spark, source) if days is None else list(days)
     parsed = parse_files(read_files(spark, source, days))
     columns = ["ds", "file_key", "record_no", "typed.*"]
-    with cached(check_records(parsed, as_struct(schema))) as checked:
+    with tuned(spark), cached(check_records(parsed, as_struct(schema))) as checked:
         fitting = checked.where(F.isnotnull("record_no") & F.isnull("bad_column")).select(*columns)
         others = checked.where(F.isnotnull("bad_column")).select(*columns, "bad_column", "original")
         load = TypedLoad(

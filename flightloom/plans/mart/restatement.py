@@ -19,7 +19,7 @@ from flightloom.storage import materialize
 
 def counts_table(spark: SparkSession, root: str) -> DayTable:
     """The stored status counts, one file per day."""
-    return DayTable(spark, root, "observation_dt", COUNT_SCHEMA, summary=True, sort_keys=MART_ORDER)
+    return DayTable(spark, root, "observation_dt", COUNT_SCHEMA, sort_keys=MART_ORDER)
 
 
 def store_counts(flights: DataFrame, root: str) -> DayTable:

@@ -1,8 +1,9 @@
 """Creating a Spark session and reading its settings."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,29 +12,46 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed. Every job gives the same rows without them.
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Unlike the default INT96, this type has the statistics that let time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Feed files hold a few kilobytes; the default would start a task for every 32 of them.
-    "spark.sql.files.openCostInBytes": "256k",
-    # A file stream checks each batch's files with one task per file, up to this many.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 CONCURRENT_JOBS = 8
 
+_CASE_SENSITIVITY = RLock()
+
+
+def speed_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that suit these jobs. They affect only speed, never the rows."""
+    return {
+        # Unlike the default INT96, this type has the statistics that let time filters skip data.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Feed files hold a few kilobytes; the default would start a task for every 32 of them.
+        "spark.sql.files.openCostInBytes": "64k",
+        # Listing starts a task per folder, and a file stream one per file, up to this many.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+        # Creating a file takes longer than filling a small one, so small days are written
+        # side by side instead of being gathered into one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+        # The JVM only ever interprets larger methods; Spark can split them instead.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
 
 def build_session(
     name: str = "flightloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName(name).config(
-        map={**RECOMMENDED_SETTINGS, **(settings or {})}
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with `speed_settings`, where neither ``settings`` nor the cluster says otherwise."""
+    builder = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _unset(spark, speed_settings(spark)).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -57,10 +75,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like `session_settings`, but whatever the user has set stays as it is."""
+    return session_settings(spark, _unset(spark, settings))
+
+
+def tuned(spark: SparkSession) -> AbstractContextManager:
+    """Use the `speed_settings` inside the block, in a session that was built elsewhere."""
+    return session_defaults(spark, speed_settings(spark))
+
+
+def differ_only_in_case(names: Collection[str]) -> bool:
+    """Whether Spark would by default mistake two of these distinct names for one."""
+    return len({name.lower() for name in names}) < len(names)
+
+
 @contextmanager
-def exact_names(spark: SparkSession) -> Iterator[None]:
-    """Tell ``status`` from ``Status`` inside the block, as a CSV header does."""
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+def exact_names(spark: SparkSession, needed: bool = True) -> Iterator[None]:
+    """Tell ``status`` from ``Status`` inside the block, as a CSV header does.
+
+    The setting holds for the whole session, so such blocks take turns and should be rare.
+    """
+    if not needed:
+        yield
+        return
+    with _CASE_SENSITIVITY, session_settings(spark, {"spark.sql.caseSensitive": "true"}):
         yield
 
 

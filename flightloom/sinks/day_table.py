@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from flightloom.functions.times import day_key, month_key
 from flightloom.operators.relational import as_struct, ascending, empty_frame, filter_days, named
-from flightloom.session import run_concurrently, shuffle_partitions
+from flightloom.session import run_concurrently, tuned
 from flightloom.storage import Files, escape_glob, join_path
 
 Day = date | None
@@ -34,14 +35,11 @@ class DayTable:
     day_column: str
 
     schema: T.StructType | str | None = None
-    """The columns, including the day. Without it, reading takes them from the files."""
+    """The columns, including the day. Reading needs them, and writing casts to them."""
 
     by_month: bool = False
     """Use ``month_key=yyyyMM/day_key=yyyyMMdd`` folders instead of ``<day_column>=<day>``."""
 
-    summary: bool = False
-    """The rows are aggregates, few enough for one file a day. Otherwise size decides."""
-
     sort_keys: Sequence[str] = ()
     """The order of rows within each file, nulls last."""
 
@@ -78,12 +76,15 @@ class DayTable:
         stored = self.days()
         wanted = set(stored if days is None else days)
         folders = [escape_glob(self.folder(day)) for day in stored if day in wanted]
-        reader = self.spark.read.format(self.file_format).options(basePath=self.root, **self.options)
-        keys = MONTH_KEYS if self.by_month else ()
-        columns = as_struct(self.schema) if self.schema else reader.load(folders).drop(*keys).schema
-        schema = T.StructType([*(T.StructField(key, T.StringType()) for key in keys), *columns])
-        rows = reader.schema(schema).load(folders) if folders else empty_frame(self.spark, schema)
-        return rows.select(*map(named, (schema if with_keys else columns).names))
+        keys = [T.StructField(key, T.StringType()) for key in MONTH_KEYS if self.by_month]
+        schema = T.StructType([*keys, *self._columns])
+        if folders:
+            reader = self.spark.read.format(self.file_format).schema(schema)
+            with tuned(self.spark):
+                rows = reader.options(basePath=self.root, **self.options).load(folders)
+        else:
+            rows = empty_frame(self.spark, schema)
+        return rows.select(*map(named, (schema if with_keys else self._columns).names))
 
     def scope(
         self, source: DataFrame, time_column: str, days: Iterable[date] | None
@@ -100,6 +101,7 @@ class DayTable:
         Spark alone would leave the old rows of a day that has no new ones. Such a day shows
         by still having a file from before the write, which saves a second pass over ``rows``.
         """
+        rows = self._conform(rows)
         files = Files(self.spark)
         intended = set(days)
         folders = [self.folder(day) for day in self.days() if day in intended] if intended else []
@@ -116,7 +118,22 @@ class DayTable:
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to its days. A batch that is written again replaces itself."""
-        self._write(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+        self._write(self._conform(rows).withColumn("batch_id", F.lit(batch_id)), "batch_id")
+
+    @cached_property
+    def _columns(self) -> T.StructType:
+        if self.schema is None:
+            raise ValueError(f"the table at {self.root} was opened without a schema")
+        return as_struct(self.schema)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """Files with other types than the table's could not be read back."""
+        if self.schema is None:
+            return rows
+        found = {column.name: column.dataType for column in rows.schema}
+        return rows.withColumns(
+            {c.name: named(c.name).cast(c.dataType) for c in self._columns if found[c.name] != c.dataType}
+        )
 
     @property
     def _folder_keys(self) -> Sequence[str]:
@@ -127,14 +144,12 @@ class DayTable:
 
     def _write(self, rows: DataFrame, *subfolders: str) -> None:
         day = self.day_column
-        if self.summary:
-            rows = rows.repartition(shuffle_partitions(self.spark), day)
-        else:
-            # Adaptive execution gathers small days and splits large ones over many tasks.
-            rows = rows.hint("rebalance", day)
+        # Adaptive execution makes one file of a small day and splits a large one over many tasks.
+        rows = rows.hint("rebalance", day)
         if self.by_month:
             rows = rows.withColumns({"month_key": month_key(day), "day_key": day_key(day)})
         keys = [*self._folder_keys, *subfolders]
         ordered = rows.sortWithinPartitions(*keys, *ascending(self.sort_keys))
         writer = self._writer(ordered).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*keys).save(self.root)
+        with tuned(self.spark):
+            writer.partitionBy(*keys).save(self.root)

@@ -45,7 +45,7 @@ class Journal:
     def recover(self) -> None:
         """Finish a commit that an earlier run began. Its folders stay, marked as done."""
         files = Files(self.spark)
-        for name in list(files.names(self.folder)):
+        for name in files.names(self.folder):
             plan, done = (join_path(self.folder, name, file) for file in ("plan.json", "done"))
             if files.exists(plan) and not files.exists(done):
                 self._carry_out(json.loads(files.read_text(plan)))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from flightloom.operators.relational import ascending, empty_frame
-from flightloom.session import run_concurrently, shuffle_partitions
+from flightloom.session import run_concurrently, shuffle_partitions, tuned
 from flightloom.storage import Files, join_path
 
 _COMPRESSION = {"parquet": "snappy", "text": "none"}
@@ -43,7 +43,8 @@ def write_named_files(
             .sortWithinPartitions(day_column, *ascending(sort_keys))
             .drop(*omit)
         )
-        writer(ordered).partitionBy(day_column).save(staging.path)
+        with tuned(spark):
+            writer(ordered).partitionBy(day_column).save(staging.path)
         unwritten = [folder for folder in staged.values() if not files.exists(folder)]
         if unwritten:
             blank = empty_frame(spark, ordered.drop(day_column).schema).coalesce(1)

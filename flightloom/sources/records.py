@@ -113,14 +113,15 @@ def align_records(parsed: DataFrame, names: Sequence[str], keep_files: bool = Fa
     found = F.array(*(F.array_position("header", name) for name in names))
     places = F.transform(found, lambda place: place - 1).cast("array<int>")
     records = explode_records(parsed.withColumn("places", places), keep_files)
-    texts = [present(F.get("fields", F.get("places", index))) for index in range(len(names))]
-    return records.withColumn("texts", F.array(*texts)).drop("places")
+    # An expression per column would make the generated loop too large for the JIT compiler.
+    texts = F.transform("places", lambda place: present(F.get("fields", place)))
+    return records.withColumn("texts", texts).drop("places")
 
 
-def typed_fields(schema: T.StructType) -> list[Column]:
+def typed_fields(schema: T.StructType, infinities: bool = False) -> list[Column]:
     """The columns of ``schema`` for rows that `align_records` aligned to its names."""
     return [
-        parse_as(F.get("texts", index), field.dataType).alias(field.name)
+        parse_as(F.get("texts", index), field.dataType, infinities).alias(field.name)
         for index, field in enumerate(schema)
     ]
 

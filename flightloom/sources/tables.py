@@ -1,7 +1,10 @@
-"""A folder that holds each warehouse table as ``<name>.parquet``."""
+"""Parquet tables, such as a folder that holds each warehouse table as ``<name>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from flightloom.session import exact_names
 from flightloom.storage import escape_glob, join_path
 
 
@@ -13,3 +16,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
     return [load_table(spark, data_dir, name) for name in names]
+
+
+def parquet_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns stored at ``path``, even if some of their names differ only in case."""
+    try:
+        return spark.read.parquet(escape_glob(path)).schema
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+    with exact_names(spark):
+        return spark.read.parquet(escape_glob(path)).schema

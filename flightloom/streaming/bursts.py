@@ -30,7 +30,7 @@ def burst_table(spark: SparkSession, root: str) -> DayTable:
         "departure_airport string, first_departure timestamp, last_departure timestamp, "
         "flight_count bigint, last_dt date"
     )
-    return DayTable(spark, root, "last_dt", schema, summary=True, sort_keys=_SPAN)
+    return DayTable(spark, root, "last_dt", schema, sort_keys=_SPAN)
 
 
 def _touched_spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:

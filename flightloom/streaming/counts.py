@@ -49,7 +49,7 @@ def stream_mart(
 def closed_day_table(spark: SparkSession, root: str) -> DayTable:
     """The counts that `stream_closed_days` keeps."""
     schema = f"{COUNT_SCHEMA}, late_count bigint"
-    return DayTable(spark, root, "observation_dt", schema, summary=True, sort_keys=MART_ORDER)
+    return DayTable(spark, root, "observation_dt", schema, sort_keys=MART_ORDER)
 
 
 def late_flight_table(spark: SparkSession, root: str, flight_schema: T.StructType) -> DayTable:
@@ -91,7 +91,7 @@ def window_table(spark: SparkSession, root: str) -> DayTable:
         "window_start timestamp, departure_airport string, update_count bigint, "
         "delayed_count bigint, cancelled_count bigint, window_dt date"
     )
-    return DayTable(spark, root, "window_dt", schema, summary=True, sort_keys=_WINDOW_KEYS)
+    return DayTable(spark, root, "window_dt", schema, sort_keys=_WINDOW_KEYS)
 
 
 def stream_windows(

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.operators.joins import equi_join
-from flightloom.operators.relational import distinct_days
-from flightloom.session import session_settings
+from flightloom.operators.relational import distinct_days, empty_frame
+from flightloom.session import session_defaults, tuned
 from flightloom.sinks.day_table import Day, DayTable
 from flightloom.sinks.journal import Journal
 from flightloom.sources.feed import ANY_FILE_AGE
@@ -46,14 +46,19 @@ def start_stream(
     """
     spark = rows.sparkSession
     trigger = {"availableNow": True} if until_caught_up else {"processingTime": REFRESH_INTERVAL}
+
+    def in_own_session(batch: DataFrame, batch_id: int) -> None:
+        """A batch belongs to a copy of the session in which adaptive execution may be off."""
+        with tuned(spark):
+            handle(empty_frame(spark, batch.schema).union(batch), batch_id)
+
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        .foreachBatch(in_own_session)
         .option("checkpointLocation", join_path(checkpoint, "progress"))
         .trigger(**trigger)
     )
-    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-    with session_settings(spark, settings):
+    with session_defaults(spark, _STATE_SETTINGS):
         return writer.start()
 
 
