@@ -31,8 +31,6 @@ class Files:
         self._jvm = spark.sparkContext._jvm
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._file_tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        self._text_tools = getattr(self._jvm, "org.apache.commons.lang3.StringUtils")
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         located = self._path(path)
@@ -53,9 +51,7 @@ class Files:
         system, located = self._locate(folder)
         if not system.exists(located):
             return []
-        # Joined in the JVM, because every call from Python into it takes time.
-        paths = self._text_tools.join(self._file_tools.stat2Paths(system.listStatus(located)), "\0\0")
-        return [path.rpartition("/")[2] for path in paths.split("\0\0") if path]
+        return [status.getPath().getName() for status in system.listStatus(located)]
 
     def first_data_file(self, folder: str) -> str | None:
         """The path of any entry of ``folder`` that is neither a marker nor hidden."""
