@@ -17,14 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.errors import FlightloomError
 from flightloom.functions.times import ONE_DAY, as_utc, whole_days
-from flightloom.plans.feed import compaction, latest, typed_load
+from flightloom.operators.relational import preview
+from flightloom.plans.catalog import REPORTS
+from flightloom.plans.feed import compaction, conversion, latest, typed_load
+from flightloom.plans.feed.matching import match_columns
 from flightloom.plans.feed.reports import DayReport, Outcome
 from flightloom.plans.flights import transfers
 from flightloom.plans.flights.store import FlightStore
 from flightloom.plans.mart import databases, late_rows, publishing, status
 from flightloom.session import build_session
 from flightloom.sources.database import DEFAULT_READERS, Database
+from flightloom.sources.pieces import read_pieces
+from flightloom.streaming import bursts, counts, current_status, follow_ups
 from flightloom.streaming import feed as feed_streams
+from flightloom.streaming.runner import await_all, stream_table
 
 Job = Callable[[SparkSession, argparse.Namespace], list[DayReport] | None]
 
@@ -52,12 +58,17 @@ _OPTIONS = {
     "flights-table": dict(default="flights", help="default: %(default)s"),
     "airports-table": dict(default="airports", help="default: %(default)s"),
     "readers": dict(type=int, default=DEFAULT_READERS, help="connections; default: %(default)s"),
-    "day": dict(type=date.fromisoformat, help="yyyy-MM-dd; default: every day"),
+    "day": dict(type=date.fromisoformat, help="yyyy-MM-dd; default: the newest"),
     "days": dict(type=date.fromisoformat, nargs="+", help="yyyy-MM-dd ...; default: every day"),
     "start": dict(type=datetime.fromisoformat, help="inclusive, in UTC; default: yesterday"),
     "end": dict(type=datetime.fromisoformat, help="exclusive, in UTC; default: a day after start"),
     "loaded-at": dict(type=datetime.fromisoformat, help="the load stamp; default: now"),
     "schema": dict(help="declared column types, such as 'message_id bigint, gate string'"),
+    "late-destination": dict(required=True, help="the folder for flights that came too late"),
+    "tables": dict(required=True, help="a folder that holds each table as <name>.parquet"),
+    "name": dict(required=True, choices=REPORTS, metavar="NAME", help="see the command 'reports'"),
+    "save-to": dict(help="a new folder for the result as Parquet; default: show its first rows"),
+    "match-columns": dict(action="store_true", help="recognise renamed columns by their values"),
     "until-caught-up": dict(action="store_true", help="stop instead of waiting for more files"),
 }
 
@@ -83,6 +94,14 @@ def _tables(spark: SparkSession, *paths: str) -> list[DataFrame]:
     return [spark.read.parquet(path) for path in paths]
 
 
+def _arriving(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_table(spark, folder, spark.read.parquet(folder).schema)
+
+
+def _following(args: argparse.Namespace) -> tuple[str, str, bool]:
+    return args.destination, args.checkpoint, args.until_caught_up
+
+
 def _print_report(report: DayReport) -> None:
     known = {name: value for name, value in asdict(report).items() if value is not None}
     print(json.dumps(known, default=str, ensure_ascii=False), flush=True)
@@ -91,9 +110,9 @@ def _print_report(report: DayReport) -> None:
 @_command("source", "day")
 def _inspect_latest(spark, args):
     """Show the name, size and first records of the newest file of the feed or of one day."""
-    rows = latest.inspect_latest(spark, args.source, args.day)
-    newest = rows if args.day else rows.where("newest_overall")
-    newest.show(latest.SHOWN_RECORDS * compaction.MAX_COLUMNS, truncate=80)
+    day = args.day or latest.newest_day(spark, args.source)
+    cells = latest.inspect_latest(spark, args.source, day)
+    cells.show(latest.SHOWN_RECORDS * conversion.MAX_COLUMNS, truncate=80)
 
 
 @_command("source", "destination", "namespace", "days")
@@ -108,10 +127,12 @@ def _convert_latest(spark, args):
     return latest.convert_latest(spark, args.source, args.destination, args.namespace, args.days)
 
 
-@_command("source", "destination", "days", "schema")
+@_command("source", "destination", "days", "schema", "match-columns")
 def _compact(spark, args):
     """Merge each day's files into a Parquet folder."""
-    return compaction.compact_days(spark, args.source, args.destination, args.days, args.schema)
+    source, days = args.source, args.days
+    matches = match_columns(read_pieces(spark, source, days)) if args.match_columns else None
+    return compaction.compact_days(spark, source, args.destination, days, args.schema, matches)
 
 
 @_command("source", "destination", "namespace", "days", "schema")
@@ -131,9 +152,8 @@ def _load_typed(spark, args):
 @_command("source", "destination", "checkpoint", "until-caught-up", "schema")
 def _follow_compact(spark, args):
     """Keep compacting the days that get new files."""
-    places = args.source, args.destination, args.checkpoint
-    query = feed_streams.stream_compact(spark, *places, args.until_caught_up, _print_report, args.schema)
-    query.awaitTermination()
+    options = *_following(args), _print_report, args.schema
+    feed_streams.stream_compact(spark, args.source, *options).awaitTermination()
 
 
 @_command("source", "destination", "namespace", "checkpoint", "until-caught-up")
@@ -154,14 +174,15 @@ def _follow_append(spark, args):
 @_command("flights", "start", "end")
 def _status_counts(spark, args):
     """Show an interval's first ten counts by airport and status."""
-    status.status_counts(spark.read.parquet(args.flights), *_interval(args)).show(10, truncate=False)
+    rows = status.status_counts(spark.read.parquet(args.flights), *_interval(args))
+    preview(rows, 10).show(truncate=False)
 
 
 @_command("flights", "airports", "start", "end")
 def _status_mart(spark, args):
     """Show an interval's first ten mart rows."""
     tables = _tables(spark, args.flights, args.airports)
-    status.status_mart(*tables, *_interval(args)).show(10, truncate=False)
+    preview(status.status_mart(*tables, *_interval(args)), 10).show(truncate=False)
 
 
 @_command("flights", "airports", "destination", "start", "end", "loaded-at")
@@ -230,6 +251,64 @@ def _merge_updates(spark, args):
     FlightStore(spark, args.destination).merge(spark.read.parquet(args.updates))
 
 
+@_command("flights", "airports", "destination", "checkpoint", "until-caught-up")
+def _follow_mart(spark, args):
+    """Keep the mart current as flights arrive."""
+    sources = _arriving(spark, args.flights), lambda: spark.read.parquet(args.airports)
+    counts.stream_mart(*sources, *_following(args)).awaitTermination()
+
+
+@_command("flights", "destination", "late-destination", "checkpoint", "until-caught-up")
+def _follow_closed_days(spark, args):
+    """Count arriving flights into days that close at midnight, and set later ones aside."""
+    places = args.destination, args.late_destination, args.checkpoint
+    flights = _arriving(spark, args.flights)
+    await_all(counts.stream_closed_days(flights, *places, args.until_caught_up))
+
+
+@_command("flights", "destination", "checkpoint", "until-caught-up")
+def _follow_bursts(spark, args):
+    """Group arriving cancellations into bursts."""
+    bursts.stream_bursts(_arriving(spark, args.flights), *_following(args)).awaitTermination()
+
+
+@_command("updates", "destination", "checkpoint", "until-caught-up")
+def _follow_statuses(spark, args):
+    """Keep a table of each flight's current status."""
+    updates = _arriving(spark, args.updates)
+    current_status.stream_statuses(updates, *_following(args)).awaitTermination()
+
+
+@_command("updates", "destination", "checkpoint", "until-caught-up")
+def _follow_windows(spark, args):
+    """Keep counts of each airport's updates in sliding hours."""
+    counts.stream_windows(_arriving(spark, args.updates), *_following(args)).awaitTermination()
+
+
+@_command("flights", "updates", "destination", "checkpoint", "until-caught-up")
+def _follow_delays(spark, args):
+    """Keep track of which delayed flights got an update within two hours."""
+    sources = _arriving(spark, args.flights), _arriving(spark, args.updates)
+    follow_ups.stream_follow_ups(*sources, *_following(args)).awaitTermination()
+
+
+@_command()
+def _reports(spark, args):
+    """List the reports."""
+    for name, report in REPORTS.items():
+        print(f"{name:28}{report.__doc__.splitlines()[0]}")
+
+
+@_command("name", "tables", "save-to")
+def _report(spark, args):
+    """Run one report on a folder of tables."""
+    rows = REPORTS[args.name](spark, args.tables)
+    if args.save_to:
+        rows.write.parquet(args.save_to)
+    else:
+        rows.show(truncate=80)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flightloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

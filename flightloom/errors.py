@@ -9,6 +9,10 @@ class NoDataFilesError(FlightloomError):
     """The feed, or the requested day of it, has no data file."""
 
 
+class BrokenFileError(FlightloomError):
+    """A file that had to be read is not sound CSV."""
+
+
 class PartialDayError(FlightloomError, ValueError):
     """An interval that must cover whole UTC days does not."""
 

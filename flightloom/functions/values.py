@@ -4,6 +4,9 @@ Spark's own casts are too lenient for this (they read ``12D`` as a number and ``
 boolean), so text must match a pattern before it is cast.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +20,7 @@ NULL_TOKENS = (
 INFERRED_TYPES = ("bigint", "double", "boolean", "string")
 
 _INTEGER = r"[+-]?[0-9]++"
+_SURELY_LONG = r"[+-]?[0-9]{1,18}+"
 _NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INFINITY = r"[+-]?(?i:inf|infinity)"
 _BOOLEAN = r"(?i:true|false)"
@@ -37,10 +41,14 @@ def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def is_missing(text: Column) -> Column:
+    """Whether the text is null or a null token. Never null."""
+    return F.coalesce(text.isin(*NULL_TOKENS), F.lit(True))
+
+
 def present(text: Column) -> Column:
     """The text, or null if it is a null token."""
-    tokens = F.split(F.lit(",".join(NULL_TOKENS)), ",")
-    return F.when(~F.array_contains(tokens, text), text)
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def parse_as(text: Column, data_type: T.DataType, infinities: bool = False) -> Column:
@@ -71,13 +79,29 @@ def convert(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
     return parse_as(value.cast("string"), wanted)
 
 
-def narrowest_type(values: Column) -> Column:
-    """The name of the narrowest type for an array of non-null texts; null if it is empty."""
+def narrowest_type(records: Column, place: Column) -> Column:
+    """The name of the narrowest type for field ``place`` of all records; null if none has a value.
+
+    Each type is given up at the first value that it cannot hold, so text columns cost little.
+    """
+    null_token = "|".join(map(re.escape, NULL_TOKENS))
+
+    def all_fit(pattern: str, also: Callable[[Column], Column] | None = None) -> Column:
+        def fits(fields: Column) -> Column:
+            text = F.coalesce(F.get(fields, place), F.lit(""))
+            matches = _is(text, f"(?:{pattern}|{null_token})")
+            return matches | also(text) if also else matches
+
+        return F.forall(records, fits)
+
+    def is_long(text: Column) -> Column:
+        return parse_as(text, T.LongType()).isNotNull()
+
     return (
-        F.when(F.size(values) == 0, None)
-        .when(F.forall(values, lambda text: parse_as(text, T.LongType()).isNotNull()), "bigint")
-        .when(F.forall(values, lambda text: _is(text, _NUMBER)), "double")
-        .when(F.forall(values, lambda text: _is(text, _BOOLEAN)), "boolean")
+        F.when(all_fit(""), None)
+        .when(all_fit(_SURELY_LONG, is_long), "bigint")
+        .when(all_fit(_NUMBER), "double")
+        .when(all_fit(_BOOLEAN), "boolean")
         .otherwise("string")
     )
 

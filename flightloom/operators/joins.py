@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from flightloom.operators.relational import named
 from flightloom.operators.skew import find_hot_keys, is_hot
 from flightloom.session import shuffle_partitions
 
@@ -13,6 +15,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SALT = "_salt"
 
+# Salts reach tasks by hash, so with only one each, some tasks would get many and others none.
+_SALTS_PER_TASK = 8
+
 
 def equi_join(
     left: DataFrame,
@@ -42,8 +47,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left or full join that spreads each hot key of ``left`` over many tasks.
 
-    Only the partners of hot keys are copied. The salt is the row's input partition, which
-    also separates identical rows and comes out the same when a lost task runs again.
+    Only the partners of hot keys are copied. The salt is a hash of the row and of its input
+    partition, so it separates identical rows too and is the same when a lost task runs again.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"a salted join is 'inner', 'left' or 'full', not {how!r}")
@@ -51,8 +56,10 @@ def salted_join(
     if not hot_keys:
         return equi_join(left, right, keys, how, match_nulls)
 
-    salt_count = shuffle_partitions(left.sparkSession)
-    salt = F.when(is_hot(keys, hot_keys), F.spark_partition_id() % salt_count).otherwise(0)
+    salt_count = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
+    values = [named(c.name) for c in left.schema if isinstance(c.dataType, T.AtomicType)]
+    scatter = F.pmod(F.hash(F.spark_partition_id(), *values), salt_count)
+    salt = F.when(is_hot(keys, hot_keys), scatter).otherwise(0)
     right_keys = [F.col(key).try_cast(left.schema[key].dataType) for key in keys]
     last_salt = F.when(is_hot(right_keys, hot_keys), salt_count - 1).otherwise(0)
     copies = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -22,6 +22,19 @@ def _combine(items: Sequence[Item], pair: Callable[[Item, Item], Item]) -> Item:
     return pair(_combine(items[:middle], pair), _combine(items[middle:], pair))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether one of any number of conditions holds."""
+    return _combine(conditions or [F.lit(False)], operator.or_)
+
+
+def computed_once(*columns: Column) -> Column:
+    """The columns, for a ``select`` whose later filters must not compute them again.
+
+    Spark copies a column's expression into each filter that it moves down, but stops at a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -69,7 +82,7 @@ def filter_days(rows: DataFrame, column: str, days: Iterable[date]) -> DataFrame
         (moment >= _bound(rows, column, start)) & (moment < _bound(rows, column, end))
         for start, end in zip(starts, ends)
     ]
-    return rows.where(_combine(ranges or [F.lit(False)], operator.or_))
+    return rows.where(any_of(ranges))
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:

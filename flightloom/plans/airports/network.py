@@ -60,16 +60,15 @@ def _score_links(routes: DataFrame, airports: DataFrame, size: int) -> DataFrame
         "origin", "airport", (F.col("cnt") / F.col("departure_count")).alias("share")
     )
     spread = airports.select(F.lit(_DEAD_ENDS), "airport", F.lit(1 / size))
-    receivers = F.array_compact(
-        F.array("airport", F.when(F.col("departure_count") == 0, F.lit(_DEAD_ENDS)))
-    )
-    return (
-        flown.union(spread)
-        .join(F.broadcast(airports), "airport")
-        .select("origin", F.explode(receivers).alias("airport"), "share")
-        .groupBy("origin", "airport")
-        .agg(F.sum("share").alias("share"))
+    links = flown.union(spread)
+    # These links exist even if their share is 0, since the random jump also comes from that node.
+    stranded = F.when(F.col("departure_count") == 0, F.col("share")).otherwise(0.0)
+    to_dead_ends = (
+        links.join(F.broadcast(airports), "airport")
+        .groupBy("origin")
+        .agg(F.lit(_DEAD_ENDS), F.sum(stranded))
     )
+    return links.union(to_dead_ends)
 
 
 def route_rank(flights: DataFrame, iterations: int = 20) -> DataFrame:

@@ -4,11 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightloom.functions.times import micros, time_bucket, utc_date
+from flightloom.functions.values import parse_as
 from flightloom.operators.joins import lookup_join
+from flightloom.operators.quantiles import exact_medians
+from flightloom.operators.relational import computed_once
 from flightloom.operators.sequences import Sequences, running_max, running_sum
 from flightloom.plans.runs import successful_runs
+from flightloom.sources.records import align_records
 from flightloom.storage import materialize
 
 REFRESH_PERIOD = timedelta(minutes=15)
@@ -35,6 +40,22 @@ def arrival_gaps(files: DataFrame, period: timedelta = REFRESH_PERIOD) -> DataFr
     )
 
 
+def landing_lag(parsed: DataFrame) -> DataFrame:
+    """For each day, how long its records took from ``reported_at`` until their file landed.
+
+    This is how stale the feed is before any job sees it. Records without that time are left out.
+    """
+    reported_at = parse_as(F.get("texts", 0), T.TimestampType())
+    lag = F.unix_micros("modified_at") - F.unix_micros(reported_at)
+    lags = align_records(parsed, ["reported_at"]).select("ds", computed_once(lag.alias("micros")))
+    return exact_medians(lags, ["ds"], "micros").select(
+        "ds",
+        F.col("row_count").alias("record_count"),
+        (F.col("median") / 1e6).alias("median_seconds"),
+        (F.col("greatest") / 1e6).alias("max_seconds"),
+    )
+
+
 def poll_audit(files: DataFrame, runs: DataFrame) -> DataFrame:
     """For each data file, how many copy runs saw it and how many picked it as the newest.
 
@@ -82,10 +103,11 @@ def missed_files(parsed: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy(utc_date("interval_start").alias("ds"))
         .agg(F.max("started_at").alias("compacted_at"))
     )
-    records = F.coalesce(F.array_size("records"), F.lit(0)).alias("records")
+    records = F.zeroifnull("record_count").alias("records")
+    files = parsed.where(F.col("records_before") == 0).select("ds", "modified_at", records)
     missed = F.isnull("compacted_at") | (F.col("modified_at") > F.col("compacted_at"))
     return (
-        lookup_join(parsed.select("ds", "modified_at", records), compactions, ["ds"], "left")
+        lookup_join(files, compactions, ["ds"], "left")
         .groupBy("ds", "compacted_at")
         .agg(
             F.count("*").alias("file_count"),

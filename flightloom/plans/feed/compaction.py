@@ -1,101 +1,39 @@
 """Merging a day's small CSV files, whatever their headers, into Parquet."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightloom.functions.values import convert, widest_type
-from flightloom.operators.relational import as_struct, empty_frame, top_per_group, union_all
+from flightloom.functions.values import convert
+from flightloom.operators.relational import as_struct, empty_frame, union_all
+from flightloom.plans.feed.conversion import RECORD_ORDER, typed_records, write_typed_days
 from flightloom.plans.feed.listing import daily_key
 from flightloom.plans.feed.matching import apply_matches
 from flightloom.plans.feed.reports import DayReport, Outcome, finish_reports
-from flightloom.plans.feed.schemas import file_columns
-from flightloom.session import differ_only_in_case, exact_names, run_concurrently, tuned
+from flightloom.session import differ_only_in_case, exact_names, run_concurrently
 from flightloom.sinks.day_table import DayTable
 from flightloom.sinks.named_files import write_named_files
 from flightloom.sources.feed import feed_days, read_files
-from flightloom.sources.records import align_records, parse_files, typed_fields
+from flightloom.sources.pieces import parse_pieces, read_pieces
 from flightloom.sources.tables import parquet_schema
 from flightloom.storage import materialize
 
-# Files that lost their header turn every first record into column names. Such a day fails
-# like one with a broken file, instead of building a plan that never finishes.
-MAX_COLUMNS = 10_000
-TOO_MANY_COLUMNS = f"the day has more than {MAX_COLUMNS} different columns"
-
-RECORD_ORDER = "_record_order"
-
-Columns = tuple[tuple[str, str], ...]
-
-
-def _survey(parsed: DataFrame, declared: T.StructType) -> tuple[dict[Columns, list[date]], list[DayReport]]:
-    """Group the loadable days by their columns and types, and report the days that fail."""
-    # The broken files of a day form the group without a column name, which sorts first.
-    columns = file_columns(parsed).groupBy("ds", "column_name").agg(
-        F.min(F.struct("file_key", "column_no", "fault")).alias("first"),
-        widest_type(F.col("own_type")).alias("column_type"),
-    )
-    order = [F.isnotnull("column_name"), F.col("first")]
-    by_day = defaultdict(list)
-    for column in top_per_group(columns, ["ds"], order, MAX_COLUMNS + 1, "place").collect():
-        by_day[column.ds].append(column)
-
-    types = {field.name: field.dataType.simpleString() for field in declared}
-    groups, failures = defaultdict(list), []
-    for day, found in sorted(by_day.items()):
-        found.sort(key=lambda column: column.place)
-        if broken := found[0].first.fault:
-            failures.append(DayReport(day, Outcome.FAILED, found[0].first.file_key, reason=broken))
-        elif len(found) > MAX_COLUMNS:
-            culprit = found[-1].first.file_key
-            failures.append(DayReport(day, Outcome.FAILED, culprit, reason=TOO_MANY_COLUMNS))
-        else:
-            schema = tuple((c.column_name, types.get(c.column_name, c.column_type)) for c in found)
-            groups[schema].append(day)
-    return groups, failures
-
-
-def _stored_schema(columns: Columns) -> T.StructType:
-    """A feed column that is named like one of the job's own is numbered like a repeated one."""
-    taken = {name for name, _ in columns}
-    types = {kind: T.DataType.fromDDL(kind) for kind in {kind for _, kind in columns}}
-    schema = T.StructType()
-    for name, kind in columns:
-        if name in ("ds", RECORD_ORDER):
-            name = next(f"{name}.{n}" for n in count(1) if f"{name}.{n}" not in taken)
-        schema.add(name, types[kind])
-    return schema
-
-
-def write_typed_days(
-    parsed: DataFrame,
-    write: Callable[[DataFrame, Sequence[date]], Iterable[DayReport]],
-    declared: T.StructType | str | None = None,
-) -> list[DayReport]:
-    """Give the records of every day without a broken file to ``write``, aligned and typed.
+MAX_SINGLE_FILE_BYTES = 1024**3
+TOO_LARGE_FOR_ONE_FILE = "the day is too large for a single file; compact it into a folder"
 
-    The files are read twice: once to find each day's columns and types, once to convert them.
-    ``write`` is called once per different schema, with ``ds``, `RECORD_ORDER` and the columns.
-    """
-    spark = parsed.sparkSession
 
-    def load(columns: Columns) -> list[DayReport]:
-        days, schema = groups[columns], _stored_schema(columns)
-        records = align_records(parsed.where(F.col("ds").isin(days)), [name for name, _ in columns])
-        order = F.struct("file_key", "record_no").alias(RECORD_ORDER)
-        typed = records.select("ds", order, *typed_fields(schema, infinities=True))
-        with exact_names(spark, differ_only_in_case(typed.columns)):
-            return list(write(typed, days))
-
-    with tuned(spark):
-        groups, failures = _survey(parsed, as_struct(declared or T.StructType()))
-        written = run_concurrently(spark, load, groups)
-    return failures + [report for reports in written for report in reports]
+def read_feed(
+    spark: SparkSession,
+    source: str,
+    days: Iterable[date] | None = None,
+    declared: T.StructType | str | None = None,
+) -> DataFrame:
+    """The `typed_records` of some or all days, for use without storing them first."""
+    return typed_records(read_pieces(spark, source, days), declared)
 
 
 def compact_days(
@@ -116,7 +54,7 @@ def compact_days(
     A day with a broken file or without data files is reported, and its output is left alone.
     """
     days = feed_days(spark, source) if days is None else list(days)
-    parsed = parse_files(read_files(spark, source, days))
+    parsed = read_pieces(spark, source, days)
     if matches is not None:
         parsed = apply_matches(parsed, matches)
 
@@ -134,11 +72,12 @@ def compact_to_files(
     namespace: str,
     days: Iterable[date] | None = None,
     declared: T.StructType | str | None = None,
+    max_bytes: int = MAX_SINGLE_FILE_BYTES,
 ) -> list[DayReport]:
     """Like `compact_days`, but each day becomes one file at its `daily_key`, in feed order.
 
-    This is for readers that need a single object. One task writes each day, so use it only for
-    feeds whose days are small.
+    This is for readers that need a single object. One task writes each file, so a day with more
+    than ``max_bytes`` of CSV is reported as failed instead.
     """
     days = feed_days(spark, source) if days is None else list(days)
 
@@ -147,8 +86,12 @@ def compact_to_files(
         write_named_files(records, destination, keys, sort_keys=[RECORD_ORDER], omit=[RECORD_ORDER])
         return [DayReport(day, Outcome.WRITTEN, output_key=key) for day, key in keys.items()]
 
-    parsed = parse_files(read_files(spark, source, days))
-    return finish_reports(days, write_typed_days(parsed, write, declared))
+    files = read_files(spark, source, days)
+    sizes = files.groupBy("ds").agg(F.sum("size_bytes")).collect()
+    too_large = [day for day, size in sizes if size > max_bytes]
+    refusals = [DayReport(day, Outcome.FAILED, reason=TOO_LARGE_FOR_ONE_FILE) for day in too_large]
+    parsed = parse_pieces(files.where(~F.col("ds").isin(too_large)), source)
+    return finish_reports(days, refusals + write_typed_days(parsed, write, declared))
 
 
 def read_compacted(

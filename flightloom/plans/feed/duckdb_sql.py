@@ -192,6 +192,15 @@ SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000
 FROM landings WHERE epoch_us(gap_end) - epoch_us(gap_start) > 900000000
 """
 
+LANDING_LAG = f"""
+WITH {PARSED_FEED}, lags AS (
+    SELECT ds, (epoch_us(modified_at) - epoch_us({as_time(field("reported_at"))})) / 1e6 AS taken
+    FROM records
+)
+SELECT ds, count(*) AS record_count, median(taken) AS median_seconds, max(taken) AS max_seconds
+FROM lags WHERE taken IS NOT NULL GROUP BY ds
+"""
+
 POLL_AUDIT = f"""
 WITH {DATA_FILES}, sightings AS (
     SELECT file_key, started_at, file_key = max(file_key) OVER (PARTITION BY run_id) AS picked

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from flightloom.errors import NoDataFilesError
 from flightloom.functions.keys import dataset_prefix, output_key
 from flightloom.operators.relational import empty_frame, union_all
-from flightloom.plans.feed.compaction import RECORD_ORDER, write_typed_days
+from flightloom.plans.feed.conversion import RECORD_ORDER, typed_records, write_typed_days
 from flightloom.plans.feed.listing import COPY_DATASET, copy_key
 from flightloom.plans.feed.reports import DayReport, Outcome, broken_files, finish_reports
-from flightloom.session import differ_only_in_case, exact_names, tuned
+from flightloom.session import differ_only_in_case, exact_names, run_concurrently, tuned
 from flightloom.sinks.csv import csv_text
 from flightloom.sinks.named_files import write_named_files
 from flightloom.sources.feed import feed_days, list_files, read_files
-from flightloom.sources.records import explode_cells, explode_records, parse_files
+from flightloom.sources.pieces import parse_pieces, read_pieces
+from flightloom.sources.records import explode_cells, explode_records
 from flightloom.sources.tables import parquet_schema
 from flightloom.storage import escape_glob, join_path, materialize
 
@@ -43,7 +44,19 @@ def _parse_latest(
 ) -> tuple[dict[date, str], DataFrame]:
     files = read_files(spark, source, days)
     keys = latest_keys(files)
-    return keys, parse_files(files.where(F.col("file_key").isin(list(keys.values()))))
+    return keys, parse_pieces(files.where(F.col("file_key").isin(list(keys.values()))), source)
+
+
+def newest_day(spark: SparkSession, source: str, after: date = date.min) -> date | None:
+    """The last day with a data file, if it is later than ``after``. No earlier day is listed."""
+    days = (day for day in reversed(feed_days(spark, source)) if day > after)
+    return next((day for day in days if not list_files(spark, source, [day]).isEmpty()), None)
+
+
+def read_latest(spark: SparkSession, source: str, day: date | None = None) -> DataFrame:
+    """The `typed_records` of the newest file of ``day``, or of the whole feed."""
+    _, parsed = _parse_latest(spark, source, [day or newest_day(spark, source)])
+    return typed_records(parsed)
 
 
 def inspect_latest(
@@ -61,17 +74,17 @@ def inspect_latest(
     if not keys:
         raise NoDataFilesError(f"{source} has no data file" + (f" for {day}" if day else ""))
     last_day = max(keys)
-    later_days = (later for later in reversed(feed_days(spark, source)) if later > last_day)
-    is_last = all(list_files(spark, source, [later]).isEmpty() for later in later_days)
+    is_last = newest_day(spark, source, after=last_day) is None
 
-    row_count = F.array_size("records").cast("bigint")
-    opened = parsed.select(
+    row_count, still_shown = F.col("record_count"), shown_records - F.col("records_before")
+    opened = parsed.where(still_shown > 0).select(
         "ds",
         "file_key",
+        "records_before",
         ((F.col("ds") == last_day) & is_last).alias("newest_overall"),
         row_count.alias("row_count"),
         F.when(row_count > 0, F.col("header")).alias("header"),
-        F.slice("records", 1, shown_records).alias("records"),
+        F.slice("records", 1, still_shown.cast("int")).alias("records"),
     )
     return explode_cells(explode_records(opened, keep_files=True)).select(
         "ds",
@@ -101,9 +114,10 @@ def copy_latest(
     faults = {file.ds: file.reason for file in broken_files(parsed).collect()}
     targets = {day: copy_key(namespace, day, key) for day, key in keys.items() if day not in faults}
     if targets:
-        text = csv_text(F.col("header"), F.col("records")).alias("text")
-        copies = parsed.where(F.col("ds").isin(list(targets))).select("ds", text)
-        write_named_files(copies, destination, targets, file_format="text")
+        order = ["records_before"]
+        text = csv_text(F.col("header"), F.col("records"), F.col("records_before") == 0)
+        copies = parsed.where(F.col("ds").isin(list(targets))).select("ds", *order, text.alias("text"))
+        write_named_files(copies, destination, targets, sort_keys=order, omit=order, file_format="text")
     reports = [
         DayReport(day, Outcome.FAILED, key, reason=faults[day])
         if day in faults
@@ -115,8 +129,9 @@ def copy_latest(
 
 def read_copies(spark: SparkSession, destination: str, namespace: str) -> DataFrame:
     """The CSV copies made so far, parsed like a feed, each with its key in ``dest_key``."""
-    copies = read_files(spark, join_path(destination, dataset_prefix(namespace, COPY_DATASET)))
-    return parse_files(copies).withColumn("dest_key", output_key(namespace, COPY_DATASET, "file_key"))
+    root = join_path(destination, dataset_prefix(namespace, COPY_DATASET))
+    dest_key = output_key(namespace, COPY_DATASET, "file_key")
+    return read_pieces(spark, root).withColumn("dest_key", dest_key)
 
 
 def describe_copies(
@@ -127,12 +142,12 @@ def describe_copies(
     by_copy = F.map_from_arrays(F.lit(list(sources)), F.lit(list(sources.values())))
     dest_key = F.col("dest_key")
     copies = read_copies(spark, destination, namespace).where(dest_key.isin(list(sources)))
-    return copies.select(
+    return copies.where(F.col("records_before") == 0).select(
         "ds",
         by_copy.cast("map<string, string>")[dest_key].alias("file_key"),
         dest_key,
         F.array_size("header").alias("column_count"),
-        F.array_size("records").cast("bigint").alias("row_count"),
+        F.col("record_count").alias("row_count"),
     )
 
 
@@ -182,4 +197,5 @@ def describe_conversions(
         )
 
     written = [report for report in reports if report.outcome is Outcome.WRITTEN]
-    return union_all([*map(describe, written)] or [empty_frame(spark, _DESCRIPTION_SCHEMA)])
+    described = run_concurrently(spark, describe, written)
+    return union_all(described or [empty_frame(spark, _DESCRIPTION_SCHEMA)])

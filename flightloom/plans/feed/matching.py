@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from flightloom.operators.joins import lookup_join
 from flightloom.plans.feed.messages import USUAL_COLUMNS
+from flightloom.session import tuned
 from flightloom.sources.records import align_records, explode_cells
 from flightloom.storage import materialize
 
@@ -40,10 +41,13 @@ def _describe(parsed: DataFrame, known: Sequence[str], context: str) -> DataFram
     """Count each description per known column, and per header layout and unknown column."""
     has_unknown = F.size(F.array_except("header", F.lit(list(known)))) > 0
     files = parsed.withColumn("layout", F.when(has_unknown, F.to_json("header")))
+    # Only a known column that such a header lacks can be a match, which is rarely more than a few.
+    lacking = F.when(has_unknown, F.array_except(F.lit(list(known)), "header"))
+    candidates = parsed.select(F.explode_outer(lacking)).distinct().collect()
     is_unknown = ~F.col("column_name").isin(*known)
     cells = (
         explode_cells(align_records(files, [context], keep_files=True))
-        .where(F.isnotnull("column_no"))
+        .where(is_unknown | F.col("column_name").isin([name for (name,) in candidates if name]))
         .withColumns({name: F.when(is_unknown, F.col(name)) for name in ("layout", "column_no")})
     )
     value, anchor = F.col("value"), F.get("texts", 0)
@@ -113,7 +117,8 @@ def match_columns(
     and ``score``, from ``min_score`` to 1, are null for a column that is really new. A known
     column is only offered to a header that lacks it, and to at most one of its columns.
     """
-    counts = materialize(_describe(parsed, known, context))
+    with tuned(parsed.sparkSession):
+        counts = materialize(_describe(parsed, known, context))
     unknown = counts.where(F.isnotnull("layout")).drop("recurs")
     known_counts = counts.where(F.isnull("layout")).select(
         F.col("column_name").alias("candidate"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightloom.functions.keys import is_hidden, key_day
 from flightloom.functions.times import ONE_DAY
 from flightloom.operators.joins import salted_join
-from flightloom.operators.relational import as_struct, filter_interval
+from flightloom.operators.relational import as_struct, computed_once, filter_interval
 from flightloom.plans.feed.reports import broken_files, quarantine_table
 from flightloom.sources.records import (
     align_records,
@@ -41,7 +41,7 @@ def validate_objects(objects: DataFrame, quarantine: str) -> DataFrame:
             "file_key",
             F.coalesce("skipped", F.nvl2("fault", F.lit("broken"), F.lit("sound"))).alias("verdict"),
             F.when(is_data, width).alias("column_count"),
-            F.when(is_data, F.array_size("records")).cast("bigint").alias("row_count"),
+            F.when(is_data, F.col("record_count")).alias("row_count"),
             F.when(is_data, F.array_size(short)).cast("bigint").alias("short_count"),
         )
     )
@@ -108,9 +108,8 @@ def reconcile_flights(files: DataFrame, flights: DataFrame) -> DataFrame:
     stacked and counted instead of joined, so repeated rows never multiply.
     """
     schema = as_struct("flight_number string, departure_time timestamp, status string")
-    # Filters stay above a generator, so each time is parsed once instead of once per condition.
-    typed_once = F.inline(F.array(F.struct(*typed_fields(schema))))
-    reported = align_records(parse_files(files), schema.names).select(typed_once)
+    typed = computed_once(*typed_fields(schema))
+    reported = align_records(parse_files(files), schema.names).select(typed)
     both = reported.withColumn("in_feed", F.lit(True)).unionByName(
         flights.select(*schema.names, F.lit(False).alias("in_feed"))
     )

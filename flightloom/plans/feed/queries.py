@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from flightloom.plans.feed import arrivals, matching, quality, rewrites, schemas
 from flightloom.sources.feed import data_files
 from flightloom.sources.records import parse_files
-from flightloom.sources.tables import load_table
+from flightloom.sources.tables import load_spread, load_table
 from flightloom.storage import scratch_folder
 
 
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_files(load_table(spark, data_dir, "feed_files")).drop("body")
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return data_files(load_table(spark, data_dir, "feed_files"))
+    return data_files(load_spread(spark, data_dir, "feed_files"))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,23 +24,23 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which objects a load would skip, which are broken, and what the others hold."""
-    objects = load_table(spark, data_dir, "feed_files")
+    objects = load_spread(spark, data_dir, "feed_files")
     return quality.validate_objects(objects, scratch_folder(spark, "broken-files"))
 
 
 def feed_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound file's own columns and inferred types."""
-    return schemas.file_schemas(_parsed(spark, data_dir))
+    return schemas.file_schemas(_files(spark, data_dir))
 
 
 def feed_day_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's merged columns and widened types."""
-    return schemas.day_schemas(_parsed(spark, data_dir))
+    return schemas.day_schemas(_files(spark, data_dir))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that appear, vanish or change type from one day to the next."""
-    return schemas.schema_drift(_parsed(spark, data_dir))
+    return schemas.schema_drift(_files(spark, data_dir))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +80,18 @@ def feed_refile_by_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: more than 15 minutes without a data file."""
-    return arrivals.arrival_gaps(_files(spark, data_dir))
+    return arrivals.arrival_gaps(_listing(spark, data_dir))
+
+
+def feed_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's messages took to land in the feed."""
+    return arrivals.landing_lag(_parsed(spark, data_dir))
 
 
 def feed_poll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files the copy runs picked, passed over or never saw."""
     runs = load_table(spark, data_dir, "schedule_runs")
-    return arrivals.poll_audit(_files(spark, data_dir), runs)
+    return arrivals.poll_audit(_listing(spark, data_dir), runs)
 
 
 def feed_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:

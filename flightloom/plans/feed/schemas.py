@@ -3,52 +3,48 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.functions.values import INFERRED_TYPES, narrowest_type, present, widest_type
+from flightloom.functions.values import INFERRED_TYPES, is_missing, narrowest_type, widest_type
+from flightloom.sources.records import parse_files
 from flightloom.storage import materialize
 
 
 def file_columns(parsed: DataFrame) -> DataFrame:
-    """One row per file and header column, with ``filled_count`` and ``own_type``.
+    """One row per file or piece and header column, with ``missing_count`` and ``own_type``.
 
     The type is null for a column without values. A broken file gives one row without a column.
     Everything is computed inside the file's row, so no value is shuffled.
     """
+    records = F.col("records")
 
-    def values(name: Column, place: Column) -> Column:
-        return F.array_compact(F.transform("records", lambda fields: present(F.get(fields, place))))
+    def count_missing(name: Column, place: Column) -> Column:
+        return F.size(F.filter(records, lambda fields: is_missing(F.get(fields, place))))
 
-    def describe(name: Column, texts: Column) -> Column:
-        return F.struct(
-            name.alias("column_name"),
-            narrowest_type(texts).alias("own_type"),
-            F.size(texts).cast("bigint").alias("filled_count"),
-            F.size("records").cast("bigint").alias("record_count"),
-        )
-
-    columns = F.zip_with("header", F.transform("header", values), describe)
+    # Each figure is an array of its own, so that Spark leaves out one that is not used.
+    figures = {
+        "own_type": F.transform("header", lambda name, place: narrowest_type(records, place)),
+        "missing_count": F.transform("header", count_missing).cast("array<bigint>"),
+    }
     return (
-        parsed.select("*", F.posexplode_outer(columns).alias("place", "column"))
-        .select("*", (F.col("place") + 1).alias("column_no"), "column.*")
-        .drop("header", "records", "place", "column")
+        parsed.withColumns(figures)
+        .select("*", F.posexplode_outer("header").alias("place", "column_name"))
+        .withColumns({name: F.get(name, "place") for name in figures})
+        .withColumn("column_no", F.col("place") + 1)
+        .drop("header", "records", "place")
     )
 
 
-def _sound_columns(parsed: DataFrame) -> DataFrame:
-    return file_columns(parsed).where(F.isnotnull("column_no"))
+def _sound_columns(files: DataFrame) -> DataFrame:
+    return file_columns(parse_files(files)).where(F.isnotnull("column_no"))
 
 
-def file_schemas(parsed: DataFrame) -> DataFrame:
+def file_schemas(files: DataFrame) -> DataFrame:
     """Each sound file's own column names and types, and how many values are missing."""
-    return _sound_columns(parsed).select(
-        "file_key",
-        "column_no",
-        "column_name",
-        F.coalesce("own_type", F.lit("string")).alias("column_type"),
-        (F.col("record_count") - F.col("filled_count")).alias("missing_count"),
-    )
+    column_type = F.coalesce("own_type", F.lit("string")).alias("column_type")
+    columns = _sound_columns(files)
+    return columns.select("file_key", "column_no", "column_name", column_type, "missing_count")
 
 
-def day_schemas(parsed: DataFrame) -> DataFrame:
+def day_schemas(files: DataFrame) -> DataFrame:
     """Each day's columns in order of first appearance, with the type that holds all values.
 
     ``widened_files`` counts the files whose own values would have had another type.
@@ -59,7 +55,7 @@ def day_schemas(parsed: DataFrame) -> DataFrame:
         F.array(*(F.count_if(own_type == name) for name in INFERRED_TYPES)),
     )
     columns = (
-        _sound_columns(parsed)
+        _sound_columns(files)
         .groupBy("ds", "column_name")
         .agg(
             F.min(F.struct("file_key", "column_no")).alias("first"),
@@ -78,10 +74,10 @@ def day_schemas(parsed: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(parsed: DataFrame) -> DataFrame:
+def schema_drift(files: DataFrame) -> DataFrame:
     """The columns that were added, removed or retyped since the previous day with a sound file."""
     types = materialize(
-        _sound_columns(parsed)
+        _sound_columns(files)
         .groupBy("ds", "column_name")
         .agg(widest_type(F.col("own_type")).alias("column_type"))
     )

@@ -12,8 +12,8 @@ from flightloom.plans.feed.reports import broken_files, quarantine_table
 from flightloom.plans.mart.publishing import publish_mart
 from flightloom.session import tuned
 from flightloom.sinks.day_table import DayTable
-from flightloom.sources.feed import read_files
-from flightloom.sources.records import align_records, parse_files, typed_fields
+from flightloom.sources.pieces import read_pieces
+from flightloom.sources.records import align_records, typed_fields
 from flightloom.storage import cached
 
 logger = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def publish_from_feed(
     """
     spark = airports.sparkSession
     schema = as_struct(_MESSAGE_SCHEMA)
-    aligned = align_records(parse_files(read_files(spark, source)), schema.names, keep_files=True)
+    aligned = align_records(read_pieces(spark, source), schema.names, keep_files=True)
     origin = ["ds", "file_key", "fault", "record_no"]
     with tuned(spark), cached(aligned.select(*origin, *typed_fields(schema))) as messages:
         table = publish_mart(last_reports(messages), airports, destination, loaded_at=loaded_at)

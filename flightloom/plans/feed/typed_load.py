@@ -13,8 +13,9 @@ from flightloom.operators.relational import as_struct, union_all
 from flightloom.plans.feed.reports import broken_files, quarantine_table
 from flightloom.session import tuned
 from flightloom.sinks.day_table import DayTable
-from flightloom.sources.feed import feed_days, read_files
-from flightloom.sources.records import align_records, parse_files, typed_fields
+from flightloom.sources.feed import feed_days
+from flightloom.sources.pieces import read_pieces
+from flightloom.sources.records import align_records, typed_fields
 from flightloom.storage import cached, join_path
 
 logger = logging.getLogger(__name__)
@@ -76,7 +77,7 @@ def load_typed(
     compaction, a broken file costs only its own records. A rerun replaces the same days.
     """
     days = feed_days(spark, source) if days is None else list(days)
-    parsed = parse_files(read_files(spark, source, days))
+    parsed = read_pieces(spark, source, days)
     columns = ["ds", "file_key", "record_no", "typed.*"]
     with tuned(spark), cached(check_records(parsed, as_struct(schema))) as checked:
         fitting = checked.where(F.isnotnull("record_no") & F.isnull("bad_column")).select(*columns)

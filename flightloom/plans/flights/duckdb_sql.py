@@ -52,6 +52,22 @@ SELECT flight_id, CAST(period AS INT) AS period_no, status, min(changed_at) AS v
 FROM numbered GROUP BY ALL
 """
 
+CLOSING_STATUSES = f"""
+WITH periods AS (
+    SELECT status, CAST(valid_from AT TIME ZONE 'UTC' AS DATE) AS opened,
+           CAST(valid_to AT TIME ZONE 'UTC' AS DATE) AS closed
+    FROM ({STATUS_PERIODS})
+), days AS (
+    SELECT DISTINCT unnest([opened, closed]) AS observation_dt, status FROM periods
+)
+SELECT days.*, count(*) FILTER (opened = observation_dt) AS entered_count,
+       count(*) FILTER (closed = observation_dt) AS left_count,
+       count(*) FILTER (closed IS NULL OR closed > observation_dt) AS flight_count
+FROM days JOIN periods
+  ON days.status IS NOT DISTINCT FROM periods.status AND opened <= observation_dt
+GROUP BY ALL
+"""
+
 STATUS_MOVES = f"""
 WITH {_NEIGHBOURS}, moves AS (
     SELECT from_status, status AS to_status, (epoch_us(changed_at) - epoch_us(since)) / 1e6 AS taken

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.functions.times import as_utc
+from flightloom.functions.times import as_utc, utc_date
 from flightloom.operators.quantiles import exact_medians
 from flightloom.operators.relational import count_by
 from flightloom.operators.sequences import Sequences, following, previous, running_sum
@@ -52,6 +52,23 @@ def statuses_as_of(periods: DataFrame, moment: datetime) -> DataFrame:
     return count_by(periods.where(valid), ["status"])
 
 
+def closing_statuses(periods: DataFrame) -> DataFrame:
+    """How many flights were in each status at the end of each UTC day on which any came or went.
+
+    A period counts up on the day it opens and down on the day it closes, so a long period costs
+    no more than a short one and the running total sees one row per status and day.
+    """
+    edges = F.posexplode(F.array("valid_from", "valid_to")).alias("closes", "at")
+    by_day = Window.partitionBy("status").orderBy("observation_dt")
+    return (
+        periods.select("status", edges)
+        .where(F.isnotnull("at"))
+        .groupBy(utc_date("at").alias("observation_dt"), "status")
+        .agg(F.sum(1 - F.col("closes")).alias("entered_count"), F.sum("closes").alias("left_count"))
+        .withColumn("flight_count", F.sum(F.col("entered_count") - F.col("left_count")).over(by_day))
+    )
+
+
 def status_moves(updates: DataFrame) -> DataFrame:
     """How often flights go from one status to the next, and the median and longest time it takes."""
     before = F.col("before")

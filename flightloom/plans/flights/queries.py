@@ -54,6 +54,11 @@ def flight_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_periods(load_table(spark, data_dir, "flight_updates"))
 
 
+def status_day_end_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flights entered, left and stood in each status, day by day."""
+    return history.closing_statuses(flight_status_history(spark, data_dir))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How flights move between statuses, and how long each move takes."""
     return history.status_moves(load_table(spark, data_dir, "flight_updates"))

@@ -27,6 +27,9 @@ _FEATURE_SLOTS = 2**16
 # The ridge penalty, in rows of evidence that pull a rare airport or airline to the average.
 _PENALTY_ROWS = 10.0
 
+# Further passes of the optimizer no longer change how the flights rank.
+_PASSES = 25
+
 
 @dataclass(frozen=True)
 class RiskQuality:
@@ -65,7 +68,10 @@ def train_risk_model(flights: DataFrame, model_path: str) -> None:
             raise NoTrainingDataError("no training flight has a status")
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_FEATURE_SLOTS)
         regression = LogisticRegression(
-            weightCol="weight", regParam=_PENALTY_ROWS / row_count, standardization=False, tol=1e-4
+            weightCol="weight",
+            regParam=_PENALTY_ROWS / row_count,
+            standardization=False,
+            maxIter=_PASSES,
         )
         Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
 

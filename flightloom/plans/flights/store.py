@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightloom.functions.times import utc_date
-from flightloom.operators.relational import distinct_days
 from flightloom.plans.flights.changes import (
     CHANGE_ORDER,
     CHANGED_COLUMNS,
@@ -17,7 +16,6 @@ from flightloom.plans.flights.changes import (
     is_newer,
     merge_updates,
 )
-from flightloom.session import run_concurrently
 from flightloom.sinks.day_table import Day, DayTable
 from flightloom.sinks.journal import Journal
 from flightloom.storage import Files, cached, join_path
@@ -36,7 +34,9 @@ class FlightStore:
 
     def load(self, flights: DataFrame) -> None:
         """Replace the store's content with ``flights``, to which no update has been applied."""
-        self._journal.recover()
+        files = Files(self.spark)
+        if files.exists(self._schema_file):
+            self._journal().recover()
         rows = flights.withColumns(
             {
                 "changed_at": F.lit(None).cast("timestamp"),
@@ -44,9 +44,10 @@ class FlightStore:
                 "departure_dt": utc_date("departure_time"),
             }
         )
-        Files(self.spark).write_text(self._schema_file, rows.schema.json())
-        self._table(withdrawn=False).replace_all(rows)
-        self._table(withdrawn=True).replace_all(rows.where(F.lit(False)))
+        files.write_text(self._schema_file, rows.schema.json())
+        current, withdrawn = self._tables()
+        current.replace_all(rows)
+        withdrawn.replace_all(rows.where(F.lit(False)))
 
     def merge(self, updates: DataFrame) -> list[Day]:
         """Apply ``updates`` as `merge_updates` does, and return the days that were rewritten.
@@ -54,56 +55,56 @@ class FlightStore:
         Those are the days that a changed flight leaves or enters; updates that the store has
         already seen or overtaken touch nothing. A merge that stopped halfway is finished first.
         """
-        self._journal.recover()
+        journal = self._journal()
+        journal.recover()
         with cached(self._pending(updates)) as pending:
-            days = distinct_days(pending, F.explode("days"))
-            if days:
-                merged = merge_updates(self._rows(days), pending)
-                self._journal.commit(merged.withColumn("departure_dt", utc_date("departure_time")), days)
-        return days
+            places = pending.select(F.inline("places")).distinct().collect()
+            current = [day for is_deleted, day in places if not is_deleted]
+            withdrawn = [day for is_deleted, day in places if is_deleted]
+            if places:
+                merged = merge_updates(self._rows(current, withdrawn), pending)
+                dated = merged.withColumn("departure_dt", utc_date("departure_time"))
+                journal.commit(dated, current, withdrawn, table_no=F.col("is_deleted").cast("int"))
+        return current
 
     def read(self) -> DataFrame:
         """The current flights, with ``departure_dt`` and the time and id of their last update."""
-        return self._table(withdrawn=False).read()
+        return self._tables()[0].read()
 
     @property
     def _schema_file(self) -> str:
         return join_path(self.root, "schema.json")
 
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, join_path(self.root, "journal"), self._publish)
-
-    def _table(self, withdrawn: bool) -> DayTable:
+    def _tables(self) -> list[DayTable]:
         schema = T.StructType.fromJson(json.loads(Files(self.spark).read_text(self._schema_file)))
-        folder = join_path(self.root, "withdrawn" if withdrawn else "flights")
-        return DayTable(self.spark, folder, "departure_dt", schema)
+        folders = (join_path(self.root, name) for name in ("flights", "withdrawn"))
+        return [DayTable(self.spark, folder, "departure_dt", schema) for folder in folders]
 
-    def _rows(self, days: Sequence[Day] | None = None) -> DataFrame:
-        live, withdrawn = (
-            self._table(flag).read(days).withColumn("is_deleted", F.lit(flag))
-            for flag in (False, True)
-        )
-        return live.union(withdrawn)
+    def _journal(self) -> Journal:
+        return Journal(self.spark, join_path(self.root, "journal"), self._tables())
+
+    def _rows(
+        self, current_days: Sequence[Day] | None = None, withdrawn_days: Sequence[Day] | None = None
+    ) -> DataFrame:
+        current, withdrawn = self._tables()
+        kept = current.read(current_days).withColumn("is_deleted", F.lit(False))
+        return kept.union(withdrawn.read(withdrawn_days).withColumn("is_deleted", F.lit(True)))
 
     def _pending(self, updates: DataFrame) -> DataFrame:
-        """The deciding updates that are news to the store, with the ``days`` they concern."""
+        """The deciding updates that are news to the store, with the ``places`` that they change.
+
+        A place is a day among either the current or the withdrawn flights.
+        """
         deciding = updates.groupBy("flight_id").agg(
             deciding_update("is_deleted", *CHANGED_COLUMNS).alias("change")
         )
-        # However often a flight's row is repeated, it has one place per day here.
-        places = self._rows().select("flight_id", *CHANGE_ORDER, "departure_dt").distinct()
-        old_day = F.array("departure_dt").alias("old_day")
-        days = F.array_append(F.coalesce("old_day", F.array()), utc_date("change.departure_time"))
+        old_place = F.struct("is_deleted", "departure_dt").alias("old_place")
+        new_day = utc_date("change.departure_time").alias("departure_dt")
+        places = F.array_compact(F.array("old_place", F.struct("change.is_deleted", new_day)))
+        # However often a flight's row is repeated, it appears once per place here.
+        stored = self._rows().select("flight_id", *CHANGE_ORDER, old_place).distinct()
         return (
-            deciding.join(places.select("flight_id", *CHANGE_ORDER, old_day), "flight_id", "left")
+            deciding.join(stored, "flight_id", "left")
             .where(is_newer(F.col("change")))
-            .select("flight_id", "change.*", days.alias("days"))
+            .select("flight_id", "change.*", places.alias("places"))
         )
-
-    def _publish(self, rows: DataFrame, days: Sequence[Day]) -> None:
-        def write(withdrawn: bool) -> None:
-            part = rows.where(F.col("is_deleted") == withdrawn).drop("is_deleted")
-            self._table(withdrawn).replace(part, days)
-
-        run_concurrently(self.spark, write, (False, True))

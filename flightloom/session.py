@@ -19,6 +19,7 @@ _STARTUP_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_DEFAULTS = RLock()
 _CASE_SENSITIVITY = RLock()
 
 
@@ -39,18 +40,22 @@ def speed_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+def _add_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that have no value yet, and return their names."""
+    with _DEFAULTS:
+        added = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in added:
+            spark.conf.set(key, settings[key])
+    return added
 
 
 def build_session(
     name: str = "flightloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with `speed_settings`, where neither ``settings`` nor the cluster says otherwise."""
-    builder = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    """A session with `speed_settings`, unless ``settings`` or the cluster say otherwise."""
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _unset(spark, speed_settings(spark)).items():
-        spark.conf.set(key, value)
+    _add_defaults(spark, speed_settings(spark))
     return spark
 
 
@@ -75,9 +80,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Like `session_settings`, but whatever the user has set stays as it is."""
-    return session_settings(spark, _unset(spark, settings))
+    added = _add_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
 
 
 def tuned(spark: SparkSession) -> AbstractContextManager:

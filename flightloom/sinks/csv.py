@@ -25,11 +25,12 @@ def _line(values: Column) -> Column:
     return F.regexp_replace(F.array_join(F.transform(values, _field), ","), r"\A\z", '""')
 
 
-def csv_text(header: Column, records: Column) -> Column:
+def csv_text(header: Column, records: Column, with_header: Column | bool = True) -> Column:
     """A parsed file as text again: LF line ends, short records padded, missing values empty."""
     padded = F.zip_with(
         records,
         F.array_repeat(header, F.size(records)),
         lambda fields, names: F.zip_with(fields, names, lambda text, name: present(text)),
     )
-    return F.array_join(F.transform(F.array_prepend(padded, header), _line), "\n")
+    top = F.array_repeat(header, F.lit(with_header).cast("int"))
+    return F.array_join(F.transform(F.concat(top, padded), _line), "\n")

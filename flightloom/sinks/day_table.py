@@ -127,13 +127,10 @@ class DayTable:
         return as_struct(self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """Files with other types than the table's could not be read back."""
+        """The table's columns with the table's types, without which they could not be read back."""
         if self.schema is None:
             return rows
-        found = {column.name: column.dataType for column in rows.schema}
-        return rows.withColumns(
-            {c.name: named(c.name).cast(c.dataType) for c in self._columns if found[c.name] != c.dataType}
-        )
+        return rows.select(*(named(c.name).cast(c.dataType) for c in self._columns))
 
     @property
     def _folder_keys(self) -> Sequence[str]:

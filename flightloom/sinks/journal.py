@@ -1,20 +1,24 @@
 """Rewriting days of a table from that table's own rows, without a moment that can lose them."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightloom.sinks.day_table import Day
+from flightloom.session import run_concurrently, tuned
+from flightloom.sinks.day_table import Day, DayTable
 from flightloom.storage import Files, escape_glob, join_path
 
+_TABLE_NO = "_table_no"
+
 
 @dataclass(frozen=True)
 class Journal:
-    """Keeps the new rows of some days in ``folder`` until ``publish`` has stored them all.
+    """Keeps the new rows of some days in ``folder`` until they are all stored in ``tables``.
 
     A job that reads a table and overwrites it cannot simply run again after a crash: some days
     are new, some are old, and one may be gone. Such a job calls `recover` before it reads and
@@ -23,18 +27,23 @@ class Journal:
 
     spark: SparkSession
     folder: str
-    publish: Callable[[DataFrame, Sequence[Day]], None]
+    tables: Sequence[DayTable]
+
+    def commit(self, rows: DataFrame, *days: Sequence[Day], table_no: Column | int = 0) -> None:
+        """Make ``rows`` the whole content of the days, of which there is one list per table.
 
-    def commit(self, rows: DataFrame, days: Sequence[Day]) -> None:
-        """Save ``rows`` as the whole new content of ``days``, then publish them."""
+        ``table_no`` says to which table a row belongs, counting from 0.
+        """
         files = Files(self.spark)
+        rows = rows.withColumn(_TABLE_NO, F.lit(table_no))
         saved = files.new_folder(self.folder, "rows")
-        rows.write.mode("append").parquet(saved.path)
+        with tuned(self.spark):
+            rows.write.mode("append").parquet(saved.path)
         intent = files.new_folder(self.folder, "intent")
         plan = {
             "rows": saved.path.rpartition("/")[2],
             "schema": rows.schema.jsonValue(),
-            "days": [day and day.isoformat() for day in days],
+            "days": [[day and day.isoformat() for day in of_table] for of_table in days],
         }
         files.write_text(join_path(intent.path, "plan.json"), json.dumps(plan))
         self._carry_out(plan)
@@ -54,4 +63,11 @@ class Journal:
     def _carry_out(self, plan: dict) -> None:
         reader = self.spark.read.schema(T.StructType.fromJson(plan["schema"]))
         rows = reader.parquet(escape_glob(join_path(self.folder, plan["rows"])))
-        self.publish(rows, [day and date.fromisoformat(day) for day in plan["days"]])
+
+        def publish(table_no: int) -> None:
+            days = [day and date.fromisoformat(day) for day in plan["days"][table_no]]
+            own = rows.where(F.col(_TABLE_NO) == table_no).drop(_TABLE_NO)
+            self.tables[table_no].replace(own, days)
+
+        with tuned(self.spark):
+            run_concurrently(self.spark, publish, range(len(self.tables)))

@@ -1,23 +1,26 @@
 """The files of a feed laid out as ``<root>/<yyyy-MM-dd>/<any path>``, one row per file.
 
 A *data file* lies under a day's folder, at any depth and with any extension, is not hidden and
-is not empty. Every function here gives the columns of `FILE_SCHEMA`. A file is only opened if
-its ``body`` is used, and filters on ``file_key`` or ``ds`` skip files before they are opened.
+is not empty. Files have the columns of `FILE_SCHEMA`. A file is only opened if its ``body`` is
+used, and filters on ``file_key``, ``ds`` or ``size_bytes`` skip files before they are opened.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.functions.keys import is_hidden, key_day
 from flightloom.operators.relational import empty_frame
+from flightloom.session import session_defaults
 from flightloom.storage import Files, escape_glob, join_path
 
 FILE_SCHEMA = "file_key string, ds date, size_bytes bigint, modified_at timestamp, body string"
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "365000d"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _READ_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -27,34 +30,50 @@ _READ_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "365000d"
+# A day's folder holds so many files that even two of them are worth listing side by side.
+_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
 
 
-def _data_files(objects: DataFrame, size: Column) -> DataFrame:
-    key = F.col("file_key")
-    files = objects.select(
-        key, key_day(key).alias("ds"), size.cast("bigint").alias("size_bytes"), "modified_at", "body"
-    )
-    return files.where(F.col("ds").isNotNull() & ~is_hidden(key) & (F.col("size_bytes") > 0))
+def _is_data_file(key: Column, size: Column) -> Column:
+    return key_day(key).isNotNull() & ~is_hidden(key) & (size > 0)
+
+
+def _identity(spark: SparkSession, root: str) -> list[Column]:
+    """``file_key``, ``ds`` and ``size_bytes`` from ``_metadata``, by which Spark skips files."""
+    prefix = join_path(Files(spark).uri(root), "")
+    encoded = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
+    return [
+        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_key"),
+        F.substring_index(encoded, "/", 1).try_cast("date").alias("ds"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+    ]
 
 
 def _from_binary_files(found: DataFrame, root: str) -> DataFrame:
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    prefix = unquote(urlsplit(Files(found.sparkSession).uri(root)).path).rstrip("/") + "/"
-    objects = found.select(
-        F.substr(path, F.lit(len(prefix) + 1)).alias("file_key"),
-        "length",
+    prefix = join_path(Files(found.sparkSession).qualified(root), "")
+    key = F.substr("path", F.lit(len(prefix) + 1))
+    # Unlike a filter on `_identity`, this one is left to the executors.
+    return found.where(_is_data_file(key, F.col("length"))).select(
+        *_identity(found.sparkSession, root),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("body"),
     )
-    return _data_files(objects, F.col("length"))
+
+
+def _load(
+    spark: SparkSession, root: str, days: Sequence[date], file_format: str, **options: str
+) -> DataFrame:
+    folders = [escape_glob(join_path(root, day.isoformat())) for day in days]
+    with session_defaults(spark, _LISTING_SETTINGS):
+        return spark.read.load(folders, file_format, **_READ_OPTIONS, **options)
 
 
 def data_files(objects: DataFrame) -> DataFrame:
     """The data files in a table of objects with ``file_key``, ``modified_at`` and ``body``."""
-    return _data_files(objects, F.octet_length("body"))
+    key, size = F.col("file_key"), F.octet_length("body").cast("bigint")
+    return objects.where(_is_data_file(key, size)).select(
+        key, key_day(key).alias("ds"), size.alias("size_bytes"), "modified_at", "body"
+    )
 
 
 def feed_days(spark: SparkSession, root: str) -> list[date]:
@@ -76,9 +95,7 @@ def read_files(spark: SparkSession, root: str, days: Iterable[date] | None = Non
     wanted = sorted(found if days is None else found.intersection(days))
     if not wanted:
         return empty_frame(spark, FILE_SCHEMA)
-    folders = [escape_glob(join_path(root, day.isoformat())) for day in wanted]
-    reader = spark.read.format("binaryFile").options(**_READ_OPTIONS)
-    return _from_binary_files(reader.load(folders), root)
+    return _from_binary_files(_load(spark, root, wanted, "binaryFile"), root)
 
 
 def list_files(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
@@ -86,6 +103,18 @@ def list_files(spark: SparkSession, root: str, days: Iterable[date] | None = Non
     return read_files(spark, root, days).drop("body")
 
 
+def read_lines(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
+    """Each ``line`` in the days' folders, with the ``offset`` of the split that it was read from.
+
+    Only a line feed ends a line, so carriage returns are kept.
+    """
+    return _load(spark, root, days, "text", lineSep="\n").select(
+        *_identity(spark, root),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("value").alias("line"),
+    )
+
+
 def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The data files as a stream in which each appears once, however late it lands.
 

@@ -11,6 +11,7 @@ that begins with a quote may hold commas, line breaks and doubled quotes. Nothin
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # No part of these patterns backtracks, so they take linear time and constant stack.
 _QUOTED = r'(?:"(?>[^"]*)")++'
 _FIELD = rf'(?>{_QUOTED}|(?!")[^,]*)'
-_ROW = rf'(?:(?>[^"\r\n]+)|(?<![^,\r\n]){_QUOTED}|")++'
+_AT_FIELD_START = r"(?<![^,\r\n])"
+_ROW = rf'(?:(?>[^"\r\n]+)|{_AT_FIELD_START}(?:"(?>[^"]*)(?:"|\z))++|")++'
+_ALL_QUOTES_CLOSED = rf'\A(?:(?>[^"]+)|{_AT_FIELD_START}{_QUOTED}(?!")|(?!{_AT_FIELD_START})")*+\z'
 _WELL_FORMED_ROW = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -67,12 +70,19 @@ def _column_names(titles: Column) -> Column:
     return F.when(usable, titles).otherwise(distinct)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``body`` with what it holds.
+def first_row(text: Column) -> Column:
+    """The first row as it is written, or empty text. An unclosed quote runs on to the end."""
+    return F.regexp_extract(text, _ROW, 0)
 
-    ``fault`` says why the file is broken and is null if it is sound. Only sound files have a
-    ``header`` of distinct column names and ``records``, the fields of each further row.
-    """
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a quoted field is still open at the end of text that begins with a row."""
+    return ~text.rlike(_ALL_QUOTES_CLOSED)
+
+
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """The columns that `parse_files` adds in turn. Building them takes a while, so it is done once."""
     body, rows = F.col("body"), F.col("rows")
     text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
     cut = F.transform(F.regexp_extract_all(text, F.lit(_ROW), 0), _split_fields)
@@ -87,13 +97,22 @@ def parse_files(files: DataFrame) -> DataFrame:
     content = {
         "header": F.when(sound, _column_names(titles)),
         "records": F.when(sound, F.slice(rows, 2, F.size(rows))),
+        "record_count": F.when(sound, F.size(rows) - 1).cast("bigint"),
+        "records_before": F.lit(0).cast("bigint"),
     }
-    return (
-        files.withColumn("rows", F.when(F.is_valid_utf8(body), cut))
-        .withColumn("fault", fault)
-        .withColumns(content)
-        .drop("body", "rows")
-    )
+    return [{"rows": F.when(F.is_valid_utf8(body), cut)}, {"fault": fault}, content]
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Replace each file's ``body`` with what it holds.
+
+    ``fault`` says why the file is broken and is null if it is sound. Only sound files have a
+    ``header`` of distinct column names, ``records`` with the fields of each further row, and a
+    ``record_count``. ``records_before`` is 0 here; it numbers the pieces of a large file.
+    """
+    for columns in _parsing_steps():
+        files = files.withColumns(columns)
+    return files.drop("body", "rows")
 
 
 def explode_records(parsed: DataFrame, keep_files: bool = False) -> DataFrame:
@@ -105,14 +124,14 @@ def explode_records(parsed: DataFrame, keep_files: bool = False) -> DataFrame:
     rows = parsed.select("*", F.posexplode_outer("records").alias("place", "fields"))
     if not keep_files:
         rows = rows.where(F.isnotnull("place"))
-    return rows.withColumn("record_no", F.col("place").cast("bigint") + 1).drop("records", "place")
+    record_no = F.col("records_before") + F.col("place") + 1
+    return rows.withColumn("record_no", record_no).drop("records", "records_before", "place")
 
 
 def align_records(parsed: DataFrame, names: Sequence[str], keep_files: bool = False) -> DataFrame:
     """`explode_records`, plus ``texts``: the values of the named columns, null where missing."""
-    found = F.array(*(F.array_position("header", name) for name in names))
-    places = F.transform(found, lambda place: place - 1).cast("array<int>")
-    records = explode_records(parsed.withColumn("places", places), keep_files)
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
+    records = explode_records(parsed.withColumn("places", places.cast("array<int>")), keep_files)
     # An expression per column would make the generated loop too large for the JIT compiler.
     texts = F.transform("places", lambda place: present(F.get("fields", place)))
     return records.withColumn("texts", texts).drop("places")

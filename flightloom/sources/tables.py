@@ -5,12 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from flightloom.session import exact_names
-from flightloom.storage import escape_glob, join_path
+from flightloom.storage import Files, escape_glob, join_path
+
+_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return join_path(data_dir, f"{name}.parquet")
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table, which may be a single file or a folder of files."""
-    return spark.read.parquet(escape_glob(join_path(data_dir, f"{name}.parquet")))
+    return spark.read.parquet(escape_glob(_table_path(data_dir, name)))
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -18,6 +24,17 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for work that costs far more per row than reading does, such as parsing.
+
+    A small table has too few row groups to keep the cores busy, so it is dealt out among them.
+    A large one is never shuffled.
+    """
+    rows, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = Files(spark).size(_table_path(data_dir, name)) <= cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
 def parquet_schema(spark: SparkSession, path: str) -> T.StructType:
     """The columns stored at ``path``, even if some of their names differ only in case."""
     try:

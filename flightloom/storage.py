@@ -41,10 +41,19 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def qualified(self, path: str) -> str:
+        """The full form of a path that may be relative or lack a scheme."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def uri(self, path: str) -> str:
-        """The full, percent-encoded URI of a path that may be relative or lack a scheme."""
+        """The `qualified` path, percent-encoded."""
+        return self._path(self.qualified(path)).toUri().toString()
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
         system, located = self._locate(path)
-        return system.makeQualified(located).toUri().toString()
+        return system.getContentSummary(located).getLength()
 
     def names(self, folder: str) -> list[str]:
         """The names directly inside ``folder``; none if it does not exist."""

@@ -17,7 +17,7 @@ from flightloom.plans.feed.messages import RAW_SCHEMA, raw_records
 from flightloom.plans.feed.reports import DayReport, broken_files, quarantine_table
 from flightloom.sinks.day_table import DayTable
 from flightloom.sources.feed import stream_files
-from flightloom.sources.records import parse_files
+from flightloom.sources.pieces import parse_pieces, without_large_bodies
 from flightloom.storage import cached
 from flightloom.streaming.runner import start_stream
 
@@ -99,9 +99,10 @@ def stream_append(
     records, rejects = raw_table(spark, destination), quarantine_table(spark, quarantine)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+        with cached(batch) as arrived:
+            parsed = parse_pieces(arrived, source)
             records.add_batch(raw_records(parsed), batch_id)
             rejects.add_batch(broken_files(parsed), batch_id)
 
-    files = parse_files(stream_files(spark, source, files_per_batch))
+    files = without_large_bodies(stream_files(spark, source, files_per_batch))
     return start_stream(files, append, checkpoint, until_caught_up)

@@ -62,9 +62,19 @@ def start_stream(
         return writer.start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all the queries. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def stream_journal(table: DayTable, checkpoint: str) -> Journal:
     """The journal through which a stream rewrites days of ``table`` from their own rows."""
-    return Journal(table.spark, join_path(checkpoint, "journal"), table.replace)
+    return Journal(table.spark, join_path(checkpoint, "journal"), [table])
 
 
 def upsert(
