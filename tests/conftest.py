@@ -1,13 +1,17 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from flightloom.operators.joins import BROADCAST_SETTING
 from flightloom.operators.skew import HOT_KEY_SETTING
 from flightloom.session import build_session, session_settings
+from flightloom.sinks.day_table import DayTable
+from flightloom.sources.pieces import PIECE_SETTING
 from tests.odd_tables import write_odd_tables
 
 
@@ -15,14 +19,14 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("flightloom tests", "local[*]", settings)
+    session = build_session("flightloom tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -41,6 +45,15 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(data_root, tmp_path_factory) -> str:
+    """A folder of tables that have their columns but no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in (data_root / "sf0.001").glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def new_york(spark):
     """A session time zone that is not UTC and has daylight saving."""
@@ -50,9 +63,10 @@ def new_york(spark):
 
 @pytest.fixture
 def everything_is_large(spark):
-    """Send small inputs down the paths for hot keys and for tables too large to broadcast."""
+    """Send small inputs down the paths for hot keys, large files and large lookup tables."""
     settings = {
         HOT_KEY_SETTING: "3",
+        PIECE_SETTING: "400",
         BROADCAST_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
@@ -65,3 +79,21 @@ def any_size(request):
     """Run a test both with and without `everything_is_large`."""
     if request.param == "large":
         request.getfixturevalue("everything_is_large")
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A block in which replacing days stops at the worst moment: the old rows have just gone."""
+    replace = DayTable.replace
+
+    def lose_the_days(table, rows, days=()):
+        replace(table, rows.limit(0), days)
+        raise InterruptedError
+
+    @contextmanager
+    def crashing():
+        with monkeypatch.context() as patch:
+            patch.setattr(DayTable, "replace", lose_the_days)
+            yield
+
+    return crashing

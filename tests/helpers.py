@@ -13,6 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from flightloom.operators.relational import as_struct
 
+FLIGHT_SCHEMA = "departure_time timestamp, departure_airport string, status string"
+AIRPORT_SCHEMA = "type string, name string, iso_region string, iata_code string"
+UPDATE_SCHEMA = (
+    "update_id bigint, flight_id bigint, changed_at timestamp, is_deleted boolean, "
+    "departure_time timestamp, departure_airport string, status string, delay_minutes int"
+)
+
 
 def at(text: str) -> datetime:
     """An instant from ISO text, in UTC unless the text has an offset."""
@@ -80,6 +87,11 @@ def stored_files(root: str | Path) -> dict[str, int]:
     return {path.relative_to(root).as_posix(): path.stat().st_mtime_ns for path in found}
 
 
+def changed_folders(before: Mapping[str, int], root: str | Path) -> set[str]:
+    """The folders in which a file came, went or changed since `stored_files` gave ``before``."""
+    return {key.rpartition("/")[0] for key, _ in before.items() ^ stored_files(root).items()}
+
+
 def plan_text(rows: DataFrame, capsys) -> str:
     """The physical plan, as ``explain`` prints it."""
     rows.explain("formatted")
