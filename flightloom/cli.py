@@ -53,8 +53,8 @@ _OPTIONS = {
     "airports": dict(required=True, help="Parquet with the airport directory"),
     "updates": dict(required=True, help="Parquet with changes to flights"),
     "runs": dict(required=True, help="Parquet with the scheduler's past runs"),
-    "warehouse": dict(required=True, type=_connection, help="the flight database's connection file"),
-    "directory": dict(required=True, type=_connection, help="the airport database's connection file"),
+    "warehouse": dict(required=True, type=_connection, help="the flight database, as a JSON file"),
+    "directory": dict(required=True, type=_connection, help="the airport database, as a JSON file"),
     "flights-table": dict(default="flights", help="default: %(default)s"),
     "airports-table": dict(default="airports", help="default: %(default)s"),
     "readers": dict(type=int, default=DEFAULT_READERS, help="connections; default: %(default)s"),

@@ -9,7 +9,6 @@ from flightloom.errors import PartialDayError
 
 ONE_DAY = timedelta(days=1)
 ONE_HOUR = timedelta(hours=1)
-SECONDS_PER_DAY = 86_400
 
 
 def as_utc(moment: date | datetime) -> datetime:

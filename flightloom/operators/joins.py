@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightloom.operators.relational import named
 from flightloom.operators.skew import find_hot_keys, is_hot
-from flightloom.session import shuffle_partitions
+from flightloom.session import as_bytes, shuffle_partitions
 
-BROADCAST_SETTING = "spark.flightloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 _SALT = "_salt"
 
@@ -26,16 +25,13 @@ def equi_join(
     how: str = "inner",
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join on columns that both sides have, keeping the left side's in their places."""
+    """An inner or left-sided join on columns that both sides have. The left side's are kept."""
     aliases = {key: f"_right_{key}" for key in keys}
     same = [
         F.col(key).eqNullSafe(F.col(alias)) if match_nulls else F.col(key) == F.col(alias)
         for key, alias in aliases.items()
     ]
-    joined = left.join(right.withColumnsRenamed(aliases), same, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
-    return joined.drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
 def salted_join(
@@ -45,13 +41,13 @@ def salted_join(
     how: str = "inner",
     match_nulls: bool = False,
 ) -> DataFrame:
-    """An inner, left or full join that spreads each hot key of ``left`` over many tasks.
+    """An inner or left join that spreads each hot key of ``left`` over many tasks.
 
     Only the partners of hot keys are copied. The salt is a hash of the row and of its input
     partition, so it separates identical rows too and is the same when a lost task runs again.
     """
-    if how not in ("inner", "left", "full"):
-        raise ValueError(f"a salted join is 'inner', 'left' or 'full', not {how!r}")
+    if how not in ("inner", "left"):
+        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     hot_keys = find_hot_keys(left, keys)
     if not hot_keys:
         return equi_join(left, right, keys, how, match_nulls)
@@ -63,20 +59,25 @@ def salted_join(
     right_keys = [F.col(key).try_cast(left.schema[key].dataType) for key in keys]
     last_salt = F.when(is_hot(right_keys, hot_keys), salt_count - 1).otherwise(0)
     copies = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    side = "inner" if how == "inner" else "left"
-    joined = equi_join(left.withColumn(_SALT, salt), copies, [*keys, _SALT], side, match_nulls)
-    if how != "full":
-        return joined.drop(_SALT)
-    # Copies without a partner must not come out, so the right side's own rows are found apart.
-    unmatched = equi_join(right, left.select(*keys).distinct(), keys, "anti", match_nulls)
-    return joined.drop(_SALT).unionByName(unmatched, allowMissingColumns=True)
+    salted = left.withColumn(_SALT, salt)
+    return equi_join(salted, copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much room a value takes in a row: a fixed slot, plus its content if that varies."""
+    slot = F.lit(8)
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType)):
+        return slot + F.zeroifnull(F.octet_length(value.cast("string")))
+    return slot
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether the rows, as JSON, are within ``spark.flightloom.broadcastBytes``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return (rows.agg(F.sum(F.octet_length(text))).first()[0] or 0) <= limit
+    """Measure whether the rows are within Spark's broadcast limit, which Spark only estimates."""
+    limit = as_bytes(rows.sparkSession.conf.get(BROADCAST_SETTING))
+    row = F.struct(*map(named, rows.columns))
+    return limit >= 0 and (rows.agg(F.sum(_bytes(row, rows.schema))).first()[0] or 0) <= limit
 
 
 def lookup_join(

@@ -30,7 +30,7 @@ def any_of(conditions: Sequence[Column]) -> Column:
 def computed_once(*columns: Column) -> Column:
     """The columns, for a ``select`` whose later filters must not compute them again.
 
-    Spark copies a column's expression into each filter that it moves down, but stops at a generator.
+    Spark copies a column's expression into each filter that it moves down, until a generator.
     """
     return F.inline(F.array(F.struct(*columns)))
 
@@ -118,7 +118,8 @@ def top_per_group(
 
     Spark applies the limit before the shuffle too, so a large group never meets in one task.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.withColumn(place, F.row_number().over(in_order))
     return numbered.where(F.col(place) <= count)
 
 

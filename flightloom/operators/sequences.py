@@ -100,16 +100,17 @@ class Sequences:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        sized_by: DataFrame | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> "Sequences":
         """Look for hot keys and slice them.
 
-        ``sized_by`` may name a frame with about the same rows per key that is cheaper to scan,
-        such as the input from which ``rows`` was deduplicated.
+        ``prepare`` may first deduplicate or aggregate the rows within each key. Without hot keys,
+        that shares a single shuffle with the windows.
         """
-        hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys)
+        hot_keys = find_hot_keys(rows, keys)
         if not hot_keys:
-            return cls(rows, keys, order)
+            return cls(prepare(rows.repartition(*keys)), keys, order)
+        rows = prepare(rows)
         hot = is_hot(keys, hot_keys)
         slice_count = shuffle_partitions(rows.sparkSession)
         ranges = rows.where(hot).repartitionByRange(slice_count, *keys, *order)

@@ -96,7 +96,8 @@ WITH RECURSIVE {_ROUTE_FLIGHTS}, legs AS MATERIALIZED (
            CAST(arrival_time AT TIME ZONE 'UTC' AS DATE) AS lands_on
     FROM route_flights WHERE arrival_time > departure_time AND status IS DISTINCT FROM 'cancelled'
 ), hub AS (
-    SELECT departure_airport FROM legs GROUP BY ALL ORDER BY count(*) DESC, departure_airport LIMIT 1
+    SELECT departure_airport FROM legs GROUP BY ALL
+    ORDER BY count(*) DESC, departure_airport LIMIT 1
 ), journeys AS (
     SELECT leaves_on AS start_dt, arrival_airport AS airport, arrival_time AS arrived
     FROM legs SEMI JOIN hub USING (departure_airport) WHERE lands_on < leaves_on + 2

@@ -21,7 +21,8 @@ _HABIT_FLIGHTS = 200.0
 
 def _weekday_volumes(history: DataFrame) -> DataFrame:
     """At most seven rows: the network's weighted days and flights on each weekday."""
-    days = history.groupBy("observation_dt", "weekday", "weight").agg(F.sum("flights").alias("flights"))
+    by_day = history.groupBy("observation_dt", "weekday", "weight")
+    days = by_day.agg(F.sum("flights").alias("flights"))
     return days.groupBy("weekday").agg(
         F.sum("weight").alias("network_days"), F.sum("flights").alias("network_flights")
     )

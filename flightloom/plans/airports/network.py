@@ -84,7 +84,8 @@ def route_rank(flights: DataFrame, iterations: int = 20) -> DataFrame:
         scores = links.where(is_even).select("airport", F.col("share").alias("score"))
         for done in range(0, iterations, _STEPS_PER_CHECKPOINT):
             for _ in range(min(_STEPS_PER_CHECKPOINT, iterations - done)):
-                scores = _from_origins(links, scores).groupBy("airport").agg(received.alias("score"))
+                offers = _from_origins(links, scores).groupBy("airport")
+                scores = offers.agg(received.alias("score"))
             scores = materialize(scores)
     return scores.join(F.broadcast(airports), "airport")
 
@@ -144,7 +145,7 @@ def earliest_from_hub(flights: DataFrame) -> DataFrame:
     """For each day, the earliest arrival at every airport after leaving the busiest hub that day.
 
     Journeys have any number of legs, at least `MIN_CONNECTION` apart, and end before the next day
-    does. All days advance together, one leg per step, from the arrivals that the last step improved.
+    does. All days advance together, one leg per step, from the arrivals that have just improved.
     """
     timetable = materialize(_timetable(flights))
     traffic = timetable.groupBy("origin").agg(F.sum("cnt").alias("cnt"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.times import month_key, utc_date
 from flightloom.operators.joins import equi_join
-from flightloom.operators.relational import count_by, filter_days
+from flightloom.operators.relational import count_by
 from flightloom.plans.mart.status import departures
 from flightloom.sinks.day_table import DayTable
 
@@ -27,7 +27,9 @@ def aircraft_table(spark: SparkSession, root: str) -> DayTable:
     return DayTable(spark, root, "observation_dt", schema)
 
 
-def summarize_aircraft(flights: DataFrame, root: str, days: Iterable[date] | None = None) -> DayTable:
+def summarize_aircraft(
+    flights: DataFrame, root: str, days: Iterable[date] | None = None
+) -> DayTable:
     """Replace the aircraft sketches of the given days, or of all."""
     table = aircraft_table(flights.sparkSession, root)
     flights, days = table.scope(flights, "departure_time", days)
@@ -75,7 +77,8 @@ def summarize_routes(flights: DataFrame, root: str, days: Iterable[date] | None
     day = utc_date("departure_time").alias("observation_dt")
     counts = count_by(flights.dropna(subset=list(_ROUTE)), [day, *_ROUTE])
     totals = counts.groupBy("observation_dt").agg(F.sum("cnt").alias("flight_count"))
-    frequent = F.when(F.col("cnt") * ROUTES_PER_DAY > F.col("flight_count"), F.struct(*_ROUTE, "cnt"))
+    is_frequent = F.col("cnt") * ROUTES_PER_DAY > F.col("flight_count")
+    frequent = F.when(is_frequent, F.struct(*_ROUTE, "cnt"))
     summaries = (
         # The totals have one row per calendar day.
         equi_join(counts, F.broadcast(totals), ["observation_dt"], match_nulls=True)
@@ -110,6 +113,6 @@ def delay_quantiles(flights: DataFrame) -> DataFrame:
             month_key("month").alias("month_key"),
             "departure_airport",
             "delay_count",
-            *(F.get("quantiles", place).alias(name) for place, name in enumerate(("p50", "p90", "p99"))),
+            *(F.get("quantiles", n).alias(name) for n, name in enumerate(("p50", "p90", "p99"))),
         )
     )

@@ -25,24 +25,28 @@ def daily_traffic(flights: DataFrame) -> DataFrame:
         departures(flights)
         .where(F.isnotnull("departure_airport"))
         .groupBy(*AIRPORT_DAY)
-        .agg(F.count("*").alias("flight_count"), F.count_if(is_disrupted()).alias("disrupted_count"))
+        .agg(
+            F.count("*").alias("flight_count"), F.count_if(is_disrupted()).alias("disrupted_count")
+        )
     )
 
 
 def daily_series(flights: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """`daily_traffic` for every airport and every day of the period, with zeros in the gaps."""
     day, first, last = F.col("observation_dt"), F.lit(first_day), F.lit(last_day)
+    is_inside = day.between(first, last)
     # A day outside the period moves to its edge without its flights, which keeps its airport.
     known = (
         daily_traffic(flights)
         .groupBy("departure_airport", F.least(F.greatest(day, first), last).alias("known_dt"))
-        .agg(*(F.sum(F.when(day.between(first, last), F.col(name))).alias(name) for name in _FIGURES))
+        .agg(*(F.sum(F.when(is_inside, F.col(name))).alias(name) for name in _FIGURES))
     )
     # Each known day also stands for the gap before it, and the last one for the rest.
     by_day = Window.partitionBy("departure_airport").orderBy("known_dt")
     since = F.coalesce(F.date_add(F.lag("known_dt").over(by_day), 1), first)
     until = F.nvl2(F.lead("known_dt").over(by_day), F.col("known_dt"), last)
-    figures = [F.zeroifnull(F.when(day == F.col("known_dt"), F.col(name))).alias(name) for name in _FIGURES]
+    is_known = day == F.col("known_dt")
+    figures = [F.zeroifnull(F.when(is_known, F.col(name))).alias(name) for name in _FIGURES]
     return (
         known.withColumn("days", F.sequence(since, until))
         .withColumn("observation_dt", F.explode("days"))
@@ -132,11 +136,12 @@ def peak_hours(flights: DataFrame) -> DataFrame:
 
     def departed_before(offset: timedelta) -> Column:
         """A running total. A sliding frame would add up its rows again for every row."""
-        return F.sum("cnt").over(in_order.rangeBetween(Window.unboundedPreceding, micros(offset) - 1))
+        so_far = in_order.rangeBetween(Window.unboundedPreceding, micros(offset) - 1)
+        return F.zeroifnull(F.sum("cnt").over(so_far))
 
     windows = (
         instants.withColumn("hour", F.explode(F.array(own_hour, own_hour - 1)))
-        .withColumn("inside", departed_before(ONE_HOUR) - F.zeroifnull(departed_before(timedelta(0))))
+        .withColumn("inside", departed_before(ONE_HOUR) - departed_before(timedelta(0)))
         .where(F.col("hour") == own_hour)
     )
     day = utc_date("departure_time").alias("observation_dt")

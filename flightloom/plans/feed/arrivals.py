@@ -13,7 +13,7 @@ from flightloom.operators.quantiles import exact_medians
 from flightloom.operators.relational import computed_once
 from flightloom.operators.sequences import Sequences, running_max, running_sum
 from flightloom.plans.runs import successful_runs
-from flightloom.sources.records import align_records
+from flightloom.sources.records import align_records, aligned_text
 from flightloom.storage import materialize
 
 REFRESH_PERIOD = timedelta(minutes=15)
@@ -45,7 +45,7 @@ def landing_lag(parsed: DataFrame) -> DataFrame:
 
     This is how stale the feed is before any job sees it. Records without that time are left out.
     """
-    reported_at = parse_as(F.get("texts", 0), T.TimestampType())
+    reported_at = parse_as(aligned_text(0), T.TimestampType())
     lag = F.unix_micros("modified_at") - F.unix_micros(reported_at)
     lags = align_records(parsed, ["reported_at"]).select("ds", computed_once(lag.alias("micros")))
     return exact_medians(lags, ["ds"], "micros").select(
@@ -69,7 +69,7 @@ def poll_audit(files: DataFrame, runs: DataFrame) -> DataFrame:
     landings = files.select("ds", F.col("modified_at").alias("at"), "file_key")
     events = landings.withColumn("polls", F.lit(0)).unionByName(polls_at, allowMissingColumns=True)
     timeline = materialize(
-        Sequences.of(events, ["ds"], ["at", "polls", "file_key"], sized_by=landings)
+        Sequences.of(events, ["ds"], ["at", "polls", "file_key"])
         .add(newest=running_max(F.col("file_key")), polls_so_far=running_sum(F.col("polls")))
         .rows
     )

@@ -5,22 +5,22 @@ with the same columns and types are converted together.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightloom.errors import BrokenFileError, NoDataFilesError
-from flightloom.functions.values import widest_type
+from flightloom.functions.values import parse_as, widest_type
 from flightloom.operators.relational import as_struct, top_per_group, union_all
 from flightloom.plans.feed.reports import DayReport, Outcome
 from flightloom.plans.feed.schemas import file_columns
 from flightloom.session import differ_only_in_case, exact_names, run_concurrently, tuned
-from flightloom.sources.records import align_records, typed_fields
+from flightloom.sources.records import align_records, aligned_text
 
 # Files that lost their header turn every first record into column names. Such a day fails
 # like one with a broken file, instead of building a plan that never finishes.
@@ -40,6 +40,7 @@ class _Layout:
     """Days whose files add up to the same columns."""
 
     columns: T.StructType
+    declared: Collection[str]
     days: Sequence[date]
 
     def _stored_name(self, name: str) -> str:
@@ -48,12 +49,21 @@ class _Layout:
             return name
         return next(f"{name}.{n}" for n in count(1) if f"{name}.{n}" not in self.columns.names)
 
+    def _value(self, index: int, column: T.StructField) -> Column:
+        """An inferred type is known to hold every value, so a plain cast will do."""
+        if column.name in self.declared:
+            return parse_as(aligned_text(index), column.dataType, infinities=True)
+        return aligned_text(index).try_cast(column.dataType)
+
     def convert(self, parsed: DataFrame) -> DataFrame:
         """The records of these days, with ``ds``, `RECORD_ORDER` and the columns."""
-        stored = [T.StructField(self._stored_name(c.name), c.dataType) for c in self.columns]
-        records = align_records(parsed.where(F.col("ds").isin(self.days)), self.columns.names)
+        files = parsed.where(F.col("ds").isin(self.days))
         order = F.struct("file_key", "record_no").alias(RECORD_ORDER)
-        return records.select("ds", order, *typed_fields(T.StructType(stored), infinities=True))
+        values = [
+            self._value(index, column).alias(self._stored_name(column.name))
+            for index, column in enumerate(self.columns)
+        ]
+        return align_records(files, self.columns.names).select("ds", order, *values)
 
 
 def _find_layouts(
@@ -86,7 +96,7 @@ def _find_layouts(
         else:
             types = {c.column_name: fixed.get(c.column_name, _TYPES[c.column_type]) for c in found}
             groups[T.StructType([T.StructField(*column) for column in types.items()])].append(day)
-    return [_Layout(schema, days) for schema, days in groups.items()], failures
+    return [_Layout(schema, fixed, days) for schema, days in groups.items()], failures
 
 
 def typed_records(parsed: DataFrame, declared: T.StructType | str | None = None) -> DataFrame:

@@ -60,7 +60,8 @@ objects AS (
 # column, plus one without a record for each column of a sound file).
 PARSED_FEED = rf"""
 {DATA_FILES}, texts AS (
-    SELECT file_key, ds, modified_at, regexp_replace(body, '^\x{{FEFF}}', '') AS text FROM data_files
+    SELECT file_key, ds, modified_at, regexp_replace(body, '^\x{{FEFF}}', '') AS text
+    FROM data_files
 ), cut AS MATERIALIZED (
     SELECT file_key, ds, modified_at,
            regexp_full_match(text, '{_FIELD}(?:[,\r\n]{_FIELD})*') AS well_quoted,
@@ -72,7 +73,8 @@ PARSED_FEED = rf"""
 ), judged AS (
     SELECT *, well_quoted AND len(lines) > 0
               AND list_max([len(line) FOR line IN lines]) = len(lines[1]) AS sound,
-           list_transform(lines[1], lambda title, i: [if(title = '', 'Unnamed: ' || (i - 1), title)])
+           list_transform(lines[1],
+                          lambda title, i: [if(title = '', 'Unnamed: ' || (i - 1), title)])
                AS titles
     FROM cut
 ), files AS MATERIALIZED (

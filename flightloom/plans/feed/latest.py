@@ -116,8 +116,11 @@ def copy_latest(
     if targets:
         order = ["records_before"]
         text = csv_text(F.col("header"), F.col("records"), F.col("records_before") == 0)
-        copies = parsed.where(F.col("ds").isin(list(targets))).select("ds", *order, text.alias("text"))
-        write_named_files(copies, destination, targets, sort_keys=order, omit=order, file_format="text")
+        sound = parsed.where(F.col("ds").isin(list(targets)))
+        copies = sound.select("ds", *order, text.alias("text"))
+        write_named_files(
+            copies, destination, targets, sort_keys=order, omit=order, file_format="text"
+        )
     reports = [
         DayReport(day, Outcome.FAILED, key, reason=faults[day])
         if day in faults

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flightloom.operators.joins import lookup_join
 from flightloom.plans.feed.messages import USUAL_COLUMNS
 from flightloom.session import tuned
-from flightloom.sources.records import align_records, explode_cells
+from flightloom.sources.records import align_records, aligned_text, explode_cells
 from flightloom.storage import materialize
 
 MIN_SCORE = 0.5
@@ -50,7 +50,7 @@ def _describe(parsed: DataFrame, known: Sequence[str], context: str) -> DataFram
         .where(is_unknown | F.col("column_name").isin([name for (name,) in candidates if name]))
         .withColumns({name: F.when(is_unknown, F.col(name)) for name in ("layout", "column_no")})
     )
-    value, anchor = F.col("value"), F.get("texts", 0)
+    value, anchor = F.col("value"), aligned_text(0)
     in_context = F.when(anchor.isNotNull(), F.xxhash64(anchor, value))
     features = F.array(F.xxhash64(_shape(value)), F.xxhash64(value), in_context)
     described = F.posexplode_outer(F.when(value.isNotNull(), features)).alias("view", "feature")
@@ -156,6 +156,7 @@ def apply_matches(parsed: DataFrame, matches: DataFrame) -> DataFrame:
         .groupBy("layout")
         .agg(F.map_from_entries(pairs).alias("renames"))
     )
-    files = lookup_join(parsed.withColumn("layout", F.to_json("header")), renames, ["layout"], "left")
+    layouts = parsed.withColumn("layout", F.to_json("header"))
+    files = lookup_join(layouts, renames, ["layout"], "left")
     header = F.transform("header", lambda name: F.coalesce(F.col("renames")[name], name))
     return files.withColumn("header", header).drop("layout", "renames")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.values import present
-from flightloom.sources.records import align_records
+from flightloom.sources.records import align_records, aligned_text
 
 USUAL_COLUMNS = (
     "message_id",
@@ -48,7 +48,7 @@ def raw_records(parsed: DataFrame) -> DataFrame:
         "record_no",
         "ds",
         "modified_at",
-        *(F.get("texts", index).alias(name) for index, name in enumerate(USUAL_COLUMNS)),
+        *(aligned_text(index).alias(name) for index, name in enumerate(USUAL_COLUMNS)),
         extra_fields.alias("extra_fields"),
     )
 

@@ -32,6 +32,7 @@ def validate_objects(objects: DataFrame, quarantine: str) -> DataFrame:
     )
     parsed = parse_files(objects.withColumn("ds", key_day(key)).withColumn("skipped", skipped))
     is_data = F.isnull("skipped")
+    verdict = F.when(F.isnull("fault"), "sound").otherwise("broken")
     width = F.array_size("header")
     short = F.filter("records", lambda fields: F.size(fields) < width)
     verdicts = materialize(
@@ -39,7 +40,7 @@ def validate_objects(objects: DataFrame, quarantine: str) -> DataFrame:
             "ds",
             F.when(is_data, F.col("fault")).alias("fault"),
             "file_key",
-            F.coalesce("skipped", F.nvl2("fault", F.lit("broken"), F.lit("sound"))).alias("verdict"),
+            F.coalesce("skipped", verdict).alias("verdict"),
             F.when(is_data, width).alias("column_count"),
             F.when(is_data, F.col("record_count")).alias("row_count"),
             F.when(is_data, F.array_size(short)).cast("bigint").alias("short_count"),
@@ -123,7 +124,9 @@ def reconcile_flights(files: DataFrame, flights: DataFrame) -> DataFrame:
     by_status = (
         covered.where(F.isnotnull("flight_number"))
         .groupBy(*schema.names)
-        .agg(F.count_if(in_feed).alias("feed_records"), F.count_if(~in_feed).alias("warehouse_rows"))
+        .agg(
+            F.count_if(in_feed).alias("feed_records"), F.count_if(~in_feed).alias("warehouse_rows")
+        )
     )
     verdict = (
         F.when(F.sum(warehouse) == 0, "feed_only")

@@ -52,7 +52,8 @@ def finish_reports(days: Iterable[date], reports: Iterable[DayReport]) -> list[D
 
 def broken_files(parsed: DataFrame) -> DataFrame:
     """The day, key and reason of each broken file."""
-    return parsed.where(F.isnotnull("fault")).select("ds", "file_key", F.col("fault").alias("reason"))
+    broken = parsed.where(F.isnotnull("fault"))
+    return broken.select("ds", "file_key", F.col("fault").alias("reason"))
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DayTable:

@@ -1,5 +1,7 @@
 """The columns and types of feed files and days, inferred from all their values."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,22 +10,29 @@ from flightloom.sources.records import parse_files
 from flightloom.storage import materialize
 
 
-def file_columns(parsed: DataFrame) -> DataFrame:
-    """One row per file or piece and header column, with ``missing_count`` and ``own_type``.
-
-    The type is null for a column without values. A broken file gives one row without a column.
-    Everything is computed inside the file's row, so no value is shuffled.
-    """
+@cache
+def _figures_per_column() -> dict[str, Column]:
+    """Each figure is an array of its own, so that Spark leaves out one that is not used."""
     records = F.col("records")
 
     def count_missing(name: Column, place: Column) -> Column:
         return F.size(F.filter(records, lambda fields: is_missing(F.get(fields, place))))
 
-    # Each figure is an array of its own, so that Spark leaves out one that is not used.
     figures = {
         "own_type": F.transform("header", lambda name, place: narrowest_type(records, place)),
         "missing_count": F.transform("header", count_missing).cast("array<bigint>"),
     }
+    # If only a lambda used the records, Spark would inline them and rebuild them for every column.
+    return {name: F.when(records.isNotNull(), values) for name, values in figures.items()}
+
+
+def file_columns(parsed: DataFrame) -> DataFrame:
+    """One row per file or piece and header column, with ``missing_count`` and ``own_type``.
+
+    The type is null for a column without values. A broken file gives one row without a column.
+    Everything is computed inside the file's row, so no value is shuffled.
+    """
+    figures = _figures_per_column()
     return (
         parsed.withColumns(figures)
         .select("*", F.posexplode_outer("header").alias("place", "column_name"))

@@ -73,5 +73,5 @@ def publish_from_feed(
         is_skipped = F.isnotnull("record_no") & incomplete
         skipped, broken = messages.agg(F.count_if(is_skipped), F.count("fault")).first()
     if skipped or broken:
-        logger.warning("%d records skipped; %d broken files listed in %s", skipped, broken, quarantine)
+        logger.warning("%d records skipped; %d broken files in %s", skipped, broken, quarantine)
     return FeedMart(table, skipped, broken)

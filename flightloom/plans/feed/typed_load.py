@@ -15,7 +15,7 @@ from flightloom.session import tuned
 from flightloom.sinks.day_table import DayTable
 from flightloom.sources.feed import feed_days
 from flightloom.sources.pieces import read_pieces
-from flightloom.sources.records import align_records, typed_fields
+from flightloom.sources.records import align_records, aligned_text, typed_fields
 from flightloom.storage import cached, join_path
 
 logger = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def check_records(parsed: DataFrame, schema: T.StructType) -> DataFrame:
     records = align_records(parsed, schema.names, keep_files=True)
     typed = F.col("typed")
     misfits = [
-        F.when(F.get("texts", index).isNotNull() & typed[name].isNull(), name)
+        F.when(aligned_text(index).isNotNull() & typed[name].isNull(), name)
         for index, name in enumerate(schema.names)
     ]
     original = F.map_from_entries(F.arrays_zip("header", "fields"))

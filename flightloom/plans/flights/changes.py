@@ -3,47 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.operators.joins import salted_join
+from flightloom.operators.joins import lookup_join
 
 CHANGE_ORDER = ("changed_at", "update_id")
 CHANGED_COLUMNS = ("departure_time", "departure_airport", "status", "delay_minutes")
 
+_CHANGE = (*CHANGE_ORDER, "is_deleted", *CHANGED_COLUMNS)
 
-def deciding_update(*columns: str) -> Column:
-    """An aggregate: the group's latest update, as a struct of `CHANGE_ORDER` and ``columns``."""
-    return F.max(F.struct(*CHANGE_ORDER, *columns))
+
+def deciding_update() -> Column:
+    """An aggregate named ``change``: the group's latest update, as a struct of its columns."""
+    return F.max(F.struct(*_CHANGE)).alias("change")
+
+
+def deciding_updates(updates: DataFrame) -> DataFrame:
+    """One ``change`` per flight. Redeliveries and the order of arrival make no difference."""
+    return updates.groupBy("flight_id").agg(deciding_update())
 
 
 def is_newer(change: Column) -> Column:
-    """Whether there is a `deciding_update` and it comes after the row's own last update."""
+    """Whether a change comes after the last update that the row itself has had, if any."""
     position = F.struct(*(change[name].alias(name) for name in CHANGE_ORDER))
-    return change.isNotNull() & (F.isnull("update_id") | (position > F.struct(*CHANGE_ORDER)))
+    return F.isnull("update_id") | (position > F.struct(*CHANGE_ORDER))
 
 
-def merge_updates(flights: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give every row of a flight the values of its deciding update; add unknown flights once.
+def apply_changes(flights: DataFrame, changes: DataFrame) -> DataFrame:
+    """Give every row of a flight all the values of its ``change``, nulls too.
 
-    Rows get that update's ``changed_at``, ``update_id`` and ``is_deleted``, so withdrawn flights
-    are marked, not dropped. Where ``flights`` already has these columns from an earlier merge,
-    an update only applies if it is newer. Merges therefore give the same rows in any order.
+    These include ``is_deleted``, so withdrawn flights are marked, not dropped.
     """
-    replaced = ["is_deleted", *(name for name in CHANGED_COLUMNS if name in flights.columns)]
-    deciding = updates.groupBy("flight_id").agg(deciding_update(*replaced).alias("change"))
-    unmerged = {
-        name: F.lit(False if name == "is_deleted" else None).cast(updates.schema[name].dataType)
-        for name in (*CHANGE_ORDER, "is_deleted")
-        if name not in flights.columns
-    }
     change = F.col("change")
-    applies = is_newer(change)
-    values = {
-        name: F.when(applies, change[name]).otherwise(F.col(name))
-        for name in (*CHANGE_ORDER, *replaced)
-    }
-    joined = salted_join(flights.withColumns(unmerged), deciding, ["flight_id"], "full")
-    return joined.withColumns(values).drop("change")
-
-
-def apply_updates(flights: DataFrame, updates: DataFrame) -> DataFrame:
-    """The flights that remain after `merge_updates`."""
-    return merge_updates(flights, updates).where(~F.col("is_deleted")).drop("is_deleted")
+    values = {name: F.nvl2(change, change[name], F.col(name)) for name in _CHANGE}
+    return lookup_join(flights, changes, ["flight_id"], "left").withColumns(values).drop("change")

@@ -28,13 +28,16 @@ def knock_on_chains(flights: DataFrame) -> DataFrame:
     """
     flown = flights.dropna(subset=["tail_number", "departure_time"])
     order = ["departure_time", "flight_id"]
-    legs = flown.groupBy("tail_number", *order).agg(F.max("delay_minutes").alias("delay"))
+
+    def legs(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("tail_number", *order).agg(F.max("delay_minutes").alias("delay"))
+
     delay, departs = F.col("delay"), F.unix_micros("departure_time")
     is_late = delay >= LATE_MINUTES
     continues = F.coalesce(departs - F.col("late_before") <= micros(KNOCK_ON_REACH), F.lit(False))
     as_root = F.struct("leg_no", "flight_id", (F.col("minutes") - delay).alias("minutes_before"))
     traced = (
-        Sequences.of(legs, ["tail_number"], order, sized_by=flown)
+        Sequences.of(flown, ["tail_number"], order, legs)
         .add(
             late_before=previous(F.when(is_late, departs)),
             leg_no=running_sum(F.lit(1)),
@@ -77,12 +80,12 @@ def follow_ups(events: DataFrame) -> DataFrame:
 
     # Ordering ties by sign puts the updates at either end inside the reach.
     ends = F.array(stop(at + micros(FOLLOW_UP_REACH), -1), stop(at, 1))
-    stops = (
-        events.select("flight_id", "at", "update_id", "status")
-        .distinct()
-        .select("*", F.inline(F.when(is_notice, ends).otherwise(F.array(stop(at, 0)))))
-    )
-    walked = Sequences.of(stops, ["flight_id"], ["backwards", "sign", "update_id"], events).add(
+
+    def stops(rows: DataFrame) -> DataFrame:
+        once = rows.select("flight_id", "at", "update_id", "status").distinct()
+        return once.select("*", F.inline(F.when(is_notice, ends).otherwise(F.array(stop(at, 0)))))
+
+    walked = Sequences.of(events, ["flight_id"], ["backwards", "sign", "update_id"], stops).add(
         passed=running_sum((~is_notice).cast("int")),
         upcoming=running_min(F.when(~is_notice, F.struct("at", "update_id", "status"))),
     )

@@ -14,8 +14,8 @@ from flightloom.plans.flights.changes import CHANGE_ORDER
 
 def _updates_in_order(updates: DataFrame) -> Sequences:
     """Redeliveries are exact copies, so taking distinct rows counts each update once."""
-    once = updates.select("flight_id", *CHANGE_ORDER, "is_deleted", "status").distinct()
-    return Sequences.of(once, ["flight_id"], CHANGE_ORDER, sized_by=updates)
+    changes = updates.select("flight_id", *CHANGE_ORDER, "is_deleted", "status")
+    return Sequences.of(changes, ["flight_id"], CHANGE_ORDER, lambda rows: rows.distinct())
 
 
 def status_periods(updates: DataFrame) -> DataFrame:
@@ -29,7 +29,9 @@ def status_periods(updates: DataFrame) -> DataFrame:
     opens_period = live & ~F.coalesce(continues, F.lit(False))
     numbered = (
         _updates_in_order(updates)
-        .add(before=previous(F.struct("is_deleted", "status")), until=following(F.col("changed_at")))
+        .add(
+            before=previous(F.struct("is_deleted", "status")), until=following(F.col("changed_at"))
+        )
         .add(period_no=running_sum(opens_period.cast("int")))
         .rows
     )
@@ -59,18 +61,19 @@ def closing_statuses(periods: DataFrame) -> DataFrame:
     no more than a short one and the running total sees one row per status and day.
     """
     edges = F.posexplode(F.array("valid_from", "valid_to")).alias("closes", "at")
+    balance = F.col("entered_count") - F.col("left_count")
     by_day = Window.partitionBy("status").orderBy("observation_dt")
     return (
         periods.select("status", edges)
         .where(F.isnotnull("at"))
         .groupBy(utc_date("at").alias("observation_dt"), "status")
         .agg(F.sum(1 - F.col("closes")).alias("entered_count"), F.sum("closes").alias("left_count"))
-        .withColumn("flight_count", F.sum(F.col("entered_count") - F.col("left_count")).over(by_day))
+        .withColumn("flight_count", F.sum(balance).over(by_day))
     )
 
 
 def status_moves(updates: DataFrame) -> DataFrame:
-    """How often flights go from one status to the next, and the median and longest time it takes."""
+    """How often flights go from one status to the next, and the median and longest time taken."""
     before = F.col("before")
     neighbours = _updates_in_order(updates).add(
         before=previous(F.struct("is_deleted", "status", "changed_at"))

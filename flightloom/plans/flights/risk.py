@@ -66,7 +66,9 @@ def train_risk_model(flights: DataFrame, model_path: str) -> None:
         row_count = examples.agg(F.sum("weight")).first()[0]
         if not row_count:
             raise NoTrainingDataError("no training flight has a status")
-        hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_FEATURE_SLOTS)
+        hasher = FeatureHasher(
+            inputCols=_FEATURES, outputCol="features", numFeatures=_FEATURE_SLOTS
+        )
         regression = LogisticRegression(
             weightCol="weight",
             regParam=_PENALTY_ROWS / row_count,

@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightloom.functions.times import utc_date
-from flightloom.plans.flights.changes import (
-    CHANGE_ORDER,
-    CHANGED_COLUMNS,
-    deciding_update,
-    is_newer,
-    merge_updates,
-)
+from flightloom.operators.joins import fits_broadcast
+from flightloom.plans.flights.changes import CHANGE_ORDER, apply_changes, deciding_updates, is_newer
 from flightloom.sinks.day_table import Day, DayTable
 from flightloom.sinks.journal import Journal
 from flightloom.storage import Files, cached, join_path
@@ -50,10 +45,11 @@ class FlightStore:
         withdrawn.replace_all(rows.where(F.lit(False)))
 
     def merge(self, updates: DataFrame) -> list[Day]:
-        """Apply ``updates`` as `merge_updates` does, and return the days that were rewritten.
+        """Give each flight its deciding update, add unknown flights, and return the days rewritten.
 
-        Those are the days that a changed flight leaves or enters; updates that the store has
-        already seen or overtaken touch nothing. A merge that stopped halfway is finished first.
+        Those are the days that a changed flight leaves or enters. Updates that the store has
+        already seen or overtaken touch nothing, so merges give the same rows in any order. A merge
+        that stopped halfway is finished first.
         """
         journal = self._journal()
         journal.recover()
@@ -62,7 +58,9 @@ class FlightStore:
             current = [day for is_deleted, day in places if not is_deleted]
             withdrawn = [day for is_deleted, day in places if is_deleted]
             if places:
-                merged = merge_updates(self._rows(current, withdrawn), pending)
+                unknown = pending.where("is_unknown").select("flight_id")
+                rows = self._rows(current, withdrawn).unionByName(unknown, allowMissingColumns=True)
+                merged = apply_changes(rows, pending.select("flight_id", "change"))
                 dated = merged.withColumn("departure_dt", utc_date("departure_time"))
                 journal.commit(dated, current, withdrawn, table_no=F.col("is_deleted").cast("int"))
         return current
@@ -93,18 +91,23 @@ class FlightStore:
     def _pending(self, updates: DataFrame) -> DataFrame:
         """The deciding updates that are news to the store, with the ``places`` that they change.
 
-        A place is a day among either the current or the withdrawn flights.
+        A place is a day among either the current or the withdrawn flights. For a small batch of
+        updates, only the rows of its own flights are shuffled.
         """
-        deciding = updates.groupBy("flight_id").agg(
-            deciding_update("is_deleted", *CHANGED_COLUMNS).alias("change")
+        rows, changed_ids = self._rows(), updates.select("flight_id")
+        if fits_broadcast(changed_ids):
+            rows = rows.join(F.broadcast(changed_ids), "flight_id", "semi")
+        # All rows of a flight have had the same update, and lie in at most one place per day.
+        stored = rows.groupBy("flight_id").agg(
+            *(F.max(name).alias(name) for name in CHANGE_ORDER),
+            F.collect_set(F.struct("is_deleted", "departure_dt")).alias("old_places"),
         )
-        old_place = F.struct("is_deleted", "departure_dt").alias("old_place")
         new_day = utc_date("change.departure_time").alias("departure_dt")
-        places = F.array_compact(F.array("old_place", F.struct("change.is_deleted", new_day)))
-        # However often a flight's row is repeated, it appears once per place here.
-        stored = self._rows().select("flight_id", *CHANGE_ORDER, old_place).distinct()
+        new_place = F.array(F.struct("change.is_deleted", new_day))
+        places = F.coalesce(F.concat("old_places", new_place), new_place).alias("places")
         return (
-            deciding.join(stored, "flight_id", "left")
+            deciding_updates(updates)
+            .join(stored, "flight_id", "left")
             .where(is_newer(F.col("change")))
-            .select("flight_id", "change.*", places.alias("places"))
+            .select("flight_id", "change", places, F.isnull("old_places").alias("is_unknown"))
         )

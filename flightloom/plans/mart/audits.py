@@ -66,7 +66,10 @@ def lossless_mart(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
     Keys are cleaned after a first count, so the string work is done per group, not per flight.
     """
-    cleaned = {"departure_airport": clean_code("departure_airport"), "status": clean_status("status")}
+    cleaned = {
+        "departure_airport": clean_code("departure_airport"),
+        "status": clean_status("status"),
+    }
     counts = (
         count_statuses(flights)
         .withColumns(cleaned)
@@ -74,5 +77,6 @@ def lossless_mart(flights: DataFrame, airports: DataFrame) -> DataFrame:
         .agg(F.sum("cnt").alias("cnt"))
     )
     attributes = ["airport_id", *MART_ATTRIBUTES]
-    directory = primary_airports(airports.withColumn("iata_code", clean_code("iata_code")), *attributes)
-    return counts.join(directory, "departure_airport", "left").select(*COUNT_KEYS, *attributes, "cnt")
+    recoded = airports.withColumn("iata_code", clean_code("iata_code"))
+    joined = counts.join(primary_airports(recoded, *attributes), "departure_airport", "left")
+    return joined.select(*COUNT_KEYS, *attributes, "cnt")

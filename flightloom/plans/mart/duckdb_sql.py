@@ -48,7 +48,8 @@ FROM departures GROUP BY ALL
 STATUS_MART = f"WITH {DEPARTURES} {mart_of('departures', FIRST_STAMP)}"
 
 PUBLISHED_MART = f"""
-SELECT strftime(observation_dt, '%Y%m') AS month_key, strftime(observation_dt, '%Y%m%d') AS day_key, *
+SELECT strftime(observation_dt, '%Y%m') AS month_key,
+       strftime(observation_dt, '%Y%m%d') AS day_key, *
 FROM ({STATUS_MART})
 """
 
@@ -131,7 +132,8 @@ GROUP BY ALL HAVING old_cnt <> new_cnt
 JOIN_AUDIT = f"""
 WITH {DEPARTURES}, matched AS (
     SELECT observation_dt, departure_airport,
-           (SELECT count(*) FROM airports WHERE iata_code IS NOT DISTINCT FROM departure_airport) AS n
+           (SELECT count(*) FROM airports WHERE iata_code IS NOT DISTINCT FROM departure_airport)
+               AS n
     FROM departures
 )
 SELECT observation_dt, count(*) AS flight_count, count(*) FILTER (n = 0) AS dropped_count,
@@ -179,7 +181,8 @@ FROM counts LEFT JOIN directory USING (code)
 
 REGION_ROLLUP = f"""
 WITH {DEPARTURES}, {_PRIMARY_AIRPORTS}, placed AS (
-    SELECT strftime(observation_dt, '%Y%m') AS month_key, iso_region, type, status, departure_airport
+    SELECT strftime(observation_dt, '%Y%m') AS month_key, iso_region, type, status,
+           departure_airport
     FROM departures LEFT JOIN primary_airports ON departure_airport = iata_code
 )
 SELECT CASE grouping(month_key, iso_region, type)

@@ -1,4 +1,4 @@
-"""Monthly figures by region, from flights that are first reduced to one row per airport and month."""
+"""Monthly figures by region, from flights first reduced to one row per airport and month."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.operators.joins import salted_join
-from flightloom.operators.relational import distinct_days, filter_days
-from flightloom.plans.flights.changes import apply_updates
+from flightloom.operators.joins import lookup_join
+from flightloom.operators.relational import count_by, distinct_days, filter_days
+from flightloom.plans.flights.changes import deciding_updates
 from flightloom.plans.mart.status import (
     COUNT_KEYS,
     COUNT_SCHEMA,
@@ -29,22 +29,42 @@ def store_counts(flights: DataFrame, root: str) -> DayTable:
     return table
 
 
+def count_corrections(flights: DataFrame, updates: DataFrame) -> DataFrame:
+    """By how much (``cnt``) the deciding updates raise or lower each count that they touch.
+
+    Every row of a changed flight leaves its old group and, unless the flight is withdrawn, enters
+    the new one. An unknown flight enters once.
+    """
+    changes = materialize(deciding_updates(updates))
+    columns = ["departure_time", "departure_airport", "status"]
+    flights, changed_ids = flights.select("flight_id", *columns), changes.select("flight_id")
+    leaving = materialize(lookup_join(flights, changed_ids, ["flight_id"]))
+    entering = (
+        changes.where(~F.col("change.is_deleted"))
+        .join(count_by(leaving, ["flight_id"]), "flight_id", "left")
+        .select(*(f"change.{name}" for name in columns), F.coalesce("cnt", F.lit(1)).alias("cnt"))
+    )
+    moves = entering.union(leaving.select(*columns, F.lit(-1)))
+    return departures(moves).groupBy(*COUNT_KEYS).agg(F.sum("cnt").alias("cnt"))
+
+
 def restate_counts(flights: DataFrame, updates: DataFrame, root: str) -> DataFrame:
     """Bring the stored counts of ``flights`` up to date with the whole change log.
 
-    Returns every figure that moved, as ``old_cnt`` and ``new_cnt``. The days that a change could
-    touch are counted again instead of being adjusted, so a second or an interrupted run does no
-    harm. Of those days, only the ones in which a figure moved are written.
+    Returns every figure that moved, as ``old_cnt`` and ``new_cnt``. The corrections are added to
+    a fresh count of the days concerned, not to what is stored, so a second or an interrupted run
+    does no harm. Only the days in which a figure moved are written.
     """
     table = counts_table(flights.sparkSession, root)
-    flights = flights.select("flight_id", "departure_time", "departure_airport", "status")
-    changed = salted_join(flights, updates.select("flight_id").distinct(), ["flight_id"])
-    times = changed.select("departure_time").union(updates.select("departure_time"))
-    touched = distinct_days(departures(times), "observation_dt")
+    corrections = materialize(count_corrections(flights, updates))
+    # An earlier run may have moved a flight to the day of an update that is now overtaken.
+    update_days = departures(updates).select("observation_dt")
+    concerned = corrections.select("observation_dt").union(update_days)
+    touched = distinct_days(concerned, "observation_dt")
 
     old = table.read(touched).withColumnRenamed("cnt", "old_cnt")
-    current = filter_days(apply_updates(flights, updates), "departure_time", touched)
-    new = count_statuses(current).withColumnRenamed("cnt", "new_cnt")
+    recounted = count_statuses(filter_days(flights, "departure_time", touched))
+    new = recounted.union(corrections).withColumnRenamed("cnt", "new_cnt")
     figures = materialize(
         old.unionByName(new, allowMissingColumns=True)
         .groupBy(*COUNT_KEYS)
@@ -53,5 +73,5 @@ def restate_counts(flights: DataFrame, updates: DataFrame, root: str) -> DataFra
     moved = figures.where(F.col("old_cnt") != F.col("new_cnt"))
     days = distinct_days(moved, "observation_dt")
     kept = figures.where(F.col("observation_dt").isin(days) & (F.col("new_cnt") > 0))
-    table.replace(kept.select(*COUNT_KEYS, F.col("new_cnt").alias("cnt")), days)
+    table.replace(kept.withColumnRenamed("new_cnt", "cnt"), days)
     return moved

@@ -1,5 +1,6 @@
 """Creating a Spark session and reading its settings."""
 
+import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -53,7 +54,8 @@ def build_session(
     name: str = "flightloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with `speed_settings`, unless ``settings`` or the cluster say otherwise."""
-    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | dict(settings or {}))
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     _add_defaults(spark, speed_settings(spark))
     return spark
@@ -64,6 +66,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def as_bytes(size: str) -> int:
+    """The value of a size setting such as ``10MB``, ``64k`` or ``-1``."""
+    parts = re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", size.strip().lower())
+    if not parts:
+        raise ValueError(f"{size!r} is not a size")
+    return int(parts[1]) * 1024 ** ["", "k", "m", "g", "t"].index(parts[2])
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and restore the earlier values after it."""

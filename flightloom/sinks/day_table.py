@@ -63,7 +63,8 @@ class DayTable:
 
         if self.by_month:
             months = (f"month_key={month}" for month in values(self.root, "month_key"))
-            found = [day for month in months for day in values(join_path(self.root, month), "day_key")]
+            folders = (join_path(self.root, month) for month in months)
+            found = [day for folder in folders for day in values(folder, "day_key")]
         else:
             found = values(self.root, self.day_column)
         return [None if value == _NO_DAY else date.fromisoformat(value) for value in sorted(found)]

@@ -17,6 +17,8 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "escape": '"',
+    # The default, NUL, would vanish wherever it stands next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from flightloom.operators.joins import lookup_join
 from flightloom.operators.relational import any_of
-from flightloom.session import session_settings
+from flightloom.session import as_bytes, session_settings
 from flightloom.sources.feed import read_files, read_lines
 from flightloom.sources.records import ends_in_quotes, first_row, parse_files
 from flightloom.storage import materialize
 
 PIECE_SETTING = "spark.flightloom.pieceBytes"
-DEFAULT_PIECE_BYTES = 8 * 1024 * 1024
+DEFAULT_PIECE_SIZE = "8m"
 
 # Spark's line reader would take files with these endings for compressed ones.
 _CODEC_ENDINGS = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
@@ -29,7 +29,7 @@ _CHUNK = ["file_key", "offset"]
 
 
 def _piece_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
+    return as_bytes(spark.conf.get(PIECE_SETTING, DEFAULT_PIECE_SIZE))
 
 
 def _is_large(spark: SparkSession) -> Column:

@@ -29,9 +29,9 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # No part of these patterns backtracks, so they take linear time and constant stack.
 _QUOTED = r'(?:"(?>[^"]*)")++'
 _FIELD = rf'(?>{_QUOTED}|(?!")[^,]*)'
-_AT_FIELD_START = r"(?<![^,\r\n])"
-_ROW = rf'(?:(?>[^"\r\n]+)|{_AT_FIELD_START}(?:"(?>[^"]*)(?:"|\z))++|")++'
-_ALL_QUOTES_CLOSED = rf'\A(?:(?>[^"]+)|{_AT_FIELD_START}{_QUOTED}(?!")|(?!{_AT_FIELD_START})")*+\z'
+_FIELD_START = r"(?<![^,\r\n])"
+_ROW = rf'(?:(?>[^"\r\n]+)|{_FIELD_START}(?:"(?>[^"]*)(?:"|\z))++|")++'
+_ALL_QUOTES_CLOSED = rf'\A(?:(?>[^"]+)|{_FIELD_START}{_QUOTED}(?!")|(?!{_FIELD_START})")*+\z'
 _WELL_FORMED_ROW = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -82,7 +82,7 @@ def ends_in_quotes(text: Column) -> Column:
 
 @cache
 def _parsing_steps() -> list[dict[str, Column]]:
-    """The columns that `parse_files` adds in turn. Building them takes a while, so it is done once."""
+    """The columns that `parse_files` adds in turn. They are slow to build, so they are kept."""
     body, rows = F.col("body"), F.col("rows")
     text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
     cut = F.transform(F.regexp_extract_all(text, F.lit(_ROW), 0), _split_fields)
@@ -137,10 +137,15 @@ def align_records(parsed: DataFrame, names: Sequence[str], keep_files: bool = Fa
     return records.withColumn("texts", texts).drop("places")
 
 
-def typed_fields(schema: T.StructType, infinities: bool = False) -> list[Column]:
+def aligned_text(index: int) -> Column:
+    """A record's value for the name at ``index`` in `align_records`; null if it is missing."""
+    return F.get("texts", index)
+
+
+def typed_fields(schema: T.StructType) -> list[Column]:
     """The columns of ``schema`` for rows that `align_records` aligned to its names."""
     return [
-        parse_as(F.get("texts", index), field.dataType, infinities).alias(field.name)
+        parse_as(aligned_text(index), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
 

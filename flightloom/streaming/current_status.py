@@ -32,8 +32,7 @@ def stream_statuses(
     """
     table = status_table(updates.sparkSession, destination)
     flights = updates.groupBy("flight_id").agg(
-        deciding_update("is_deleted", *CHANGED_COLUMNS).alias("change"),
-        F.collect_set(utc_date("changed_at")).alias("days"),
+        deciding_update(), F.collect_set(utc_date("changed_at")).alias("days")
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:

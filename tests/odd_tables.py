@@ -14,12 +14,14 @@ import pyarrow.parquet as pq
 BOM = "\N{BYTE ORDER MARK}"
 MICROSECOND = timedelta(microseconds=1)
 
-CODES = ["AAA"] * 8 + ["BBB", "CCC", "DDD", "EEE"] * 3 + ["ZZZ", "aaa", "AAA ", " bbb", "", " ", None]
+CODES = ["AAA"] * 8 + ["BBB", "CCC", "DDD", "EEE"] * 3
+CODES += ["ZZZ", "aaa", "AAA ", " bbb", "", " ", None]
 CODES += ["ÄÄÄ", "äää", "AAA\n", "NA"]
 STATUSES = ["delayed", "cancelled"] * 5 + ["arrived", "departed", "scheduled", "diverted"]
 STATUSES += ["Delayed", "arrived ", "", None, "null", "задержан", "\N{AIRPLANE DEPARTURE}", "ﬁnal"]
-REMARKS = [None, None, "", "NA", " NA", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', " pad "]
-REMARKS += ["two\nlines", "cr\rlf\r\nend\n", "\r", "#note", "\t", "привет", BOM + "x", "long " * 2000]
+REMARKS = [None, None, "", "NA", " NA", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"']
+REMARKS += [" pad ", "two\nlines", "cr\rlf\r\nend\n", "\r", "#note", "\t", "привет"]
+REMARKS += [BOM + "x", "long " * 2000]
 
 # Days around a change of daylight saving, the turn of the year and the ends of the report period.
 DAYS = ["2025-10-25", "2025-10-31", "2025-11-01", "2025-11-02", "2025-12-24", "2025-12-25"]
@@ -70,7 +72,8 @@ def _flights(rng: random.Random) -> list[dict]:
         )
     islands = [f"X{letter}X" for letter in "ABCDEFGHIJKLM"]
     for origin, destination in [*zip(islands, islands[1:]), ("YYB", "YYA"), ("YYA", "YYB")]:
-        rows.append(rng.choice(rows) | {"departure_airport": origin, "arrival_airport": destination})
+        route = {"departure_airport": origin, "arrival_airport": destination}
+        rows.append(rng.choice(rows) | route)
     return rows + rng.choices(rows, k=60)
 
 
@@ -82,7 +85,9 @@ def _updates(rng: random.Random, flights: list[dict]) -> list[dict]:
         rows.append(
             {
                 "update_id": update_id,
-                "flight_id": flight["flight_id"] if rng.random() < 0.9 else 1000 + rng.randrange(20),
+                "flight_id": (
+                    flight["flight_id"] if rng.random() < 0.9 else 1000 + rng.randrange(20)
+                ),
                 "changed_at": changed,
                 "received_at": _after(rng, changed),
                 "is_deleted": rng.random() < 0.2,
@@ -99,6 +104,7 @@ def _airports(rng: random.Random) -> list[dict]:
     zones = ["America/New_York", "America/St_Johns", "Pacific/Kiritimati", "Asia/Kathmandu", "EST"]
     zones += ["ROC", "+03:00", "america/new_york", "Nowhere/Unknown", "", None]
     codes = ["AAA", "BBB", "BBB", "BBB", "CCC", "CCC", "DDD", "ddd ", "EEE", "UUU", "ÄÄÄ", "NA", ""]
+    ids = rng.sample(range(99), 16)
     rows = [
         {
             "airport_id": airport_id,
@@ -109,7 +115,7 @@ def _airports(rng: random.Random) -> list[dict]:
             "time_zone": zones[place % len(zones)],
             "remark": rng.choice(REMARKS),
         }
-        for place, (airport_id, code) in enumerate(zip(rng.sample(range(99), 16), codes + [None] * 3))
+        for place, (airport_id, code) in enumerate(zip(ids, codes + [None] * 3))
     ]
     return [*rows, rows[1] | {"airport_id": 100}]
 
@@ -161,7 +167,8 @@ def _body(rng: random.Random) -> str:
     header = ["message_id", "reported_at", "flight_number", "departure_time", "departure_airport"]
     header += ["status", "delay_minutes", "load_factor", "charter", "gate", "remark"]
     if rng.random() < 0.5:
-        extras = ["", "", "remark", "remark.1", "Status", "ds", "DS", "a.b `c`", "x,\ny", "file_key"]
+        extras = ["", "", "remark", "remark.1", "Status", "ds", "DS"]
+        extras += ["a.b `c`", "x,\ny", "file_key"]
         header = rng.sample(header, rng.randrange(6, 12)) + rng.choices(extras, k=rng.randrange(4))
 
     def line(texts: list[str]) -> str:
@@ -180,7 +187,8 @@ def _body(rng: random.Random) -> str:
 
 
 def _feed_files(rng: random.Random) -> list[dict]:
-    names = ["part_{}.csv", "part_{}", "late/part {} (1).CSV", "a+b%20{}.csv.gz", "[{}]*?#.csv", "к=я{}"]
+    names = ["part_{}.csv", "part_{}", "late/part {} (1).CSV"]
+    names += ["a+b%20{}.csv.gz", "[{}]*?#.csv", "к=я{}"]
     bodies = {
         f"{rng.choice(FEED_DAYS)}/{rng.choice(names).format(number)}": _body(rng)
         for number in range(70)
@@ -197,7 +205,9 @@ def _feed_files(rng: random.Random) -> list[dict]:
         "2026-01-03/a.csv": "status\narrived\n",
         "2026-01-03/b.csv": '"status\n',
         "2026-01-04/only_header.csv": "message_id,remark",
-        "2026-01-05/numbers.csv": "message_id,flight_number,status,remark\n1,007,TRUE,2\n2.5,8,false,.5",
+        "2026-01-05/numbers.csv": (
+            "message_id,flight_number,status,remark\n1,007,TRUE,2\n2.5,8,false,.5"
+        ),
         "2026-01-06/broken.csv": "a\n1,2",
         "2026-01-07/_SUCCESS": "",
         "2026-01-07/empty.csv": "",
@@ -206,7 +216,8 @@ def _feed_files(rng: random.Random) -> list[dict]:
     ignored += ["2025-12-30/z/", "2025-12-30_old/a", "2025-02-30/a", "2025-1-1/a", "20251230/a"]
     bodies |= dict.fromkeys([*ignored, "2025-12-30", "x/2025-12-30/a", "/2025-12-30/a"], "a\n1\n")
     return [
-        {"file_key": key, "modified_at": _landing(rng), "body": body} for key, body in bodies.items()
+        {"file_key": key, "modified_at": _landing(rng), "body": body}
+        for key, body in bodies.items()
     ]
 
 

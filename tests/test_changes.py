@@ -100,7 +100,8 @@ def test_restating_reports_and_rewrites_only_what_moved(flights, updates, tmp_pa
             (date(2024, 1, 4), "EEE", "scheduled", 0, 1),
         ],
     )
-    assert_rows(table.read().select("departure_airport", "cnt"), [("AAA", 2), ("CCC", 1), ("EEE", 1)])
+    stored = table.read().select("departure_airport", "cnt")
+    assert_rows(stored, [("AAA", 2), ("CCC", 1), ("EEE", 1)])
     assert changed_folders(before, tmp_path) == {f"observation_dt=2024-01-0{n}" for n in (1, 2, 4)}
 
     restated = stored_files(tmp_path)

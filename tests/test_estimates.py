@@ -78,7 +78,8 @@ def test_networks_match_a_breadth_first_search(spark, data_dir, flights):
 
 def test_aircraft_estimates_are_close(spark, data_dir, flights):
     tails = defaultdict(list)
-    for airport, when, tail in values(flights, "departure_airport", "departure_time", "tail_number"):
+    flown = values(flights, "departure_airport", "departure_time", "tail_number")
+    for airport, when, tail in flown:
         for period in (f"{when:%Y%m}", "all") if when and tail is not None else ():
             tails[airport, period].append(tail)
     found = tuples(queries.approx_aircraft_counts(spark, data_dir))
@@ -116,7 +117,8 @@ def test_summaries_stay_small_however_varied_a_day_is(spark, tmp_path):
 
 def test_delay_quantiles_stand_near_their_rank(spark, data_dir, flights):
     delays = defaultdict(list)
-    for when, airport, delay in values(flights, "departure_time", "departure_airport", "delay_minutes"):
+    flown = values(flights, "departure_time", "departure_airport", "delay_minutes")
+    for when, airport, delay in flown:
         if when and delay is not None:
             delays[f"{when:%Y%m}", airport].append(delay)
     found = tuples(queries.approx_delay_quantiles(spark, data_dir))
@@ -132,7 +134,7 @@ def test_every_airport_is_nearest_to_its_own_peers(spark, data_dir, flights):
     for airport, status in values(flights, "departure_airport", "status"):
         statuses[airport].append(status)
     expected = {
-        airport: tuple(seen.count(name) / len(seen) for name in ("delayed", "cancelled", "diverted"))
+        airport: tuple(seen.count(s) / len(seen) for s in ("delayed", "cancelled", "diverted"))
         for airport, seen in statuses.items()
         if airport is not None and len(seen) >= peers.MIN_FLIGHTS
     }
@@ -181,7 +183,8 @@ def test_every_later_flight_gets_a_risk(spark, odd_dir):
 
 
 def test_risks_rank_unseen_flights_without_their_outcome(spark, data_root, tmp_path):
-    flights, model = load_table(spark, str(data_root / "sf0.01"), "flights"), str(tmp_path / "model")
+    flights = load_table(spark, str(data_root / "sf0.01"), "flights")
+    model = str(tmp_path / "model")
     risk.train_risk_model(flights.where(F.col("departure_time") < CUTOFF), model)
     planned = flights.where((F.col("departure_time") >= CUTOFF) & F.isnotnull("status")).select(
         "departure_time", "departure_airport", "airline", F.col("status").alias("outcome")
@@ -208,7 +211,8 @@ def test_renamed_columns_are_recognised_and_aligned(spark, tmp_path):
 
     # In the made-up renamed file, both airport columns have the same codes and swap places.
     renamed = records(60)
-    shuffled = [(n, goal, origin, rng.choice(["soup", "fish"]), s) for n, origin, goal, s in renamed]
+    meals = ["soup", "fish"]
+    shuffled = [(n, goal, origin, rng.choice(meals), status) for n, origin, goal, status in renamed]
     usual = "flight_number,departure_airport,arrival_airport,status"
     feed = {f"2024-01-0{day}/a.csv": body(usual, records(200)) for day in (1, 2)}
     feed["2024-01-03/a.csv"] = body("flight_number,to,from,meal,", shuffled)

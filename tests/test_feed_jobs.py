@@ -162,7 +162,8 @@ class TestCompaction:
 
     def test_a_small_day_can_be_one_named_file_in_feed_order(self, spark, feed, out):
         bodies = {f"{MONDAY}/b": "n\n2\n1", f"{MONDAY}/a": "n\n3", f"{TUESDAY}/a": "n\n1" * 9}
-        done, refused = compaction.compact_to_files(spark, feed(bodies), str(out), "a.b", max_bytes=9)
+        root = feed(bodies)
+        done, refused = compaction.compact_to_files(spark, root, str(out), "a.b", max_bytes=9)
         assert [*stored_files(out)] == ["users/a_b/avia_daily/avia_20240115.snappy.parquet"]
         assert pq.read_table(out / done.output_key).to_pydict() == {"n": [3, 2, 1]}
         assert refused.reason == compaction.TOO_LARGE_FOR_ONE_FILE

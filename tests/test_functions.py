@@ -105,7 +105,8 @@ def test_cleaning_touches_only_spaces_and_ascii_letters(spark):
     ],
 )
 def test_text_must_fit_a_type_exactly(spark, kind, fitting, others):
-    check(spark, "string", lambda text: values.parse_as(text, kind), fitting | dict.fromkeys(others))
+    expected = fitting | dict.fromkeys(others)
+    check(spark, "string", lambda text: values.parse_as(text, kind), expected)
 
 
 def test_null_tokens_compare_exactly(spark):
@@ -115,7 +116,8 @@ def test_null_tokens_compare_exactly(spark):
 
 def test_narrowest_type_ignores_missing_values(spark):
     def inferred(text):
-        return values.narrowest_type(F.transform(F.split(text, ";"), lambda x: F.array(x)), F.lit(0))
+        records = F.transform(F.split(text, ";"), lambda field: F.array(field))
+        return values.narrowest_type(records, F.lit(0))
 
     expected = {
         "1;;007;-1.#IND": "bigint",

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flightloom.operators import relational, sequences
-from flightloom.operators.joins import enrich, equi_join, lookup_join, salted_join
+from flightloom.operators.joins import (
+    BROADCAST_SETTING,
+    enrich,
+    equi_join,
+    lookup_join,
+    salted_join,
+)
 from flightloom.operators.quantiles import exact_medians
 from flightloom.operators.skew import HOT_KEY_SETTING, find_hot_keys
 from flightloom.session import session_settings, shuffle_partitions
@@ -32,8 +38,8 @@ def one_hot_key(spark):
     """Rows of which four in five share a key, in a session that keeps partitions as planned."""
     fixed = {
         HOT_KEY_SETTING: "1000",
+        BROADCAST_SETTING: "-1",
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     key = F.when(F.col("id") % 5 == 0, F.col("id")).otherwise(1)
     with session_settings(spark, fixed):
@@ -41,7 +47,9 @@ def one_hot_key(spark):
 
 
 @pytest.mark.usefixtures("new_york")
-@pytest.mark.parametrize(("kind", "read"), [("timestamp", at), ("timestamp_ntz", datetime.fromisoformat)])
+@pytest.mark.parametrize(
+    ("kind", "read"), [("timestamp", at), ("timestamp_ntz", datetime.fromisoformat)]
+)
 def test_intervals_are_half_open_in_utc(spark, kind, read):
     rows = frame(spark, f"n int, t {kind}", [*enumerate(map(read, _EDGES)), (9, None)])
     day = date(2024, 1, 15)
@@ -91,7 +99,7 @@ def test_enrich_matches_a_pandas_merge(spark, facts, dimension):
 
 
 @pytest.mark.usefixtures("everything_is_large")
-@pytest.mark.parametrize("how", ["inner", "left", "full"])
+@pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_salting_does_not_change_a_join(spark, how, match_nulls):
     keys = [1] * 20 + [None] * 10 + [2] * 10 + [3, 4]
@@ -107,12 +115,14 @@ def test_salting_spreads_a_hot_key(spark, one_hot_key):
     assert largest_share(salted_join(one_hot_key, partners, ["k"])) < 0.35
 
 
-def test_a_lookup_is_only_broadcast_while_it_is_small(spark, capsys, request):
-    facts, lookup = spark.range(50), spark.range(5)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" in plan_text(lookup_join(facts, lookup, ["id"]), capsys)
-    request.getfixturevalue("everything_is_large")
-    assert "Broadcast" not in plan_text(lookup_join(facts, lookup, ["id"]), capsys)
+@pytest.mark.parametrize(("length", "is_broadcast"), [(1_000, True), (3_000, False)])
+def test_a_lookup_is_only_broadcast_while_its_content_is_small(spark, capsys, length, is_broadcast):
+    note = F.struct(F.repeat(F.col("id").cast("string"), length).alias("text"))
+    # Spark's own estimate takes no notice of the filter, so it would never broadcast these rows.
+    lookup = spark.range(100_000).where("id < 5").withColumn("note", note)
+    with session_settings(spark, {BROADCAST_SETTING: "10KB"}):
+        plan = plan_text(lookup_join(spark.range(100_000), lookup, ["id"]), capsys)
+    assert ("Broadcast" in plan) == is_broadcast
 
 
 @pytest.mark.usefixtures("everything_is_large")

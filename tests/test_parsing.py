@@ -103,7 +103,8 @@ def test_pieces_add_up_to_their_files(spark, tmp_path, piece_bytes):
         expected = plain_csv.parse(feed[key])
         assert [piece.records_before for piece in found].count(0) == 1
         if expected is None:
-            assert [(bool(p.fault), p.header, p.record_count) for p in found] == [(True, None, None)]
+            [piece] = found
+            assert piece.fault and piece.header is None and piece.record_count is None
             continue
         header, rows = expected
         assert [row for piece in found for row in piece.records] == rows
@@ -130,7 +131,7 @@ def test_one_bad_byte_breaks_only_its_own_file(spark, tmp_path):
 
 def test_a_day_reads_like_pandas_reads_and_stacks_it(spark, tmp_path):
     bodies = [
-        as_csv([["id", "share", "note", "ok"], [1, 0.5, 'a "q", b', True], ["007", 2, "NA", False]]),
+        'id,share,note,ok\r\n1,0.5,"a ""q"", b",True\r\n007,2,NA,False\r\n',
         as_csv([["note", "id", "note", "", "ok"], [" two\nlines", 3, "12D", "2024-01-15", "TRUE"]]),
         as_csv([["ok", "id", "share"], ["false", 4], ["true", 4, "n/a"]]),
     ]
@@ -171,7 +172,8 @@ def test_files_that_a_filter_excludes_are_not_opened(spark, tmp_path, capsys):
 @pytest.mark.usefixtures("new_york")
 def test_plain_csv_round_trip(spark, tmp_path):
     schema = "n int, at timestamp, remark string"
-    rows = [(n, at("2024-11-03 06:30:00.000001"), text) for n, text in enumerate(REMARKS)]
+    texts = REMARKS + ["".join(chars) for chars in product('a,"\n\r\\ \0#' + BOM, repeat=3)]
+    rows = [(n, at("2024-11-03 06:30:00.000001"), text) for n, text in enumerate(texts)]
     write_csv(frame(spark, schema, rows), str(tmp_path / "out"))
     expected = [(n, moment, None if text in ("", "NA") else text) for n, moment, text in rows]
     assert_rows(read_csv(spark, str(tmp_path / "out"), schema), expected)

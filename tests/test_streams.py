@@ -99,7 +99,7 @@ def update(update_id, flight_id, changed_at, status, is_deleted=False):
     return update_id, flight_id, at(changed_at), is_deleted, NOON, "AAA", status, None
 
 
-def test_a_late_file_rebuilds_only_its_day_and_a_broken_one_stops_nothing(spark, tmp_path, out, run):
+def test_a_late_file_rebuilds_its_day_and_a_broken_one_stops_nothing(spark, tmp_path, out, run):
     reports = []
     root = write_feed(tmp_path / "feed", {f"{MONDAY}/2": "a\n1", f"{TUESDAY}/1": "a\n2"})
     job = feed.stream_compact, spark, root, out
@@ -110,7 +110,8 @@ def test_a_late_file_rebuilds_only_its_day_and_a_broken_one_stops_nothing(spark,
         run(*job, on_report=reports.append)
     assert [report.outcome for report in reports] == [Outcome.WRITTEN, Outcome.FAILED]
     assert changed_folders(before, out) == {f"ds={MONDAY}"}
-    assert_rows(read_compacted(spark, out, "a string"), [(MONDAY, "1"), (MONDAY, "x"), (TUESDAY, "2")])
+    expected = [(MONDAY, "1"), (MONDAY, "x"), (TUESDAY, "2")]
+    assert_rows(read_compacted(spark, out, "a string"), expected)
 
 
 def test_a_late_file_with_a_smaller_key_is_not_copied(spark, tmp_path, out, run):
@@ -127,7 +128,8 @@ def test_each_file_is_appended_once_whatever_its_size(spark, tmp_path, out, run_
     with session_settings(spark, {PIECE_SETTING: "50"}):
         root = write_feed(tmp_path / "feed", bodies)
         run_twice(feed.stream_append, spark, root, out, quarantine, files_per_batch=2)
-    stored = feed.raw_table(spark, out).read().select("ds", "record_no", "gate", "extra_fields.meal")
+    raw = feed.raw_table(spark, out).read()
+    stored = raw.select("ds", "record_no", "gate", "extra_fields.meal")
     numbered = [(TUESDAY, n, str(n), None) for n in range(1, 41)]
     assert_rows(stored, [(MONDAY, 1, "007", "soup"), *numbered])
     assert_rows(quarantine_table(spark, quarantine).read().select("file_key"), [(f"{MONDAY}/b",)])
@@ -174,7 +176,8 @@ def test_only_newer_updates_change_the_current_status(spark, updates, out, run,
         update(4, 4, "2024-01-17", "revived"),
     )
     run_roughly(*job)
-    assert_rows(table.read().select("flight_id", "status"), [(1, "first"), (4, "revived"), (5, "first")])
+    expected = [(1, "first"), (4, "revived"), (5, "first")]
+    assert_rows(table.read().select("flight_id", "status"), expected)
 
 
 @pytest.mark.usefixtures("new_york")
@@ -203,7 +206,7 @@ def test_a_late_cancellation_joins_two_bursts(spark, flights, out, run, run_roug
     assert_rows(table.read().drop("last_dt"), [("AAA", first, last, 2), ("AAA", apart, apart, 1)])
 
 
-def test_follow_ups_are_found_whichever_stream_is_ahead(spark, flights, updates, out, run, run_roughly):
+def test_follow_ups_need_neither_stream_to_be_ahead(spark, flights, updates, out, run, run_roughly):
     job = follow_ups.stream_follow_ups, flights.stream, updates.stream, out
     noticed = at("2024-01-15 23:00")
     flights.deliver(*((n, NOON, "AAA", "delayed", noticed) for n in (1, 3)))
