@@ -332,4 +332,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     for report in reports:
         _print_report(report)
-    return int(any(report.outcome is not Outcome.WRITTEN for report in reports))
+    return 0 if all(report.is_written for report in reports) else 1

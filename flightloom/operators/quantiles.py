@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightloom.operators.joins import equi_join
-from flightloom.session import shuffle_partitions
 from flightloom.storage import materialize
 
 
@@ -21,7 +20,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
         rows.where(F.isnotnull(column))
         .groupBy(*keys, F.col(column).alias("value"))
         .agg(F.count("*").alias("weight"))
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, "value")
+        .repartitionByRange(*keys, "value")
     )
     # Range bounds differ from one evaluation to the next, so the slices must be stored.
     sliced = materialize(counts.withColumn("slice", F.spark_partition_id()))

@@ -14,7 +14,7 @@ from flightloom.functions.flights import is_route
 from flightloom.functions.times import micros, utc_date
 from flightloom.operators.joins import lookup_join
 from flightloom.operators.relational import count_by, empty_frame
-from flightloom.session import shuffle_partitions
+from flightloom.session import tasks_for
 from flightloom.storage import cached, materialize
 
 DAMPING = 0.85
@@ -40,9 +40,9 @@ def _airports(routes: DataFrame) -> DataFrame:
     return materialize(totals.agg(*(F.sum(name).alias(name) for name in figures)))
 
 
-def _by_destination(links: DataFrame) -> DataFrame:
+def _by_destination(links: DataFrame, route_count: int) -> DataFrame:
     """Partition links so that adding up what reaches an airport needs no shuffle."""
-    return links.repartition(shuffle_partitions(links.sparkSession), "airport")
+    return links.repartition(tasks_for(links.sparkSession, route_count), "airport")
 
 
 def _from_origins(links: DataFrame, state: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def route_rank(flights: DataFrame, iterations: int = 20) -> DataFrame:
     is_even = F.col("origin") == _DEAD_ENDS
     jump = F.when(is_even, 1 - DAMPING).otherwise(0)
     received = F.sum(F.col("share") * (DAMPING * F.col("score") + jump))
-    with cached(_by_destination(links)) as links:
+    with cached(_by_destination(links, routes.count())) as links:
         scores = links.where(is_even).select("airport", F.col("share").alias("score"))
         for done in range(0, iterations, _STEPS_PER_CHECKPOINT):
             for _ in range(min(_STEPS_PER_CHECKPOINT, iterations - done)):
@@ -113,7 +113,7 @@ def separate_networks(flights: DataFrame) -> DataFrame:
     held = F.min(F.when(step == 0, F.col("best")))
 
     state = airports.select("airport", own.alias("best"), F.lit(True).alias("changed"))
-    with cached(_by_destination(links).distinct()) as links:
+    with cached(_by_destination(links, routes.count()).distinct()) as links:
         while not state.where("changed").isEmpty():
             for _ in range(_STEPS_PER_CHECKPOINT):
                 offers = _from_origins(links, state).groupBy("airport")

@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.session import shuffle_partitions
 from flightloom.storage import materialize
 
 MIN_FLIGHTS = 20
@@ -32,12 +31,8 @@ def peer_groups(flights: DataFrame, group_count: int = 4) -> DataFrame:
 
     k-means runs until no airport moves. A start that ends with an empty group is tried again.
     """
-    # The same rows in the same partitions make the seeded starts repeatable.
-    profiles = materialize(
-        disruption_profiles(flights)
-        .repartition(shuffle_partitions(flights.sparkSession), "departure_airport")
-        .sortWithinPartitions("departure_airport")
-    )
+    # The same rows in the same order make the seeded starts repeatable.
+    profiles = materialize(disruption_profiles(flights).sortWithinPartitions("departure_airport"))
     wanted = min(group_count, profiles.select(*_SHARES).distinct().count())
     if wanted < 2:
         return profiles.withColumn("group_no", F.lit(0))

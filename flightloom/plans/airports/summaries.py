@@ -48,12 +48,14 @@ def summarize_aircraft(
 def aircraft_by_period(sketches: DataFrame) -> DataFrame:
     """Flights and estimated distinct aircraft per airport, for each month and for ``all``."""
     period = F.explode(F.array(month_key("observation_dt"), F.lit("all")))
+    # Merged with itself, a sketch forgets the order of its values, which would sway the estimate.
+    merged = F.hll_union(F.hll_union_agg("aircraft"), F.hll_union_agg("aircraft"))
     return (
         sketches.withColumn("period_key", period)
         .groupBy("departure_airport", "period_key")
         .agg(
             F.sum("flight_count").alias("flight_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("aircraft")).alias("aircraft_estimate"),
+            F.hll_sketch_estimate(merged).alias("aircraft_estimate"),
         )
     )
 

@@ -1,7 +1,7 @@
 """Merging a day's small CSV files, whatever their headers, into Parquet."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,13 @@ from pyspark.sql import types as T
 
 from flightloom.functions.values import convert
 from flightloom.operators.relational import as_struct, empty_frame, union_all
-from flightloom.plans.feed.conversion import RECORD_ORDER, typed_records, write_typed_days
+from flightloom.plans.feed.conversion import typed_records, write_day_files, write_day_folders
 from flightloom.plans.feed.listing import daily_key
 from flightloom.plans.feed.matching import apply_matches
 from flightloom.plans.feed.reports import DayReport, Outcome, finish_reports
 from flightloom.session import differ_only_in_case, exact_names, run_concurrently
 from flightloom.sinks.day_table import DayTable
-from flightloom.sinks.named_files import write_named_files
-from flightloom.sources.feed import feed_days, read_files
+from flightloom.sources.feed import days_to_load, read_files
 from flightloom.sources.pieces import parse_pieces, read_pieces
 from flightloom.sources.tables import parquet_schema
 from flightloom.storage import materialize
@@ -53,16 +52,11 @@ def compact_days(
 
     A day with a broken file or without data files is reported, and its output is left alone.
     """
-    days = feed_days(spark, source) if days is None else list(days)
+    days = days_to_load(spark, source, days)
     parsed = read_pieces(spark, source, days)
     if matches is not None:
         parsed = apply_matches(parsed, matches)
-
-    def write(records: DataFrame, ready: Sequence[date]) -> list[DayReport]:
-        DayTable(spark, destination, "ds").replace(records.drop(RECORD_ORDER), ready)
-        return [DayReport(day, Outcome.WRITTEN) for day in ready]
-
-    return finish_reports(days, write_typed_days(parsed, write, declared))
+    return finish_reports(days, write_day_folders(parsed, destination, declared))
 
 
 def compact_to_files(
@@ -79,19 +73,14 @@ def compact_to_files(
     This is for readers that need a single object. One task writes each file, so a day with more
     than ``max_bytes`` of CSV is reported as failed instead.
     """
-    days = feed_days(spark, source) if days is None else list(days)
-
-    def write(records: DataFrame, ready: Sequence[date]) -> list[DayReport]:
-        keys = {day: daily_key(namespace, day) for day in ready}
-        write_named_files(records, destination, keys, sort_keys=[RECORD_ORDER], omit=[RECORD_ORDER])
-        return [DayReport(day, Outcome.WRITTEN, output_key=key) for day, key in keys.items()]
-
+    days = days_to_load(spark, source, days)
     files = read_files(spark, source, days)
     sizes = files.groupBy("ds").agg(F.sum("size_bytes")).collect()
     too_large = [day for day, size in sizes if size > max_bytes]
     refusals = [DayReport(day, Outcome.FAILED, reason=TOO_LARGE_FOR_ONE_FILE) for day in too_large]
     parsed = parse_pieces(files.where(~F.col("ds").isin(too_large)), source)
-    return finish_reports(days, refusals + write_typed_days(parsed, write, declared))
+    keys = {day: daily_key(namespace, day) for day in days}
+    return finish_reports(days, refusals + write_day_files(parsed, destination, keys, declared))
 
 
 def read_compacted(

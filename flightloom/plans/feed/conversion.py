@@ -5,8 +5,8 @@ with the same columns and types are converted together.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import count
 
@@ -20,6 +20,8 @@ from flightloom.operators.relational import as_struct, top_per_group, union_all
 from flightloom.plans.feed.reports import DayReport, Outcome
 from flightloom.plans.feed.schemas import file_columns
 from flightloom.session import differ_only_in_case, exact_names, run_concurrently, tuned
+from flightloom.sinks.day_table import DayTable
+from flightloom.sinks.named_files import write_named_files
 from flightloom.sources.records import align_records, aligned_text
 
 # Files that lost their header turn every first record into column names. Such a day fails
@@ -27,7 +29,7 @@ from flightloom.sources.records import align_records, aligned_text
 MAX_COLUMNS = 10_000
 TOO_MANY_COLUMNS = f"the day has more than {MAX_COLUMNS} different columns"
 
-RECORD_ORDER = "_record_order"
+_DAY, _ORDER = "_feed_day", "_feed_order"
 
 _TYPES = {
     kind.simpleString(): kind
@@ -43,10 +45,7 @@ class _Layout:
     declared: Collection[str]
     days: Sequence[date]
 
-    def _stored_name(self, name: str) -> str:
-        """A feed column that is named like one of the job's own is numbered like a repeated one."""
-        if name not in ("ds", RECORD_ORDER):
-            return name
+    def _free_name(self, name: str) -> str:
         return next(f"{name}.{n}" for n in count(1) if f"{name}.{n}" not in self.columns.names)
 
     def _value(self, index: int, column: T.StructField) -> Column:
@@ -55,15 +54,15 @@ class _Layout:
             return parse_as(aligned_text(index), column.dataType, infinities=True)
         return aligned_text(index).try_cast(column.dataType)
 
-    def convert(self, parsed: DataFrame) -> DataFrame:
-        """The records of these days, with ``ds``, `RECORD_ORDER` and the columns."""
-        files = parsed.where(F.col("ds").isin(self.days))
-        order = F.struct("file_key", "record_no").alias(RECORD_ORDER)
-        values = [
-            self._value(index, column).alias(self._stored_name(column.name))
-            for index, column in enumerate(self.columns)
-        ]
-        return align_records(files, self.columns.names).select("ds", order, *values)
+    def convert(self, parsed: DataFrame, own: Mapping[str, Column]) -> DataFrame:
+        """The records of these days, after the job's ``own`` columns.
+
+        A feed column that is named like one of those is numbered like a repeated one.
+        """
+        names = [self._free_name(name) if name in own else name for name in self.columns.names]
+        values = [self._value(index, column) for index, column in enumerate(self.columns)]
+        records = align_records(parsed.where(F.col("ds").isin(self.days)), self.columns.names)
+        return records.select(*own.values(), *values).toDF(*own, *names)
 
 
 def _find_layouts(
@@ -110,26 +109,51 @@ def typed_records(parsed: DataFrame, declared: T.StructType | str | None = None)
         raise BrokenFileError(f"{failures[0].file_key}: {failures[0].reason}")
     if not layouts:
         raise NoDataFilesError("there is no data file to read")
-    return union_all([layout.convert(parsed) for layout in layouts]).drop(RECORD_ORDER)
+    return union_all([layout.convert(parsed, {"ds": F.col("ds")}) for layout in layouts])
 
 
-def write_typed_days(
+def _write_days(
     parsed: DataFrame,
-    write: Callable[[DataFrame, Sequence[date]], Iterable[DayReport]],
-    declared: T.StructType | str | None = None,
+    declared: T.StructType | str | None,
+    own: Mapping[str, Column],
+    write: Callable[[DataFrame, Sequence[date]], None],
 ) -> list[DayReport]:
-    """Give the records of every day without a broken file to ``write``, and report the others.
-
-    ``write`` is called once per different schema, with ``ds``, `RECORD_ORDER` and the columns.
-    """
+    """Call ``write`` once per layout, with its records and days, and report on every day."""
     spark = parsed.sparkSession
 
-    def load(layout: _Layout) -> list[DayReport]:
-        records = layout.convert(parsed)
+    def load(layout: _Layout) -> None:
+        records = layout.convert(parsed, own)
         with exact_names(spark, differ_only_in_case(records.columns)):
-            return list(write(records, layout.days))
+            write(records, layout.days)
 
     with tuned(spark):
         layouts, failures = _find_layouts(parsed, declared)
-        written = run_concurrently(spark, load, layouts)
-    return failures + [report for reports in written for report in reports]
+        run_concurrently(spark, load, layouts)
+    return failures + [DayReport(day, Outcome.WRITTEN) for layout in layouts for day in layout.days]
+
+
+def write_day_folders(
+    parsed: DataFrame, root: str, declared: T.StructType | str | None = None
+) -> list[DayReport]:
+    """Replace ``<root>/ds=<day>`` with the `typed_records` of each day that has no broken file."""
+    table = DayTable(parsed.sparkSession, root, "ds")
+    return _write_days(parsed, declared, {"ds": F.col("ds")}, table.replace)
+
+
+def write_day_files(
+    parsed: DataFrame,
+    root: str,
+    keys: Mapping[date, str],
+    declared: T.StructType | str | None = None,
+) -> list[DayReport]:
+    """Like `write_day_folders`, but each day is the one file at its key, in feed order."""
+    own = {_DAY: F.col("ds"), _ORDER: F.struct("file_key", "record_no")}
+
+    def write(records: DataFrame, days: Sequence[date]) -> None:
+        targets = {day: keys[day] for day in days}
+        write_named_files(records, root, targets, _DAY, sort_keys=[_ORDER], omit=[_ORDER])
+
+    return [
+        replace(report, output_key=keys[report.day]) if report.is_written else report
+        for report in _write_days(parsed, declared, own, write)
+    ]

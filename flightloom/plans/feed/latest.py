@@ -4,7 +4,8 @@
 time at which a file landed never matters. If the newest file is broken, no other stands in.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from flightloom.errors import NoDataFilesError
 from flightloom.functions.keys import dataset_prefix, output_key
 from flightloom.operators.relational import empty_frame, union_all
-from flightloom.plans.feed.conversion import RECORD_ORDER, typed_records, write_typed_days
+from flightloom.plans.feed.conversion import typed_records, write_day_files
 from flightloom.plans.feed.listing import COPY_DATASET, copy_key
 from flightloom.plans.feed.reports import DayReport, Outcome, broken_files, finish_reports
 from flightloom.session import differ_only_in_case, exact_names, run_concurrently, tuned
 from flightloom.sinks.csv import csv_text
 from flightloom.sinks.named_files import write_named_files
-from flightloom.sources.feed import feed_days, list_files, read_files
+from flightloom.sources.feed import days_to_load, feed_days, list_files, read_files
 from flightloom.sources.pieces import parse_pieces, read_pieces
 from flightloom.sources.records import explode_cells, explode_records
 from flightloom.sources.tables import parquet_schema
@@ -109,7 +110,7 @@ def copy_latest(
     The copy has the same columns and values, though not the same bytes. It replaces an earlier
     copy of the same name and nothing else.
     """
-    days = feed_days(spark, source) if days is None else list(days)
+    days = days_to_load(spark, source, days)
     keys, parsed = _parse_latest(spark, source, days)
     faults = {file.ds: file.reason for file in broken_files(parsed).collect()}
     targets = {day: copy_key(namespace, day, key) for day, key in keys.items() if day not in faults}
@@ -162,16 +163,11 @@ def convert_latest(
     days: Iterable[date] | None = None,
 ) -> list[DayReport]:
     """Like `copy_latest`, but as Parquet with inferred types and ``.parquet`` added to the key."""
-    days = feed_days(spark, source) if days is None else list(days)
+    days = days_to_load(spark, source, days)
     keys, parsed = _parse_latest(spark, source, days)
-
-    def write(records: DataFrame, ready: Sequence[date]) -> list[DayReport]:
-        targets = {day: copy_key(namespace, day, keys[day]) + ".parquet" for day in ready}
-        order = [RECORD_ORDER]
-        write_named_files(records, destination, targets, sort_keys=order, omit=order)
-        return [DayReport(day, Outcome.WRITTEN, keys[day], targets[day]) for day in ready]
-
-    return finish_reports(days, write_typed_days(parsed, write))
+    targets = {day: copy_key(namespace, day, key) + ".parquet" for day, key in keys.items()}
+    reports = write_day_files(parsed, destination, targets)
+    return finish_reports(days, [replace(report, file_key=keys[report.day]) for report in reports])
 
 
 def describe_conversions(
@@ -199,6 +195,6 @@ def describe_conversions(
             F.col("filled").alias("filled_count"),
         )
 
-    written = [report for report in reports if report.outcome is Outcome.WRITTEN]
+    written = [report for report in reports if report.is_written]
     described = run_concurrently(spark, describe, written)
     return union_all(described or [empty_frame(spark, _DESCRIPTION_SCHEMA)])

@@ -37,6 +37,11 @@ class DayReport:
     reason: str | None = None
     """Why the day failed, or why it had to be written."""
 
+    @property
+    def is_written(self) -> bool:
+        """Whether the day's output was replaced."""
+        return self.outcome is Outcome.WRITTEN
+
 
 def finish_reports(days: Iterable[date], reports: Iterable[DayReport]) -> list[DayReport]:
     """One report per day, in order: days without one were empty. Problems are logged."""

@@ -13,7 +13,7 @@ from flightloom.operators.relational import as_struct, union_all
 from flightloom.plans.feed.reports import broken_files, quarantine_table
 from flightloom.session import tuned
 from flightloom.sinks.day_table import DayTable
-from flightloom.sources.feed import feed_days
+from flightloom.sources.feed import days_to_load
 from flightloom.sources.pieces import read_pieces
 from flightloom.sources.records import align_records, aligned_text, typed_fields
 from flightloom.storage import cached, join_path
@@ -76,7 +76,7 @@ def load_typed(
     Declared columns are matched to each header by exact name, and others are ignored. Unlike in
     compaction, a broken file costs only its own records. A rerun replaces the same days.
     """
-    days = feed_days(spark, source) if days is None else list(days)
+    days = days_to_load(spark, source, days)
     parsed = read_pieces(spark, source, days)
     columns = ["ds", "file_key", "record_no", "typed.*"]
     with tuned(spark), cached(check_records(parsed, as_struct(schema))) as checked:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flightloom.errors import NoTrainingDataError
 from flightloom.functions.flights import is_disrupted
 from flightloom.functions.times import to_utc
-from flightloom.storage import cached
+from flightloom.storage import materialize
 
 _FEATURES = ["airline", "departure_airport", "departure_hour"]
 
@@ -49,7 +49,7 @@ def _with_features(flights: DataFrame) -> DataFrame:
 
 def _outcomes(flights: DataFrame, keys: list[str]) -> DataFrame:
     """The flights with a status as weighted rows, one per combination of keys and label."""
-    return (
+    return materialize(
         flights.where(F.isnotnull("status"))
         .groupBy(*keys, is_disrupted().cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
@@ -62,20 +62,18 @@ def train_risk_model(flights: DataFrame, model_path: str) -> None:
     Flights with equal features are merged into one weighted row, so the optimizer's passes cost
     the same however many flights there are.
     """
-    with cached(_outcomes(_with_features(flights), _FEATURES)) as examples:
-        row_count = examples.agg(F.sum("weight")).first()[0]
-        if not row_count:
-            raise NoTrainingDataError("no training flight has a status")
-        hasher = FeatureHasher(
-            inputCols=_FEATURES, outputCol="features", numFeatures=_FEATURE_SLOTS
-        )
-        regression = LogisticRegression(
-            weightCol="weight",
-            regParam=_PENALTY_ROWS / row_count,
-            standardization=False,
-            maxIter=_PASSES,
-        )
-        Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
+    examples = _outcomes(_with_features(flights), _FEATURES)
+    row_count = examples.agg(F.sum("weight")).first()[0]
+    if not row_count:
+        raise NoTrainingDataError("no training flight has a status")
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_FEATURE_SLOTS)
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=_PENALTY_ROWS / row_count,
+        standardization=False,
+        maxIter=_PASSES,
+    )
+    Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
 
 
 def score_flights(flights: DataFrame, model_path: str) -> DataFrame:
@@ -86,10 +84,9 @@ def score_flights(flights: DataFrame, model_path: str) -> DataFrame:
 
 def measure_risk(scored: DataFrame) -> RiskQuality:
     """Compare the risks from `score_flights` with what happened."""
-    with cached(_outcomes(scored, ["risk"])) as outcomes:
-        weight = F.col("weight")
-        error = F.sum(weight * (F.col("risk") - F.col("label")) ** 2) / F.sum(weight)
-        both = F.min("label") < F.max("label")
-        row_count, brier, has_both = outcomes.agg(F.sum(weight), error, both).first()
-        ranking = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="weight")
-        return RiskQuality(row_count or 0, ranking.evaluate(outcomes) if has_both else None, brier)
+    outcomes, weight = _outcomes(scored, ["risk"]), F.col("weight")
+    error = F.sum(weight * (F.col("risk") - F.col("label")) ** 2) / F.sum(weight)
+    both = F.min("label") < F.max("label")
+    row_count, brier, has_both = outcomes.agg(F.sum(weight), error, both).first()
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="weight")
+    return RiskQuality(row_count or 0, ranking.evaluate(outcomes) if has_both else None, brier)

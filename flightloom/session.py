@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from threading import RLock
 from typing import TypeVar
 
@@ -20,8 +20,10 @@ _STARTUP_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_ROWS_PER_TASK = 20_000
+
 _DEFAULTS = RLock()
-_CASE_SENSITIVITY = RLock()
+_EXCLUSIVE = RLock()
 
 
 def speed_settings(spark: SparkSession) -> dict[str, str]:
@@ -31,11 +33,15 @@ def speed_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Feed files hold a few kilobytes; the default would start a task for every 32 of them.
         "spark.sql.files.openCostInBytes": "64k",
+        # A feed day has so many files that even a few days are worth listing side by side.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4",
         # Listing starts a task per folder, and a file stream one per file, up to this many.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
         # Creating a file takes longer than filling a small one, so small days are written
         # side by side instead of being gathered into one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+        # Cached rows get as many partitions as their size calls for, like any others.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # The JVM only ever interprets larger methods; Spark can split them instead.
         "spark.sql.codegen.hugeMethodLimit": "8000",
     }
@@ -57,15 +63,28 @@ def build_session(
     chosen = {**_STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName(name).config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        _add_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
     _add_defaults(spark, speed_settings(spark))
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The partitions for rows that are scanned again and again, where idle tasks would add up."""
+    return min(row_count // _ROWS_PER_TASK + 1, shuffle_partitions(spark))
+
+
 def as_bytes(size: str) -> int:
     """The value of a size setting such as ``10MB``, ``64k`` or ``-1``."""
     parts = re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", size.strip().lower())
@@ -101,6 +120,13 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def exclusive_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`session_settings` that another thread cannot undo, because such blocks take turns."""
+    with _EXCLUSIVE, session_settings(spark, settings):
+        yield
+
+
 def tuned(spark: SparkSession) -> AbstractContextManager:
     """Use the `speed_settings` inside the block, in a session that was built elsewhere."""
     return session_defaults(spark, speed_settings(spark))
@@ -111,17 +137,11 @@ def differ_only_in_case(names: Collection[str]) -> bool:
     return len({name.lower() for name in names}) < len(names)
 
 
-@contextmanager
-def exact_names(spark: SparkSession, needed: bool = True) -> Iterator[None]:
-    """Tell ``status`` from ``Status`` inside the block, as a CSV header does.
-
-    The setting holds for the whole session, so such blocks take turns and should be rare.
-    """
+def exact_names(spark: SparkSession, needed: bool = True) -> AbstractContextManager:
+    """Tell ``status`` from ``Status`` inside the block, as a CSV header does."""
     if not needed:
-        yield
-        return
-    with _CASE_SENSITIVITY, session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        yield
+        return nullcontext()
+    return exclusive_settings(spark, {"spark.sql.caseSensitive": "true"})
 
 
 def run_concurrently(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from flightloom.operators.relational import ascending, empty_frame
-from flightloom.session import run_concurrently, shuffle_partitions, tuned
+from flightloom.session import run_concurrently, tuned
 from flightloom.storage import Files, join_path
 
 _COMPRESSION = {"parquet": "snappy", "text": "none"}
@@ -39,7 +39,7 @@ def write_named_files(
 
     try:
         ordered = (
-            rows.repartition(shuffle_partitions(spark), day_column)
+            rows.repartition(day_column)
             .sortWithinPartitions(day_column, *ascending(sort_keys))
             .drop(*omit)
         )

@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightloom.errors import NoDataFilesError
 from flightloom.functions.keys import is_hidden, key_day
 from flightloom.operators.relational import empty_frame
-from flightloom.session import session_defaults
+from flightloom.session import tuned
 from flightloom.storage import Files, escape_glob, join_path
 
 FILE_SCHEMA = "file_key string, ds date, size_bytes bigint, modified_at timestamp, body string"
@@ -30,9 +31,6 @@ _READ_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# A day's folder holds so many files that even two of them are worth listing side by side.
-_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
-
 
 def _is_data_file(key: Column, size: Column) -> Column:
     return key_day(key).isNotNull() & ~is_hidden(key) & (size > 0)
@@ -64,7 +62,7 @@ def _load(
     spark: SparkSession, root: str, days: Sequence[date], file_format: str, **options: str
 ) -> DataFrame:
     folders = [escape_glob(join_path(root, day.isoformat())) for day in days]
-    with session_defaults(spark, _LISTING_SETTINGS):
+    with tuned(spark):
         return spark.read.load(folders, file_format, **_READ_OPTIONS, **options)
 
 
@@ -89,6 +87,13 @@ def feed_days(spark: SparkSession, root: str) -> list[date]:
     return sorted(days)
 
 
+def days_to_load(spark: SparkSession, root: str, days: Iterable[date] | None) -> list[date]:
+    """The given days, or all `feed_days`. A mistyped root must not pass for a feed without days."""
+    if not Files(spark).exists(root):
+        raise NoDataFilesError(f"the feed {root} does not exist")
+    return feed_days(spark, root) if days is None else list(days)
+
+
 def read_files(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
     """The data files of the given days, or of all days. Other folders are not even listed."""
     found = set(feed_days(spark, root))

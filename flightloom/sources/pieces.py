@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightloom.operators.joins import lookup_join
 from flightloom.operators.relational import any_of
-from flightloom.session import as_bytes, session_settings
+from flightloom.session import as_bytes, exclusive_settings
 from flightloom.sources.feed import read_files, read_lines
 from flightloom.sources.records import ends_in_quotes, first_row, parse_files
 from flightloom.storage import materialize
@@ -57,8 +57,7 @@ def _read_chunks(files: DataFrame, root: str, key_ranges: Sequence[Row]) -> Data
         .groupBy(*_CHUNK)
         .agg(_concatenation("line_no", F.concat("line", F.lit("\n"))))
     )
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(_piece_bytes(spark))}):
-        return materialize(lookup_join(chunks, files.select("file_key"), ["file_key"]))
+    return lookup_join(chunks, files.select("file_key"), ["file_key"])
 
 
 def _find_seams(chunks: DataFrame) -> DataFrame:
@@ -108,6 +107,19 @@ def _mend_rows(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _cut_files(files: DataFrame, root: str, key_ranges: Sequence[Row]) -> DataFrame:
+    """The files' text in runs of whole rows, stored so that later passes need not cut it again."""
+    spark = files.sparkSession
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(_piece_bytes(spark)),
+        # By default a task would assemble 128 chunks in memory at a time.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4",
+    }
+    with exclusive_settings(spark, settings):
+        chunks = materialize(_read_chunks(files, root, key_ranges))
+        return materialize(_mend_rows(chunks))
+
+
 def _repeat_headers(pieces: DataFrame) -> DataFrame:
     """Give each piece a ``body`` that begins with its file's header."""
     row, offset = first_row(F.col("text")), F.col("offset")
@@ -150,7 +162,7 @@ def parse_pieces(files: DataFrame, root: str) -> DataFrame:
     key_ranges = large.groupBy("ds").agg(F.min("file_key"), F.max("file_key")).collect()
     if not key_ranges:
         return parse_files(files)
-    texts = materialize(_mend_rows(_read_chunks(large, root, key_ranges)))
+    texts = _cut_files(large, root, key_ranges)
     pieces = lookup_join(_settle_files(parse_files(_repeat_headers(texts))), large, ["file_key"])
     return parse_files(files.where(~is_large)).unionByName(pieces)
 

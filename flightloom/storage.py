@@ -10,6 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.errors import NoSharedFolderError
+from flightloom.session import is_local, tuned
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -133,7 +134,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise NoSharedFolderError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="flightloom-")
     if not context.getCheckpointDir():
@@ -155,7 +156,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are computed again."""
-    rows.persist()
+    with tuned(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:

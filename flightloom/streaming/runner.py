@@ -58,7 +58,7 @@ def start_stream(
         .option("checkpointLocation", join_path(checkpoint, "progress"))
         .trigger(**trigger)
     )
-    with session_defaults(spark, _STATE_SETTINGS):
+    with tuned(spark), session_defaults(spark, _STATE_SETTINGS):
         return writer.start()
 
 

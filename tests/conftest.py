@@ -64,7 +64,12 @@ def new_york(spark):
 @pytest.fixture
 def everything_is_large(spark):
     """Send small inputs down the paths for hot keys, large files and large lookup tables."""
-    settings = {HOT_KEY_SETTING: "3", PIECE_SETTING: "400", BROADCAST_SETTING: "-1"}
+    settings = {
+        HOT_KEY_SETTING: "3",
+        PIECE_SETTING: "400",
+        BROADCAST_SETTING: "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with session_settings(spark, settings):
         yield
 

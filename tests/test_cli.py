@@ -79,6 +79,11 @@ def test_a_day_that_was_not_written_is_reported_and_fails_the_run(run, capsys):
     assert json.loads(capsys.readouterr().out) == {"day": "2024-01-17", "outcome": "empty"}
 
 
+def test_a_mistyped_source_fails_the_run(run, capsys):
+    assert run("compact --source {tmp}/fed --destination {tmp}/out") == 1
+    assert "does not exist" in capsys.readouterr().err
+
+
 def test_a_partial_day_is_refused(run, tmp_path, capsys):
     assert run("publish-mart --start 2025-12-30T06:00 --destination {tmp}/out " + MART_INPUT) == 1
     assert "whole UTC days" in capsys.readouterr().err and not (tmp_path / "out").exists()

@@ -88,6 +88,21 @@ def test_aircraft_estimates_are_close(spark, data_dir, flights):
         assert estimate == pytest.approx(len(set(tails[airport, period])), rel=0.03)
 
 
+def test_aircraft_estimates_ignore_repeats_and_order(spark, tmp_path):
+    number = F.col("id")
+    once = spark.range(30_000).select(
+        F.timestamp_seconds(number % 20 * 86_400).alias("departure_time"),
+        F.floor(F.log2(number + 1)).cast("string").alias("departure_airport"),
+        number.cast("string").alias("tail_number"),
+    )
+    repeated = once.union(once.where(F.col("tail_number").endswith("7"))).repartition(5)
+    first, second = (
+        summaries.aircraft_by_period(summaries.summarize_aircraft(rows, str(folder)).read())
+        for rows, folder in ((once, tmp_path / "once"), (repeated, tmp_path / "repeated"))
+    )
+    assert_rows(second.drop("flight_count"), tuples(first.drop("flight_count")))
+
+
 def test_busy_routes_are_all_found_with_a_bounded_error(spark, data_dir, flights):
     pairs = values(flights, "departure_airport", "arrival_airport")
     exact = Counter(pair for pair in pairs if None not in pair)

@@ -89,7 +89,7 @@ class TestLatestFile:
         assert stored_files(out) == before
 
     def test_conversion_infers_types_and_keeps_a_lone_header(self, spark, feed, out):
-        root = feed({f"{MONDAY}/m": "n,x,ok\n2,1,true\n,.5,y\n1", f"{TUESDAY}/t": "n,N"})
+        root = feed({f"{MONDAY}/m": "n,x,ok\n2,1,true\n,.5,y\n1", f"{TUESDAY}/t": "n,N,ds"})
         reports = latest.convert_latest(spark, root, str(out), "ops.team")
         assert_rows(
             latest.describe_conversions(spark, str(out), reports).drop("ds"),
@@ -99,6 +99,7 @@ class TestLatestFile:
                 ("m", 3, "ok", "string", 3, 2),
                 ("t", 1, "n", "string", 0, 0),
                 ("t", 2, "N", "string", 0, 0),
+                ("t", 3, "ds", "string", 0, 0),
             ],
         )
         assert pq.read_table(out / reports[0].output_key)["n"].to_pylist() == [2, None, 1]
