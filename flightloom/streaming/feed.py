@@ -99,8 +99,7 @@ def stream_append(
     records, rejects = raw_table(spark, destination), quarantine_table(spark, quarantine)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            parsed = parse_pieces(arrived, source)
+        with cached(batch) as arrived, cached(parse_pieces(arrived, source)) as parsed:
             records.add_batch(raw_records(parsed), batch_id)
             rejects.add_batch(broken_files(parsed), batch_id)
 
