@@ -79,11 +79,15 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file, which appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file, which appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}"
         system, located = self._locate(draft)
         stream = system.create(located)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_file(draft, path)
