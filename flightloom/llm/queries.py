@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.llm import warc
+from flightloom.llm.bloom_lm import score_texts, train_model
+from flightloom.llm.decontamination import find_leaks
+from flightloom.llm.jaccard import similarity_groups
 from flightloom.llm.language import identify_languages, learn_languages
+from flightloom.llm.neighbours import embedding_groups
 from flightloom.llm.packing import pack_documents
 from flightloom.llm.runtime import keep
 from flightloom.llm.sharding import assign_shards
 from flightloom.llm.substrings import remove_repeats
-from flightloom.sources.tables import load_table
+from flightloom.llm.toxicity import learn_toxicity, score_toxicity
+from flightloom.sources.tables import load_table, load_tables
 from flightloom.storage import scratch_folder
 
 END_OF_DOCUMENT = 1
@@ -56,11 +61,48 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(pack_documents(docs, tokenizer_path(), END_OF_DOCUMENT)).drop("ids")
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how many of their words."""
+    docs, benchmark = load_tables(spark, data_dir, "documents", "benchmark")
+    per_doc = find_leaks(docs, benchmark).groupBy("doc_id")
+    leaks = per_doc.agg(F.collect_set("item_id").alias("items"), F.sum("matched_words").alias("words"))
+    marked = docs.select("doc_id").join(leaks, "doc_id", "left")
+    return marked.select(
+        "doc_id",
+        F.col("items").isNotNull().alias("contaminated"),
+        F.coalesce("words", F.lit(0)).alias("matched_words"),
+        F.coalesce(F.array_join(F.sort_array("items").cast("array<string>"), ","), F.lit("")).alias("items"),
+    )
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its slot and its shard, one of 64."""
     return assign_shards(load_table(spark, data_dir, "documents"), "doc_id", SHARDS)
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log probability under a model of four fifths of the documents."""
+    docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(5, 1)
+    model = train_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, with the labels of four fifths of the documents to learn from."""
+    (docs, labels), held_out = load_tables(spark, data_dir, "documents", "labels"), _in_fold(5, 0)
+    model = learn_toxicity(docs, labels.where(~held_out))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as WARC archives, and describe each record as it is read back."""
     folder = scratch_folder(spark, "archives")
@@ -76,6 +118,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their five-word shingles."""
+    return similarity_groups(load_table(spark, data_dir, "documents"))
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those it keeps."""
     cut = remove_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -83,3 +130,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     single_spaced = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with one label whose cosine is 0.98 or more, and which of each is kept."""
+    return embedding_groups(load_table(spark, data_dir, "embeddings"))
