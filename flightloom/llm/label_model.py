@@ -1,6 +1,6 @@
 """A generative model that turns the votes of noisy, correlated voters into label probabilities.
 
-A hidden label causes the votes. Each voter also depends on one other voter, its parent in the tree
+A hidden label causes the votes. A voter may also depend on one other voter, its parent in the tree
 of strongest dependencies (Chow and Liu, 1968), so two voters that say the same thing are not
 counted twice. Tree and rates are fitted by expectation maximisation on counts of vote patterns.
 """
@@ -11,7 +11,9 @@ import numpy as np
 
 UNKNOWN = -1
 
-_ITERATIONS = 40
+_ITERATIONS = 100
+# Weaker ties are left out. They would explain away the agreement by which the label shows.
+_MIN_CORRELATION = 0.3
 # Until the data says otherwise, a voter that fires is taken to be right four times in five.
 _PRIOR_FIRINGS = np.array([0.25, 1.0])
 
@@ -21,7 +23,7 @@ class LabelModel:
     """``rates[label, voter, parent's vote]`` is the probability that a voter fires.
 
     ``accuracies`` is how often the label is 1 when a voter fires. ``correlations`` is that of each
-    voter with its parent once the label is known. The tree's root is its own parent.
+    voter with its parent once the label is known. An independent voter is its own parent.
     """
 
     prior: np.ndarray
@@ -68,7 +70,8 @@ def _spanning_tree(strength: np.ndarray) -> np.ndarray:
 
 def _maximise(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     information, correlations = _dependencies(votes, mass)
-    parents = _spanning_tree(information)
+    parents, voters = _spanning_tree(information), np.arange(votes.shape[1])
+    parents = np.where(abs(correlations[voters, parents]) >= _MIN_CORRELATION, parents, voters)
     totals, fired = mass.sum(axis=1) + 2, mass @ votes + _PRIOR_FIRINGS[:, None]
     given = np.stack([_parent_votes(votes, parents) == vote for vote in (0, 1)], axis=2)
     # Where a parent rarely fires, the rate falls back on the voter's overall one.
@@ -79,7 +82,7 @@ def _maximise(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
         parents=parents,
         rates=(firings + overall) / (chances + 1),
         accuracies=fired[1] / fired.sum(axis=0),
-        correlations=correlations[np.arange(len(parents)), parents],
+        correlations=correlations[voters, parents] * (parents != voters),
     )
 
 

@@ -19,7 +19,7 @@ MAX_MINED_STEMS = 10
 # Harmless words may begin like a slur, so a stem votes only if it is frequent in a text.
 _STEM_MIN_COUNT = 2
 _STEM_MIN_RATE = 0.01
-_STEM_BYTES = range(4, 9)
+_STEM_BYTES = range(3, 9)
 _WORD_MIN_TEXTS = 5
 _MAX_CANDIDATES = 1000
 
