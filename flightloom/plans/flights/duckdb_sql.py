@@ -57,14 +57,18 @@ WITH periods AS (
     SELECT status, CAST(valid_from AT TIME ZONE 'UTC' AS DATE) AS opened,
            CAST(valid_to AT TIME ZONE 'UTC' AS DATE) AS closed
     FROM ({STATUS_PERIODS})
+), span AS (
+    SELECT CAST(min(changed_at) AT TIME ZONE 'UTC' AS DATE) AS first_day,
+           CAST(max(changed_at) AT TIME ZONE 'UTC' AS DATE) AS last_day
+    FROM flight_updates
 ), days AS (
-    SELECT DISTINCT unnest([opened, closed]) AS observation_dt, status FROM periods
+    SELECT first_day + CAST(step AS INT) AS observation_dt
+    FROM (SELECT first_day, unnest(range(last_day - first_day + 1)) AS step FROM span)
 )
-SELECT days.*, count(*) FILTER (opened = observation_dt) AS entered_count,
+SELECT observation_dt, status, count(*) FILTER (opened = observation_dt) AS entered_count,
        count(*) FILTER (closed = observation_dt) AS left_count,
        count(*) FILTER (closed IS NULL OR closed > observation_dt) AS flight_count
-FROM days JOIN periods
-  ON days.status IS NOT DISTINCT FROM periods.status AND opened <= observation_dt
+FROM days JOIN periods ON observation_dt BETWEEN opened AND coalesce(closed, observation_dt)
 GROUP BY ALL
 """
 

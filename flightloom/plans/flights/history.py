@@ -54,21 +54,35 @@ def statuses_as_of(periods: DataFrame, moment: datetime) -> DataFrame:
     return count_by(periods.where(valid), ["status"])
 
 
-def closing_statuses(periods: DataFrame) -> DataFrame:
-    """How many flights were in each status at the end of each UTC day on which any came or went.
+def closing_statuses(updates: DataFrame) -> DataFrame:
+    """How many flights entered, left and stood in each status at the end of each UTC day.
 
-    A period counts up on the day it opens and down on the day it closes, so a long period costs
-    no more than a short one and the running total sees one row per status and day.
+    A status has a row on every day, up to the log's last, on which it held flights or any came or
+    went. A period counts up on the day it opens and down on the day it closes, so a long period
+    costs no more than a short one and the running total sees one row per status and day.
     """
+    day, by_day = F.col("observation_dt"), Window.partitionBy("status").orderBy("moved_dt")
+    last_day = updates.agg(F.unix_date(utc_date(F.max("changed_at")))).first()[0]
     edges = F.posexplode(F.array("valid_from", "valid_to")).alias("closes", "at")
-    balance = F.col("entered_count") - F.col("left_count")
-    by_day = Window.partitionBy("status").orderBy("observation_dt")
-    return (
-        periods.select("status", edges)
+    moves = (
+        status_periods(updates)
+        .select("status", edges)
         .where(F.isnotnull("at"))
-        .groupBy(utc_date("at").alias("observation_dt"), "status")
+        .groupBy(utc_date("at").alias("moved_dt"), "status")
         .agg(F.sum(1 - F.col("closes")).alias("entered_count"), F.sum("closes").alias("left_count"))
-        .withColumn("flight_count", F.sum(balance).over(by_day))
+    )
+    before_next = F.date_sub(F.lead("moved_dt").over(by_day), 1)
+    standing = F.sum(F.col("entered_count") - F.col("left_count")).over(by_day)
+    until = F.coalesce(before_next, F.date_from_unix_date(F.lit(last_day)))
+    days = F.sequence("moved_dt", F.when(standing > 0, until).otherwise(F.col("moved_dt")))
+    on_the_day = [
+        F.when(day == F.col("moved_dt"), F.col(name)).otherwise(0).alias(name)
+        for name in ("entered_count", "left_count")
+    ]
+    return (
+        moves.withColumns({"flight_count": standing, "days": days})
+        .withColumn("observation_dt", F.explode("days"))
+        .select(day, "status", *on_the_day, "flight_count")
     )
 
 

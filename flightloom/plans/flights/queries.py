@@ -56,7 +56,7 @@ def flight_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_day_end_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many flights entered, left and stood in each status, day by day."""
-    return history.closing_statuses(flight_status_history(spark, data_dir))
+    return history.closing_statuses(load_table(spark, data_dir, "flight_updates"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
