@@ -10,23 +10,23 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.errors import FlightloomError
-from flightloom.functions.times import ONE_DAY, as_utc, whole_days
+from flightloom.functions.times import ONE_DAY, as_utc, run_day, whole_days
 from flightloom.operators.relational import preview
 from flightloom.plans.catalog import REPORTS
-from flightloom.plans.feed import compaction, conversion, latest, typed_load
-from flightloom.plans.feed.matching import match_columns
+from flightloom.plans.feed import compaction, folding, history, latest, typed_load
 from flightloom.plans.feed.reports import DayReport, Outcome
 from flightloom.plans.flights import transfers
 from flightloom.plans.flights.store import FlightStore
 from flightloom.plans.mart import databases, late_rows, publishing, status
 from flightloom.session import build_session
 from flightloom.sources.database import DEFAULT_READERS, Database
+from flightloom.sources.feed import days_to_load
 from flightloom.sources.pieces import read_pieces
 from flightloom.streaming import bursts, counts, current_status, follow_ups
 from flightloom.streaming import feed as feed_streams
@@ -59,7 +59,10 @@ _OPTIONS = {
     "airports-table": dict(default="airports", help="default: %(default)s"),
     "readers": dict(type=int, default=DEFAULT_READERS, help="connections; default: %(default)s"),
     "day": dict(type=date.fromisoformat, help="yyyy-MM-dd; default: the newest"),
-    "days": dict(type=date.fromisoformat, nargs="+", help="yyyy-MM-dd ...; default: every day"),
+    "days": dict(type=date.fromisoformat, nargs="+", help="yyyy-MM-dd ...; default: the run's day"),
+    "all-days": dict(action="store_true", help="work on every day instead"),
+    "run-at": dict(type=datetime.fromisoformat, help="the run's time, in UTC; default: now"),
+    "daily": dict(required=True, help="the destination of the command 'compact'"),
     "start": dict(type=datetime.fromisoformat, help="inclusive, in UTC; default: yesterday"),
     "end": dict(type=datetime.fromisoformat, help="exclusive, in UTC; default: a day after start"),
     "loaded-at": dict(type=datetime.fromisoformat, help="the load stamp; default: now"),
@@ -72,6 +75,8 @@ _OPTIONS = {
     "until-caught-up": dict(action="store_true", help="stop instead of waiting for more files"),
 }
 
+_WHICH_DAYS = ("days", "all-days", "run-at")
+
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
@@ -85,8 +90,12 @@ def _command(*options: str) -> Callable[[Job], Job]:
     return register
 
 
+def _days(args: argparse.Namespace) -> list[date] | None:
+    return None if args.all_days else args.days or [run_day(args.run_at)]
+
+
 def _interval(args: argparse.Namespace) -> tuple[datetime, datetime]:
-    start = as_utc(args.start or datetime.now(UTC).date() - ONE_DAY)
+    start = as_utc(args.start or run_day() - ONE_DAY)
     return start, as_utc(args.end or start + ONE_DAY)
 
 
@@ -112,41 +121,46 @@ def _inspect_latest(spark, args):
     """Show the name, size and first records of the newest file of the feed or of one day."""
     day = args.day or latest.newest_day(spark, args.source)
     cells = latest.inspect_latest(spark, args.source, day)
-    cells.show(latest.SHOWN_RECORDS * conversion.MAX_COLUMNS, truncate=80)
+    cells.show(cells.count(), truncate=80)
 
 
-@_command("source", "destination", "namespace", "days")
+@_command("source", "destination", "namespace", *_WHICH_DAYS)
 def _copy_latest(spark, args):
-    """Copy each day's newest file as CSV."""
-    return latest.copy_latest(spark, args.source, args.destination, args.namespace, args.days)
+    """Copy a day's newest file as CSV."""
+    return latest.copy_latest(spark, args.source, args.destination, args.namespace, _days(args))
 
 
-@_command("source", "destination", "namespace", "days")
+@_command("source", "destination", "namespace", *_WHICH_DAYS)
 def _convert_latest(spark, args):
-    """Convert each day's newest file to Parquet."""
-    return latest.convert_latest(spark, args.source, args.destination, args.namespace, args.days)
+    """Convert a day's newest file to Parquet."""
+    return latest.convert_latest(spark, args.source, args.destination, args.namespace, _days(args))
 
 
-@_command("source", "destination", "days", "schema", "match-columns")
+@_command("source", "destination", *_WHICH_DAYS, "schema", "match-columns")
 def _compact(spark, args):
-    """Merge each day's files into a Parquet folder."""
-    source, days = args.source, args.days
-    matches = match_columns(read_pieces(spark, source, days)) if args.match_columns else None
-    return compaction.compact_days(spark, source, args.destination, days, args.schema, matches)
+    """Merge a day's files into a Parquet folder."""
+    options = _days(args), args.schema, args.match_columns
+    return compaction.compact_days(spark, args.source, args.destination, *options)
 
 
-@_command("source", "destination", "namespace", "days", "schema")
-def _compact_to_files(spark, args):
-    """Merge each day's files into one named Parquet file."""
-    places = args.source, args.destination, args.namespace
-    return compaction.compact_to_files(spark, *places, args.days, args.schema)
+@_command("daily", "destination")
+def _merge_history(spark, args):
+    """Merge all compacted days into one table with one schema."""
+    history.merge_days(spark, args.daily, args.destination)
 
 
-@_command("source", "destination", "days", "schema")
+@_command("source", "destination", *_WHICH_DAYS, "schema")
 def _load_typed(spark, args):
     """Load the feed under one schema and quarantine what does not fit."""
     schema = args.schema or typed_load.MESSAGE_SCHEMA
-    typed_load.load_typed(spark, args.source, args.destination, schema, args.days)
+    typed_load.load_typed(spark, args.source, args.destination, schema, _days(args))
+
+
+@_command("source", "destination", "quarantine")
+def _store_milestones(spark, args):
+    """Fold the whole feed into one row per flight, with the time it reached each stage."""
+    parsed = read_pieces(spark, args.source, days_to_load(spark, args.source, None))
+    folding.store_milestones(parsed, args.destination, args.quarantine)
 
 
 @_command("source", "destination", "checkpoint", "until-caught-up", "schema")
@@ -233,10 +247,10 @@ def _archive_flights(spark, args):
     transfers.archive_flights(spark, args.warehouse, args.destination, *_interval(args), *reading)
 
 
-@_command("flights", "destination", "days")
+@_command("flights", "destination", *_WHICH_DAYS)
 def _export_flights(spark, args):
     """Write flights as CSV in dated folders."""
-    transfers.export_csv(spark.read.parquet(args.flights), args.destination, args.days)
+    transfers.export_csv(spark.read.parquet(args.flights), args.destination, _days(args))
 
 
 @_command("flights", "destination")
@@ -315,8 +329,10 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
+        one_of = command.add_mutually_exclusive_group() if "days" in options else command
         for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            group = one_of if option in _WHICH_DAYS else command
+            group.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
 
 

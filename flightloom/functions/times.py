@@ -10,6 +10,22 @@ from flightloom.errors import PartialDayError
 ONE_DAY = timedelta(days=1)
 ONE_HOUR = timedelta(hours=1)
 
+Day = date | str | None
+"""A date of Spark. Outside the years 1 to 9999 it is text, and None stands for null."""
+
+
+def as_day(text: str | None) -> Day:
+    """The `Day` that Spark writes as ``text``, such as ``2026-01-03`` or ``+10000-01-01``."""
+    try:
+        return text and date.fromisoformat(text)
+    except ValueError:
+        return text
+
+
+def run_day(run_at: datetime | None = None) -> date:
+    """The UTC date of a run's time, which is now unless it is given."""
+    return as_utc(run_at or datetime.now(UTC)).date()
+
 
 def as_utc(moment: date | datetime) -> datetime:
     """The UTC instant of a Python value. A date is its midnight, and a naive time is UTC."""
@@ -75,9 +91,9 @@ def load_stamp(at: datetime | None = None) -> Column:
 def day_key(day: Column | str) -> Column:
     """A date as ``yyyyMMdd``."""
     day = F.col(day) if isinstance(day, str) else day
-    return F.replace(day.cast("string"), F.lit("-"))
+    return F.regexp_replace(day.cast("string"), "(?<=.)-", "")
 
 
 def month_key(day: Column | str) -> Column:
     """A date's month as ``yyyyMM``."""
-    return F.substring(day_key(day), 1, 6)
+    return F.left(day_key(day), F.length(day_key(day)) - 2)

@@ -75,7 +75,8 @@ def convert(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
     if stored == wanted:
         return value
     if isinstance(stored, T.FractionalType) and isinstance(wanted, T.IntegralType):
-        return F.when(value == F.rint(value), value.try_cast(wanted))
+        # From 2 ** 53 on, a double may be the rounded form of another integer.
+        return F.when((value == F.rint(value)) & (F.abs(value) < 2**53), value.try_cast(wanted))
     return parse_as(value.cast("string"), wanted)
 
 

@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from flightloom.functions.times import ONE_DAY, as_utc, wall_clock
+from flightloom.functions.times import ONE_DAY, Day, as_day, as_utc, wall_clock
 
 Item = TypeVar("Item")
 
@@ -50,6 +52,15 @@ def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*")
 
 
+def small_frame(
+    spark: SparkSession, schema: T.StructType | str, rows: Iterable[tuple]
+) -> DataFrame:
+    """A DataFrame of rows that are at hand, such as one per day. It starts no Python worker."""
+    struct = as_struct(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def _bound(rows: DataFrame, column: str, moment: date | datetime) -> Column:
     """A literal of the column's own type, so that the comparison reaches the scan."""
     zoneless = isinstance(rows.schema[column].dataType, T.TimestampNTZType)
@@ -85,10 +96,11 @@ def filter_days(rows: DataFrame, column: str, days: Iterable[date]) -> DataFrame
     return rows.where(any_of(ranges))
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:
+def distinct_days(rows: DataFrame, day: Column | str) -> list[Day]:
     """The dates that occur, in order and with null last. The calendar bounds their number."""
-    found = [row[0] for row in rows.select(day).distinct().collect()]
-    return sorted(found, key=lambda value: (value is None, value))
+    days = rows.select(day).toDF("day").distinct()
+    found = days.select(F.isnull("day"), F.unix_date("day"), F.col("day").cast("string")).collect()
+    return [as_day(text) for *_, text in sorted(found)]
 
 
 def count_by(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -123,9 +135,10 @@ def top_per_group(
     return numbered.where(F.col(place) <= count)
 
 
-def _common_type(types: set[T.DataType]) -> T.DataType:
-    if len(types) == 1:
-        return next(iter(types))
+def common_type(types: set[T.DataType]) -> T.DataType:
+    """The type that holds all of ``types``: numbers widen; any other mix, or none, is text."""
+    if len(types) <= 1:
+        return next(iter(types), T.StringType())
     if all(isinstance(found, T.IntegralType) for found in types):
         return T.LongType()
     if all(isinstance(found, T.NumericType) for found in types):
@@ -145,7 +158,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for frame in frames:
         for field in frame.schema:
             types.setdefault(field.name, set()).add(field.dataType)
-    common = [(name, _common_type(found)) for name, found in types.items()]
+    common = [(name, common_type(found)) for name, found in types.items()]
 
     def widen(frame: DataFrame) -> DataFrame:
         if [(field.name, field.dataType) for field in frame.schema] == common:

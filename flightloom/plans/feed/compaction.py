@@ -1,7 +1,6 @@
 """Merging a day's small CSV files, whatever their headers, into Parquet."""
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +9,21 @@ from pyspark.sql import types as T
 
 from flightloom.functions.values import convert
 from flightloom.operators.relational import as_struct, empty_frame, union_all
-from flightloom.plans.feed.conversion import typed_records, write_day_files, write_day_folders
-from flightloom.plans.feed.listing import daily_key
-from flightloom.plans.feed.matching import apply_matches
-from flightloom.plans.feed.reports import DayReport, Outcome, finish_reports
-from flightloom.session import differ_only_in_case, exact_names, run_concurrently
+from flightloom.plans.feed.conversion import (
+    feed_name,
+    profile_pieces,
+    typed_records,
+    write_day_folders,
+)
+from flightloom.plans.feed.matching import apply_matches, match_columns
+from flightloom.plans.feed.reports import DayReport, finish_reports
 from flightloom.sinks.day_table import DayTable
-from flightloom.sources.feed import days_to_load, read_files
-from flightloom.sources.pieces import parse_pieces, read_pieces
-from flightloom.sources.tables import parquet_schema
-from flightloom.storage import materialize
+from flightloom.sources.feed import days_to_load, feed_days
+from flightloom.sources.pieces import read_pieces
+from flightloom.sources.tables import scan_days, stored_schemas
+from flightloom.storage import stored
 
-MAX_SINGLE_FILE_BYTES = 1024**3
-TOO_LARGE_FOR_ONE_FILE = "the day is too large for a single file; compact it into a folder"
+LEARNING_DAYS = 14
 
 
 def read_feed(
@@ -31,56 +32,73 @@ def read_feed(
     days: Iterable[date] | None = None,
     declared: T.StructType | str | None = None,
 ) -> DataFrame:
-    """The `typed_records` of some or all days, for use without storing them first."""
+    """The `typed_records` of some or all days, for use without compacting them first."""
     return typed_records(read_pieces(spark, source, days), declared)
 
 
+def _days_before(spark: SparkSession, source: str, days: Sequence[date], count: int) -> list[date]:
+    first = min(days, default=date.min)
+    return [day for day in reversed(feed_days(spark, source)) if day < first][:count]
+
+
 def compact_days(
     spark: SparkSession,
     source: str,
     destination: str,
     days: Iterable[date] | None = None,
     declared: T.StructType | str | None = None,
-    matches: DataFrame | None = None,
+    align: bool = False,
+    learning_days: int = LEARNING_DAYS,
 ) -> list[DayReport]:
     """Replace ``<destination>/ds=<day>`` with all records of the day, for some or all days.
 
     Columns align by exact name, in order of first appearance, and repeated records stay. Each
     column gets the type inferred from the day's values, so types can differ between days; for a
     long-lived dataset, fix them in ``declared``, under which a value that does not fit is null.
-    ``matches``, from `match_columns`, gives renamed columns their usual names.
+
+    With ``align``, renamed columns get their usual names by `match_columns`. It also learns from
+    the ``learning_days`` folders before the first day, so a day may be renamed throughout.
 
     A day with a broken file or without data files is reported, and its output is left alone.
     """
     days = days_to_load(spark, source, days)
-    parsed = read_pieces(spark, source, days)
-    if matches is not None:
-        parsed = apply_matches(parsed, matches)
-    return finish_reports(days, write_day_folders(parsed, destination, declared))
+    earlier = _days_before(spark, source, days, learning_days) if align else []
+    with stored(profile_pieces(read_pieces(spark, source, days + earlier)), "ds") as pieces:
+        if align:
+            pieces = apply_matches(pieces.where(F.col("ds").isin(days)), match_columns(pieces))
+        return finish_reports(days, write_day_folders(pieces, destination, declared))
 
 
-def compact_to_files(
+def compacted_folders(
+    spark: SparkSession, root: str, days: Iterable[date] | None = None
+) -> dict[date, str]:
+    """The folder of each of the given days, or of all days, that has been compacted."""
+    table = DayTable(spark, root, "ds")
+    found = set(table.days()) if days is None else set(table.days()).intersection(days)
+    return {day: table.folder(day) for day in sorted(found)}
+
+
+def read_as(
     spark: SparkSession,
-    source: str,
-    destination: str,
-    namespace: str,
-    days: Iterable[date] | None = None,
-    declared: T.StructType | str | None = None,
-    max_bytes: int = MAX_SINGLE_FILE_BYTES,
-) -> list[DayReport]:
-    """Like `compact_days`, but each day becomes one file at its `daily_key`, in feed order.
+    folders: Mapping[date, str],
+    schemas: Mapping[date, T.StructType],
+    wanted: T.StructType,
+) -> DataFrame:
+    """The days' records as ``ds`` and the ``wanted`` columns, which are named by their place."""
+    places = [f"_{place}" for place in range(len(wanted))]
 
-    This is for readers that need a single object. One task writes each file, so a day with more
-    than ``max_bytes`` of CSV is reported as failed instead.
-    """
-    days = days_to_load(spark, source, days)
-    files = read_files(spark, source, days)
-    sizes = files.groupBy("ds").agg(F.sum("size_bytes")).collect()
-    too_large = [day for day, size in sizes if size > max_bytes]
-    refusals = [DayReport(day, Outcome.FAILED, reason=TOO_LARGE_FOR_ONE_FILE) for day in too_large]
-    parsed = parse_pieces(files.where(~F.col("ds").isin(too_large)), source)
-    keys = {day: daily_key(namespace, day) for day in days}
-    return finish_reports(days, refusals + write_day_files(parsed, destination, keys, declared))
+    def shape(rows: DataFrame, schema: T.StructType) -> DataFrame:
+        found = {feed_name(c): (F.col(f"_{place}"), c.dataType) for place, c in enumerate(schema)}
+        values = [
+            convert(*found[field.name], field.dataType)
+            if field.name in found
+            else F.lit(None).cast(field.dataType)
+            for field in wanted
+        ]
+        return rows.select("ds", *(v.alias(name, metadata={}) for v, name in zip(values, places)))
+
+    scans = scan_days(spark, folders, schemas, shape)
+    return union_all(scans or [shape(empty_frame(spark, "ds date"), T.StructType())])
 
 
 def read_compacted(
@@ -93,29 +111,5 @@ def read_compacted(
 
     A column that a day lacks is null, and so is a value that does not fit.
     """
-    wanted, day_field = as_struct(schema), T.StructField("ds", T.DateType())
-    table = DayTable(spark, root, "ds")
-    days = sorted(set(table.days()) if days is None else set(table.days()).intersection(days))
-
-    def read(stored: T.StructType) -> DataFrame:
-        with_day = T.StructType([day_field, *stored])
-        places = {name: f"_{place}" for place, name in enumerate(stored.names)}
-        values = [
-            convert(F.col(places[field.name]), stored[field.name].dataType, field.dataType)
-            if field.name in places
-            else F.lit(None).cast(field.dataType)
-            for field in wanted
-        ]
-        clash = differ_only_in_case(with_day.names)
-        with exact_names(spark, clash):
-            rows = DayTable(spark, root, "ds", with_day).read(groups[stored])
-            rows = rows.toDF("ds", *places.values()).select("ds", *values).toDF("ds", *wanted.names)
-            # Names that differ only in case can be scanned only inside this block.
-            return materialize(rows) if clash else rows
-
-    groups = defaultdict(list)
-    schemas = run_concurrently(spark, lambda day: parquet_schema(spark, table.folder(day)), days)
-    for day, stored in zip(days, schemas):
-        groups[stored].append(day)
-    frames = [read(stored) for stored in groups]
-    return union_all(frames or [empty_frame(spark, T.StructType([day_field, *wanted]))])
+    wanted, folders = as_struct(schema), compacted_folders(spark, root, days)
+    return read_as(spark, folders, stored_schemas(spark, folders), wanted).toDF("ds", *wanted.names)

@@ -1,14 +1,14 @@
 """From parsed files to typed columns, when no schema is known in advance.
 
-The files are read twice: once to find each day's columns and types, once to convert them. Days
-with the same columns and types are converted together.
+A day's types are known only after all its files were seen. So each file is parsed once into
+*profiled* pieces, which hold its records beside its own types. A day's layout then follows from
+those types alone, and days with the same layout are converted together.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import count
+from itertools import chain, count, filterfalse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +16,23 @@ from pyspark.sql import types as T
 
 from flightloom.errors import BrokenFileError, NoDataFilesError
 from flightloom.functions.values import parse_as, widest_type
-from flightloom.operators.relational import as_struct, top_per_group, union_all
-from flightloom.plans.feed.reports import DayReport, Outcome
-from flightloom.plans.feed.schemas import file_columns
+from flightloom.operators.relational import as_struct, union_all
+from flightloom.plans.feed.reports import DayReport, assess_days, opening_records
+from flightloom.plans.feed.schemas import own_types
 from flightloom.session import differ_only_in_case, exact_names, run_concurrently, tuned
 from flightloom.sinks.day_table import DayTable
 from flightloom.sinks.named_files import write_named_files
 from flightloom.sources.records import align_records, aligned_text
+from flightloom.storage import materialize
 
-# Files that lost their header turn every first record into column names. Such a day fails
-# like one with a broken file, instead of building a plan that never finishes.
-MAX_COLUMNS = 10_000
-TOO_MANY_COLUMNS = f"the day has more than {MAX_COLUMNS} different columns"
+PROFILED_SCHEMA = (
+    "ds date, file_key string, fault string, record_count bigint, records_before bigint, "
+    "header array<string>, own_types array<string>, opening array<array<string>>, "
+    "records array<array<string>>"
+)
 
 _DAY, _ORDER = "_feed_day", "_feed_order"
+_FEED_NAME = "feed_name"
 
 _TYPES = {
     kind.simpleString(): kind
@@ -37,6 +40,32 @@ _TYPES = {
 }
 
 
+def profile_pieces(parsed: DataFrame) -> DataFrame:
+    """Parsed files or pieces in `PROFILED_SCHEMA`."""
+    profiled = parsed.withColumns({"own_types": own_types(), "opening": opening_records()})
+    return profiled.select(as_struct(PROFILED_SCHEMA).names)
+
+
+def feed_name(stored: T.StructField) -> str:
+    """The header name of a column that `name_columns` named."""
+    return stored.metadata.get(_FEED_NAME, stored.name)
+
+
+def name_columns(
+    rows: DataFrame, own: Mapping[str, Column], values: Mapping[str, Column]
+) -> DataFrame:
+    """Select a job's ``own`` columns and then the feed's ``values``.
+
+    A feed column that is named like one of the job's is numbered like a repeated one.
+    """
+    names, columns = list(values), list(values.values())
+    for name in own.keys() & values.keys():
+        place = names.index(name)
+        names[place] = next(f"{name}.{n}" for n in count(1) if f"{name}.{n}" not in values)
+        columns[place] = columns[place].alias(names[place], metadata={_FEED_NAME: name})
+    return rows.select(*own.values(), *columns).toDF(*own, *names)
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Days whose files add up to the same columns."""
@@ -45,57 +74,45 @@ class _Layout:
     declared: Collection[str]
     days: Sequence[date]
 
-    def _free_name(self, name: str) -> str:
-        return next(f"{name}.{n}" for n in count(1) if f"{name}.{n}" not in self.columns.names)
-
     def _value(self, index: int, column: T.StructField) -> Column:
         """An inferred type is known to hold every value, so a plain cast will do."""
         if column.name in self.declared:
             return parse_as(aligned_text(index), column.dataType, infinities=True)
-        return aligned_text(index).try_cast(column.dataType)
-
-    def convert(self, parsed: DataFrame, own: Mapping[str, Column]) -> DataFrame:
-        """The records of these days, after the job's ``own`` columns.
+        return F.expr(f"try_cast(get(texts, {index}) AS {column.dataType.simpleString()})")
 
-        A feed column that is named like one of those is numbered like a repeated one.
-        """
-        names = [self._free_name(name) if name in own else name for name in self.columns.names]
-        values = [self._value(index, column) for index, column in enumerate(self.columns)]
-        records = align_records(parsed.where(F.col("ds").isin(self.days)), self.columns.names)
-        return records.select(*own.values(), *values).toDF(*own, *names)
+    def convert(self, pieces: DataFrame, own: Mapping[str, Column]) -> DataFrame:
+        """The records of these days, after the job's ``own`` columns."""
+        values = {column.name: self._value(n, column) for n, column in enumerate(self.columns)}
+        records = align_records(pieces.where(F.col("ds").isin(self.days)), self.columns.names)
+        return name_columns(records, own, values)
 
 
-def _find_layouts(
-    parsed: DataFrame, declared: T.StructType | str | None
-) -> tuple[list[_Layout], list[DayReport]]:
-    """Group the loadable days by their columns and types, and report the days that fail."""
-    # The broken files of a day form the group without a column name, which sorts first.
+def _find_layouts(pieces: DataFrame, declared: T.StructType | str | None) -> list[_Layout]:
+    """Group the days without a broken file by their columns and types."""
+    cells = F.posexplode_outer(F.arrays_zip("header", "own_types")).alias("place", "cell")
     columns = (
-        file_columns(parsed)
-        .groupBy("ds", "column_name")
+        pieces.select("ds", "file_key", cells)
+        .groupBy("ds", F.col("cell.header").alias("name"))
         .agg(
-            F.min(F.struct("file_key", "column_no", "fault")).alias("first"),
-            widest_type(F.col("own_type")).alias("column_type"),
+            F.min(F.struct("file_key", "place")).alias("first"),
+            widest_type(F.col("cell.own_types")).alias("kind"),
         )
     )
-    order = [F.isnotnull("column_name"), F.col("first")]
-    by_day = defaultdict(list)
-    for column in top_per_group(columns, ["ds"], order, MAX_COLUMNS + 1, "place").collect():
-        by_day[column.ds].append(column)
+    in_order = F.sort_array(F.collect_list(F.struct("first", "name", "kind"))).alias("columns")
+    # A day's broken files form the group without a name.
+    days = columns.groupBy("ds").agg(in_order, F.every(F.isnotnull("name")).alias("sound"))
+    found = days.where("sound").groupBy("columns.name", "columns.kind").agg(F.collect_list("ds"))
 
     fixed = {field.name: field.dataType for field in as_struct(declared or T.StructType())}
-    groups, failures = defaultdict(list), []
-    for day, found in sorted(by_day.items()):
-        found.sort(key=lambda column: column.place)
-        if fault := found[0].first.fault:
-            failures.append(DayReport(day, Outcome.FAILED, found[0].first.file_key, reason=fault))
-        elif len(found) > MAX_COLUMNS:
-            culprit = found[-1].first.file_key
-            failures.append(DayReport(day, Outcome.FAILED, culprit, reason=TOO_MANY_COLUMNS))
-        else:
-            types = {c.column_name: fixed.get(c.column_name, _TYPES[c.column_type]) for c in found}
-            groups[T.StructType([T.StructField(*column) for column in types.items()])].append(day)
-    return [_Layout(schema, fixed, days) for schema, days in groups.items()], failures
+
+    def column(name: str, kind: str) -> T.StructField:
+        return T.StructField(name, fixed.get(name, _TYPES[kind]))
+
+    layouts = [
+        _Layout(T.StructType(list(map(column, names, kinds))), fixed, sorted(days))
+        for names, kinds, days in found.collect()
+    ]
+    return sorted(layouts, key=lambda layout: layout.days)
 
 
 def typed_records(parsed: DataFrame, declared: T.StructType | str | None = None) -> DataFrame:
@@ -104,56 +121,69 @@ def typed_records(parsed: DataFrame, declared: T.StructType | str | None = None)
     A column has its ``declared`` type, or else the one inferred from its values. Raises
     `BrokenFileError` if a file is broken and `NoDataFilesError` if there is none.
     """
-    layouts, failures = _find_layouts(parsed, declared)
-    if failures:
-        raise BrokenFileError(f"{failures[0].file_key}: {failures[0].reason}")
+    pieces = materialize(profile_pieces(parsed))
+    broken = pieces.where(F.isnotnull("fault")).select("file_key", "fault")
+    if first := broken.orderBy("file_key").first():
+        raise BrokenFileError(f"{first.file_key}: {first.fault}")
+    layouts = _find_layouts(pieces, declared)
     if not layouts:
         raise NoDataFilesError("there is no data file to read")
-    return union_all([layout.convert(parsed, {"ds": F.col("ds")}) for layout in layouts])
+    return union_all([layout.convert(pieces, {"ds": F.col("ds")}) for layout in layouts])
 
 
 def _write_days(
-    parsed: DataFrame,
+    pieces: DataFrame,
     declared: T.StructType | str | None,
     own: Mapping[str, Column],
-    write: Callable[[DataFrame, Sequence[date]], None],
+    write: Callable[[DataFrame, Sequence[DayReport]], None],
 ) -> list[DayReport]:
     """Call ``write`` once per layout, with its records and days, and report on every day."""
-    spark = parsed.sparkSession
+    spark = pieces.sparkSession
 
-    def load(layout: _Layout) -> None:
-        records = layout.convert(parsed, own)
-        with exact_names(spark, differ_only_in_case(records.columns)):
-            write(records, layout.days)
+    def load(layout: _Layout) -> list[DayReport]:
+        days = [replace(reports[day], columns=layout.columns.names) for day in layout.days]
+        write(layout.convert(pieces, own), days)
+        return days
+
+    def has_clash(layout: _Layout) -> bool:
+        return differ_only_in_case({*own, *layout.columns.names})
 
     with tuned(spark):
-        layouts, failures = _find_layouts(parsed, declared)
-        run_concurrently(spark, load, layouts)
-    return failures + [DayReport(day, Outcome.WRITTEN) for layout in layouts for day in layout.days]
+        steps = lambda: assess_days(pieces), lambda: _find_layouts(pieces, declared)
+        assessed, layouts = run_concurrently(spark, lambda step: step(), steps)
+        reports = {report.day: report for report in assessed}
+        written = run_concurrently(spark, load, filterfalse(has_clash, layouts))
+        # This setting holds for the whole session, so no other layout may be under way.
+        for layout in filter(has_clash, layouts):
+            with exact_names(spark):
+                written.append(load(layout))
+    return [*(report for report in assessed if not report.is_written), *chain(*written)]
 
 
 def write_day_folders(
-    parsed: DataFrame, root: str, declared: T.StructType | str | None = None
+    pieces: DataFrame, root: str, declared: T.StructType | str | None = None
 ) -> list[DayReport]:
-    """Replace ``<root>/ds=<day>`` with the `typed_records` of each day that has no broken file."""
-    table = DayTable(parsed.sparkSession, root, "ds")
-    return _write_days(parsed, declared, {"ds": F.col("ds")}, table.replace)
+    """Replace ``<root>/ds=<day>`` with the `typed_records` of each day that has no broken file.
+
+    The profiled ``pieces`` are used several times, so they should be stored or cached. A day whose
+    files are all header keeps its columns.
+    """
+    table = DayTable(pieces.sparkSession, root, "ds")
 
+    def write(records: DataFrame, days: Sequence[DayReport]) -> None:
+        table.replace(records)
+        if blank := [report.day for report in days if not report.record_count]:
+            table.empty(blank, records.schema)
+
+    return _write_days(pieces, declared, {"ds": F.col("ds")}, write)
 
-def write_day_files(
-    parsed: DataFrame,
-    root: str,
-    keys: Mapping[date, str],
-    declared: T.StructType | str | None = None,
-) -> list[DayReport]:
-    """Like `write_day_folders`, but each day is the one file at its key, in feed order."""
-    own = {_DAY: F.col("ds"), _ORDER: F.struct("file_key", "record_no")}
 
-    def write(records: DataFrame, days: Sequence[date]) -> None:
-        targets = {day: keys[day] for day in days}
+def write_day_files(pieces: DataFrame, root: str, keys: Mapping[date, str]) -> list[DayReport]:
+    """Like `write_day_folders`, for one source file a day: it becomes the one file at its key."""
+    own = {_DAY: F.col("ds"), _ORDER: F.col("record_no")}
+
+    def write(records: DataFrame, days: Sequence[DayReport]) -> None:
+        targets = {report.day: keys[report.day] for report in days}
         write_named_files(records, root, targets, _DAY, sort_keys=[_ORDER], omit=[_ORDER])
 
-    return [
-        replace(report, output_key=keys[report.day]) if report.is_written else report
-        for report in _write_days(parsed, declared, own, write)
-    ]
+    return _write_days(pieces, None, own, write)

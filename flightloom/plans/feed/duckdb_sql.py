@@ -251,3 +251,30 @@ WHERE flight_number IS NOT NULL
   AND CAST(departure_time AT TIME ZONE 'UTC' AS DATE)
       BETWEEN (SELECT min(ds) FROM data_files) AND (SELECT max(ds) FROM data_files)
 """
+
+_DETAILS = {
+    **{name: field(name) for name in ("departure_airport", "arrival_airport", "status", "gate")},
+    "delay_minutes": as_number(field("delay_minutes")),
+}
+_LAST_KNOWN = ", ".join(
+    f"last({value} ORDER BY reported_at, file_key, record_no)"
+    f" FILTER ({value} IS NOT NULL) AS {name}"
+    for name, value in _DETAILS.items()
+)
+_FIRST_REACHED = ", ".join(
+    f"min(reported_at) FILTER ({field('status')} = '{stage}') AS {stage}_at"
+    for stage in ("check_in", "boarding", "departed", "arrived", "cancelled")
+)
+
+FLIGHT_MILESTONES = f"""
+WITH {PARSED_FEED}, messages AS (
+    SELECT *, {field("flight_number")} AS flight_number,
+           {as_time(field("departure_time"))} AS departure_time,
+           {as_time(field("reported_at"))} AS reported_at
+    FROM records
+)
+SELECT flight_number, departure_time, {_LAST_KNOWN}, {_FIRST_REACHED}, count(*) AS record_count
+FROM messages
+WHERE flight_number IS NOT NULL AND departure_time IS NOT NULL AND reported_at IS NOT NULL
+GROUP BY flight_number, departure_time
+"""

@@ -4,29 +4,34 @@
 time at which a file landed never matters. If the newest file is broken, no other stands in.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightloom.errors import NoDataFilesError
-from flightloom.functions.keys import dataset_prefix, output_key
-from flightloom.operators.relational import empty_frame, union_all
-from flightloom.plans.feed.conversion import typed_records, write_day_files
+from flightloom.functions.keys import dataset_prefix, file_name, output_key
+from flightloom.operators.relational import empty_frame, small_frame, union_all
+from flightloom.plans.feed.conversion import profile_pieces, typed_records, write_day_files
 from flightloom.plans.feed.listing import COPY_DATASET, copy_key
-from flightloom.plans.feed.reports import DayReport, Outcome, broken_files, finish_reports
-from flightloom.session import differ_only_in_case, exact_names, run_concurrently, tuned
+from flightloom.plans.feed.reports import (
+    SHOWN_RECORDS,
+    DayReport,
+    assess_days,
+    finish_reports,
+    opening_records,
+)
+from flightloom.session import tuned
 from flightloom.sinks.csv import csv_text
 from flightloom.sinks.named_files import write_named_files
 from flightloom.sources.feed import days_to_load, feed_days, list_files, read_files
 from flightloom.sources.pieces import parse_pieces, read_pieces
 from flightloom.sources.records import explode_cells, explode_records
-from flightloom.sources.tables import parquet_schema
-from flightloom.storage import escape_glob, join_path, materialize
-
-SHOWN_RECORDS = 5
+from flightloom.sources.tables import scan_days, stored_schemas
+from flightloom.storage import cached, join_path
 
 _DESCRIPTION_SCHEMA = (
     "ds date, file_name string, column_no int, column_name string, column_type string, "
@@ -40,12 +45,27 @@ def latest_keys(files: DataFrame) -> dict[date, str]:
         return dict(files.groupBy("ds").agg(F.max("file_key")).collect())
 
 
+def _parse_chosen(files: DataFrame, source: str, keys: Mapping[date, str]) -> DataFrame:
+    return parse_pieces(files.where(F.col("file_key").isin(list(keys.values()))), source)
+
+
+def _with_keys(
+    reports: Iterable[DayReport], keys: Mapping[date, str], targets: Mapping[date, str]
+) -> list[DayReport]:
+    return [
+        replace(report, file_key=keys[report.day], output_key=targets[report.day])
+        if report.is_written
+        else report
+        for report in reports
+    ]
+
+
 def _parse_latest(
     spark: SparkSession, source: str, days: Iterable[date] | None
 ) -> tuple[dict[date, str], DataFrame]:
     files = read_files(spark, source, days)
     keys = latest_keys(files)
-    return keys, parse_pieces(files.where(F.col("file_key").isin(list(keys.values()))), source)
+    return keys, _parse_chosen(files, source, keys)
 
 
 def newest_day(spark: SparkSession, source: str, after: date = date.min) -> date | None:
@@ -98,6 +118,23 @@ def inspect_latest(
     )
 
 
+def copy_files(
+    files: DataFrame, source: str, destination: str, namespace: str, keys: Mapping[date, str]
+) -> list[DayReport]:
+    """Copy one of the ``files`` per day, given by its key. No other file is opened."""
+    targets = {day: copy_key(namespace, day, key) for day, key in keys.items()}
+    with tuned(files.sparkSession), cached(_parse_chosen(files, source, keys)) as parsed:
+        reports = assess_days(parsed.withColumn("opening", opening_records()))
+        if sound := {report.day: targets[report.day] for report in reports if report.is_written}:
+            order = ["records_before"]
+            text = csv_text(F.col("header"), F.col("records"), F.col("records_before") == 0)
+            copies = parsed.where(F.isnull("fault")).select("ds", *order, text.alias("text"))
+            write_named_files(
+                copies, destination, sound, sort_keys=order, omit=order, file_format="text"
+            )
+    return _with_keys(reports, keys, targets)
+
+
 def copy_latest(
     spark: SparkSession,
     source: str,
@@ -111,23 +148,8 @@ def copy_latest(
     copy of the same name and nothing else.
     """
     days = days_to_load(spark, source, days)
-    keys, parsed = _parse_latest(spark, source, days)
-    faults = {file.ds: file.reason for file in broken_files(parsed).collect()}
-    targets = {day: copy_key(namespace, day, key) for day, key in keys.items() if day not in faults}
-    if targets:
-        order = ["records_before"]
-        text = csv_text(F.col("header"), F.col("records"), F.col("records_before") == 0)
-        sound = parsed.where(F.col("ds").isin(list(targets)))
-        copies = sound.select("ds", *order, text.alias("text"))
-        write_named_files(
-            copies, destination, targets, sort_keys=order, omit=order, file_format="text"
-        )
-    reports = [
-        DayReport(day, Outcome.FAILED, key, reason=faults[day])
-        if day in faults
-        else DayReport(day, Outcome.WRITTEN, key, targets[day])
-        for day, key in keys.items()
-    ]
+    files = read_files(spark, source, days)
+    reports = copy_files(files, source, destination, namespace, latest_keys(files))
     return finish_reports(days, reports)
 
 
@@ -166,35 +188,37 @@ def convert_latest(
     days = days_to_load(spark, source, days)
     keys, parsed = _parse_latest(spark, source, days)
     targets = {day: copy_key(namespace, day, key) + ".parquet" for day, key in keys.items()}
-    reports = write_day_files(parsed, destination, targets)
-    return finish_reports(days, [replace(report, file_key=keys[report.day]) for report in reports])
+    with cached(profile_pieces(parsed)) as pieces:
+        reports = write_day_files(pieces, destination, targets)
+    return finish_reports(days, _with_keys(reports, keys, targets))
 
 
 def describe_conversions(
     spark: SparkSession, destination: str, reports: Iterable[DayReport]
 ) -> DataFrame:
     """Read back what `convert_latest` wrote: each column's stored type and filled values."""
-
-    def describe(report: DayReport) -> DataFrame:
-        path = join_path(destination, report.output_key)
-        schema = parquet_schema(spark, path)
-        places = [f"_{place}" for place in range(len(schema))]
-        clash = differ_only_in_case(schema.names)
-        with exact_names(spark, clash):
-            stored = spark.read.schema(schema).parquet(escape_glob(path)).toDF(*places)
-            counts = stored.agg(F.count("*"), F.array(*map(F.count, places))).toDF("rows", "filled")
-            counts = materialize(counts) if clash else counts
+    written = {report.day: report for report in reports if report.is_written}
+    paths = {day: join_path(destination, report.output_key) for day, report in written.items()}
+    keys = [report.file_key for report in written.values()]
+    key_of = F.map_from_arrays(F.lit(list(written)), F.lit(keys))
+    schemas = stored_schemas(spark, paths)
+
+    def describe(rows: DataFrame, schema: T.StructType) -> DataFrame:
+        filled = F.array(*map(F.count, rows.columns[1:])).alias("filled")
+        # One blank row for each day keeps a file that has only its header.
+        blanks = small_frame(spark, "ds date", [(day,) for day in paths if schemas[day] == schema])
+        by_day = rows.unionByName(blanks, allowMissingColumns=True).groupBy("ds")
+        counts = by_day.agg((F.count("*") - 1).alias("row_count"), filled)
         types = [column.dataType.simpleString() for column in schema]
-        return counts.select("rows", F.posexplode("filled").alias("place", "filled")).select(
-            F.lit(report.day).alias("ds"),
-            F.lit(report.file_key.rpartition("/")[2]).alias("file_name"),
+        return counts.select("*", F.posexplode("filled").alias("place", "filled_count")).select(
+            "ds",
+            file_name(key_of[F.col("ds")]).alias("file_name"),
             (F.col("place") + 1).alias("column_no"),
             F.get(F.lit(schema.names), "place").alias("column_name"),
             F.get(F.lit(types), "place").alias("column_type"),
-            F.col("rows").alias("row_count"),
-            F.col("filled").alias("filled_count"),
+            "row_count",
+            "filled_count",
         )
 
-    written = [report for report in reports if report.is_written]
-    described = run_concurrently(spark, describe, written)
+    described = scan_days(spark, paths, schemas, describe)
     return union_all(described or [empty_frame(spark, _DESCRIPTION_SCHEMA)])

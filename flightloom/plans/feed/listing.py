@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.keys import dataset_prefix, file_name, output_key
 from flightloom.functions.times import day_key
-from flightloom.sources.feed import list_files
+from flightloom.sources.feed import list_files, with_exact_times
 
 # The dataset folders and the daily file name that downstream readers fetch.
 COPY_DATASET = "avia"
@@ -21,18 +21,13 @@ def copy_key(namespace: str, day: date, file_key: str) -> str:
     return f"{dataset_prefix(namespace, COPY_DATASET)}/{day}/{file_key.rpartition('/')[2]}"
 
 
-def daily_key(namespace: str, day: date) -> str:
-    """The key of a day that was compacted into a single file."""
-    return f"{dataset_prefix(namespace, DAILY_DATASET)}/{DAILY_NAME % day.strftime('%Y%m%d')}"
-
-
 def list_with_destinations(
     spark: SparkSession, source: str, namespace: str, days: Iterable[date] | None = None
 ) -> DataFrame:
-    """Every data file with its size, landing time, `copy_key` and `daily_key`. None is opened."""
+    """Every data file with its size, landing time, `copy_key` and its day's key. None is opened."""
     name = file_name("file_key")
     daily_name = F.format_string(DAILY_NAME, day_key("ds"))
-    return list_files(spark, source, days).select(
+    return with_exact_times(list_files(spark, source, days), source).select(
         "file_key",
         "ds",
         name.alias("file_name"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.plans.feed import arrivals, matching, quality, rewrites, schemas
+from flightloom.plans.feed import arrivals, folding, matching, quality, rewrites, schemas
 from flightloom.sources.feed import data_files
 from flightloom.sources.records import parse_files
 from flightloom.sources.tables import load_spread, load_table
@@ -78,6 +78,13 @@ def feed_refile_by_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewrites.refiling_summary(table.read())
 
 
+def feed_flight_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each flight's last known details and when it first reached each stage."""
+    folders = scratch_folder(spark, "milestones"), scratch_folder(spark, "broken-files")
+    stored = folding.store_milestones(_parsed(spark, data_dir), *folders)
+    return stored.table.read().drop("departure_dt")
+
+
 def feed_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: more than 15 minutes without a data file."""
     return arrivals.arrival_gaps(_listing(spark, data_dir))

@@ -1,18 +1,23 @@
 """What a feed job did with each day, and the list of files that it could not read."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from flightloom.functions.values import NULL_TOKENS
+from flightloom.operators.relational import top_per_group
 from flightloom.sinks.day_table import DayTable
 
 logger = logging.getLogger(__name__)
 
+SHOWN_RECORDS = 5
+QUARANTINE_SCHEMA = "ds date, file_key string, reason string"
+
 
 class Outcome(StrEnum):
     """How a day ended. Only a written day's output has changed."""
@@ -37,12 +42,60 @@ class DayReport:
     reason: str | None = None
     """Why the day failed, or why it had to be written."""
 
+    file_count: int | None = None
+    record_count: int | None = None
+    """The files that a written day loaded and the records that it stored, repeats included."""
+
+    columns: Sequence[str] | None = None
+    first_records: Sequence[Mapping[str, str]] | None = None
+    """The first records by file key and place, each with the source text of the values it has."""
+
     @property
     def is_written(self) -> bool:
         """Whether the day's output was replaced."""
         return self.outcome is Outcome.WRITTEN
 
 
+def opening_records() -> Column:
+    """The records of a parsed file or piece that a report may show."""
+    return F.slice("records", 1, SHOWN_RECORDS)
+
+
+def _report(day: Row) -> DayReport:
+    if day.broken:
+        return DayReport(day.ds, Outcome.FAILED, day.broken.file_key, reason=day.broken.fault)
+    records = [
+        {name: text for name, text in zip(piece.header, fields) if text not in NULL_TOKENS}
+        for piece in sorted(day.shown)
+        for fields in piece.opening
+    ]
+    return DayReport(
+        day.ds,
+        Outcome.WRITTEN,
+        file_count=day.files,
+        record_count=day.records,
+        columns=min(day.shown).header,
+        first_records=records[:SHOWN_RECORDS],
+    )
+
+
+def assess_days(pieces: DataFrame) -> list[DayReport]:
+    """What loading each day's pieces would report, with the ``columns`` of one of its files.
+
+    The pieces need their `opening_records` as ``opening``. Their other records are not read.
+    """
+    is_file = F.col("records_before") == 0
+    figures = pieces.groupBy("ds").agg(
+        F.min(F.when(F.isnotnull("fault"), F.struct("file_key", "fault"))).alias("broken"),
+        F.count_if(is_file).alias("files"),
+        F.sum(F.when(is_file, F.col("record_count"))).alias("records"),
+    )
+    order = [F.col("record_count") == 0, F.col("file_key"), F.col("records_before")]
+    first = top_per_group(pieces, ["ds"], order, SHOWN_RECORDS, "place").groupBy("ds")
+    shown = first.agg(F.collect_list(F.struct("place", "header", "opening")).alias("shown"))
+    return [_report(day) for day in figures.join(shown, "ds").collect()]
+
+
 def finish_reports(days: Iterable[date], reports: Iterable[DayReport]) -> list[DayReport]:
     """One report per day, in order: days without one were empty. Problems are logged."""
     known = {report.day: report for report in reports}
@@ -63,4 +116,4 @@ def broken_files(parsed: DataFrame) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, root: str) -> DayTable:
     """The stored list of `broken_files`."""
-    return DayTable(spark, root, "ds", "ds date, file_key string, reason string")
+    return DayTable(spark, root, "ds", QUARANTINE_SCHEMA)

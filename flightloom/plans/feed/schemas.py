@@ -26,6 +26,11 @@ def _figures_per_column() -> dict[str, Column]:
     return {name: F.when(records.isNotNull(), values) for name, values in figures.items()}
 
 
+def own_types() -> Column:
+    """For a parsed file or piece, the `narrowest_type` of each header column."""
+    return _figures_per_column()["own_type"]
+
+
 def file_columns(parsed: DataFrame) -> DataFrame:
     """One row per file or piece and header column, with ``missing_count`` and ``own_type``.
 

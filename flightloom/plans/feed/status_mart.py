@@ -1,53 +1,13 @@
 """The status mart built straight from the feed, for when the warehouse lags behind it."""
 
-import logging
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.operators.relational import as_struct
-from flightloom.plans.feed.reports import broken_files, quarantine_table
+from flightloom.plans.feed.folding import FeedTable, fold_messages, report_order
 from flightloom.plans.mart.publishing import publish_mart
-from flightloom.session import tuned
-from flightloom.sinks.day_table import DayTable
 from flightloom.sources.pieces import read_pieces
-from flightloom.sources.records import align_records, typed_fields
-from flightloom.storage import cached
-
-logger = logging.getLogger(__name__)
-
-_MESSAGE_SCHEMA = (
-    "flight_number string, departure_time timestamp, reported_at timestamp, "
-    "departure_airport string, status string"
-)
-_REQUIRED = ["flight_number", "departure_time", "reported_at"]
-
-
-@dataclass(frozen=True)
-class FeedMart:
-    """The published mart, and how much of the feed could not go into it."""
-
-    table: DayTable
-    skipped_records: int
-    broken_files: int
-
-
-def last_reports(messages: DataFrame) -> DataFrame:
-    """One row per flight number and departure instant, with its last airport and status.
-
-    Last means the latest report, then the greatest file key, then the later record.
-    """
-    last = F.max_by(
-        F.struct("departure_airport", "status"), F.struct("reported_at", "file_key", "record_no")
-    )
-    return (
-        messages.dropna(subset=_REQUIRED)
-        .groupBy("flight_number", "departure_time")
-        .agg(last.alias("last"))
-        .select("flight_number", "departure_time", "last.*")
-    )
 
 
 def publish_from_feed(
@@ -56,22 +16,15 @@ def publish_from_feed(
     destination: str,
     quarantine: str,
     loaded_at: datetime | None = None,
-) -> FeedMart:
+) -> FeedTable:
     """Replace the mart with one that counts each flight of the feed once, in its last status.
 
     A flight's messages may lie in any day's folder, so the whole feed is read. Records without
     a flight number or either time are skipped, and broken files are listed in ``quarantine``.
     """
-    spark = airports.sparkSession
-    schema = as_struct(_MESSAGE_SCHEMA)
-    aligned = align_records(read_pieces(spark, source), schema.names, keep_files=True)
-    origin = ["ds", "file_key", "fault", "record_no"]
-    with tuned(spark), cached(aligned.select(*origin, *typed_fields(schema))) as messages:
-        table = publish_mart(last_reports(messages), airports, destination, loaded_at=loaded_at)
-        quarantine_table(spark, quarantine).replace_all(broken_files(messages))
-        incomplete = F.exists(F.array(*map(F.isnull, _REQUIRED)), lambda missing: missing)
-        is_skipped = F.isnotnull("record_no") & incomplete
-        skipped, broken = messages.agg(F.count_if(is_skipped), F.count("fault")).first()
-    if skipped or broken:
-        logger.warning("%d records skipped; %d broken files in %s", skipped, broken, quarantine)
-    return FeedMart(table, skipped, broken)
+    parsed = read_pieces(airports.sparkSession, source)
+    last = {"last": F.max_by(F.struct("departure_airport", "status"), report_order())}
+    details = "departure_airport string, status string"
+    flights, *left_out = fold_messages(parsed, details, last, quarantine)
+    flights = flights.select("departure_time", "last.*")
+    return FeedTable(publish_mart(flights, airports, destination, loaded_at=loaded_at), *left_out)

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightloom.operators.relational import as_struct, union_all
-from flightloom.plans.feed.reports import broken_files, quarantine_table
-from flightloom.session import tuned
+from flightloom.plans.feed.reports import QUARANTINE_SCHEMA
 from flightloom.sinks.day_table import DayTable
 from flightloom.sources.feed import days_to_load
 from flightloom.sources.pieces import read_pieces
 from flightloom.sources.records import align_records, aligned_text, typed_fields
-from flightloom.storage import cached, join_path
 
 logger = logging.getLogger(__name__)
 
@@ -71,26 +69,26 @@ def load_typed(
     schema: T.StructType | str = MESSAGE_SCHEMA,
     days: Iterable[date] | None = None,
 ) -> TypedLoad:
-    """Load some or all days into the folders ``records``, ``rejected`` and ``broken_files``.
+    """Load some or all days, in one pass, into ``table=records``, ``rejected`` and ``broken``.
 
     Declared columns are matched to each header by exact name, and others are ignored. Unlike in
     compaction, a broken file costs only its own records. A rerun replaces the same days.
     """
     days = days_to_load(spark, source, days)
-    parsed = read_pieces(spark, source, days)
-    columns = ["ds", "file_key", "record_no", "typed.*"]
-    with tuned(spark), cached(check_records(parsed, as_struct(schema))) as checked:
-        fitting = checked.where(F.isnotnull("record_no") & F.isnull("bad_column")).select(*columns)
-        others = checked.where(F.isnotnull("bad_column")).select(*columns, "bad_column", "original")
-        load = TypedLoad(
-            DayTable(spark, join_path(destination, "records"), "ds", fitting.schema),
-            DayTable(spark, join_path(destination, "rejected"), "ds", others.schema),
-            quarantine_table(spark, join_path(destination, "broken_files")),
-        )
-        load.records.replace(fitting, days)
-        load.rejected.replace(others, days)
-        load.broken_files.replace(broken_files(checked), days)
-        rejected, broken = checked.agg(F.count("bad_column"), F.count("fault")).first()
+    checked = check_records(read_pieces(spark, source, days), as_struct(schema))
+    table = F.when(F.isnotnull("fault"), "broken").when(F.isnotnull("bad_column"), "rejected")
+    columns, misfit = ["ds", "file_key", "record_no", "typed.*"], ["bad_column", "original"]
+    rows = checked.where(F.isnotnull("record_no") | F.isnotnull("fault")).select(
+        *columns, *misfit, F.col("fault").alias("reason"), table.otherwise("records").alias("table")
+    )
+    whole = DayTable(spark, destination, "ds")
+    whole.replace_parts(rows, "table", ["records", "rejected", "broken"], days)
+    load = TypedLoad(
+        whole.part("table", "records", checked.select(*columns).schema),
+        whole.part("table", "rejected", checked.select(*columns, *misfit).schema),
+        whole.part("table", "broken", QUARANTINE_SCHEMA),
+    )
+    rejected, broken = (part.read(days).count() for part in (load.rejected, load.broken_files))
     if rejected or broken:
         logger.warning("%d records and %d files quarantined in %s", rejected, broken, destination)
     return load

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightloom.functions.times import utc_date
+from flightloom.functions.times import Day, utc_date
 from flightloom.operators.joins import fits_broadcast
 from flightloom.plans.flights.changes import CHANGE_ORDER, apply_changes, deciding_updates, is_newer
-from flightloom.sinks.day_table import Day, DayTable
+from flightloom.sinks.day_table import DayTable
 from flightloom.sinks.journal import Journal
 from flightloom.storage import Files, cached, join_path
 

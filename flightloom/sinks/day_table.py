@@ -1,7 +1,9 @@
 """Datasets with one folder per UTC day, in which any day can be replaced on its own."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -9,14 +11,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightloom.functions.times import day_key, month_key
+from flightloom.functions.times import Day, as_day, day_key, month_key
 from flightloom.operators.relational import as_struct, ascending, empty_frame, filter_days, named
 from flightloom.session import run_concurrently, tuned
 from flightloom.storage import Files, escape_glob, join_path
 
-Day = date | None
-"""A table's day. ``None`` stands for the folder of the rows that have no day."""
-
 MONTH_KEYS = ("month_key", "day_key")
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -47,11 +46,11 @@ class DayTable:
     options: Mapping[str, str] = field(default_factory=lambda: {"compression": "snappy"})
 
     def folder(self, day: Day) -> str:
-        """Where the day's files are."""
+        """Where the day's files are. The rows without a day have a folder too."""
         if not self.by_month:
             return join_path(self.root, f"{self.day_column}={day or _NO_DAY}")
-        key = day.isoformat().replace("-", "") if day else _NO_DAY
-        return join_path(self.root, f"month_key={key[:6] if day else key}", f"day_key={key}")
+        key = re.sub("(?<=.)-", "", str(day)) if day else _NO_DAY
+        return join_path(self.root, f"month_key={key[:-2] if day else key}", f"day_key={key}")
 
     def days(self) -> list[Day]:
         """The days that have a folder, which may hold no rows."""
@@ -64,10 +63,11 @@ class DayTable:
         if self.by_month:
             months = (f"month_key={month}" for month in values(self.root, "month_key"))
             folders = (join_path(self.root, month) for month in months)
-            found = [day for folder in folders for day in values(folder, "day_key")]
+            keys = (key for folder in folders for key in values(folder, "day_key"))
+            found = [re.sub("([0-9]{2})([0-9]{2})$", r"-\1-\2", key) for key in keys]
         else:
             found = values(self.root, self.day_column)
-        return [None if value == _NO_DAY else date.fromisoformat(value) for value in sorted(found)]
+        return [None if value == _NO_DAY else as_day(value) for value in sorted(found)]
 
     def read(self, days: Iterable[Day] | None = None, with_keys: bool = False) -> DataFrame:
         """The rows of the given days, or of all. Other days' folders are not listed.
@@ -97,21 +97,43 @@ class DayTable:
         return filter_days(source, time_column, days), days
 
     def replace(self, rows: DataFrame, days: Iterable[Day] = ()) -> None:
-        """Replace every day that occurs in ``rows``, and empty those of ``days`` that do not.
-
-        Spark alone would leave the old rows of a day that has no new ones. Such a day shows
-        by still having a file from before the write, which saves a second pass over ``rows``.
-        """
+        """Replace every day that occurs in ``rows``, and empty those of ``days`` that do not."""
         rows = self._conform(rows)
-        files = Files(self.spark)
-        intended = set(days)
-        folders = [self.folder(day) for day in self.days() if day in intended] if intended else []
-        old_files = {folder: files.first_data_file(folder) for folder in folders}
-        self._write(rows)
-        stale = [folder for folder, old in old_files.items() if old and files.exists(old)]
-        if stale:
-            blank = empty_frame(self.spark, rows.drop(*self._folder_keys).schema).coalesce(1)
-            run_concurrently(self.spark, lambda folder: self._writer(blank).save(folder), stale)
+        with self._emptying_unwritten(days, rows.schema):
+            self._write(rows)
+
+    def part(self, key: str, value: str, schema: T.StructType | str) -> "DayTable":
+        """The table in the folder ``<key>=<value>``, which `replace_parts` writes."""
+        return replace(self, root=join_path(self.root, f"{key}={value}"), schema=schema)
+
+    def replace_parts(
+        self, rows: DataFrame, key: str, values: Iterable[str], days: Sequence[Day]
+    ) -> None:
+        """`replace` for several tables in one pass: each row goes to the `part` of its ``key``."""
+        with ExitStack() as parts:
+            for value in values:
+                part = self.part(key, value, rows.drop(key).schema)
+                parts.enter_context(part._emptying_unwritten(days, part.schema))
+            self._write(rows, outer_keys=[key])
+
+    def empty(self, days: Iterable[Day], schema: T.StructType) -> None:
+        """Make each of the days one file that has these columns and no rows."""
+        blank = empty_frame(self.spark, schema).drop(*self._folder_keys).coalesce(1)
+        run_concurrently(self.spark, lambda day: self._writer(blank).save(self.folder(day)), days)
+
+    @contextmanager
+    def _emptying_unwritten(self, days: Iterable[Day], schema: T.StructType) -> Iterator[None]:
+        """Spark alone would leave the old rows of a day that gets no new ones.
+
+        Such a day shows by still having a file from before the block, which saves a pass over the
+        new rows.
+        """
+        files, intended = Files(self.spark), set(days)
+        existing = intended.intersection(self.days()) if intended else ()
+        old_files = {day: files.first_data_file(self.folder(day)) for day in existing}
+        yield
+        if stale := [day for day, old in old_files.items() if old and files.exists(old)]:
+            self.empty(stale, schema)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the table hold exactly ``rows``. Anything else under the root is left alone."""
@@ -119,7 +141,8 @@ class DayTable:
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to its days. A batch that is written again replaces itself."""
-        self._write(self._conform(rows).withColumn("batch_id", F.lit(batch_id)), "batch_id")
+        numbered = self._conform(rows).withColumn("batch_id", F.lit(batch_id))
+        self._write(numbered, inner_keys=["batch_id"])
 
     @cached_property
     def _columns(self) -> T.StructType:
@@ -140,13 +163,15 @@ class DayTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
 
-    def _write(self, rows: DataFrame, *subfolders: str) -> None:
+    def _write(
+        self, rows: DataFrame, outer_keys: Sequence[str] = (), inner_keys: Sequence[str] = ()
+    ) -> None:
         day = self.day_column
         # Adaptive execution makes one file of a small day and splits a large one over many tasks.
         rows = rows.hint("rebalance", day)
         if self.by_month:
             rows = rows.withColumns({"month_key": month_key(day), "day_key": day_key(day)})
-        keys = [*self._folder_keys, *subfolders]
+        keys = [*outer_keys, *self._folder_keys, *inner_keys]
         ordered = rows.sortWithinPartitions(*keys, *ascending(self.sort_keys))
         writer = self._writer(ordered).option("partitionOverwriteMode", "dynamic")
         with tuned(self.spark):

@@ -3,14 +3,14 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightloom.functions.times import Day, as_day
 from flightloom.session import run_concurrently, tuned
-from flightloom.sinks.day_table import Day, DayTable
+from flightloom.sinks.day_table import DayTable
 from flightloom.storage import Files, escape_glob, join_path
 
 _TABLE_NO = "_table_no"
@@ -43,7 +43,7 @@ class Journal:
         plan = {
             "rows": saved.path.rpartition("/")[2],
             "schema": rows.schema.jsonValue(),
-            "days": [[day and day.isoformat() for day in of_table] for of_table in days],
+            "days": [[day and str(day) for day in of_table] for of_table in days],
         }
         files.write_text(join_path(intent.path, "plan.json"), json.dumps(plan))
         self._carry_out(plan)
@@ -65,7 +65,7 @@ class Journal:
         rows = reader.parquet(escape_glob(join_path(self.folder, plan["rows"])))
 
         def publish(table_no: int) -> None:
-            days = [day and date.fromisoformat(day) for day in plan["days"][table_no]]
+            days = [as_day(day) for day in plan["days"][table_no]]
             own = rows.where(F.col(_TABLE_NO) == table_no).drop(_TABLE_NO)
             self.tables[table_no].replace(own, days)
 

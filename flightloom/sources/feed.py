@@ -5,31 +5,24 @@ is not empty. Files have the columns of `FILE_SCHEMA`. A file is only opened if
 used, and filters on ``file_key``, ``ds`` or ``size_bytes`` skip files before they are opened.
 """
 
+import os
 from collections.abc import Iterable, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.errors import NoDataFilesError
 from flightloom.functions.keys import is_hidden, key_day
 from flightloom.operators.relational import empty_frame
-from flightloom.session import tuned
-from flightloom.storage import Files, escape_glob, join_path
+from flightloom.session import run_concurrently, tuned
+from flightloom.storage import WITHOUT_CHECKSUMS, Files, escape_glob, join_path, scratch_folder
 
 FILE_SCHEMA = "file_key string, ds date, size_bytes bigint, modified_at timestamp, body string"
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "365000d"
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_READ_OPTIONS = {
-    "recursiveFileLookup": "true",
-    # On mounted folders Hadoop looks for a checksum beside each file, which a feed never has,
-    # and the search fails on names with a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Spark's readers pass over files with this ending, wherever they are told to look.
+OVERLOOKED_ENDING = "._COPYING_"
 
 
 def _is_data_file(key: Column, size: Column) -> Column:
@@ -63,7 +56,32 @@ def _load(
 ) -> DataFrame:
     folders = [escape_glob(join_path(root, day.isoformat())) for day in days]
     with tuned(spark):
-        return spark.read.load(folders, file_format, **_READ_OPTIONS, **options)
+        reader = spark.read.options(recursiveFileLookup=True, **WITHOUT_CHECKSUMS, **options)
+        return reader.load(folders, file_format)
+
+
+def _overlooked_keys(spark: SparkSession, root: str, days: Sequence[date]) -> list[str]:
+    files = Files(spark)
+    prefix = join_path(files.qualified(root), "")
+
+    def find(day: date) -> list[str]:
+        paths = files.paths_under(join_path(root, day.isoformat()))
+        return [path.removeprefix(prefix) for path in paths if path.endswith(OVERLOOKED_ENDING)]
+
+    return [key for keys in run_concurrently(spark, find, days) for key in keys]
+
+
+def _read_overlooked(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """These rare files are read from numbered copies on shared storage."""
+    files, folder = Files(spark), scratch_folder(spark, "overlooked")
+    for number, key in enumerate(keys):
+        files.copy_file(join_path(root, key), join_path(folder, str(number)))
+    objects = spark.read.load(escape_glob(folder), "binaryFile").select(
+        F.get(F.lit(list(keys)), F.col("_metadata.file_name").cast("int")).alias("file_key"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+    return data_files(objects)
 
 
 def data_files(objects: DataFrame) -> DataFrame:
@@ -100,7 +118,9 @@ def read_files(spark: SparkSession, root: str, days: Iterable[date] | None = Non
     wanted = sorted(found if days is None else found.intersection(days))
     if not wanted:
         return empty_frame(spark, FILE_SCHEMA)
-    return _from_binary_files(_load(spark, root, wanted, "binaryFile"), root)
+    files = _from_binary_files(_load(spark, root, wanted, "binaryFile"), root)
+    overlooked = _overlooked_keys(spark, root, wanted)
+    return files.union(_read_overlooked(spark, root, overlooked)) if overlooked else files
 
 
 def list_files(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
@@ -108,6 +128,21 @@ def list_files(spark: SparkSession, root: str, days: Iterable[date] | None = Non
     return read_files(spark, root, days).drop("body")
 
 
+def with_exact_times(listing: DataFrame, root: str) -> DataFrame:
+    """Restore the microseconds of ``modified_at``, which a mounted folder has and Hadoop drops."""
+    scheme, _, folder = Files(listing.sparkSession).qualified(root).partition(":")
+    if scheme != "file":
+        return listing
+
+    # Defined here, so that it is shipped by value and executors need not have this package.
+    def micros(keys: pa.Array) -> pa.Array:
+        paths = (os.path.join(folder, key) for key in keys.to_pylist())
+        return pa.array([os.stat(path).st_mtime_ns // 1000 for path in paths], pa.int64())
+
+    exact = F.timestamp_micros(F.arrow_udf(micros, "bigint")("file_key"))
+    return listing.withColumn("modified_at", exact)
+
+
 def read_lines(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
     """Each ``line`` in the days' folders, with the ``offset`` of the split that it was read from.
 
@@ -118,16 +153,3 @@ def read_lines(spark: SparkSession, root: str, days: Sequence[date]) -> DataFram
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line"),
     )
-
-
-def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The data files as a stream in which each appears once, however late it lands.
-
-    ``files_per_batch`` spreads a backlog over several batches. A file that is rewritten under
-    the same key does not appear again.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(maxFileAge=ANY_FILE_AGE, **_READ_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _from_binary_files(reader.load(escape_glob(root)), root)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightloom.operators.joins import lookup_join
 from flightloom.operators.relational import any_of
 from flightloom.session import as_bytes, exclusive_settings
-from flightloom.sources.feed import read_files, read_lines
+from flightloom.sources.feed import OVERLOOKED_ENDING, read_files, read_lines
 from flightloom.sources.records import ends_in_quotes, first_row, parse_files
 from flightloom.storage import materialize
 
@@ -33,7 +33,9 @@ def _piece_bytes(spark: SparkSession) -> int:
 
 
 def _is_large(spark: SparkSession) -> Column:
-    return (F.col("size_bytes") > _piece_bytes(spark)) & ~F.col("file_key").rlike(_CODEC_ENDINGS)
+    key = F.col("file_key")
+    has_lines = ~key.rlike(_CODEC_ENDINGS) & ~key.endswith(OVERLOOKED_ENDING)
+    return (F.col("size_bytes") > _piece_bytes(spark)) & has_lines
 
 
 def _chunks_up_to(last: int) -> WindowSpec:
@@ -170,10 +172,3 @@ def parse_pieces(files: DataFrame, root: str) -> DataFrame:
 def read_pieces(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
     """The parsed data files of the given days, or of all days."""
     return parse_pieces(read_files(spark, root, days), root)
-
-
-def without_large_bodies(files: DataFrame) -> DataFrame:
-    """A stream of files in which the large ones stay unopened, for `parse_pieces` to read."""
-    is_large = _is_large(files.sparkSession)
-    unopened = files.where(is_large).drop("body")
-    return files.where(~is_large).unionByName(unopened, allowMissingColumns=True)

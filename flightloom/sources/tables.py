@@ -1,11 +1,16 @@
 """Parquet tables, such as a folder that holds each warehouse table as ``<name>.parquet``."""
 
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from datetime import date
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightloom.session import exact_names
-from flightloom.storage import Files, escape_glob, join_path
+from flightloom.session import differ_only_in_case, exact_names, run_concurrently
+from flightloom.storage import WITHOUT_CHECKSUMS, Files, escape_glob, join_path, materialize
 
 _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
@@ -35,12 +40,49 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
-def parquet_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The columns stored at ``path``, even if some of their names differ only in case."""
-    try:
-        return spark.read.parquet(escape_glob(path)).schema
-    except AnalysisException as error:
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
-    with exact_names(spark):
-        return spark.read.parquet(escape_glob(path)).schema
+def _literal_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for paths with any characters. Escaping would not do if one also had a colon."""
+    return spark.read.options(__globPaths__=False, **WITHOUT_CHECKSUMS)
+
+
+def stored_schemas(spark: SparkSession, paths: Mapping[date, str]) -> dict[date, T.StructType]:
+    """The columns of each day's Parquet, even if some of their names differ only in case."""
+
+    def schema_at(path: str) -> T.StructType | None:
+        try:
+            return _literal_reader(spark).parquet(path).schema
+        except AnalysisException as error:
+            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+                raise
+            return None
+
+    schemas = dict(zip(paths, run_concurrently(spark, schema_at, paths.values())))
+    with exact_names(spark, None in schemas.values()):
+        return {day: schema or schema_at(paths[day]) for day, schema in schemas.items()}
+
+
+def scan_days(
+    spark: SparkSession,
+    paths: Mapping[date, str],
+    schemas: Mapping[date, T.StructType],
+    shape: Callable[[DataFrame, T.StructType], DataFrame],
+) -> list[DataFrame]:
+    """Scan the days that have the same schema together, and apply ``shape`` to each such scan.
+
+    A day's files must lie in a folder whose name ends with its date. ``shape`` gets ``ds`` and the
+    stored columns under the names ``_0``, ``_1`` and so on, which cannot clash.
+    """
+    groups = defaultdict(list)
+    for day, schema in schemas.items():
+        groups[schema].append(paths[day])
+    day = F.regexp_extract(F.input_file_name(), r"([0-9-]{10})/[^/]*\z", 1).cast("date").alias("ds")
+    shaped = []
+    for schema, group in groups.items():
+        clash = differ_only_in_case(schema.names)
+        with exact_names(spark, clash):
+            rows = _literal_reader(spark).schema(schema).parquet(*group, recursiveFileLookup=True)
+            numbered = rows.toDF(*(f"_{place}" for place in range(len(schema))))
+            result = shape(numbered.select(day, "*"), schema)
+            # Names that differ only in case can be scanned only inside this block.
+            shaped.append(materialize(result) if clash else result)
+    return shaped

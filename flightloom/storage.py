@@ -14,6 +14,16 @@ from flightloom.session import is_local, tuned
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Reader options. On mounted folders Hadoop looks for a checksum beside each file, and that search
+# fails on names with a colon.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# Parquet options for rows of several megabytes, of which it would otherwise buffer a hundred.
+LARGE_ROWS = {"compression": "snappy", "parquet.page.size.row.check.min": "1"}
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -26,7 +36,7 @@ def escape_glob(path: str) -> str:
 
 
 class Files:
-    """Metadata operations through Hadoop's file system API. No table data passes through it."""
+    """Operations on folders and single files through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -63,6 +73,15 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(located)]
 
+    def paths_under(self, folder: str) -> list[str]:
+        """The `qualified` path of every file at any depth, fetched in one piece."""
+        apache, scala = self._jvm.org.apache, self._jvm.scala
+        found = apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(*self._locate(folder))
+        hadoop = apache.hadoop.fs
+        statuses = found.toArray(scala.reflect.ClassTag.apply(hadoop.FileStatus().getClass()))
+        paths = scala.Predef.genericWrapArray(hadoop.FileUtil.stat2Paths(statuses))
+        return paths.mkString("", "\0", "\0").split("\0")[: paths.size()]
+
     def first_data_file(self, folder: str) -> str | None:
         """The path of any entry of ``folder`` that is neither a marker nor hidden."""
         name = next((name for name in self.names(folder) if name[0] not in "_."), None)
@@ -96,6 +115,8 @@ class Files:
         """Give a finished file its final name, in place of an earlier version if there is one."""
         system, origin = self._locate(source)
         goal = self._path(target)
+        if ":" in goal.getName() and system.getUri().getScheme() == "file":
+            system = system.getRawFileSystem()
         if system.isDirectory(goal):
             raise IsADirectoryError(target)
         system.mkdirs(goal.getParent())
@@ -108,6 +129,15 @@ class Files:
             context = hadoop.FileContext.getFileContext(system.getUri(), self._configuration)
             context.rename(origin, goal, options)
 
+    def copy_file(self, source: str, target: str) -> None:
+        """Copy one file to a new name, keeping its modification time."""
+        (from_system, origin), (to_system, goal) = self._locate(source), self._locate(target)
+        if from_system.getUri().getScheme() == "file":
+            from_system = from_system.getRawFileSystem()
+        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(from_system, origin, to_system, goal, False, False, self._configuration)
+        to_system.setTimes(goal, from_system.getFileStatus(origin).getModificationTime(), -1)
+
     def new_folder(self, parent: str, label: str) -> "OwnFolder":
         """Create a folder with a name that no other run uses."""
         path = join_path(parent, f"{label}-{uuid.uuid4().hex}")
@@ -166,3 +196,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def stored(rows: DataFrame, *folder_keys: str) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet on shared storage for the actions inside the block.
+
+    Unlike with `cached`, the rows take no executor memory, and each action reads only the columns
+    and folders that it needs.
+    """
+    spark = rows.sparkSession
+    folder = Files(spark).new_folder(shared_folder(spark), "rows")
+    try:
+        with tuned(spark):
+            rows.write.options(**LARGE_ROWS).parquet(folder.path, "append", list(folder_keys))
+        yield spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
+    finally:
+        folder.remove()

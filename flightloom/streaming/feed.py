@@ -1,43 +1,36 @@
 """Feed jobs that follow the files as they arrive.
 
-Copying and compaction use the stream only to learn which days got new files. They then run the
-batch job on those days' whole folders, so a late file or a replayed batch is no special case.
+Each of them opens a file at most once, and no file is too late. All take an optional stream of
+``arrivals``, which spares them listing the whole feed (see `follow_days`).
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flightloom.operators.relational import distinct_days
-from flightloom.plans.feed.compaction import compact_days
-from flightloom.plans.feed.latest import copy_latest
+from flightloom.plans.feed.conversion import PROFILED_SCHEMA, profile_pieces, write_day_folders
+from flightloom.plans.feed.latest import copy_files, latest_keys
 from flightloom.plans.feed.messages import RAW_SCHEMA, raw_records
-from flightloom.plans.feed.reports import DayReport, broken_files, quarantine_table
+from flightloom.plans.feed.reports import DayReport, broken_files, finish_reports, quarantine_table
 from flightloom.sinks.day_table import DayTable
-from flightloom.sources.feed import stream_files
-from flightloom.sources.pieces import parse_pieces, without_large_bodies
-from flightloom.storage import cached
-from flightloom.streaming.runner import start_stream
+from flightloom.sources.feed import read_files
+from flightloom.sources.pieces import parse_pieces
+from flightloom.storage import Files, cached, join_path
+from flightloom.streaming.intake import FILES_PER_STEP, Intake, follow_days
 
 ReportHandler = Callable[[DayReport], None]
 
 
-def _on_new_files(
-    spark: SparkSession,
-    source: str,
-    job: Callable[[Sequence[date]], list[DayReport]],
-    checkpoint: str,
-    until_caught_up: bool,
-    on_report: ReportHandler | None,
-) -> StreamingQuery:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        for report in job(distinct_days(batch, "ds")):
-            if on_report:
-                on_report(report)
-
-    return start_stream(stream_files(spark, source).select("ds"), run, checkpoint, until_caught_up)
+def _announce(
+    days: Iterable[date], reports: Iterable[DayReport], on_report: ReportHandler | None
+) -> None:
+    for report in finish_reports(days, reports):
+        if on_report:
+            on_report(report)
 
 
 def stream_compact(
@@ -48,17 +41,22 @@ def stream_compact(
     until_caught_up: bool = False,
     on_report: ReportHandler | None = None,
     declared: str | None = None,
+    arrivals: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Run `compact_days` on every day that gets a new file.
+    """Keep each day as `compact_days` would write it, rewriting only the days that get new files.
 
-    A failed day is logged and keeps its earlier output, and the stream goes on. ``on_report``
-    receives the outcome of every day, for example to raise an alert.
+    New files are parsed into a table beside the checkpoint. A day is rebuilt from that table, since
+    one new value can change a column's type. A failed day is logged and keeps its earlier output,
+    and the stream goes on. ``on_report`` receives every outcome, for example to raise an alert.
     """
+    intake = Intake(spark, source, checkpoint, PROFILED_SCHEMA)
 
-    def job(days: Sequence[date]) -> list[DayReport]:
-        return compact_days(spark, source, destination, days, declared)
+    def rebuild(files: DataFrame, days: Sequence[date], step: int) -> None:
+        intake.record(profile_pieces(parse_pieces(files, source)), step)
+        _announce(days, write_day_folders(intake.read(days), destination, declared), on_report)
 
-    return _on_new_files(spark, source, job, checkpoint, until_caught_up, on_report)
+    look_at = partial(intake.take_new, handle=rebuild)
+    return follow_days(spark, source, look_at, checkpoint, until_caught_up, arrivals)
 
 
 def stream_latest(
@@ -69,13 +67,24 @@ def stream_latest(
     checkpoint: str,
     until_caught_up: bool = False,
     on_report: ReportHandler | None = None,
+    arrivals: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Run `copy_latest` on every day that gets a new file, reporting as `stream_compact` does."""
+    """Copy a day's newest file whenever a greater key arrives, reporting as `stream_compact` does.
+
+    The stream's whole state is the greatest key that it has handled for each day.
+    """
+    state, path = Files(spark), join_path(checkpoint, "newest.json")
 
-    def job(days: Sequence[date]) -> list[DayReport]:
-        return copy_latest(spark, source, destination, namespace, days)
+    def look_at(days: Sequence[date]) -> None:
+        handled = json.loads(state.read_text(path)) if state.exists(path) else {}
+        files = read_files(spark, source, days)
+        newest = latest_keys(files).items()
+        if moved := {day: key for day, key in newest if key > handled.get(str(day), "")}:
+            _announce(moved, copy_files(files, source, destination, namespace, moved), on_report)
+            handled |= {str(day): key for day, key in moved.items()}
+            state.write_text(path, json.dumps(handled))
 
-    return _on_new_files(spark, source, job, checkpoint, until_caught_up, on_report)
+    return follow_days(spark, source, look_at, checkpoint, until_caught_up, arrivals)
 
 
 def raw_table(spark: SparkSession, root: str) -> DayTable:
@@ -90,18 +99,21 @@ def stream_append(
     quarantine: str,
     checkpoint: str,
     until_caught_up: bool = False,
-    files_per_batch: int | None = None,
+    files_per_step: int = FILES_PER_STEP,
+    arrivals: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append each file's `raw_records` exactly once, or list it in ``quarantine`` if broken.
 
-    Unlike compaction this reads every file only once, so its cost follows the new files alone.
+    Unlike compaction this never rewrites a record, so its cost follows the new files alone.
     """
     records, rejects = raw_table(spark, destination), quarantine_table(spark, quarantine)
+    intake = Intake(spark, source, checkpoint, files_per_step=files_per_step)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived, cached(parse_pieces(arrived, source)) as parsed:
-            records.add_batch(raw_records(parsed), batch_id)
-            rejects.add_batch(broken_files(parsed), batch_id)
+    def append(files: DataFrame, days: Sequence[date], step: int) -> None:
+        with cached(parse_pieces(files, source)) as parsed:
+            records.add_batch(raw_records(parsed), step)
+            rejects.add_batch(broken_files(parsed), step)
+        intake.record(files, step)
 
-    files = without_large_bodies(stream_files(spark, source, files_per_batch))
-    return start_stream(files, append, checkpoint, until_caught_up)
+    look_at = partial(intake.take_new, handle=append)
+    return follow_days(spark, source, look_at, checkpoint, until_caught_up, arrivals)

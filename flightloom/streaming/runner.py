@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from flightloom.functions.times import Day
 from flightloom.operators.joins import equi_join
 from flightloom.operators.relational import distinct_days, empty_frame
 from flightloom.session import session_defaults, tuned
-from flightloom.sinks.day_table import Day, DayTable
+from flightloom.sinks.day_table import DayTable
 from flightloom.sinks.journal import Journal
-from flightloom.sources.feed import ANY_FILE_AGE
 from flightloom.storage import cached, escape_glob, join_path
 
 REFRESH_INTERVAL = "15 minutes"
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "365000d"
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +35,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``. Any other stream serves as well."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     return reader.parquet(escape_glob(folder))
 
 

@@ -8,10 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame
 
-from flightloom.operators.relational import as_struct
+from flightloom.operators.relational import small_frame
 
 FLIGHT_SCHEMA = "departure_time timestamp, departure_airport string, status string"
 AIRPORT_SCHEMA = "type string, name string, iso_region string, iata_code string"
@@ -20,6 +19,8 @@ UPDATE_SCHEMA = (
     "departure_time timestamp, departure_airport string, status string, delay_minutes int"
 )
 
+frame = small_frame
+
 
 def at(text: str) -> datetime:
     """An instant from ISO text, in UTC unless the text has an offset."""
@@ -27,13 +28,6 @@ def at(text: str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame that lives in the JVM, so that using it starts no Python worker."""
-    struct = as_struct(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in order, with instants in UTC and fractions rounded to nine digits."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -7,9 +7,11 @@ import shutil
 import pytest
 
 from flightloom.cli import main
+from flightloom.functions.times import ONE_DAY, run_day
 from flightloom.plans.catalog import REPORTS
 from tests.helpers import stored_files, write_feed
 
+FEED = "--source {tmp}/feed"
 FOLLOW = "--checkpoint {tmp}/checkpoint --until-caught-up"
 MART_INPUT = "--flights {tmp}/flights --airports {tmp}/airports"
 
@@ -26,11 +28,10 @@ def run(spark, tmp_path, odd_dir):
 @pytest.mark.parametrize(
     ("line", "written"),
     [
-        ("copy-latest --source {tmp}/feed --namespace t", "users/t/avia/2024-01-16/b.csv"),
-        ("convert-latest --source {tmp}/feed --namespace t", "2024-01-16/b.csv.parquet"),
+        (f"copy-latest {FEED} --namespace t --all-days", "users/t/avia/2024-01-16/b.csv"),
+        (f"convert-latest {FEED} --namespace t --all-days", "2024-01-16/b.csv.parquet"),
         ("compact --source {tmp}/feed --days 2024-01-15 --match-columns", "ds=2024-01-15/"),
-        ("compact-to-files --source {tmp}/feed --namespace t", "avia_20240115.snappy.parquet"),
-        ("load-typed --source {tmp}/feed --schema 'gate int'", "records/ds=2024-01-15/"),
+        (f"load-typed {FEED} --schema 'gate int' --all-days", "records/ds=2024-01-15/"),
         ("follow-compact --source {tmp}/feed " + FOLLOW, "ds=2024-01-15/"),
         ("follow-latest --source {tmp}/feed --namespace t " + FOLLOW, "2024-01-15/a.csv"),
         ("follow-append --source {tmp}/feed --quarantine {tmp}/q " + FOLLOW, "ds=2024-01-15/"),
@@ -74,6 +75,34 @@ def test_updates_merge_into_a_store(run, tmp_path):
     assert stored_files(tmp_path / "out/withdrawn")
 
 
+def test_a_run_works_on_its_own_utc_day_and_says_what_it_loaded(run, tmp_path, capsys):
+    assert run(f"compact {FEED} --run-at 2024-01-15T23:30-05:00" + " --destination {tmp}/out") == 0
+    assert json.loads(capsys.readouterr().out) == {
+        "day": "2024-01-16",
+        "outcome": "written",
+        "file_count": 1,
+        "record_count": 1,
+        "columns": ["gate"],
+        "first_records": [{"gate": "2"}],
+    }
+    assert run("merge-history --daily {tmp}/out --destination {tmp}/history") == 0
+    assert {key.split("/")[0] for key in stored_files(tmp_path / "history")} == {"ds=2024-01-16"}
+
+
+def test_the_default_day_is_today(run, tmp_path, capsys):
+    around_midnight = [str(run_day()), str(run_day() + ONE_DAY)]
+    write_feed(tmp_path / "feed", {f"{day}/c.csv": "gate\n3" for day in around_midnight})
+    assert run(f"copy-latest {FEED} --namespace t" + " --destination {tmp}/out") == 0
+    assert json.loads(capsys.readouterr().out)["day"] in around_midnight
+
+
+def test_milestones_are_stored_by_departure_day(run, tmp_path):
+    body = "flight_number,departure_time,reported_at\nF1,2024-01-20 10:00:00,2024-01-15 10:00:00"
+    write_feed(tmp_path / "feed", {"2024-01-15/m.csv": body})
+    assert run(f"store-milestones {FEED}" + " --destination {tmp}/out --quarantine {tmp}/q") == 0
+    assert (tmp_path / "out/departure_dt=2024-01-20").exists()
+
+
 def test_a_day_that_was_not_written_is_reported_and_fails_the_run(run, capsys):
     assert run("compact --source {tmp}/feed --destination {tmp}/out --days 2024-01-17") == 1
     assert json.loads(capsys.readouterr().out) == {"day": "2024-01-17", "outcome": "empty"}

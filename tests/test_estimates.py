@@ -1,9 +1,11 @@
 """Reports that SQL cannot state, against brute force or held-out data."""
 
+import json
 import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,7 @@ from flightloom.plans.flights import risk
 from flightloom.plans.flights.queries import flight_disruption_risk
 from flightloom.sources.pieces import read_pieces
 from flightloom.sources.tables import load_table
+from flightloom.storage import shared_folder
 from tests.helpers import assert_rows, at, frame, table_rows, tuples, write_feed
 
 CUTOFF = at("2026-01-01")
@@ -191,8 +194,12 @@ def test_the_forecast_beats_repeating_last_week(spark, data_root):
     assert error <= 0.8 * sum((row.last_week_count - row.actual_count) ** 2 for row in rows)
 
 
-def test_every_later_flight_gets_a_risk(spark, odd_dir):
-    scored = flight_disruption_risk(spark, odd_dir).where("risk BETWEEN 0 AND 1").drop("risk")
+def test_every_later_flight_gets_a_risk_and_their_quality_is_saved(spark, odd_dir):
+    risks = flight_disruption_risk(spark, odd_dir)
+    saved = Path(shared_folder(spark)).glob("risk-*/quality.json")
+    quality = json.loads(max(saved, key=lambda path: path.stat().st_mtime).read_text())
+    assert quality == pytest.approx(vars(risk.measure_risk(risks)), abs=0.002)
+    scored = risks.where("risk BETWEEN 0 AND 1").drop("risk")
     everything = values(table_rows(odd_dir, "flights"), *scored.columns)
     assert_rows(scored, [row for row in everything if row[1] and row[1] >= CUTOFF])
 
@@ -240,6 +247,6 @@ def test_renamed_columns_are_recognised_and_aligned(spark, tmp_path):
         "meal": None,
         "Unnamed: 4": "status",
     }
-    compact_days(spark, root, out, [date(2024, 1, 3)], matches=matches)
+    compact_days(spark, root, out, [date(2024, 1, 3)], align=True)
     schema = ", ".join(f"{name} string" for name in usual.split(","))
     assert_rows(read_compacted(spark, out, schema).drop("ds"), renamed)

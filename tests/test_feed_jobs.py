@@ -1,15 +1,18 @@
 """The jobs that work on feed folders. All files, also the corrupted ones, are made up."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from flightloom.errors import NoDataFilesError
-from flightloom.plans.feed import compaction, conversion, latest
+from flightloom.plans.feed import compaction, history, latest
+from flightloom.plans.feed.folding import store_milestones
 from flightloom.plans.feed.listing import list_with_destinations
 from flightloom.plans.feed.reports import DayReport, Outcome, quarantine_table
 from flightloom.plans.feed.rewrites import deduplicate, refile_by_departure
+from flightloom.plans.feed.scheduled import replay_runs, run_job
 from flightloom.plans.feed.status_mart import publish_from_feed
 from flightloom.plans.feed.typed_load import load_typed
 from flightloom.session import session_settings
@@ -18,8 +21,10 @@ from flightloom.sources.records import LONG_RECORD
 from tests.helpers import (
     AIRPORT_SCHEMA,
     assert_rows,
+    at,
     changed_folders,
     frame,
+    plan_text,
     stored_files,
     tuples,
     write_feed,
@@ -69,7 +74,8 @@ class TestLatestFile:
         for _ in range(2):
             reports = latest.copy_latest(spark, root, str(out), "ops.team", [MONDAY])
         second = f"{COPIES}/{MONDAY}/2.csv"
-        assert reports == [DayReport(MONDAY, Outcome.WRITTEN, f"{MONDAY}/late/2.csv", second)]
+        keys, loaded = (f"{MONDAY}/late/2.csv", second), (None, 1, 1, ["b"], [{"b": "2"}])
+        assert reports == [DayReport(MONDAY, Outcome.WRITTEN, *keys, *loaded)]
         assert {key: (out / key).read_text() for key in stored_files(out)} == {
             f"{COPIES}/{MONDAY}/1.csv": 'a,Unnamed: 1,a.1\n007,"x ""y"", z",\n1.50,,\n',
             second: "b\n2\n",
@@ -104,6 +110,24 @@ class TestLatestFile:
         )
         assert pq.read_table(out / reports[0].output_key)["n"].to_pylist() == [2, None, 1]
 
+    @pytest.mark.parametrize("name", ["flights_05:17:17.csv", "[a]*:b.csv", "c:d.csv._COPYING_"])
+    def test_any_legal_name_is_copied_and_converted(self, spark, feed, out, name):
+        places = feed({f"{MONDAY}/0.csv": "n\n0", f"{MONDAY}/{name}": "n\n1\n2"}), str(out), "t"
+        for _ in range(2):
+            copied = latest.copy_latest(spark, *places)
+        expected = [(f"{MONDAY}/{name}", f"users/t/avia/{MONDAY}/{name}", 1, 2)]
+        assert_rows(latest.describe_copies(spark, str(out), "t", copied).drop("ds"), expected)
+        for _ in range(2):
+            converted = latest.convert_latest(spark, *places)
+        described = latest.describe_conversions(spark, str(out), converted)
+        assert_rows(described, [(MONDAY, name, 1, "n", "bigint", 2, 2)])
+
+    def test_conversions_of_one_schema_are_read_back_in_one_scan(self, spark, feed, out, capsys):
+        root = feed({f"{day}/a.csv": "n\n1" for day in (MONDAY, TUESDAY, WEDNESDAY)})
+        reports = latest.convert_latest(spark, root, str(out), "t")
+        described = latest.describe_conversions(spark, str(out), reports)
+        assert described.count() == 3 and plan_text(described, capsys).count(") Scan parquet") == 1
+
     def test_a_file_in_pieces_is_inspected_and_copied_in_order(self, spark, feed, out):
         body = "n,note\n" + "".join(f'{n},"two\nlines"\n' for n in range(12))
         root = feed({f"{MONDAY}/a.csv": body * 2, f"{MONDAY}/b.csv": body})
@@ -155,19 +179,123 @@ class TestCompaction:
         expected = {"status": 1, "Status": 2, "ds.1": 3, "a.b `c`,\nd": 4, "file_key": 5}
         assert pq.ParquetFile(out / key).read().to_pylist() == [expected]
 
-    def test_a_day_with_endless_columns_fails(self, spark, feed, out, monkeypatch):
-        monkeypatch.setattr(conversion, "MAX_COLUMNS", 3)
-        root = feed({f"{MONDAY}/1.csv": "a,b", f"{MONDAY}/2.csv": "c,d,e"})
+    def test_a_day_with_over_ten_thousand_names_is_stored_whole(self, spark, feed, out):
+        headers = [["id", *(f"c{n}_{place}" for place in range(100))] for n in range(101)]
+        root = feed({f"{MONDAY}/{n:03}": f"{','.join(h)}\n{n},7" for n, h in enumerate(headers)})
+        [report] = compaction.compact_days(spark, root, str(out))
+        assert (report.file_count, report.record_count, len(report.columns)) == (101, 101, 10_101)
+        stored = pq.read_table(out / f"ds={MONDAY}", columns=["id", "c100_0"]).sort_by("id")
+        assert stored.to_pydict() == {"id": list(range(101)), "c100_0": [None] * 100 + [7]}
+
+    def test_the_report_shows_the_first_records_in_feed_order(self, spark, feed, out):
+        bodies = {"0": "lone", "1": "b,a\nNA,007\n1", "2": "a\n2\n3\n4\n5", "3._COPYING_": "a\n6"}
+        root = feed({f"{MONDAY}/{name}": body for name, body in bodies.items()})
         [report] = compaction.compact_days(spark, root, str(out))
-        assert (report.reason, report.file_key) == (conversion.TOO_MANY_COLUMNS, f"{MONDAY}/2.csv")
-
-    def test_a_small_day_can_be_one_named_file_in_feed_order(self, spark, feed, out):
-        bodies = {f"{MONDAY}/b": "n\n2\n1", f"{MONDAY}/a": "n\n3", f"{TUESDAY}/a": "n\n1" * 9}
-        root = feed(bodies)
-        done, refused = compaction.compact_to_files(spark, root, str(out), "a.b", max_bytes=9)
-        assert [*stored_files(out)] == ["users/a_b/avia_daily/avia_20240115.snappy.parquet"]
-        assert pq.read_table(out / done.output_key).to_pydict() == {"n": [3, 2, 1]}
-        assert refused.reason == compaction.TOO_LARGE_FOR_ONE_FILE
+        assert (report.file_count, report.record_count) == (4, 7)
+        assert report.columns == ["lone", "b", "a"]
+        assert report.first_records == [{"a": "007"}, {"b": "1"}, *({"a": n} for n in "234")]
+        assert spark.read.parquet(str(out)).count() == 7
+
+    def test_an_id_that_a_double_rounded_is_not_read_as_another(self, spark, feed, out):
+        root = feed({f"{MONDAY}/1": "id\n9007199254740993\n9007199254740991\n0.5"})
+        compaction.compact_days(spark, root, str(out))
+        ids = compaction.read_compacted(spark, str(out), "id bigint").drop("ds")
+        assert_rows(ids, [(None,), (9007199254740991,), (None,)])
+
+
+def test_the_listing_has_every_data_file_with_its_exact_time(spark, feed):
+    keys = [f"{MONDAY}/a.csv", f"{MONDAY}/deep/b.csv._COPYING_"]
+    root = feed(dict.fromkeys([*keys, f"{MONDAY}/_tmp/c._COPYING_"], "a"))
+    for key in keys:
+        os.utime(f"{root}/{key}", ns=(0, 1_705_320_000_123_456_000))
+    listed = list_with_destinations(spark, root, "t").select("file_key", "modified_at")
+    assert_rows(listed, [(key, at("2024-01-15 12:00:00.123456")) for key in keys])
+
+
+def test_scheduled_runs_load_only_their_own_days(spark, feed, out):
+    root = feed({f"{MONDAY}/1": BROKEN, f"{MONDAY}/2": "a,b\n1", f"{TUESDAY}/1": "c"})
+    starts = [("feed_copy", "15 23:45"), ("feed_copy", "15 00:00"), ("feed_copy", "17 00:00")]
+    starts += [("feed_compact", "15 10:00"), ("feed_compact", "16 10:00")]
+    starts += [("Feed_copy", "16 10:00")]
+    rows = [(job, at(f"2024-01-{start}")) for job, start in starts]
+    runs = frame(spark, "job_name string, interval_start timestamp", rows)
+    assert_rows(
+        replay_runs(runs, root, str(out), "t"),
+        [
+            ("feed_copy", MONDAY, "written", 1, 1, 1, "a", "1"),
+            ("feed_copy", MONDAY, "written", 1, 1, 1, "b", None),
+            ("feed_copy", WEDNESDAY, "empty", None, None, None, None, None),
+            ("feed_compact", MONDAY, "failed", None, None, None, None, None),
+            ("feed_compact", TUESDAY, "written", 1, 0, None, None, None),
+        ],
+    )
+    before = stored_files(out)
+    run_job(spark, "feed_copy", root, str(out), "t", run_at=at("2024-01-15T20:00-05:00"))
+    assert changed_folders(before, out) == {f"users/t/avia/{TUESDAY}"}
+
+
+def test_the_history_follows_the_days_on_which_a_column_has_values(spark, feed, out):
+    bodies = {MONDAY: "n,x,gap,ds\n1,2,5,true\n2,3", TUESDAY: "n,x,gap\n.5,y,", WEDNESDAY: "N"}
+    daily, merged = str(out / "daily"), str(out / "merged")
+    compaction.compact_days(spark, feed({f"{day}/1": text for day, text in bodies.items()}), daily)
+    before = stored_files(daily)
+    for _ in range(2):
+        table = history.merge_days(spark, daily, merged)
+    assert stored_files(daily) == before
+    assert len({pq.read_schema(out / "merged" / key) for key in stored_files(merged)}) == 1
+    assert_rows(
+        history.describe_history(spark, table),
+        [
+            (MONDAY, "n", "bigint", "double", 2, 2, 3.0),
+            (MONDAY, "x", "bigint", "string", 2, 2, 5.0),
+            (MONDAY, "gap", "bigint", "bigint", 2, 1, 5.0),
+            (MONDAY, "ds", "boolean", "boolean", 2, 1, None),
+            (MONDAY, "N", None, "string", 2, 0, None),
+            (TUESDAY, "n", "double", "double", 1, 1, 0.5),
+            (TUESDAY, "x", "string", "string", 1, 1, None),
+            (TUESDAY, "gap", "string", "bigint", 1, 0, None),
+            (TUESDAY, "ds", None, "boolean", 1, 0, None),
+            (TUESDAY, "N", None, "string", 1, 0, None),
+        ],
+    )
+
+
+def test_milestones_keep_known_details_and_first_reports(spark, feed, out):
+    header = "flight_number,departure_time,reported_at,status,gate,delay_minutes\n"
+    first = "F1,2024-01-15 23:00:00,2024-01-15 22:00:00,boarding,A1,5\nF1,soon\n,,,x"
+    second = (
+        "F1,2024-01-16T02:00:00+03:00,2024-01-15 22:00:00,departed,,late\n"
+        "F1,2024-01-15 23:00:00,2024-01-15 21:00:00,boarding,B2,9"
+    )
+    feed({f"{MONDAY}/1": header + first, f"{MONDAY}/2": BROKEN})
+    root = feed({f"{TUESDAY}/1": header + second})
+    stored = store_milestones(read_pieces(spark, root), str(out / "flights"), str(out / "broken"))
+    [flight] = stored.table.read([MONDAY]).toArrow().to_pylist()
+    assert (stored.skipped_records, stored.broken_files) == (2, 1)
+    assert {name: value for name, value in flight.items() if value is not None} == {
+        "flight_number": "F1",
+        "departure_time": at("2024-01-15 23:00"),
+        "status": "departed",
+        "gate": "A1",
+        "delay_minutes": 5.0,
+        "boarding_at": at("2024-01-15 21:00"),
+        "departed_at": at("2024-01-15 22:00"),
+        "record_count": 3,
+        "departure_dt": MONDAY,
+    }
+
+
+def test_sentinel_times_are_stored_read_back_and_replaced(spark, feed, out):
+    header = "flight_number,reported_at,departure_airport,departure_time"
+    airports = frame(spark, AIRPORT_SCHEMA, [("large", "Alpha", "R-1", "AAA")])
+    days = {"9999-12-31T23:59:59-05:00": "+10000-01-01", "0001-01-01T00:00:00+03:00": "0000-12-31"}
+    for times in (days, days, {"2024-01-15 10:00:00": "2024-01-15"}):
+        lines = [header, *(f"F1,2024-01-15 10:00:00,AAA,{time}" for time in times)]
+        root = feed({f"{MONDAY}/1": "\n".join(lines)})
+        refiled = refile_by_departure(read_pieces(spark, root), str(out / "refiled"))
+        mart = publish_from_feed(root, airports, str(out / "mart"), str(out / "broken")).table
+        for table in (refiled, mart):
+            assert_rows(table.read().selectExpr(f"string({table.day_column})"), zip(times.values()))
 
 
 def test_typed_load_quarantines_misfits_until_they_are_repaired(spark, feed, out):

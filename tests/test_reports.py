@@ -27,6 +27,7 @@ EXPECTED = {
     "feed_deduplicate": feed_sql.FIRST_ARRIVALS,
     "feed_file_schemas": feed_sql.FILE_SCHEMAS,
     "feed_file_validation": feed_sql.OBJECT_VERDICTS,
+    "feed_flight_milestones": feed_sql.FLIGHT_MILESTONES,
     "feed_flights_reconcile": feed_sql.RECONCILED_FLIGHTS,
     "feed_landing_lag": feed_sql.LANDING_LAG,
     "feed_missed_files": feed_sql.MISSED_FILES,

@@ -11,7 +11,7 @@ from flightloom.plans.mart.publishing import mart_table
 from flightloom.session import session_settings
 from flightloom.sources.pieces import PIECE_SETTING
 from flightloom.streaming import bursts, counts, current_status, feed, follow_ups
-from flightloom.streaming.runner import await_all, stream_table
+from flightloom.streaming.runner import await_all, start_stream, stream_table
 from tests.helpers import (
     AIRPORT_SCHEMA,
     FLIGHT_SCHEMA,
@@ -121,13 +121,64 @@ def test_a_late_file_with_a_smaller_key_is_not_copied(spark, tmp_path, out, run)
     assert sorted(stored_files(out)) == [f"users/team/avia/{MONDAY}/{name}" for name in "24"]
 
 
+def test_compaction_opens_no_file_twice(spark, tmp_path, out, run, run_roughly):
+    root = write_feed(tmp_path / "feed", {f"{MONDAY}/1": "a\n1"})
+    run(feed.stream_compact, spark, root, out)
+    # If the first file were opened again, it would now fail its day.
+    write_feed(tmp_path / "feed", {f"{MONDAY}/1": '"', f"{MONDAY}/2": "a\n2.5"})
+    run_roughly(feed.stream_compact, spark, root, out)
+    assert_rows(spark.read.parquet(out), [(1.0, MONDAY), (2.5, MONDAY)])
+
+
+def test_an_unchanged_newest_file_is_not_copied_again(spark, tmp_path, out, run, run_twice):
+    root, reports = write_feed(tmp_path / "feed", {f"{MONDAY}/flights_05:17:17.csv": "a\n1"}), []
+    run(feed.stream_latest, spark, root, out, "team")
+    before = stored_files(out)
+    write_feed(tmp_path / "feed", {f"{day}/flights_04:00:00.csv": "a" for day in (MONDAY, TUESDAY)})
+    run_twice(feed.stream_latest, spark, root, out, "team", on_report=reports.append)
+    assert list(before) == [f"users/team/avia/{MONDAY}/flights_05:17:17.csv"]
+    assert [report.day for report in reports] == [TUESDAY]
+    assert changed_folders(before, out) == {f"users/team/avia/{TUESDAY}"}
+
+
+def test_with_arrival_keys_only_their_days_are_listed(spark, tmp_path, out, run):
+    root = write_feed(tmp_path / "feed", {f"{MONDAY}/1": "a\n1", f"{TUESDAY}/1": "a\n2"})
+    notices = Inbox(spark, tmp_path / "notices", "file_key string")
+    for day, expected in ((TUESDAY, [(2, TUESDAY)]), (MONDAY, [(1, MONDAY), (2, TUESDAY)])):
+        notices.deliver((f"{day}/1",), (f"{day}/1",), ("stray.csv",), ("2020-01-01/gone",))
+        run(feed.stream_compact, spark, root, out, arrivals=notices.stream)
+        assert_rows(spark.read.parquet(out), expected)
+
+
+def test_an_interrupted_append_repeats_nothing(spark, tmp_path, out, run, monkeypatch):
+    def interrupt(*arguments):
+        raise InterruptedError
+
+    root = write_feed(tmp_path / "feed", {f"{TUESDAY}/1": "gate\n1"})
+    job = feed.stream_append, spark, root, out, str(tmp_path / "quarantine")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(feed.Intake, "record", interrupt)
+        run(*job)
+    write_feed(tmp_path / "feed", {f"{MONDAY}/1": "gate\n2", f"{TUESDAY}/0": "gate\n3"})
+    run(*job, files_per_step=1)
+    assert_rows(feed.raw_table(spark, out).read().select("gate"), [("1",), ("2",), ("3",)])
+
+
+def test_a_stream_waits_a_quarter_of_an_hour_between_batches(flights, tmp_path):
+    query = start_stream(flights.stream, lambda batch, batch_id: None, str(tmp_path / "checkpoint"))
+    try:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 15 * 60 * 1000
+    finally:
+        query.stop()
+
+
 def test_each_file_is_appended_once_whatever_its_size(spark, tmp_path, out, run_twice):
     large = "gate\n" + "".join(f"{n}\n" for n in range(1, 41))
     bodies = {f"{MONDAY}/a": "meal,gate\nsoup,007", f"{MONDAY}/b": '"', f"{TUESDAY}/c": large}
     quarantine = str(tmp_path / "quarantine")
     with session_settings(spark, {PIECE_SETTING: "50"}):
         root = write_feed(tmp_path / "feed", bodies)
-        run_twice(feed.stream_append, spark, root, out, quarantine, files_per_batch=2)
+        run_twice(feed.stream_append, spark, root, out, quarantine, files_per_step=2)
     raw = feed.raw_table(spark, out).read()
     stored = raw.select("ds", "record_no", "gate", "extra_fields.meal")
     numbered = [(TUESDAY, n, str(n), None) for n in range(1, 41)]
