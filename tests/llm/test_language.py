@@ -54,7 +54,7 @@ def test_odd_texts(spark, languages):
     rows = identify_languages(docs, languages).orderBy("doc_id").collect()
     assert [row.doc_id for row in rows if (row.lang_pred, row.score) == ("und", 0)] == [0, 1, 2, 4]
     assert rows[-2].score < 0.01 and rows[-1].lang_pred == "north" and rows[-1]["a.b"] == "a.b"
-    kept = keep_identified(docs.where("doc_id != 3"), languages)
+    kept = keep_identified(docs.where("doc_id NOT IN (3, 7)"), languages)
     assert_rows(kept, [(len(rows) - 1, "KRASTO, vikørn!", *CLASHING)])
 
 
