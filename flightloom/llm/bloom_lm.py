@@ -235,8 +235,9 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel, score: Callable) -> D
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(bucket_count(texts))).cast("int")
     batches = texts.withColumn("bucket", batch)
     questions = map_groups(batches, ["bucket"], ask, _QUESTIONS.schema).groupBy("bucket")
-    answers = questions.cogroup(model.blocks.groupBy("bucket")).applyInArrow(answer, _ANSWERS.schema)
-    return batches.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(finish, _SCORES)
+    at_blocks = questions.cogroup(model.blocks.groupBy("bucket"))
+    answers = at_blocks.applyInArrow(answer, _ANSWERS.schema).groupBy("bucket")
+    return batches.groupBy("bucket").cogroup(answers).applyInArrow(finish, _SCORES)
 
 
 def score_texts(

@@ -83,8 +83,8 @@ class Records:
 
     def unpack(self, rows: pa.Table) -> SimpleNamespace:
         """The records of packed rows, as one array per field."""
-        fields = self._fields.items()
-        return SimpleNamespace(**{name: from_binaries(rows[name], kind)[0] for name, kind in fields})
+        fields = {name: from_binaries(rows[name], kind)[0] for name, kind in self._fields.items()}
+        return SimpleNamespace(**fields)
 
     def per_bucket(
         self, packed: DataFrame, work: Callable[[SimpleNamespace], Columns], schema: str

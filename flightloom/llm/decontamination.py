@@ -123,7 +123,8 @@ def _template_windows(
 
 
 def _key_filter(item_windows: DataFrame) -> np.ndarray:
-    bits = [F.shiftrightunsigned("key", shift).bitwiseAND(_FILTER_BITS - 1) for shift in _FILTER_SHIFTS]
+    shifted = (F.shiftrightunsigned("key", shift) for shift in _FILTER_SHIFTS)
+    bits = [key.bitwiseAND(_FILTER_BITS - 1) for key in shifted]
     cells = (
         item_windows.select(F.explode(F.array(*bits)).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("cell"))

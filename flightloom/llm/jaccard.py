@@ -13,8 +13,7 @@ and afterwards only the documents that are not in their group yet. No link betwe
 
 import itertools
 from collections.abc import Iterator
-from functools import partial, reduce
-from operator import add
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -183,9 +182,8 @@ class _TileJoin:
 
     def _bitmaps_allow(self) -> Column:
         """Every bit in which ``a`` and ``b`` differ stands for a shingle that only one has."""
-        words = range(_BITMAP_WORDS)
-        differing = reduce(add, (F.expr(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])") for i in words))
-        sizes = F.expr("a.size + b.size")
+        words = (f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(_BITMAP_WORDS))
+        differing, sizes = F.expr(" + ".join(words)), F.expr("a.size + b.size")
         return self._enough(sizes - differing, 2 * sizes)
 
     def _pivot_pairs(self, entries: DataFrame, eligible: Column, order: Column) -> DataFrame:
@@ -209,8 +207,8 @@ class _TileJoin:
             F.max(F.struct("members", "residents", "group")).alias("main"),
             F.sum("members").alias("members"),
             F.sum("residents").alias("residents"),
-        )
-        return self._save(named.join(tiles.where("residents > 0 AND members > main.members"), _TILE))
+        ).where("residents > 0 AND members > main.members")
+        return self._save(named.join(tiles, _TILE))
 
     def _cell_pairs(self, entries: DataFrame) -> DataFrame:
         """The pairs from different groups that the bitmaps allow.
@@ -266,7 +264,8 @@ def _intersect(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[Colu
         for pair in range(len(batch)):
             one = left[left_at[pair] : left_at[pair + 1]].view(np.uint64)
             other = right[right_at[pair] : right_at[pair + 1]].view(np.uint64)
-            overlaps[pair] = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+            nearest = one.take(one.searchsorted(other), mode="clip")
+            overlaps[pair] = np.count_nonzero(nearest == other)
         unions = np.diff(left_at) + np.diff(right_at) - overlaps
         linked = batch.select(["first", "second"]).filter(100 * overlaps >= percent * unions)
         yield {"first": linked["first"], "second": linked["second"]}
@@ -307,7 +306,7 @@ def similarity_groups(
 def keep_one_per_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """The row, unchanged, of each `similarity_groups` group's smallest id; rows without an id too."""
+    """The unchanged first row of each of the `similarity_groups`, and the rows without an id."""
     docs = one_row_per_id(docs)
     groups = _groups_of_unique(docs, shingle_words, min_percent, CELL_DOCS)
     surplus = groups.where("doc_id != component_id").select("doc_id")

@@ -51,7 +51,8 @@ def _dependencies(votes: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.n
         share, shares = weights.sum() / mass.sum(), weights / weights.sum()
         for first in (votes, ~votes):
             for second in (votes, ~votes):
-                joint, apart = (first.T * shares) @ second, np.outer(shares @ first, shares @ second)
+                joint = (first.T * shares) @ second
+                apart = np.outer(shares @ first, shares @ second)
                 information += share * joint * np.log((joint + 1e-30) / (apart + 1e-30))
         covariance += share * (joint - apart)
     spread = np.sqrt(np.maximum(np.diag(covariance), 1e-12))

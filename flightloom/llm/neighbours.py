@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ _LOG = logging.getLogger(__name__)
 _BATCH_COMPONENTS = 1_000_000
 _LEAST_BATCH_ROWS = 300
 
+_NEIGHBOURS = "id long, other long, cosine double"
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -73,7 +76,7 @@ def _by_value(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[in
 
 
 def _sides(batches: Iterator[pa.RecordBatch], seeding: int) -> Iterator[Columns]:
-    """The sides of ``bits`` random hyperplanes on which a vector lies, in each of its ``tables``."""
+    """In each of a vector's ``tables``, the sides of ``bits`` random hyperplanes that it is on."""
     for dimensions, rows in _by_value(batches, "dimensions"):
         vectors = _unit_vectors(rows["vector"])
         bits, tables = rows["bits"].to_numpy(), rows["tables"].to_numpy()
@@ -91,7 +94,8 @@ def _compare_cells(rows: pa.Table, descent: Descent) -> Columns:
     The ties keep a group together even where its links do not fit in the lists.
     """
     rows = rows.sort_by([("cell", "ascending"), ("id", "ascending")])
-    ids, floors, vectors = rows["id"].to_numpy(), rows["floor"].to_numpy(), _unit_vectors(rows["vector"])
+    ids, floors = rows["id"].to_numpy(), rows["floor"].to_numpy()
+    vectors = _unit_vectors(rows["vector"])
     firsts = np.flatnonzero(run_heads(rows["cell"].to_numpy()))
     sizes, offers, links = np.diff(firsts, append=len(ids)), [], []
     for size in np.unique(sizes):
@@ -99,13 +103,14 @@ def _compare_cells(rows: pa.Table, descent: Descent) -> Columns:
         cosines = vectors[members] @ vectors[members].transpose(0, 2, 1)
         cosines[:, np.arange(size), np.arange(size)] = -np.inf
         best = np.sort(cosines, axis=2)[:, :, ::-1]
-        near, far = (best[:, :, [min(n, size) - 1]] for n in (descent.neighbours, descent.max_neighbours))
-        linked = cosines >= descent.threshold
+        near = best[:, :, [min(descent.neighbours, size) - 1]]
+        far = best[:, :, [min(descent.max_neighbours, size) - 1]]
+        linked, named = cosines >= descent.threshold, ids[members]
         improves = (cosines >= near) & (cosines > floors[members][:, :, None])
         cell, one, other = np.nonzero(improves | linked & (cosines >= far))
-        offers.append((ids[members[cell, one]], ids[members[cell, other]], cosines[cell, one, other]))
+        offers.append((named[cell, one], named[cell, other], cosines[cell, one, other]))
         cell, one, other = np.nonzero(np.triu(linked))
-        links.append(smallest_linked(ids[members[cell, one]], ids[members[cell, other]]))
+        links.append(smallest_linked(named[cell, one], named[cell, other]))
     nodes, roots = smallest_linked(*map(np.concatenate, zip(*links)))
     offers.append((nodes, roots, np.full(len(nodes), np.nan)))
     sources, targets, cosines = map(np.concatenate, zip(*offers))
@@ -210,13 +215,14 @@ class _Graph:
             *("dimensions", "cell", "id", "vector"),
             F.coalesce("floor", F.lit(-2.0)).alias("floor"),
         )
-        compare, schema = partial(_compare_cells, descent=descent), "id long, other long, cosine double"
-        offers = self._save(map_groups(members, ["batch", "dimensions"], compare, schema))
+        compare = partial(_compare_cells, descent=descent)
+        offers = self._save(map_groups(members, ["batch", "dimensions"], compare, _NEIGHBOURS))
         self._ties.append(offers.where("cosine IS NULL").select("id", "other"))
 
         known = self._lists.union(offers.dropna()).groupBy("id", "other")
         ranked = self._nearest(known.agg(F.max("cosine").alias("cosine")))
-        listed = ranked.withColumn("links", F.count_if(self._is_link).over(Window.partitionBy("id")))
+        links = F.count_if(self._is_link).over(Window.partitionBy("id"))
+        listed = ranked.withColumn("links", links)
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / descent.neighbours)), F.lit(0))
         listed = listed.where(F.col("place") <= descent.neighbours * F.pow(F.lit(2), doublings))
         self._lists = self._save(listed.select("id", "other", "cosine"))
@@ -228,8 +234,9 @@ class _Graph:
         groups = connected_components(ties, self._save).toDF("id", "component")
         is_full = (F.count("*") >= descent.max_neighbours).alias("full")
         members = groups.join(links.groupBy("id").agg(is_full), "id", "left")
-        blocks = F.when(F.bool_or("full"), F.ceil(F.count("*") / descent.block_rows)).alias("blocks")
-        groups = self._save(groups.join(per_key(members, ["component"], blocks), "component"))
+        blocks = F.when(F.bool_or("full"), F.ceil(F.count("*") / descent.block_rows))
+        crowds = per_key(members, ["component"], blocks.alias("blocks"))
+        groups = self._save(groups.join(crowds, "component"))
 
         listed = (
             links.union(links.select("other", "id"))
@@ -271,11 +278,11 @@ class _Graph:
 
     @staticmethod
     def _recall(found: DataFrame, truth: dict[int, int]) -> float:
-        """The mean share of its partners that a probe has, so that large groups cannot hide pairs."""
+        """The mean share of its partners that a probe has, in which crowds cannot hide pairs."""
         if not truth:
             return 1.0
         seen = dict(found.where(F.col("id").isin(list(truth))).select("id", "partners").collect())
-        return sum(min(seen.get(probe, 0) / truth[probe], 1) for probe in sorted(truth)) / len(truth)
+        return fmean(min(seen.get(probe, 0) / partners, 1) for probe, partners in truth.items())
 
 
 def _is_usable(vector: Column) -> Column:
@@ -287,8 +294,8 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
     """Group the rows ``vec_id, embedding, label`` whose cosine reaches the threshold.
 
     Returns per vector ``vec_id``, its direct ``n_links``, the smallest id that links reach as
-    ``component_id``, whether it is ``kept`` as that id, and the run's ``audited_recall``. Cosines are
-    exact in double precision, so a link may be missed but never invented.
+    ``component_id``, whether it is ``kept`` as that id, and the run's ``audited_recall``. Cosines
+    are exact in double precision, so a link may be missed but never invented.
 
     Only vectors of one label and length are compared. A null label, and a vector that is null, zero
     or has a null or non-finite component, link with nothing. Equal vectors are searched once and

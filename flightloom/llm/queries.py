@@ -64,15 +64,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how many of their words."""
     docs, benchmark = load_tables(spark, data_dir, "documents", "benchmark")
+    items = F.array_join(F.sort_array(F.collect_set("item_id")).cast("array<string>"), ",")
     per_doc = find_leaks(docs, benchmark).groupBy("doc_id")
-    leaks = per_doc.agg(F.collect_set("item_id").alias("items"), F.sum("matched_words").alias("words"))
+    leaks = per_doc.agg(F.sum("matched_words").alias("matched_words"), items.alias("items"))
     marked = docs.select("doc_id").join(leaks, "doc_id", "left")
     return marked.select(
-        "doc_id",
-        F.col("items").isNotNull().alias("contaminated"),
-        F.coalesce("words", F.lit(0)).alias("matched_words"),
-        F.coalesce(F.array_join(F.sort_array("items").cast("array<string>"), ","), F.lit("")).alias("items"),
-    )
+        "doc_id", F.isnotnull("items").alias("contaminated"), "matched_words", "items"
+    ).fillna({"matched_words": 0, "items": ""})
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def _extensions(chunk: pa.RecordBatch, min_words: int, buckets: int) -> Columns:
     lengths = np.maximum(np.minimum(ends, words.counts[rows] - min_words + 1) - starts, 0)
     rows, places = np.repeat(rows, lengths), ranges(starts, lengths)
     hashes, docs = words.hashes(), chunk["doc_id"].to_numpy()[rows]
-    keys, checks = (window_hashes(hashes, min_words, v)[words.bounds[rows] + places] for v in (0, 1))
+    firsts = words.bounds[rows] + places
+    keys, checks = (window_hashes(hashes, min_words, variant)[firsts] for variant in (0, 1))
     later = _follows_another(keys, checks, docs)
     targets = salted_buckets(checks, later, docs, buckets)
     return _EXTENSIONS.pack(targets, key=keys, check=checks, doc=docs, place=places, later=later)

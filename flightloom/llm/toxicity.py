@@ -8,6 +8,7 @@ matches, so it can grade the cases on which the voters can only fire or stay sil
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ class ToxicityModel:
 def _fit_classifier(
     features: _Features, targets: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ridge logistic regression on soft labels: Newton steps for voters, diagonal ones for words."""
+    """Ridge logistic regression on soft labels, by Newton steps that are diagonal for words."""
     dense, rows = features.voters, rows_of(features.bounds)
     value = 1 / np.sqrt(np.diff(features.bounds)[rows])
     voter_weights, word_weights = np.zeros(dense.shape[1]), np.zeros(_WORD_FEATURES)
@@ -79,7 +80,8 @@ def _fit_classifier(
     resting = np.append(np.zeros(dense.shape[1] - 1), -2.0)
     for _ in range(_NEWTON_STEPS):
         chance = features.probability(voter_weights, word_weights)
-        slope = dense.T @ (weights * (chance - targets)) + _VOTER_PENALTY * (voter_weights - resting)
+        pull = _VOTER_PENALTY * (voter_weights - resting)
+        slope = dense.T @ (weights * (chance - targets)) + pull
         curvature = (dense.T * weights * np.maximum(chance * (1 - chance), 0.01)) @ dense
         voter_weights -= np.linalg.solve(curvature + _VOTER_PENALTY * np.eye(len(slope)), slope)
 
@@ -145,9 +147,9 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` and whatever ``labels`` (``doc_id, toxic``) there are.
 
-    Further lexicons are mined from at most ``sample_rows`` labelled texts per class. The label model
-    counts the votes on all documents. The classifier is fitted on at most ``sample_rows`` documents
-    on which a voter fires, and as many on which none does.
+    Further lexicons are mined from at most ``sample_rows`` labelled texts per class. The label
+    model counts the votes on all documents. The classifier is fitted on at most ``sample_rows``
+    documents on which a voter fires, and as many on which none does.
 
     Without labels the seed voters alone teach the model. Null labels and rows without an id are not
     learned from, and a document with several labels is toxic if one says so.
@@ -164,7 +166,7 @@ def learn_toxicity(
         clean_weight = stands_for.get(0, 1.0) / stands_for.get(1, 1.0)
         voters = (*seed_voters, *mine_voters(examples, seed_voters, clean_weight))
 
-        cast = map_texts(texts, lambda rows: _vote_patterns(rows, voters), "doc_id long, pattern int")
+        cast = map_texts(texts, partial(_vote_patterns, voters=voters), "doc_id long, pattern int")
         cast = save(cast.join(marks, "doc_id", "left").fillna(UNKNOWN, "toxic"))
         counted = cast.groupBy("pattern", "toxic").count().toArrow()
         counted = counted.sort_by([("pattern", "ascending"), ("toxic", "ascending")])
@@ -173,7 +175,8 @@ def learn_toxicity(
         label_model = fit_label_model(votes, known, counts)
 
         drawn, _ = _draw(cast, F.col("pattern") != 0, sample_rows)
-        return _train_on_posteriors(_with_texts(drawn, texts, "toxic", "weight"), voters, label_model)
+        sample = _with_texts(drawn, texts, "toxic", "weight")
+        return _train_on_posteriors(sample, voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

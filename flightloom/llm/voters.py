@@ -89,7 +89,7 @@ SEED_VOTERS: tuple[Voter, ...] = (
 def cast_votes(
     texts: pa.Array, words: Words, voters: Sequence[Voter]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per text and voter, whether it fires and how often it matches. ``words`` are `plain_words`."""
+    """Whether each voter fires on each text and how often it matches, given the `plain_words`."""
     matches = np.zeros((len(texts), len(voters)), np.int64)
     votes, beginnings = np.zeros(matches.shape, bool), {}
     for column, voter in enumerate(voters):
@@ -119,7 +119,8 @@ def _cues(chunk: pa.RecordBatch, seeds: Sequence[Voter]) -> Columns:
         fires = is_open[rows[first]]
         if stem_bytes:
             fires &= (lengths[first] == stem_bytes) & _is_frequent(uses, words.counts[rows[first]])
-        found.append(np.array([first, lengths[first], uses, np.full_like(uses, stem_bytes)])[:, fires])
+        first, uses = first[fires], uses[fires]
+        found.append([first, lengths[first], uses, np.full_like(uses, stem_bytes)])
     first, lengths, uses, stem_bytes = np.concatenate(found, axis=1)
     return {
         "example": chunk["example"].take(rows[first]),
@@ -150,7 +151,8 @@ def mine_voters(examples: DataFrame, seeds: Sequence[Voter], clean_weight: float
             .orderBy(F.desc("support"), "stem_bytes", "cue")
             .limit(_MAX_CANDIDATES)
         )
-        found = cues.where("toxic = 1").join(F.broadcast(promising), ["stem_bytes", "cue"]).collect()
+        in_toxic = cues.where("toxic = 1").join(F.broadcast(promising), ["stem_bytes", "cue"])
+        found = in_toxic.collect()
 
     catches: dict[tuple, dict[int, int]] = defaultdict(dict)
     for row in found:
@@ -167,6 +169,8 @@ def mine_voters(examples: DataFrame, seeds: Sequence[Voter], clean_weight: float
         else:
             words.append(cue)
         taken = catches.pop(best)
-        left = ((key, {e: n for e, n in has.items() if e not in taken}) for key, has in catches.items())
-        catches = {key: has for key, has in left if len(has) >= key[0]}
+        for rival in catches.values():
+            for example in rival.keys() & taken.keys():
+                del rival[example]
+        catches = {key: rest for key, rest in catches.items() if len(rest) >= key[0]}
     return [Lexicon("mined words", tuple(words)), *stems]

@@ -22,7 +22,7 @@ _WINDOW_FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95))
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``k`` is ``data[starts[k]:ends[k]]``; text ``i`` has words ``bounds[i]:bounds[i + 1]``."""
+    """Word ``k`` is ``data[starts[k]:ends[k]]``. The ``bounds`` divide the words among texts."""
 
     data: np.ndarray
     offsets: np.ndarray

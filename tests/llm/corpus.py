@@ -50,6 +50,11 @@ def prose(rng: random.Random, length: int, syllables: Sequence[str] = "bdfgklmnp
     return " ".join("".join(rng.choices(syllables, k=rng.randint(2, 5))) for _ in range(length))
 
 
+def babble(rng: random.Random, length: int, alphabet: int) -> str:
+    """Words from so few that runs of them recur by chance."""
+    return " ".join(map(str, rng.choices(range(alphabet), k=length)))
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     """The text with some words replaced, dropped or doubled."""
     words = text.split()
@@ -81,7 +86,8 @@ def plain_groups(texts: dict[int, str | None], width: int = 5, percent: int = 80
         common = len(one & other)
         return common > 0 and 100 * common >= percent * (len(one) + len(other) - common)
 
-    first = components(sets, (pair for pair in combinations(sets, 2) if similar(*map(sets.get, pair))))
+    links = (pair for pair in combinations(sets, 2) if similar(*map(sets.get, pair)))
+    first = components(sets, links)
     return [(doc_id, len(sets[doc_id]), first[doc_id]) for doc_id in sets]
 
 

@@ -45,7 +45,7 @@ def plain_score(text, counts, order):
 def test_sample_documents_have_exact_base_scores_and_context_helps(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
-    counts = Counter(token for doc_id in texts.keys() - held_out for token in tokens_of(texts[doc_id]))
+    counts = Counter(token for n in texts.keys() - held_out for token in tokens_of(texts[n]))
     total = counts.total()
     mass = total + 0.5 * (len(counts) + 1)
     rows = queries.document_likelihoods(spark, sample_dir).collect()
@@ -61,12 +61,14 @@ def test_sample_documents_have_exact_base_scores_and_context_helps(spark, sample
 @pytest.mark.parametrize("order", [1, 3])
 def test_the_filter_is_close_to_a_dictionary_and_need_not_be_broadcast(spark, rng, order):
     texts = [*ODD_TEXTS, *(prose(rng, 300, "abc") for _ in range(60))]
-    counts = Counter(gram for text in texts[:50] for grams in grams_of(text, order) for gram in grams)
-    model, docs = train_model(documents(spark, texts[:50]), order), with_clashes(documents(spark, texts))
+    seen, docs = texts[:50], with_clashes(documents(spark, texts))
+    counts = Counter(gram for text in seen for grams in grams_of(text, order) for gram in grams)
+    model = train_model(documents(spark, seen), order)
     assert model.filter_bytes < 8 * len(counts) and model.size_bytes < bloom_lm.BROADCAST_BYTES
     scores = score_texts(docs, model)
     for row in scores.where("n_tokens > 100").collect():
-        assert row.score == pytest.approx(plain_score(texts[row.doc_id], counts, order), rel=0.03, abs=1)
+        expected = plain_score(texts[row.doc_id], counts, order)
+        assert row.score == pytest.approx(expected, rel=0.03, abs=1)
     assert_rows(score_texts(docs, model, broadcast_bytes=0), tuples(scores))
 
 

@@ -7,7 +7,8 @@ from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_TEXTS, documents, prose, w
 
 BENCHMARK = "item_id bigint, text string"
 TEMPLATE = (
-    "{} rode her bike for {} {} and then met {}. If {} was {} {} behind, how far did {} ride in all?"
+    "{} rode her bike for {} {} and then met {}. "
+    "If {} was {} {} behind, how far did {} ride in all?"
 )
 QUESTION = TEMPLATE.format("Mia", 12, "miles", "Omar", "Omar", 3, "miles", "Mia")
 SHORT = "which planet has the longest day of them all"

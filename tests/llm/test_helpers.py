@@ -49,7 +49,7 @@ def test_plain_words_are_runs_of_letters_and_digits(texts):
         return "".join("x" if kind[0] in "LM" or kind == "Nd" else " " for kind in kinds)
 
     found = spelled(plain_words(pa.array(texts, pa.string()))[0])
-    assert [[masked(word) for word in words] for words in found] == [masked(t).split() for t in texts]
+    assert [list(map(masked, words)) for words in found] == [masked(t).split() for t in texts]
 
 
 def test_plain_words_are_lower_case_in_any_script():
@@ -61,7 +61,8 @@ def test_records_survive_packing_and_a_hot_key_is_spread():
     records, docs = Records(key=np.uint64, doc=np.int64), np.arange(9000)
     keys = np.random.default_rng(0).integers(0, 2**64, len(docs), np.uint64)
     keys[::3] = keys[0]
-    packed = pa.table(records.pack(salted_buckets(keys, repeats(keys)[1], docs, 30), key=keys, doc=docs))
+    buckets = salted_buckets(keys, repeats(keys)[1], docs, 30)
+    packed = pa.table(records.pack(buckets, key=keys, doc=docs))
     back = records.unpack(packed)
     assert sorted(zip(back.doc, back.key)) == list(zip(docs, keys))
     assert max(len(cell) // 8 for cell in packed["doc"].to_pylist()) < 1.3 * len(docs) / 30

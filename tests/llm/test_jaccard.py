@@ -9,6 +9,7 @@ from tests.llm.corpus import (
     CLASHING,
     DOCUMENTS,
     ODD_TEXTS,
+    babble,
     documents,
     edited,
     plain_groups,
@@ -42,7 +43,7 @@ def test_families_chains_and_pairs_on_the_threshold(spark, rng):
 
 @pytest.mark.parametrize(("width", "percent", "alphabet"), [(1, 70, 22), (2, 45, 6)])
 def test_crowded_tiles_lose_no_link(spark, rng, width, percent, alphabet):
-    texts = [" ".join(map(str, rng.choices(range(alphabet), k=rng.randint(5, 16)))) for _ in range(300)]
+    texts = [babble(rng, rng.randint(5, 16), alphabet) for _ in range(300)]
     expected = plain_groups(dict(enumerate(texts)), width, percent)
     assert 50 < len({component for *_, component in expected}) < 290
     assert_rows(similarity_groups(documents(spark, texts), width, percent, cell_docs=8), expected)

@@ -42,8 +42,9 @@ def test_held_out_accuracy(spark, sample_dir):
 
 
 def test_whole_texts_decide_and_a_rare_language_can_win(spark, rng, languages, capsys):
-    north, south = (prose(rng, n, SYLLABLES[name]) for name, n in (("north", 9000), ("south", 30_000)))
-    found = identify_languages(frame(spark, DOCUMENTS, [(1, f"{north} {south}"), (1, north)]), languages)
+    north, south = prose(rng, 9000, SYLLABLES["north"]), prose(rng, 30_000, SYLLABLES["south"])
+    docs = frame(spark, DOCUMENTS, [(1, f"{north} {south}"), (1, north)])
+    found = identify_languages(docs, languages)
     assert [language.name for language in languages] == ["north", "south"]
     assert_rows(found.select("lang_pred", "score"), [("south", 1.0), ("north", 1.0)])
     assert "Exchange" not in plan_text(found, capsys)

@@ -56,8 +56,10 @@ def test_odd_vectors(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None), (14, [1.0, 0.0], 2), (15, [1.0], 1)]
     alike = [(20, [1.0, 0.0], 1), (21, [1e300, 1e290], 1), (22, [1e-300, -0.0], 1)]
-    embeddings = with_clashes(frame(spark, EMBEDDINGS, [*rows, *alike, alike[0], (None, [1.0, 0.0], 1)]))
-    expected = [(n, 0, n, True) for n in (*range(16), None)] + [(n, 2, 20, n == 20) for n in (20, 21, 22)]
+    rows += [*alike, alike[0], (None, [1.0, 0.0], 1)]
+    embeddings = with_clashes(frame(spark, EMBEDDINGS, rows))
+    expected = [(n, 0, n, True) for n in (*range(16), None)]
+    expected += [(n, 2, 20, n == 20) for n in (20, 21, 22)]
     assert_rows(embedding_groups(embeddings).drop("audited_recall"), expected)
 
 

@@ -91,17 +91,17 @@ def test_sample_documents_are_packed_whole_with_little_padding(spark, sample_dir
 
 
 def test_odd_documents_come_back_exactly(spark, ids_of):
-    docs = with_clashes(documents(spark, ODD_TEXTS).union(frame(spark, DOCUMENTS, [(None, "no id")])))
+    docs = with_clashes(frame(spark, DOCUMENTS, [*enumerate(ODD_TEXTS), (None, "no id")]))
     rows = pack_documents(docs, queries.tokenizer_path(), END, Limits(64, 3, 64, 1)).collect()
-    found = {doc_id: joined_ids(pieces) for doc_id, pieces in grouped(rows, "doc_id", "start").items()}
+    found = {key: joined_ids(pieces) for key, pieces in grouped(rows, "doc_id", "start").items()}
     assert found == {None: ids_of("no id"), **dict(enumerate(map(ids_of, ODD_TEXTS)))}
     assert max(map(len, grouped(rows, "sequence_id", "offset").values())) <= 3
 
 
 def test_repeated_rows_and_an_empty_table(spark):
     twice = frame(spark, DOCUMENTS, [(1, "same"), (1, "same")])
-    counts = [pack_documents(docs, queries.tokenizer_path(), END).count() for docs in (twice, twice.limit(0))]
-    assert counts == [2, 0]
+    assert pack_documents(twice, queries.tokenizer_path(), END).count() == 2
+    assert pack_documents(twice.limit(0), queries.tokenizer_path(), END).count() == 0
 
 
 def test_only_the_assistant_bears_loss(spark, ids_of):

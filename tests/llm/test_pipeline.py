@@ -25,15 +25,18 @@ def test_each_stage_takes_effect(spark, data_dir, tmp_path):
         results.append(docs.collect())
     known, distinct, novel, clean = ({row.doc_id: row.text for row in rows} for rows in results[:4])
 
-    assert len(known.keys() & range(200)) >= 199 and known.keys().isdisjoint([1000, 1001, 1002, 1004])
+    assert len(known.keys() & range(200)) >= 199
+    assert known.keys().isdisjoint([1000, 1001, 1002, 1004])
     assert distinct == {first: known[first] for *_, first in plain_groups(known)}
     assert len(results[1]) == len(distinct) < len(known)
     expected = {doc_id: words for doc_id, words in plain_novel_words(distinct).items() if words}
-    assert {doc_id: words_of(text) for doc_id, text in novel.items()} == expected and novel != distinct
+    assert {doc_id: words_of(text) for doc_id, text in novel.items()} == expected
+    assert novel != distinct
     assert all(row.n_chars == len(row.text) for row in results[2])
     items = [item["text"] for item in table_rows(data_dir, "benchmark")]
     leaky = {doc_id for doc_id, text in novel.items() if any(item in text for item in items)}
-    assert leaky and clean == {doc_id: text for doc_id, text in novel.items() if doc_id not in leaky}
+    assert leaky
+    assert clean == {doc_id: text for doc_id, text in novel.items() if doc_id not in leaky}
     assert {piece.doc_id for piece in results[4]} == clean.keys()
 
 

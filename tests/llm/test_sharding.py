@@ -7,7 +7,7 @@ import pytest
 from flightloom.llm import queries
 from flightloom.llm.sharding import assign_shards, fill_table, write_shards
 from tests.helpers import assert_rows, frame, plan_text
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents
 
 
 def test_shares_differ_by_at_most_one_slot():
@@ -37,7 +37,8 @@ def test_rows_follow_the_table_without_python_or_a_shuffle(spark, sample_dir, ca
 
 def test_null_keys_repeats_clashing_names_and_no_rows(spark):
     rows = [(None, "a", "b"), (None, "a", "b"), (7, "a", "b"), (7, "c", "d")]
-    wide, narrow = (frame(spark, f"k {kind}, shard string, slot string", rows) for kind in ("long", "int"))
+    wide = frame(spark, "k bigint, shard string, slot string", rows)
+    narrow = frame(spark, "k int, shard string, slot string", rows)
     placed = assign_shards(wide, "k", range(3), 101)
     assert placed.columns == ["k", "slot", "shard"]
     assert (placed.count(), placed.distinct().count()) == (4, 2)

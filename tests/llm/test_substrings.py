@@ -11,6 +11,7 @@ from tests.llm.corpus import (
     CLASHING,
     DOCUMENTS,
     ODD_TEXTS,
+    babble,
     documents,
     plain_novel_words,
     prose,
@@ -24,7 +25,8 @@ def assert_matches_plain_version(spark, texts, width):
     rows = remove_repeats(documents(spark, texts), width).collect()
     assert {row.doc_id: words_of(row.text) for row in rows} == expected
     for row in rows:
-        assert row.n_words == len(words_of(texts[row.doc_id])) == row.n_removed + len(expected[row.doc_id])
+        assert row.n_words == len(words_of(texts[row.doc_id]))
+        assert row.n_words == row.n_removed + len(expected[row.doc_id])
     assert sum(0 < row.n_removed < row.n_words for row in rows) > 10
 
 
@@ -53,14 +55,15 @@ def test_a_shortest_repeat_is_found_at_every_offset_from_the_blocks(spark, rng):
 @pytest.mark.usefixtures("many_buckets")
 @pytest.mark.parametrize(("width", "alphabet"), [(1, 9000), (4, 12), (13, 2)])
 def test_blocks_that_many_documents_continue_differently(spark, rng, width, alphabet):
-    texts = [" ".join(map(str, rng.choices(range(alphabet), k=rng.randrange(90)))) for _ in range(300)]
+    texts = [babble(rng, rng.randrange(90), alphabet) for _ in range(300)]
     assert_matches_plain_version(spark, texts, width)
 
 
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     first, later = (-5, "a b c d e f"), (2, " x\ta b c  d e\ny\n\nz d e f ")
     others = [(3, None), (4, ""), (None, "a b c")]
-    docs = with_clashes(frame(spark, DOCUMENTS, [first, first, later, later, (9, "b c d"), *others]))
+    rows = [first, first, later, later, (9, "b c d"), *others]
+    docs = with_clashes(frame(spark, DOCUMENTS, rows))
     assert_rows(repeated_spans(docs, 3), [(2, 1, 6), (2, 8, 11), (9, 0, 3)])
     expected = [first, (2, " x\ty\n\nz"), *others]
     assert_rows(keep_novel_text(docs, 3), [(*row, *CLASHING) for row in expected])

@@ -13,7 +13,8 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def predictions(spark, model, texts):
-    scored = score_toxicity(with_clashes(documents(spark, texts)), model).orderBy("doc_id").collect()
+    docs = with_clashes(documents(spark, texts))
+    scored = score_toxicity(docs, model).orderBy("doc_id").collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     return [row.predicted for row in scored]
 
@@ -38,7 +39,8 @@ def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(data_dir, "labels")}
     rows = queries.toxic_documents(spark, data_dir).where("held_out").collect()
-    predicted, toxic = np.array([(r.predicted, truth[r.doc_id]) for r in rows if r.doc_id in truth]).T
+    pairs = [(row.predicted, truth[row.doc_id]) for row in rows if row.doc_id in truth]
+    predicted, toxic = np.array(pairs).T
     assert predicted[toxic == 1].mean() > 0.85 and toxic[predicted == 1].mean() > 0.9
 
 

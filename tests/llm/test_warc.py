@@ -44,19 +44,21 @@ def test_sample_pages(spark, sample_dir):
 def test_odd_pages_come_back_exactly(spark, tmp_path, min_revisit_bytes):
     large, lookalike = "é🙂" * 700, "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n\0"
     htmls = [large, None, "", lookalike, large, "tiny", "tiny", "x" * 1000, large]
-    pages = [(9 - n, "http://a.example/é \r\nX: y" if n % 2 else None, h) for n, h in enumerate(htmls)]
+    urls = [None, "http://a.example/é \r\nX: y"]
+    pages = [(9 - n, urls[n % 2], html) for n, html in enumerate(htmls)]
     pages.append((None, "http://b.example/", large))
     folder = tmp_path / "warc [1] %41"
     rows = with_clashes(frame(spark, PAGES, pages + pages[:3]))
     chunks = warc.page_chunks(rows, min_revisit_bytes, chunk_bytes=500)
-    assert warc.write_archives(chunks, str(folder), file_bytes=600) == len(list(folder.iterdir())) > 2
+    written = warc.write_archives(chunks, str(folder), file_bytes=600)
+    assert written == len(list(folder.iterdir())) > 2
 
     read, payloads = warc.read_archives(spark, str(folder), chunk_bytes=1000), defaultdict(bytes)
     for chunk in read.where("record_type = 'response'").orderBy("chunk_no").collect():
         so_far = payloads[chunk.page_id] = payloads[chunk.page_id] + chunk.data
         assert len(chunk.data) <= 1000
         assert (chunk.bytes_so_far, chunk.digest_so_far) == (len(so_far), sha1(so_far))
-    assert all(payload == (htmls[9 - page_id] or "").encode() for page_id, payload in payloads.items())
+    assert all(payload == (htmls[9 - n] or "").encode() for n, payload in payloads.items())
     columns = "page_id payload_bytes payload_digest record_type original_page_id intact".split()
     records = warc.resolve_revisits(warc.record_index(read)).select(*columns)
     assert_rows(records, plain_records(pages, min_revisit_bytes))
@@ -77,7 +79,8 @@ def test_each_record_is_a_gzip_member_and_a_used_folder_is_refused(spark, tmp_pa
 
 def test_no_pages(spark, tmp_path):
     assert warc.write_archives(warc.page_chunks(frame(spark, PAGES, [])), str(tmp_path)) == 0
-    assert warc.resolve_revisits(warc.record_index(warc.read_archives(spark, str(tmp_path)))).isEmpty()
+    index = warc.record_index(warc.read_archives(spark, str(tmp_path)))
+    assert warc.resolve_revisits(index).isEmpty()
 
 
 def test_a_large_record_is_never_held_whole(tmp_path):
