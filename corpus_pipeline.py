@@ -5,6 +5,8 @@ given, so any of them can be left out or run alone. The operators' docstrings sa
 null texts, null ids and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from flightloom.llm.packing import pack_documents
 from flightloom.llm.queries import END_OF_DOCUMENT, piece_digests, tokenizer_path
 from flightloom.llm.runtime import interim_tables, keep
 from flightloom.llm.substrings import keep_novel_text
+from flightloom.session import build_session
 from flightloom.sources.tables import load_table
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = save(stage(spark, docs, sf_dir))
         return keep(finish(spark, docs, sf_dir), "training-sequences")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.destination)
+
+
+if __name__ == "__main__":
+    main()
