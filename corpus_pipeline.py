@@ -22,7 +22,7 @@ from flightloom.sources.tables import load_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the texts that have no letters or are in none of the languages that ``lang`` teaches."""
+    """Drop the texts that are not mostly in one of the languages that ``lang`` teaches."""
     return keep_identified(docs, learn_languages(docs))
 
 

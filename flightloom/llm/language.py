@@ -166,18 +166,24 @@ def learn_languages(
 def _identify(texts: pa.Array, languages: Sequence[Language]) -> Columns:
     lanes, bounds, sizes = _lanes(texts)
     steps = np.ascontiguousarray(lanes.T)
-    bits = np.empty((len(languages), len(texts)))
-    for row, language in zip(bits, languages):
-        phrases = 1 + np.add.reduceat(language.ended_phrases(steps), bounds[:-1], dtype=np.int64)
-        row[:] = language.prior_bits + phrases * language.phrase_bits
+    lane_bits = np.array([one.ended_phrases(steps) * one.phrase_bits for one in languages])
+    # The last phrase of a text has not ended, and is paid for together with the prior.
+    fixed_bits = np.array([[one.prior_bits + one.phrase_bits] for one in languages])
+    bits = fixed_bits + np.add.reduceat(lane_bits, bounds[:-1], axis=1)
+    winners = bits.argmin(axis=0)
+
     # The rival of all languages: one pointer and then every byte spelled out.
     rivals = np.vstack([bits, (sizes + 2) * _LITERAL_BITS])
     odds = np.exp2(rivals.min(axis=0) - rivals)
+    agrees = (fixed_bits + lane_bits).argmin(axis=0) == winners[rows_of(bounds)]
+    coverage = np.add.reduceat(agrees * np.count_nonzero(lanes, axis=1), bounds[:-1]) / sizes
+    scores = coverage * odds[:-1].max(axis=0) / odds.sum(axis=0)
+
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-    names = pa.array([language.name for language in languages]).take(bits.argmin(axis=0))
+    names = pa.array([language.name for language in languages]).take(winners)
     return {
         "lang_pred": pc.if_else(has_letter, names, UNDETERMINED),
-        "score": pc.if_else(has_letter, odds[:-1].max(axis=0) / odds.sum(axis=0), 0.0),
+        "score": pc.if_else(has_letter, scores, 0.0),
     }
 
 
@@ -197,9 +203,11 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     """Add or replace ``lang_pred`` and ``score``, from each whole ``text`` alone, with no shuffle.
 
     The score is the winner's probability against the other languages and against "none of them",
-    so it is near 0 for an unknown script. A null text, a text without letters, and any text if no
-    language was learned get ``und`` and 0. Ties go to the first language by name. Repeated rows
-    are all returned.
+    times the share of the text on which it wins. So it is near 0 for an unknown script, and about a
+    half for an even mix of two languages.
+
+    A null text, a text without letters, and any text if no language was learned get ``und`` and 0.
+    Ties go to the first language by name. Repeated rows are all returned.
     """
     inputs = docs.drop("lang_pred", "score")
     paired = inputs.select(F.struct("*").alias("row"), _prediction(docs, languages).alias("found"))
@@ -209,7 +217,7 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
 def keep_identified(
     docs: DataFrame, languages: Sequence[Language], min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose text is more likely in its predicted language than not.
+    """The rows, unchanged, whose text is mostly in one known language, by `identify_languages`.
 
     Null texts and texts without letters go. If no language was learned, there is no ground for
     rejecting the others, and they stay.

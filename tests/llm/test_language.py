@@ -46,7 +46,8 @@ def test_whole_texts_decide_and_a_rare_language_can_win(spark, rng, languages, c
     docs = frame(spark, DOCUMENTS, [(1, f"{north} {south}"), (1, north)])
     found = identify_languages(docs, languages)
     assert [language.name for language in languages] == ["north", "south"]
-    assert_rows(found.select("lang_pred", "score"), [("south", 1.0), ("north", 1.0)])
+    shares = {"south": len(south.encode()) / len((north + south).encode()), "north": 1.0}
+    assert dict(found.select("lang_pred", "score").collect()) == pytest.approx(shares, abs=0.001)
     assert "Exchange" not in plan_text(found, capsys)
 
 
