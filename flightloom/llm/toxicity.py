@@ -162,7 +162,7 @@ def learn_toxicity(
     with interim_tables(docs.sparkSession, "votes") as save:
         marks = save(marks.dropna().withColumn("toxic", F.col("toxic").cast("int")))
         drawn, stands_for = _draw(marks, F.col("toxic"), sample_rows)
-        examples = _with_texts(drawn, texts, "toxic").select("text", "toxic").distinct()
+        examples = save(_with_texts(drawn, texts, "toxic").select("text", "toxic").distinct())
         clean_weight = stands_for.get(0, 1.0) / stands_for.get(1, 1.0)
         voters = (*seed_voters, *mine_voters(examples, seed_voters, clean_weight))
 

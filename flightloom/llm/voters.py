@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from flightloom.llm.words import Words, hash_slices, plain_words
 
 MAX_MINED_STEMS = 10
 
-# Harmless words may begin like a slur, so a stem votes only if it is frequent in a text.
+# Harmless words may begin like a slur, so a stem may vote only if it is frequent in a text.
 _STEM_MIN_COUNT = 2
 _STEM_MIN_RATE = 0.01
 _STEM_BYTES = range(3, 9)
@@ -42,6 +42,7 @@ class Lexicon:
     name: str
     entries: tuple[bytes, ...]
     stem_bytes: int = 0
+    only_if_frequent: bool = False
 
     @classmethod
     def of(cls, name: str, words: str) -> "Lexicon":
@@ -101,7 +102,7 @@ def cast_votes(
                 beginnings[voter.stem_bytes] = _hash_beginnings(words, voter.stem_bytes)[0]
             places = np.flatnonzero(is_among(beginnings[voter.stem_bytes], voter.hashes()))
             found = np.diff(np.searchsorted(places, words.bounds))
-            fires = _is_frequent(found, words.counts) if voter.stem_bytes else found > 0
+            fires = _is_frequent(found, words.counts) if voter.only_if_frequent else found > 0
         matches[:, column], votes[:, column] = found, fires
     return votes, matches
 
@@ -131,6 +132,20 @@ def _cues(chunk: pa.RecordBatch, seeds: Sequence[Voter]) -> Columns:
     }
 
 
+def _loosen(stems: list[Lexicon], examples: DataFrame, clean_weight: float) -> list[Lexicon]:
+    """Let a stem vote on a single use, if the texts that use it rarely are mostly toxic too."""
+
+    def weigh(chunk: pa.RecordBatch) -> Columns:
+        votes, matches = cast_votes(chunk["text"], plain_words(chunk["text"])[0], stems)
+        worth = np.where(chunk["toxic"].to_numpy() == 1, 1, -2 * clean_weight)
+        return {"stem": np.arange(len(stems)), "gain": worth @ ((matches > 0) & ~votes)}
+
+    if not stems:
+        return []
+    gains = map_texts(examples, weigh, "stem long, gain double").groupBy("stem").sum("gain")
+    return [replace(stems[n], only_if_frequent=gain <= 0) for n, gain in sorted(gains.collect())]
+
+
 def mine_voters(examples: DataFrame, seeds: Sequence[Voter], clean_weight: float) -> list[Lexicon]:
     """Lexicons for the toxic texts that the seeds miss: one of words, and one for each stem.
 
@@ -165,7 +180,7 @@ def mine_voters(examples: DataFrame, seeds: Sequence[Voter], clean_weight: float
     while catches and len(stems) < MAX_MINED_STEMS:
         _, stem_bytes, cue = best = max(catches, key=merit)
         if stem_bytes:
-            stems.append(Lexicon(f"{cue.decode(errors='replace')}-", (cue,), stem_bytes))
+            stems.append(Lexicon(f"{cue.decode(errors='replace')}-", (cue,), stem_bytes, True))
         else:
             words.append(cue)
         taken = catches.pop(best)
@@ -173,4 +188,4 @@ def mine_voters(examples: DataFrame, seeds: Sequence[Voter], clean_weight: float
             for example in rival.keys() & taken.keys():
                 del rival[example]
         catches = {key: rest for key, rest in catches.items() if len(rest) >= key[0]}
-    return [Lexicon("mined words", tuple(words)), *stems]
+    return [Lexicon("mined words", tuple(words)), *_loosen(stems, examples, clean_weight)]
