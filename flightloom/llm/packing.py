@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from flightloom.llm.arrays import bounds_of, from_lists, to_binaries
 from flightloom.llm.runtime import Columns, chunk_ranges, map_partitions
 from flightloom.llm.tokens import Encoder, shared_encoder
+from flightloom.operators.relational import computed_once
 
 _POOL_BYTES = 4 * 1024 * 1024
 _PIECE_COLUMNS = (
@@ -133,7 +134,10 @@ def _pack(examples: DataFrame, tokenizer_path: str, end_id: int, limits: Limits)
             }
             sequences_so_far += sequences.max() + 1
 
-    numbered = examples.withColumn("partition", F.spark_partition_id())
+    readable = F.transform("parts", lambda part: F.make_valid_utf8(part))
+    # In a plain projection over rows that the session holds itself, this would be 0 throughout.
+    partition = computed_once(F.spark_partition_id().alias("partition"))
+    numbered = examples.withColumn("parts", readable).select("*", partition)
     return map_partitions(numbered, pack, f"{key_schema.toDDL()}, {_PIECE_COLUMNS}")
 
 
@@ -145,7 +149,8 @@ def pack_documents(
     Returns one row per piece: ``doc_id``; its ``start`` and ``length`` among the document's
     ``example_tokens``; its ``sequence_id`` and gapless ``offset`` there; ``loss_tokens``; ``ids``
     as little-endian unsigned 32-bit numbers; and ``loss_mask`` with one byte per id. Sequence ids
-    are unique but not consecutive.
+    are unique but not consecutive. They follow the order of the rows, so if that order comes from
+    a shuffle, write the pieces before using them twice.
 
     A null or empty text is the end id alone. A long text is cut, never truncated. Rows that repeat
     or have a null id are packed like any other, and further columns are ignored. Among equally

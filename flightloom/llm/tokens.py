@@ -8,12 +8,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from flightloom.llm.arrays import from_binaries, to_binaries
+from flightloom.llm.arrays import bounds_of, from_binaries, to_binaries
 from flightloom.llm.words import SPACE, is_white_space
 
-_CACHED_WORDS = 500_000
-_LONGEST_CACHED_BYTES = 64
-_WORDS_PER_CALL = 10_000
+_MEMORY_BYTES = 64 * 1024 * 1024
+_WORDS_PER_CALL = 500
 
 # The last but one byte of every white-space character beyond ASCII is one of these.
 _IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -51,33 +50,41 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _never_joins_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
+        # A byte-level token has one character per byte; an added one is plain text.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(token.content.encode())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the bounds between them. A null text has none."""
+        if not self._by_word:
+            encoded = [self._ids_of([text or ""]) for text in texts.to_pylist()]
+            return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._words = self._ids = pa.array([], pa.large_binary())
         data, offsets = from_binaries(texts, np.uint8)
-        cuts = np.sort(np.concatenate([offsets, _word_cuts(data)])) if self._by_word else offsets
-        words = to_binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
-        ids, bounds = from_binaries(encoded.take(words.indices), "<u4")
+        cuts, known = np.sort(np.concatenate([offsets, _word_cuts(data)])), len(self._words)
+        # The known words come first, so they keep their numbers and the new ones follow.
+        numbered = pa.concat_arrays([self._words, to_binaries(data, cuts)]).dictionary_encode()
+        all_ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[known:])])
+        self._words, self._ids = numbered.dictionary, all_ids
+        ids, bounds = from_binaries(all_ids.take(numbered.indices[known:]), "<u4")
         return ids, bounds[np.searchsorted(cuts, offsets)]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            results = self._tokenizer.encode_batch_fast(
-                [words[place].decode(errors="replace") for place in places],
-                add_special_tokens=False,
-            )
-            for place, result in zip(places, results):
-                encoded[place] = np.array(result.ids, "<u4").tobytes()
-                if len(words[place]) <= _LONGEST_CACHED_BYTES:
-                    self._known[words[place]] = encoded[place]
-        return encoded
+    def _ids_of(self, parts: list[str]) -> np.ndarray:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return np.array(self._tokenizer.encode_batch_fast([parts], **options)[0].ids, "<u4")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call. The tokens' lengths in bytes tell where each word ends."""
+        texts = words.view(pa.large_string()).to_numpy(zero_copy_only=False)
+        calls = np.array_split(texts, len(texts) // _WORDS_PER_CALL + 1)
+        ids = np.concatenate([self._ids_of(call.tolist()) for call in calls])
+        word_bounds = from_binaries(words, np.uint8)[1]
+        return to_binaries(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
 
 
 @lru_cache(maxsize=1)

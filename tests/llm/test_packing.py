@@ -16,7 +16,7 @@ from flightloom.llm.packing import Limits, pack_conversations, pack_documents, p
 from flightloom.llm.tokens import Encoder
 from flightloom.sources.tables import load_table
 from tests.helpers import frame, plan_text, table_rows
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, with_clashes
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, with_clashes
 
 END = queries.END_OF_DOCUMENT
 AWKWARD = [*" \n\t\x1c\x85     　aé9.", "'s", "  ", "<|endoftext|>"]
