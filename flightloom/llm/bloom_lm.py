@@ -56,7 +56,7 @@ class BloomModel:
 
     @property
     def size_bytes(self) -> int:
-        """What the whole model takes in memory."""
+        """The most that the whole model takes in memory."""
         return self.filter_bytes + 16 * (self.n_words + self.buckets)
 
 
@@ -134,7 +134,7 @@ class _Blocks:
         self._cells = np.zeros(n_cells + 1, np.uint64)
         self._starts = np.full(len(held), n_cells)
         self._sizes = np.ones(len(held), np.uint64)
-        self._words, self._counts = np.empty(n_words, np.uint64), np.empty(n_words, np.int64)
+        self._words, counts = np.empty(n_words, np.uint64), np.empty(n_words, np.int64)
         cell = word = 0
         for row in rows:
             cells, words = (np.frombuffer(row[name], np.uint64) for name in ("cells", "words"))
@@ -142,9 +142,12 @@ class _Blocks:
             self._starts[block], self._sizes[block] = cell, len(cells)
             self._cells[cell : cell + len(cells)] = cells
             self._words[word : word + len(words)] = words
-            self._counts[word : word + len(words)] = np.frombuffer(row["counts"], np.int64)
+            counts[word : word + len(words)] = np.frombuffer(row["counts"], np.int64)
             cell, word = cell + len(cells), word + len(words)
-        self._counts = self._counts[np.argsort(self._words)]
+        # Few distinct counts occur, so a word needs only a short number for its own.
+        self._counts, numbers = np.unique(counts[np.argsort(self._words)], return_inverse=True)
+        self._counts = np.append(0, self._counts)
+        self._numbers = (numbers + 1).astype(np.min_scalar_type(len(self._counts)))
         self._words.sort()
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +161,7 @@ class _Blocks:
                 break
             levels[rising] = level
         counts, words = np.zeros(len(keys), np.int64), np.flatnonzero(keys & _ONE)
-        counts[words] = look_up(self._words, self._counts, keys[words])
+        counts[words] = self._counts[look_up(self._words, self._numbers, keys[words])]
         return levels, counts
 
 
@@ -199,7 +202,11 @@ def _score_by_broadcast(texts: DataFrame, model: BloomModel, score: Callable) ->
     sizes = model.buckets, model.filter_bytes // 8, model.n_words
     whole = _Blocks(model.blocks.toLocalIterator(), range(model.buckets), *sizes)
     shared = texts.sparkSession.sparkContext.broadcast(whole)
-    return map_texts(texts, lambda chunk: score(chunk, shared.value.look_up), _SCORES)
+    scores = map_texts(texts, lambda chunk: score(chunk, shared.value.look_up), _SCORES)
+    try:
+        return keep(scores, "text-scores")
+    finally:
+        shared.destroy()
 
 
 def _score_by_shuffle(texts: DataFrame, model: BloomModel, score: Callable) -> DataFrame:

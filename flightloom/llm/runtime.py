@@ -28,6 +28,7 @@ _SAVE_SETTINGS = {
     # Nothing reads a step's shuffle files once its table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
 }
 
 _applications_with_library: set[str] = set()
