@@ -2,16 +2,18 @@
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flightloom.llm.arrays import bounds_of, from_binaries, to_binaries
-from flightloom.llm.words import SPACE, is_white_space
+from flightloom.llm.arrays import bounds_of, from_binaries, run_heads, to_binaries
+from flightloom.llm.words import SPACE, hash_slices, is_white_space
 
-_MEMORY_BYTES = 64 * 1024 * 1024
+_MEMORY_BYTES = 40 * 1024 * 1024
 _WORDS_PER_CALL = 500
 
 # The last but one byte of every white-space character beyond ASCII is one of these.
@@ -40,6 +42,35 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return places[np.where(before < 0x80, before > SPACE, ~wide_space)]
 
 
+class _KnownWords:
+    """Words and their ids, in a few flat arrays. A hash finds a word, and its bytes confirm it."""
+
+    def __init__(self):
+        # The empty word, which is never asked for, ends the sorted hashes.
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes = np.array([2**64 - 1], np.uint64)
+        self._places = np.zeros(1, np.int32)
+
+    @property
+    def size_bytes(self) -> int:
+        return self._words.nbytes + self._ids.nbytes
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. New ones are given to ``encode`` and kept."""
+        data, bounds = from_binaries(words, np.uint8)
+        hashes = hash_slices(data, bounds[:-1], np.diff(bounds))
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        new = np.flatnonzero(is_new)[np.argsort(hashes[is_new])]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        return self._ids.take(places)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode``, but merges the bytes of a recurring word only once."""
 
@@ -50,7 +81,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _never_joins_words(json.loads(definition))
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._known = _KnownWords()
         # A byte-level token has one character per byte; an added one is plain text.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -63,15 +94,15 @@ class Encoder:
         if not self._by_word:
             encoded = [self._ids_of([text or ""]) for text in texts.to_pylist()]
             return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
-        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._words = self._ids = pa.array([], pa.large_binary())
+        if self._known.size_bytes > _MEMORY_BYTES:
+            self._known = _KnownWords()
         data, offsets = from_binaries(texts, np.uint8)
-        cuts, known = np.sort(np.concatenate([offsets, _word_cuts(data)])), len(self._words)
-        # The known words come first, so they keep their numbers and the new ones follow.
-        numbered = pa.concat_arrays([self._words, to_binaries(data, cuts)]).dictionary_encode()
-        all_ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[known:])])
-        self._words, self._ids = numbered.dictionary, all_ids
-        ids, bounds = from_binaries(all_ids.take(numbered.indices[known:]), "<u4")
+        cuts = np.sort(np.concatenate([offsets, _word_cuts(data)]))
+        cuts = cuts[run_heads(cuts)]
+        words = to_binaries(data, cuts).dictionary_encode()
+        encoded = self._known.ids_of(words.dictionary, self._encode_words)
+        ids, bounds = from_binaries(encoded.take(words.indices), "<u4")
+        pa.default_memory_pool().release_unused()
         return ids, bounds[np.searchsorted(cuts, offsets)]
 
     def _ids_of(self, parts: list[str]) -> np.ndarray:
