@@ -3,7 +3,7 @@
 Every vector keeps a short list of its nearest known neighbours. Random hyperplanes seed the lists,
 and each step then introduces a vector's neighbours to one another, until no more links turn up. A
 list that holds nothing but links is doubled. If it is full of them even at the greatest length, its
-whole group is counted exactly, block against block, without a row for each pair. At last some
+whole group is a *crowd*, whose links are counted exactly without a row for each pair. At last some
 vectors are compared with all others, and if the graph has missed too many of their links, it is
 seeded afresh and refined further.
 """
@@ -68,6 +68,22 @@ def _unit_vectors(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _dot(first: str, second: str) -> Column:
+    products = F.zip_with(first, second, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+
+def _with_unit(rows: DataFrame, vector: str, unit: str) -> DataFrame:
+    """`_unit_vectors` as a column. A zero vector gives null components."""
+
+    def divided(values: str, divisor: Column) -> Column:
+        repeated = F.array_repeat(divisor.cast("double"), F.size(values))
+        return F.zip_with(values, repeated, lambda x, by: F.try_divide(x, by))
+
+    scaled = rows.withColumn(unit, divided(vector, F.array_max(F.transform(vector, F.abs))))
+    return scaled.withColumn(unit, divided(unit, F.sqrt(_dot(unit, unit))))
+
+
 def _by_value(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         batch = batch.sort_by(name)
@@ -234,29 +250,61 @@ class _Graph:
         groups = connected_components(ties, self._save).toDF("id", "component")
         is_full = (F.count("*") >= descent.max_neighbours).alias("full")
         members = groups.join(links.groupBy("id").agg(is_full), "id", "left")
-        blocks = F.when(F.bool_or("full"), F.ceil(F.count("*") / descent.block_rows))
-        crowds = per_key(members, ["component"], blocks.alias("blocks"))
+        crowds = per_key(members, ["component"], (F.count_if("full") > 0).alias("crowded"))
         groups = self._save(groups.join(crowds, "component"))
 
-        listed = (
+        counted = (
             links.union(links.select("other", "id"))
             .distinct()
-            .join(groups.where("blocks IS NULL"), "id")
+            .join(groups.where("NOT crowded"), "id")
             .join(self._vectors.selectExpr("id AS other", "weight"), "other")
             .selectExpr("id", "1L AS partners", "weight AS links")
         )
-        crowded = (
-            groups.dropna()
-            .join(self._vectors, "id")
-            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-            .withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        if not (crowded := groups.where("crowded")).isEmpty():
+            counted = counted.union(self._count_crowds(crowded.join(self._vectors, "id")))
+        totals = counted.groupBy("id").agg(*(F.sum(n).alias(n) for n in ("partners", "links")))
+        return self._save(groups.drop("crowded").join(totals, "id"))
+
+    def _mark_cores(self, members: DataFrame) -> DataFrame:
+        """Mark as ``core`` the vectors within half the linking angle of their crowd's centre."""
+        members = _with_unit(members, "vector", "unit")
+        by_axis = members.select("component", F.posexplode("unit")).groupBy("component", "pos")
+        in_order = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("sum")
+        sums = per_key(by_axis.agg(F.sum("col").alias("total")), ["component"], in_order)
+        centred = members.join(_with_unit(sums, "sum", "centre"), "component")
+        least = math.cos(math.acos(self._descent.threshold) / 2) + 1e-9
+        core = F.coalesce(_dot("unit", "centre") >= least, F.lit(False)).alias("core")
+        return self._save(centred.select("id", "component", "weight", "vector", core))
+
+    def _count_crowds(self, members: DataFrame) -> DataFrame:
+        """Parts of each member's partners and links.
+
+        Core vectors all link by the triangle inequality, so any number of close copies takes linear
+        time. Only the fringe is compared, block against block, with the whole crowd.
+        """
+        members, size = self._mark_cores(members), self._descent.block_rows
+        totals = per_key(
+            members,
+            ["component"],
+            F.count_if("core").alias("cores"),
+            F.sum(F.when(F.col("core"), F.col("weight"))).alias("core_weight"),
+            F.ceil(F.count_if(~F.col("core")) / size).alias("fringe_blocks"),
+        )
+        members = members.join(totals, "component")
+        within_core = members.where("core").selectExpr("id", "cores - 1", "core_weight - weight")
+
+        is_core, hashed = F.col("core"), F.xxhash64("id")
+        fringe, core = F.col("fringe_blocks"), F.ceil(F.col("cores") / size)
+        block = F.when(is_core, fringe + F.pmod(hashed, core)).otherwise(F.pmod(hashed, fringe))
+        met = F.sequence(F.lit(0), F.when(is_core, fringe).otherwise(fringe + core) - 1)
+        meetings = (
+            members.where(fringe > 0)
+            .select("*", block.alias("block"), F.explode(met).alias("meets"))
             .withColumns({"low": F.least("block", "meets"), "high": F.greatest("block", "meets")})
         )
-        count = partial(_count_in_blocks, threshold=descent.threshold)
+        count = partial(_count_in_blocks, threshold=self._descent.threshold)
         schema = "id long, partners long, links long"
-        counted = listed.union(map_groups(crowded, ["component", "low", "high"], count, schema))
-        totals = counted.groupBy("id").agg(*(F.sum(n).alias(n) for n in ("partners", "links")))
-        return self._save(groups.drop("blocks").join(totals, "id"))
+        return map_groups(meetings, ["component", "low", "high"], count, schema).union(within_core)
 
     def _true_partners(self) -> dict[int, int]:
         """By brute force, the number of partners of those of a bounded sample that have any."""

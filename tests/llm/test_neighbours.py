@@ -31,7 +31,8 @@ def test_pairs_crowds_copies_and_a_chain(spark):
     arc = np.zeros((12, 24))
     arc[:, 0], arc[:, 1] = np.cos(np.arange(12) * 0.15), np.sin(np.arange(12) * 0.15)
     vectors = clusters([1] * 500 + [2] * 60 + [11, 30, 300], 0.11)
-    vectors = np.vstack([vectors, arc, vectors[:40], vectors[:5]])
+    tight = -clusters([200], 0.01)
+    vectors = np.vstack([vectors, arc, tight, tight[:9], vectors[:40], vectors[:5]])
     labels = (np.arange(len(vectors)) % 37 == 0).astype(int)
     linked = plain_links(vectors, labels)
     first = components(range(len(vectors)), np.argwhere(linked).tolist())
