@@ -14,7 +14,8 @@ from flightloom.llm.arrays import bounds_of, from_binaries, run_heads, to_binari
 from flightloom.llm.words import SPACE, hash_slices, is_white_space
 
 _MEMORY_BYTES = 40 * 1024 * 1024
-_WORDS_PER_CALL = 500
+_WORDS_PER_RUN = 50
+_RUNS_PER_CALL = 4
 
 # The last but one byte of every white-space character beyond ASCII is one of these.
 _IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -50,19 +51,29 @@ class _KnownWords:
         self._words = self._ids = pa.array([b""], pa.large_binary())
         self._hashes = np.array([2**64 - 1], np.uint64)
         self._places = np.zeros(1, np.int32)
+        self._recurred = np.zeros(1, bool)
 
-    @property
-    def size_bytes(self) -> int:
-        return self._words.nbytes + self._ids.nbytes
+    def _forget_rare(self) -> None:
+        """Drop the words that have not been asked for again since the last time."""
+        kept = self._recurred
+        kept[0] = True
+        self._words, self._ids = self._words.filter(kept), self._ids.filter(kept)
+        self._hashes = self._hashes[kept[self._places]]
+        self._places = (np.cumsum(kept, dtype=np.int32) - 1)[self._places[kept[self._places]]]
+        self._recurred = np.zeros(len(self._words), bool)
 
     def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The ids of distinct words. New ones are given to ``encode`` and kept."""
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget_rare()
         data, bounds = from_binaries(words, np.uint8)
         hashes = hash_slices(data, bounds[:-1], np.diff(bounds))
         slots = np.searchsorted(self._hashes, hashes)
         places = self._places[slots]
         is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
         new = np.flatnonzero(is_new)[np.argsort(hashes[is_new])]
+        self._recurred[places[~is_new]] = True
+        self._recurred = np.append(self._recurred, np.zeros(len(new), bool))
         places[new] = len(self._words) + np.arange(len(new))
         self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
         self._words = pa.concat_arrays([self._words, words.take(new)])
@@ -94,15 +105,12 @@ class Encoder:
         if not self._by_word:
             encoded = [self._ids_of([text or ""]) for text in texts.to_pylist()]
             return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
-        if self._known.size_bytes > _MEMORY_BYTES:
-            self._known = _KnownWords()
         data, offsets = from_binaries(texts, np.uint8)
         cuts = np.sort(np.concatenate([offsets, _word_cuts(data)]))
         cuts = cuts[run_heads(cuts)]
         words = to_binaries(data, cuts).dictionary_encode()
         encoded = self._known.ids_of(words.dictionary, self._encode_words)
         ids, bounds = from_binaries(encoded.take(words.indices), "<u4")
-        pa.default_memory_pool().release_unused()
         return ids, bounds[np.searchsorted(cuts, offsets)]
 
     def _ids_of(self, parts: list[str]) -> np.ndarray:
@@ -110,11 +118,16 @@ class Encoder:
         return np.array(self._tokenizer.encode_batch_fast([parts], **options)[0].ids, "<u4")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode many words per call. The tokens' lengths in bytes tell where each word ends."""
-        texts = words.view(pa.large_string()).to_numpy(zero_copy_only=False)
-        calls = np.array_split(texts, len(texts) // _WORDS_PER_CALL + 1)
+        """Encode words in runs, wherever the tokenizer would part them anyway.
+
+        The tokens' lengths in bytes then tell where each word ends.
+        """
+        data, word_bounds = from_binaries(words, np.uint8)
+        opens_run = ~np.isin(word_bounds, _word_cuts(data))
+        opens_run[::_WORDS_PER_RUN] = True
+        runs = to_binaries(data, word_bounds[opens_run]).view(pa.large_string())
+        calls = np.array_split(runs.to_numpy(zero_copy_only=False), len(runs) // _RUNS_PER_CALL + 1)
         ids = np.concatenate([self._ids_of(call.tolist()) for call in calls])
-        word_bounds = from_binaries(words, np.uint8)[1]
         return to_binaries(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
 
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from flightloom.llm import queries
+from flightloom.llm import queries, tokens
 from flightloom.llm.packing import Limits, pack_conversations, pack_documents, plan_pieces
 from flightloom.llm.tokens import Encoder
 from flightloom.sources.tables import load_table
@@ -41,7 +41,8 @@ def joined_ids(pieces) -> list[int]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 2000)
     definition = Path(queries.tokenizer_path()).with_name(name).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
 
