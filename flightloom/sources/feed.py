@@ -21,8 +21,10 @@ from flightloom.storage import WITHOUT_CHECKSUMS, Files, escape_glob, join_path,
 
 FILE_SCHEMA = "file_key string, ds date, size_bytes bigint, modified_at timestamp, body string"
 
-# Spark's readers pass over files with this ending, wherever they are told to look.
+# Spark's readers pass over files with this ending, because `hadoop fs -put` gives it to unfinished
+# uploads. A feed that is filled in that way should turn the setting off.
 OVERLOOKED_ENDING = "._COPYING_"
+OVERLOOKED_SETTING = "spark.flightloom.readCopyingFiles"
 
 
 def _is_data_file(key: Column, size: Column) -> Column:
@@ -61,6 +63,8 @@ def _load(
 
 
 def _overlooked_keys(spark: SparkSession, root: str, days: Sequence[date]) -> list[str]:
+    if spark.conf.get(OVERLOOKED_SETTING, "true").lower() == "false":
+        return []
     files = Files(spark)
     prefix = join_path(files.qualified(root), "")
 

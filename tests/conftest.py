@@ -18,12 +18,18 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # No test runs long enough to repay the optimising compiler.
+    java_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+    ]
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("flightloom tests", "local[4]", settings)

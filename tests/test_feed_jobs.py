@@ -16,6 +16,7 @@ from flightloom.plans.feed.scheduled import replay_runs, run_job
 from flightloom.plans.feed.status_mart import publish_from_feed
 from flightloom.plans.feed.typed_load import load_typed
 from flightloom.session import session_settings
+from flightloom.sources.feed import OVERLOOKED_SETTING
 from flightloom.sources.pieces import PIECE_SETTING, read_pieces
 from flightloom.sources.records import LONG_RECORD
 from tests.helpers import (
@@ -210,6 +211,8 @@ def test_the_listing_has_every_data_file_with_its_exact_time(spark, feed):
         os.utime(f"{root}/{key}", ns=(0, 1_705_320_000_123_456_000))
     listed = list_with_destinations(spark, root, "t").select("file_key", "modified_at")
     assert_rows(listed, [(key, at("2024-01-15 12:00:00.123456")) for key in keys])
+    with session_settings(spark, {OVERLOOKED_SETTING: "false"}):
+        assert_rows(list_with_destinations(spark, root, "t").select("file_key"), [(keys[0],)])
 
 
 def test_scheduled_runs_load_only_their_own_days(spark, feed, out):
