@@ -304,7 +304,9 @@ class _Graph:
         )
         count = partial(_count_in_blocks, threshold=self._descent.threshold)
         schema = "id long, partners long, links long"
-        return map_groups(meetings, ["component", "low", "high"], count, schema).union(within_core)
+        # Left to itself, Spark would reuse the join's partitioning and give one task a whole crowd.
+        pair = ["component", "low", "high"]
+        return map_groups(meetings.repartition(*pair), pair, count, schema).union(within_core)
 
     def _true_partners(self) -> dict[int, int]:
         """By brute force, the number of partners of those of a bounded sample that have any."""
