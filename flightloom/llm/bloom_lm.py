@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.llm.arrays import look_up, mix, ranges
-from flightloom.llm.buckets import Records, bucket_count, bucket_of
+from flightloom.llm.buckets import Buckets, Records
 from flightloom.llm.runtime import Columns, arrow_schema, keep, map_groups, map_texts
 from flightloom.llm.words import split_words
 
@@ -49,7 +49,7 @@ class BloomModel:
 
     blocks: DataFrame
     order: int
-    buckets: int
+    buckets: Buckets
     n_tokens: int
     n_words: int
     filter_bytes: int
@@ -57,7 +57,7 @@ class BloomModel:
     @property
     def size_bytes(self) -> int:
         """The most that the whole model takes in memory."""
-        return self.filter_bytes + 16 * (self.n_words + self.buckets)
+        return self.filter_bytes + 16 * (self.n_words + self.buckets.count)
 
 
 def _gram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -83,11 +83,11 @@ def _probe(keys: np.ndarray, level: int, n_cells) -> tuple[np.ndarray, np.ndarra
     return ((hashed >> np.uint64(32)) * n_cells >> np.uint64(32)).view(np.int64), bits
 
 
-def _count_grams(chunk: pa.RecordBatch, order: int, buckets: int) -> Columns:
+def _count_grams(chunk: pa.RecordBatch, order: int, buckets: Buckets) -> Columns:
     keys, places, _ = _gram_keys(chunk["text"], order)
     existing = [one[places >= length - 2] for length, one in enumerate(keys, 1)]
     distinct, counts = np.unique(np.concatenate(existing), return_counts=True)
-    return _GRAMS.pack(bucket_of(distinct, buckets), key=distinct, count=counts)
+    return _GRAMS.pack(buckets, buckets.of(distinct), key=distinct, count=counts)
 
 
 def _build_block(rows: pa.Table) -> Columns:
@@ -119,8 +119,9 @@ def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
     if order < 1:
         raise ValueError("order must be positive")
     texts = docs.select(F.col("text").cast("string"))
-    buckets = bucket_count(texts)
+    buckets = Buckets.for_words(texts)
     grams = map_texts(texts, partial(_count_grams, order=order, buckets=buckets), _GRAMS.schema)
+    grams = _GRAMS.relayed(buckets, grams)
     blocks = keep(map_groups(grams, ["bucket"], _build_block, _BLOCKS), "language-model")
     totals = blocks.agg(F.sum("n_tokens"), F.sum("n_words"), F.sum(F.length("cells"))).first()
     return BloomModel(blocks, order, buckets, *(total or 0 for total in totals))
@@ -129,7 +130,7 @@ def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
 class _Blocks:
     """Consecutive blocks of a model in memory. A bucket without a block reads as empty."""
 
-    def __init__(self, rows: Iterable, held: range, buckets: int, n_cells: int, n_words: int):
+    def __init__(self, rows: Iterable, held: range, buckets: Buckets, n_cells: int, n_words: int):
         self._held, self._buckets = held, buckets
         self._cells = np.zeros(n_cells + 1, np.uint64)
         self._starts = np.full(len(held), n_cells)
@@ -152,7 +153,7 @@ class _Blocks:
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A `Lookup`."""
-        blocks = bucket_of(keys, self._buckets).astype(int) - self._held.start
+        blocks = self._buckets.of(keys).astype(int) - self._held.start
         levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, _MAX_LEVEL + 1):
             cells, bits = _probe(keys[rising], level, self._sizes[blocks[rising]])
@@ -200,7 +201,7 @@ def _score(rows: pa.Table, lookup: Lookup, order: int, weight: float, mass: floa
 
 def _score_by_broadcast(texts: DataFrame, model: BloomModel, score: Callable) -> DataFrame:
     sizes = model.buckets, model.filter_bytes // 8, model.n_words
-    whole = _Blocks(model.blocks.toLocalIterator(), range(model.buckets), *sizes)
+    whole = _Blocks(model.blocks.toLocalIterator(), range(model.buckets.count), *sizes)
     shared = texts.sparkSession.sparkContext.broadcast(whole)
     scores = map_texts(texts, lambda chunk: score(chunk, shared.value.look_up), _SCORES)
     try:
@@ -211,13 +212,13 @@ def _score_by_broadcast(texts: DataFrame, model: BloomModel, score: Callable) ->
 
 def _score_by_shuffle(texts: DataFrame, model: BloomModel, score: Callable) -> DataFrame:
     """Batches of texts ask the blocks for their distinct n-grams, and then meet the answers."""
-    order, buckets = model.order, model.buckets
+    order, buckets, homes = model.order, model.buckets, Buckets.for_words(texts)
     answer_schema, score_schema = arrow_schema(_ANSWERS.schema), arrow_schema(_SCORES)
 
     def ask(batch: pa.Table) -> Columns:
         keys = np.unique(np.concatenate(_gram_keys(batch["text"], order)[0]), return_counts=True)[0]
         askers = np.full(len(keys), batch["bucket"][0].as_py())
-        return _QUESTIONS.pack(bucket_of(keys, buckets), key=keys, asker=askers)
+        return _QUESTIONS.pack(buckets, buckets.of(keys), key=keys, asker=askers)
 
     def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
         if not len(questions) or not len(block):
@@ -228,7 +229,8 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel, score: Callable) -> D
         levels, counts = found.look_up(asked.key)
         known = levels > 0
         fields = {"key": asked.key[known], "level": levels[known], "count": counts[known]}
-        return pa.Table.from_pydict(_ANSWERS.pack(asked.asker[known], **fields), answer_schema)
+        packed = _ANSWERS.pack(homes, asked.asker[known], **fields)
+        return pa.Table.from_pydict(packed, answer_schema)
 
     def finish(batch: pa.Table, answers: pa.Table) -> pa.Table:
         told = _ANSWERS.unpack(answers)
@@ -239,12 +241,13 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel, score: Callable) -> D
 
         return pa.Table.from_pydict(score(batch, lookup), score_schema)
 
-    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(bucket_count(texts))).cast("int")
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(homes.count)).cast("int")
     batches = texts.withColumn("bucket", batch)
-    questions = map_groups(batches, ["bucket"], ask, _QUESTIONS.schema).groupBy("bucket")
-    at_blocks = questions.cogroup(model.blocks.groupBy("bucket"))
-    answers = at_blocks.applyInArrow(answer, _ANSWERS.schema).groupBy("bucket")
-    return batches.groupBy("bucket").cogroup(answers).applyInArrow(finish, _SCORES)
+    questions = _QUESTIONS.relayed(buckets, map_groups(batches, ["bucket"], ask, _QUESTIONS.schema))
+    at_blocks = questions.groupBy("bucket").cogroup(model.blocks.groupBy("bucket"))
+    answers = _ANSWERS.relayed(homes, at_blocks.applyInArrow(answer, _ANSWERS.schema))
+    at_home = batches.groupBy("bucket").cogroup(answers.groupBy("bucket"))
+    return at_home.applyInArrow(finish, _SCORES)
 
 
 def score_texts(

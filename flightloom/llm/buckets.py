@@ -3,9 +3,15 @@
 As a Spark row, such a record would cost several times its own size. A task therefore puts its
 records for one hash bucket into a single row of binary columns, and Spark groups those rows by
 bucket. The number of buckets grows with the corpus, so that a bucket stays the same size.
+
+With terabytes of text there are more buckets than a chunk has words, and every row would hold one
+record again. Records then travel in two hops: to a relay for a range of buckets, where those of
+many chunks meet, and on to their own. Each hop fans out to the square root of the bucket count.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,36 +26,42 @@ from flightloom.session import shuffle_partitions
 # About a million words at most, and enough of them to be worth a call into Python.
 _MOST_TEXT_BYTES = 6_000_000
 _LEAST_TEXT_BYTES = 150_000
+# Beyond this a row has under ten records, and its framing costs more than a second hop.
+_MOST_DIRECT_BUCKETS = 32_768
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """How many buckets the words of the column ``text`` need."""
-    size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    for_all_tasks = min(2 * shuffle_partitions(docs.sparkSession), size // _LEAST_TEXT_BYTES)
-    return max(size // _MOST_TEXT_BYTES + 1, for_all_tasks)
-
+@dataclass(frozen=True)
+class Buckets:
+    """A ``count`` of hash buckets. With a ``span`` above 1, that many share their relays."""
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each hash. It follows the high 32 bits, and never falls as the hash grows."""
-    scaled = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    return scaled.astype(np.min_scalar_type(buckets))
+    count: int
+    span: int = 1
 
+    @classmethod
+    def for_words(cls, docs: DataFrame) -> "Buckets":
+        """As many buckets as the words of the column ``text`` need."""
+        size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+        for_all_tasks = min(2 * shuffle_partitions(docs.sparkSession), size // _LEAST_TEXT_BYTES)
+        count = max(size // _MOST_TEXT_BYTES + 1, for_all_tasks)
+        return cls(count, 1 if count <= _MOST_DIRECT_BUCKETS else math.isqrt(count) + 1)
 
-def bucket_of_id(ids: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each document id."""
-    return bucket_of(mix(ids.astype(np.uint64)), buckets)
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's bucket. It follows the high 32 bits, and never falls as the hash grows."""
+        scaled = (hashes >> np.uint64(32)) * np.uint64(self.count) >> np.uint64(32)
+        return scaled.astype(np.min_scalar_type(self.count))
 
+    def of_id(self, ids: np.ndarray) -> np.ndarray:
+        """The bucket of each document id."""
+        return self.of(mix(ids.astype(np.uint64)))
 
-def salted_buckets(
-    hashes: np.ndarray, settled: np.ndarray, ids: np.ndarray, buckets: int
-) -> np.ndarray:
-    """Each record's bucket by its hash, or by its document if its task has ``settled`` it already.
+    def salted(self, hashes: np.ndarray, settled: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Each record's bucket by its hash, or by its document if its task has ``settled`` it.
 
-    A passage that a third of all documents share thus sends its bucket one record per chunk.
-    """
-    chosen = bucket_of(hashes, buckets)
-    chosen[settled] = bucket_of_id(ids[settled], buckets)
-    return chosen
+        A passage that a third of all documents share thus sends its bucket one record per chunk.
+        """
+        chosen = self.of(hashes)
+        chosen[settled] = self.of_id(ids[settled])
+        return chosen
 
 
 def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,30 +76,60 @@ def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Records:
-    """A kind of record, given as the NumPy type of each field."""
+    """A kind of record, given as the NumPy type of each field.
+
+    The records that one call of `pack` sends to one bucket arrive in the order given.
+    """
 
     def __init__(self, **fields: type):
         self._fields = fields
-        self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
-
-    def pack(self, buckets: np.ndarray, **fields: np.ndarray) -> Columns:
-        """One row for each bucket that gets a record."""
-        order = np.argsort(buckets, kind="stable")
-        firsts = np.flatnonzero(run_heads(buckets[order]))
-        bounds = np.append(firsts, len(order))
-        cells = {
-            name: to_binaries(fields[name].astype(dtype, copy=False)[order], bounds)
-            for name, dtype in self._fields.items()
-        }
-        return {"bucket": buckets[order[firsts]], **cells}
+        self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in ("onward", *fields))])
+
+    def pack(self, buckets: Buckets, targets: np.ndarray, **fields: np.ndarray) -> Columns:
+        """Rows that carry each record to its target among the ``buckets``."""
+        return self._rows(targets, buckets.span, fields)
 
     def unpack(self, rows: pa.Table) -> SimpleNamespace:
         """The records of packed rows, as one array per field."""
         fields = {name: from_binaries(rows[name], kind)[0] for name, kind in self._fields.items()}
         return SimpleNamespace(**fields)
 
+    def relayed(self, buckets: Buckets, packed: DataFrame) -> DataFrame:
+        """Packed rows after their first hop, if they need two, so that each has one ``bucket``."""
+
+        def pass_on(rows: pa.Table) -> Columns:
+            first = rows["bucket"][0].as_py() // buckets.span * buckets.span
+            targets = from_binaries(rows["onward"], np.uint16)[0].astype(np.int32) + first
+            return self._rows(targets, 1, vars(self.unpack(rows)))
+
+        return map_groups(packed, ["bucket"], pass_on, self.schema) if buckets.span > 1 else packed
+
     def per_bucket(
-        self, packed: DataFrame, work: Callable[[SimpleNamespace], Columns], schema: str
+        self,
+        buckets: Buckets,
+        packed: DataFrame,
+        work: Callable[[SimpleNamespace], Columns],
+        schema: str,
     ) -> DataFrame:
         """Shuffle packed rows and apply ``work`` to the records of each bucket."""
-        return map_groups(packed, ["bucket"], lambda rows: work(self.unpack(rows)), schema)
+        addressed = self.relayed(buckets, packed)
+        return map_groups(addressed, ["bucket"], lambda rows: work(self.unpack(rows)), schema)
+
+    def _rows(self, targets: np.ndarray, span: int, fields: Mapping[str, np.ndarray]) -> Columns:
+        """One row for each range of ``span`` buckets that gets a record."""
+        stretches = targets // span
+        order = np.argsort(stretches, kind="stable")
+        firsts = np.flatnonzero(run_heads(stretches[order]))
+        bounds, addresses = np.append(firsts, len(order)), stretches[order[firsts]] * span
+        values = {
+            name: fields[name].astype(dtype, copy=False)[order]
+            for name, dtype in self._fields.items()
+        }
+        if span > 1:
+            values["onward"] = (targets[order] % span).astype(np.uint16)
+            # A range has as many relays as buckets. A sum picks one, because a task that is run
+            # again after a loss may get its records in another order.
+            digests = (np.add.reduceat(one.astype(np.uint64), firsts) for one in values.values())
+            addresses = addresses + mix(sum(map(mix, digests))) % span
+        cells = {name: to_binaries(one, bounds) for name, one in values.items()}
+        return {"bucket": addresses, "onward": pa.nulls(len(firsts), pa.binary()), **cells}

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.llm.arrays import bounds_of, from_lists, ranges, rows_of, run_heads, to_lists
-from flightloom.llm.buckets import Records, bucket_count, bucket_of, bucket_of_id, repeats
+from flightloom.llm.buckets import Buckets, Records, repeats
 from flightloom.llm.components import connected_components
 from flightloom.llm.runtime import (
     Columns,
@@ -65,19 +65,19 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[distinct], np.searchsorted(rows[distinct], every_row)
 
 
-def _shingles(chunk: pa.RecordBatch, width: int, buckets: int) -> Columns:
+def _shingles(chunk: pa.RecordBatch, width: int, buckets: Buckets) -> Columns:
     """Each distinct shingle of a chunk once, so that a common one cannot crowd its bucket."""
     keys, bounds = shingle_sets(chunk["text"], width)
     shared, extra = repeats(keys)
     keys, docs = keys[~extra], np.repeat(chunk["doc_id"].to_numpy(), np.diff(bounds))[~extra]
-    return _SHINGLES.pack(bucket_of(keys, buckets), key=keys, doc=docs, shared=shared[~extra])
+    return _SHINGLES.pack(buckets, buckets.of(keys), key=keys, doc=docs, shared=shared[~extra])
 
 
-def _tally_own(shingles: SimpleNamespace, buckets: int) -> Columns:
+def _tally_own(shingles: SimpleNamespace, buckets: Buckets) -> Columns:
     """Count the shingles that only one document has. A clash of short keys only lowers a count."""
     own = ~(shingles.shared | repeats(shingles.key)[0])
     docs, counts = np.unique(shingles.doc[own], return_counts=True)
-    return _TALLIES.pack(bucket_of_id(docs, buckets), doc=docs, count=counts)
+    return _TALLIES.pack(buckets, buckets.of_id(docs), doc=docs, count=counts)
 
 
 def _sum_tallies(tallies: SimpleNamespace) -> Columns:
@@ -109,11 +109,12 @@ def _describe(chunk: pa.RecordBatch, width: int, percent: int) -> Columns:
 
 def _signed_sets(texts: DataFrame, save: Save, width: int, percent: int) -> DataFrame:
     """Every document's set size; the set, its digest and its bitmap only if it may link."""
-    buckets = bucket_count(texts)
+    buckets = Buckets.for_words(texts)
     send = partial(_shingles, width=width, buckets=buckets)
     shingles = map_texts(texts.dropna(), send, _SHINGLES.schema)
-    tallies = _SHINGLES.per_bucket(shingles, partial(_tally_own, buckets=buckets), _TALLIES.schema)
-    own = save(_TALLIES.per_bucket(tallies, _sum_tallies, "doc_id long, own long"))
+    tally = partial(_tally_own, buckets=buckets)
+    tallies = _SHINGLES.per_bucket(buckets, shingles, tally, _TALLIES.schema)
+    own = save(_TALLIES.per_bucket(buckets, tallies, _sum_tallies, "doc_id long, own long"))
     describe = partial(_describe, width=width, percent=percent)
     return save(map_texts(texts.join(own, "doc_id", "left"), describe, _SETS))
 

@@ -29,7 +29,7 @@ from flightloom.llm.arrays import (
     to_binaries,
     to_lists,
 )
-from flightloom.llm.buckets import Records, bucket_count, bucket_of_id, repeats, salted_buckets
+from flightloom.llm.buckets import Buckets, Records, repeats
 from flightloom.llm.runtime import (
     Columns,
     interim_tables,
@@ -49,25 +49,25 @@ _PLACES = Records(doc=np.int64, place=np.int32)
 _SPANS = "doc_id long, starts array<int>, ends array<int>"
 
 
-def _probes(chunk: pa.RecordBatch, block: int, buckets: int) -> Columns:
+def _probes(chunk: pa.RecordBatch, block: int, buckets: Buckets) -> Columns:
     words = split_words(chunk["text"])
     rows, firsts = windows(words.bounds, block)
     anchors = window_hashes(words.hashes(), block)[firsts]
     docs, places = chunk["doc_id"].to_numpy()[rows], firsts - words.bounds[rows]
     repeated, extra = repeats(anchors)
     roles = np.where(repeated, _HIT, np.where(places % block == 0, _BLOCK, _WINDOW))
-    targets = salted_buckets(anchors, extra, docs, buckets)
-    return _PROBES.pack(targets, anchor=anchors, doc=docs, place=places, role=roles)
+    targets = buckets.salted(anchors, extra, docs)
+    return _PROBES.pack(buckets, targets, anchor=anchors, doc=docs, place=places, role=roles)
 
 
-def _hits(probes: SimpleNamespace, buckets: int) -> Columns:
+def _hits(probes: SimpleNamespace, buckets: Buckets) -> Columns:
     """The windows that meet a block, and the blocks that are met."""
     _, anchors, counts = np.unique(probes.anchor, return_inverse=True, return_counts=True)
     indexed = np.zeros(len(counts), bool)
     indexed[anchors[probes.role != _WINDOW]] = True
     hit = (indexed & (counts > 1))[anchors] | (probes.role == _HIT)
     docs = probes.doc[hit]
-    return _PLACES.pack(bucket_of_id(docs, buckets), doc=docs, place=probes.place[hit])
+    return _PLACES.pack(buckets, buckets.of_id(docs), doc=docs, place=probes.place[hit])
 
 
 def _follows_another(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -82,7 +82,7 @@ def _follows_another(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) ->
     return follows
 
 
-def _extensions(chunk: pa.RecordBatch, min_words: int, buckets: int) -> Columns:
+def _extensions(chunk: pa.RecordBatch, min_words: int, buckets: Buckets) -> Columns:
     words = split_words(chunk["text"])
     (starts, bounds), (ends, _) = from_lists(chunk["starts"]), from_lists(chunk["ends"])
     rows, starts = rows_of(bounds), np.maximum(starts, 0)
@@ -92,14 +92,14 @@ def _extensions(chunk: pa.RecordBatch, min_words: int, buckets: int) -> Columns:
     firsts = words.bounds[rows] + places
     keys, checks = (window_hashes(hashes, min_words, variant)[firsts] for variant in (0, 1))
     later = _follows_another(keys, checks, docs)
-    targets = salted_buckets(checks, later, docs, buckets)
-    return _EXTENSIONS.pack(targets, key=keys, check=checks, doc=docs, place=places, later=later)
+    fields = {"key": keys, "check": checks, "doc": docs, "place": places, "later": later}
+    return _EXTENSIONS.pack(buckets, buckets.salted(checks, later, docs), **fields)
 
 
-def _confirmed(found: SimpleNamespace, buckets: int) -> Columns:
+def _confirmed(found: SimpleNamespace, buckets: Buckets) -> Columns:
     later = found.later | _follows_another(found.key, found.check, found.doc)
     docs = found.doc[later]
-    return _PLACES.pack(bucket_of_id(docs, buckets), doc=docs, place=found.place[later])
+    return _PLACES.pack(buckets, buckets.of_id(docs), doc=docs, place=found.place[later])
 
 
 def _chain(found: SimpleNamespace, before: int, after: int) -> Columns:
@@ -119,18 +119,19 @@ def _spans_of_unique(docs: DataFrame, min_words: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    block, buckets = (min_words + 1) // 2, bucket_count(texts)
+    block, buckets = (min_words + 1) // 2, Buckets.for_words(texts)
     with interim_tables(docs.sparkSession, "anchors") as save:
         probes = map_texts(texts, partial(_probes, block=block, buckets=buckets), _PROBES.schema)
-        hits = _PROBES.per_bucket(probes, partial(_hits, buckets=buckets), _PLACES.schema)
+        hits = _PROBES.per_bucket(buckets, probes, partial(_hits, buckets=buckets), _PLACES.schema)
         leftwards = partial(_chain, before=min_words - block, after=1)
-        with_hits = texts.join(save(_PLACES.per_bucket(hits, leftwards, _SPANS)), "doc_id")
+        candidates = save(_PLACES.per_bucket(buckets, hits, leftwards, _SPANS))
 
         extend = partial(_extensions, min_words=min_words, buckets=buckets)
-        grown = map_texts(with_hits, extend, _EXTENSIONS.schema)
-        later = _EXTENSIONS.per_bucket(grown, partial(_confirmed, buckets=buckets), _PLACES.schema)
-        spans = _PLACES.per_bucket(later, partial(_chain, before=0, after=min_words), _SPANS)
-        return keep(spans, "repeated-spans")
+        grown = map_texts(texts.join(candidates, "doc_id"), extend, _EXTENSIONS.schema)
+        confirm = partial(_confirmed, buckets=buckets)
+        later = _EXTENSIONS.per_bucket(buckets, grown, confirm, _PLACES.schema)
+        rightwards = partial(_chain, before=0, after=min_words)
+        return keep(_PLACES.per_bucket(buckets, later, rightwards, _SPANS), "repeated-spans")
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

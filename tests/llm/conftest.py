@@ -12,10 +12,13 @@ def rng():
     return random.Random(7)
 
 
-@pytest.fixture
-def many_buckets(monkeypatch):
-    """Spread even a small corpus over many hash buckets."""
+@pytest.fixture(params=["direct", "relayed"])
+def many_buckets(request, monkeypatch):
+    """Spread even a small corpus over many hash buckets, reached in one hop or in two."""
     monkeypatch.setattr(buckets, "_MOST_TEXT_BYTES", 20_000)
+    if request.param == "relayed":
+        monkeypatch.setattr(buckets, "_MOST_TEXT_BYTES", 8_000)
+        monkeypatch.setattr(buckets, "_MOST_DIRECT_BUCKETS", 1)
 
 
 @pytest.fixture(scope="session")

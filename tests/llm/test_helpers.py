@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flightloom.llm.buckets import Records, repeats, salted_buckets
+from flightloom.llm.buckets import Buckets, Records, repeats
 from flightloom.llm.components import connected_components
 from flightloom.llm.runtime import interim_tables, one_row_per_id, per_key
 from flightloom.llm.words import plain_words, split_words
@@ -61,13 +61,23 @@ def test_records_survive_packing_and_a_hot_key_is_spread():
     records, docs = Records(key=np.uint64, doc=np.int64), np.arange(9000)
     keys = np.random.default_rng(0).integers(0, 2**64, len(docs), np.uint64)
     keys[::3] = keys[0]
-    buckets = salted_buckets(keys, repeats(keys)[1], docs, 30)
-    packed = pa.table(records.pack(buckets, key=keys, doc=docs))
+    targets = Buckets(30).salted(keys, repeats(keys)[1], docs)
+    packed = pa.table(records.pack(Buckets(30), targets, key=keys, doc=docs))
     back = records.unpack(packed)
     assert sorted(zip(back.doc, back.key)) == list(zip(docs, keys))
     assert max(len(cell) // 8 for cell in packed["doc"].to_pylist()) < 1.3 * len(docs) / 30
 
 
+def test_rows_stay_full_among_millions_of_buckets_and_keep_their_relay_in_any_order():
+    records, buckets = Records(key=np.uint64), Buckets(16_000_000, 4001)
+    keys = np.random.default_rng(0).integers(0, 2**64, 300_000, np.uint64)
+    once, again = (records.pack(buckets, buckets.of(part), key=part) for part in (keys, keys[::-1]))
+    assert len(keys) / len(once["bucket"]) > 70
+    assert len(set(once["bucket"] % buckets.span)) > buckets.span / 2
+    assert list(once["bucket"]) == list(again["bucket"])
+    assert not len(pa.table(records.pack(buckets, buckets.of(keys[:0]), key=keys[:0])))
+
+
 @pytest.mark.parametrize("task_links", [60, 10_000])
 def test_components_of_a_chain_a_star_and_loops(spark, rng, task_links):
     ids = rng.sample(range(-500, 500), 400)
