@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.llm.arrays import look_up, mix, ranges
+from flightloom.llm.arrays import look_up, mix, ranges, run_heads
 from flightloom.llm.buckets import Buckets, Records
 from flightloom.llm.runtime import Columns, arrow_schema, keep, map_groups, map_texts
 from flightloom.llm.words import split_words
@@ -32,10 +32,11 @@ _MAX_LEVEL = 64
 _STEP = 0x9E3779B97F4A7C15
 _END_OF_TEXT = np.uint64(0xE7037ED1A0B428DB)
 _ONE = np.uint64(1)
+_HALF = np.uint64(32)
 
 _GRAMS = Records(key=np.uint64, count=np.uint32)
-_QUESTIONS = Records(key=np.uint64, asker=np.uint32)
-_ANSWERS = Records(key=np.uint64, level=np.uint8, count=np.int64)
+_QUESTIONS = Records(low=np.uint32, high=np.uint32, asker=np.uint32)
+_ANSWERS = Records(block=np.uint32, level=np.uint8, count=np.int64)
 _BLOCKS = "bucket int, cells binary, words binary, counts binary, n_tokens long, n_words long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -75,8 +76,11 @@ def _gram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarra
 
 
 def _probe(keys: np.ndarray, level: int, n_cells) -> tuple[np.ndarray, np.ndarray]:
-    """The cell within its block, and the bits there, that stand for each key at one level."""
-    hashed = mix(keys + np.uint64(level * _STEP % 2**64))
+    """The cell and the bits there that stand for each key at one level.
+
+    They follow from the low half of the key. The high half has chosen the block.
+    """
+    hashed = mix((keys << _HALF) + np.uint64(level * _STEP % 2**64))
     bits = np.zeros(len(keys), np.uint64)
     for field in range(_BITS_SET):
         bits |= _ONE << (hashed >> np.uint64(6 * field) & np.uint64(63))
@@ -130,8 +134,8 @@ def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
 class _Blocks:
     """Consecutive blocks of a model in memory. A bucket without a block reads as empty."""
 
-    def __init__(self, rows: Iterable, held: range, buckets: Buckets, n_cells: int, n_words: int):
-        self._held, self._buckets = held, buckets
+    def __init__(self, rows: Iterable, held: range, n_cells: int, n_words: int):
+        self._held = held
         self._cells = np.zeros(n_cells + 1, np.uint64)
         self._starts = np.full(len(held), n_cells)
         self._sizes = np.ones(len(held), np.uint64)
@@ -151,9 +155,9 @@ class _Blocks:
         self._numbers = (numbers + 1).astype(np.min_scalar_type(len(self._counts)))
         self._words.sort()
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A `Lookup`."""
-        blocks = self._buckets.of(keys).astype(int) - self._held.start
+    def look_up(self, buckets: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The `Lookup` of each key in the block of its bucket."""
+        blocks = buckets.astype(int) - self._held.start
         levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, _MAX_LEVEL + 1):
             cells, bits = _probe(keys[rising], level, self._sizes[blocks[rising]])
@@ -200,44 +204,62 @@ def _score(rows: pa.Table, lookup: Lookup, order: int, weight: float, mass: floa
 
 
 def _score_by_broadcast(texts: DataFrame, model: BloomModel, score: Callable) -> DataFrame:
-    sizes = model.buckets, model.filter_bytes // 8, model.n_words
-    whole = _Blocks(model.blocks.toLocalIterator(), range(model.buckets.count), *sizes)
+    buckets, sizes = model.buckets, (model.filter_bytes // 8, model.n_words)
+    whole = _Blocks(model.blocks.toLocalIterator(), range(buckets.count), *sizes)
     shared = texts.sparkSession.sparkContext.broadcast(whole)
-    scores = map_texts(texts, lambda chunk: score(chunk, shared.value.look_up), _SCORES)
+
+    def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shared.value.look_up(buckets.of(keys), keys)
+
+    scores = map_texts(texts, lambda chunk: score(chunk, lookup), _SCORES)
     try:
         return keep(scores, "text-scores")
     finally:
         shared.destroy()
 
 
+def _asked_keys(texts: pa.Array, order: int, buckets: Buckets) -> np.ndarray:
+    """The distinct keys of some texts by block. Words come last in each, which compresses best."""
+    keys = np.sort(np.concatenate(_gram_keys(texts, order)[0]))
+    keys = keys[run_heads(keys)]
+    return keys[np.lexsort((keys & _ONE == _ONE, buckets.of(keys)))]
+
+
 def _score_by_shuffle(texts: DataFrame, model: BloomModel, score: Callable) -> DataFrame:
-    """Batches of texts ask the blocks for their distinct n-grams, and then meet the answers."""
+    """Batches of texts ask the blocks for their distinct n-grams, and then meet the answers.
+
+    Only a word, whose count must be exact, sends the high half of its key. Answers carry no key at
+    all: they come back from each block in the order of the questions.
+    """
     order, buckets, homes = model.order, model.buckets, Buckets.for_words(texts)
     answer_schema, score_schema = arrow_schema(_ANSWERS.schema), arrow_schema(_SCORES)
 
     def ask(batch: pa.Table) -> Columns:
-        keys = np.unique(np.concatenate(_gram_keys(batch["text"], order)[0]), return_counts=True)[0]
+        keys = _asked_keys(batch["text"], order, buckets)
+        high = (keys >> _HALF) * (keys & _ONE)
         askers = np.full(len(keys), batch["bucket"][0].as_py())
-        return _QUESTIONS.pack(buckets, buckets.of(keys), key=keys, asker=askers)
+        return _QUESTIONS.pack(buckets, buckets.of(keys), low=keys, high=high, asker=askers)
 
     def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(questions) or not len(block):
+        if not len(questions):
             return answer_schema.empty_table()
-        asked, (row,) = _QUESTIONS.unpack(questions), block.to_pylist()
-        held = range(row["bucket"], row["bucket"] + 1)
-        found = _Blocks([row], held, buckets, len(row["cells"]) // 8, row["n_words"])
-        levels, counts = found.look_up(asked.key)
-        known = levels > 0
-        fields = {"key": asked.key[known], "level": levels[known], "count": counts[known]}
-        packed = _ANSWERS.pack(homes, asked.asker[known], **fields)
+        asked, rows = _QUESTIONS.unpack(questions), block.to_pylist()
+        number = questions["bucket"][0].as_py()
+        sizes = sum(len(row["cells"]) // 8 for row in rows), sum(row["n_words"] for row in rows)
+        keys = asked.high.astype(np.uint64) << _HALF | asked.low
+        numbers = np.full(len(keys), number)
+        levels, counts = _Blocks(rows, range(number, number + 1), *sizes).look_up(numbers, keys)
+        packed = _ANSWERS.pack(homes, asked.asker, block=numbers, level=levels, count=counts)
         return pa.Table.from_pydict(packed, answer_schema)
 
     def finish(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        told = _ANSWERS.unpack(answers)
-        by_key = np.argsort(told.key)
+        asked, told = _asked_keys(batch["text"], order, buckets), _ANSWERS.unpack(answers)
+        by_key = np.argsort(asked)
+        asked, replies = asked[by_key], np.argsort(told.block, kind="stable")[by_key]
 
-        def lookup(keys: np.ndarray) -> list[np.ndarray]:
-            return [look_up(told.key[by_key], of[by_key], keys) for of in (told.level, told.count)]
+        def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            places = replies[np.searchsorted(asked, keys)]
+            return told.level[places], told.count[places]
 
         return pa.Table.from_pydict(score(batch, lookup), score_schema)
 
