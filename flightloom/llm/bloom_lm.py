@@ -12,6 +12,7 @@ texts are scored where they lie. A larger one stays distributed, and the probes
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.llm.arrays import look_up, mix, ranges, run_heads
-from flightloom.llm.buckets import Buckets, Records
+from flightloom.llm.buckets import Addressed, Buckets, Records
 from flightloom.llm.runtime import Columns, arrow_schema, keep, map_groups, map_texts
 from flightloom.llm.words import split_words
 
@@ -34,7 +35,7 @@ _END_OF_TEXT = np.uint64(0xE7037ED1A0B428DB)
 _ONE = np.uint64(1)
 _HALF = np.uint64(32)
 
-_GRAMS = Records(key=np.uint64, count=np.uint32)
+_GRAMS = Records(key=np.uint64, count=np.int64)
 _QUESTIONS = Records(low=np.uint32, high=np.uint32, asker=np.uint32)
 _ANSWERS = Records(block=np.uint32, level=np.uint8, count=np.int64)
 _BLOCKS = "bucket int, cells binary, words binary, counts binary, n_tokens long, n_words long"
@@ -94,6 +95,11 @@ def _count_grams(chunk: pa.RecordBatch, order: int, buckets: Buckets) -> Columns
     return _GRAMS.pack(buckets, buckets.of(distinct), key=distinct, count=counts)
 
 
+def _add_up(targets: np.ndarray, grams: SimpleNamespace) -> Addressed:
+    keys, firsts, which = np.unique(grams.key, return_index=True, return_inverse=True)
+    return targets[firsts], {"key": keys, "count": np.bincount(which, grams.count)}
+
+
 def _build_block(rows: pa.Table) -> Columns:
     grams = _GRAMS.unpack(rows)
     keys, which = np.unique(grams.key, return_inverse=True)
@@ -125,7 +131,7 @@ def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
     texts = docs.select(F.col("text").cast("string"))
     buckets = Buckets.for_words(texts)
     grams = map_texts(texts, partial(_count_grams, order=order, buckets=buckets), _GRAMS.schema)
-    grams = _GRAMS.relayed(buckets, grams)
+    grams = _GRAMS.relayed(buckets, grams, _add_up)
     blocks = keep(map_groups(grams, ["bucket"], _build_block, _BLOCKS), "language-model")
     totals = blocks.agg(F.sum("n_tokens"), F.sum("n_words"), F.sum(F.length("cells"))).first()
     return BloomModel(blocks, order, buckets, *(total or 0 for total in totals))

@@ -7,6 +7,7 @@ bucket. The number of buckets grows with the corpus, so that a bucket stays the
 With terabytes of text there are more buckets than a chunk has words, and every row would hold one
 record again. Records then travel in two hops: to a relay for a range of buckets, where those of
 many chunks meet, and on to their own. Each hop fans out to the square root of the bucket count.
+Relays also combine records, so a key that every chunk has reaches its bucket once per relay.
 """
 
 import math
@@ -29,6 +30,10 @@ _LEAST_TEXT_BYTES = 150_000
 # Beyond this a row has under ten records, and its framing costs more than a second hop.
 _MOST_DIRECT_BUCKETS = 32_768
 
+# Target buckets, and the fields of the records that go there.
+Addressed = tuple[np.ndarray, Mapping[str, np.ndarray]]
+Combine = Callable[[np.ndarray, SimpleNamespace], Addressed]
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -63,6 +68,11 @@ class Buckets:
         chosen[settled] = self.of_id(ids[settled])
         return chosen
 
+    def scattered(self, targets: np.ndarray, settled: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Like `salted` for a relay, whose records stay within its range of buckets."""
+        step = (mix(ids.astype(np.uint64)) % self.span).astype(targets.dtype)
+        return np.where(settled, (targets // self.span * self.span + step) % self.count, targets)
+
 
 def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each key occurs more than once, and the same mark on all but one of each kind."""
@@ -94,13 +104,17 @@ class Records:
         fields = {name: from_binaries(rows[name], kind)[0] for name, kind in self._fields.items()}
         return SimpleNamespace(**fields)
 
-    def relayed(self, buckets: Buckets, packed: DataFrame) -> DataFrame:
+    def relayed(
+        self, buckets: Buckets, packed: DataFrame, combine: Combine | None = None
+    ) -> DataFrame:
         """Packed rows after their first hop, if they need two, so that each has one ``bucket``."""
 
         def pass_on(rows: pa.Table) -> Columns:
             first = rows["bucket"][0].as_py() // buckets.span * buckets.span
             targets = from_binaries(rows["onward"], np.uint16)[0].astype(np.int32) + first
-            return self._rows(targets, 1, vars(self.unpack(rows)))
+            records = self.unpack(rows)
+            targets, fields = combine(targets, records) if combine else (targets, vars(records))
+            return self._rows(targets, 1, fields)
 
         return map_groups(packed, ["bucket"], pass_on, self.schema) if buckets.span > 1 else packed
 
@@ -110,9 +124,10 @@ class Records:
         packed: DataFrame,
         work: Callable[[SimpleNamespace], Columns],
         schema: str,
+        combine: Combine | None = None,
     ) -> DataFrame:
         """Shuffle packed rows and apply ``work`` to the records of each bucket."""
-        addressed = self.relayed(buckets, packed)
+        addressed = self.relayed(buckets, packed, combine)
         return map_groups(addressed, ["bucket"], lambda rows: work(self.unpack(rows)), schema)
 
     def _rows(self, targets: np.ndarray, span: int, fields: Mapping[str, np.ndarray]) -> Columns:

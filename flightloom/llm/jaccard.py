@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.llm.arrays import bounds_of, from_lists, ranges, rows_of, run_heads, to_lists
-from flightloom.llm.buckets import Buckets, Records, repeats
+from flightloom.llm.buckets import Addressed, Buckets, Records, repeats
 from flightloom.llm.components import connected_components
 from flightloom.llm.runtime import (
     Columns,
@@ -73,6 +73,12 @@ def _shingles(chunk: pa.RecordBatch, width: int, buckets: Buckets) -> Columns:
     return _SHINGLES.pack(buckets, buckets.of(keys), key=keys, doc=docs, shared=shared[~extra])
 
 
+def _merge_shingles(targets: np.ndarray, shingles: SimpleNamespace) -> Addressed:
+    shared, extra = repeats(targets.astype(np.int64) << 32 | shingles.key)
+    fields = vars(shingles) | {"shared": shingles.shared | shared}
+    return targets[~extra], {name: values[~extra] for name, values in fields.items()}
+
+
 def _tally_own(shingles: SimpleNamespace, buckets: Buckets) -> Columns:
     """Count the shingles that only one document has. A clash of short keys only lowers a count."""
     own = ~(shingles.shared | repeats(shingles.key)[0])
@@ -113,7 +119,7 @@ def _signed_sets(texts: DataFrame, save: Save, width: int, percent: int) -> Data
     send = partial(_shingles, width=width, buckets=buckets)
     shingles = map_texts(texts.dropna(), send, _SHINGLES.schema)
     tally = partial(_tally_own, buckets=buckets)
-    tallies = _SHINGLES.per_bucket(buckets, shingles, tally, _TALLIES.schema)
+    tallies = _SHINGLES.per_bucket(buckets, shingles, tally, _TALLIES.schema, _merge_shingles)
     own = save(_TALLIES.per_bucket(buckets, tallies, _sum_tallies, "doc_id long, own long"))
     describe = partial(_describe, width=width, percent=percent)
     return save(map_texts(texts.join(own, "doc_id", "left"), describe, _SETS))

@@ -29,7 +29,7 @@ from flightloom.llm.arrays import (
     to_binaries,
     to_lists,
 )
-from flightloom.llm.buckets import Buckets, Records, repeats
+from flightloom.llm.buckets import Addressed, Buckets, Records, repeats
 from flightloom.llm.runtime import (
     Columns,
     interim_tables,
@@ -60,6 +60,15 @@ def _probes(chunk: pa.RecordBatch, block: int, buckets: Buckets) -> Columns:
     return _PROBES.pack(buckets, targets, anchor=anchors, doc=docs, place=places, role=roles)
 
 
+def _settle_probes(targets: np.ndarray, probes: SimpleNamespace, buckets: Buckets) -> Addressed:
+    """Equal anchors are hits. Only the first goes on, and it is the same one in any attempt."""
+    anchors = targets.astype(np.int64) << 32 | probes.anchor
+    order, extra = np.lexsort((probes.place, probes.doc, anchors)), np.empty(len(anchors), bool)
+    extra[order] = ~run_heads(anchors[order])
+    roles = np.where(repeats(anchors)[0], _HIT, probes.role)
+    return buckets.scattered(targets, extra, probes.doc), vars(probes) | {"role": roles}
+
+
 def _hits(probes: SimpleNamespace, buckets: Buckets) -> Columns:
     """The windows that meet a block, and the blocks that are met."""
     _, anchors, counts = np.unique(probes.anchor, return_inverse=True, return_counts=True)
@@ -96,6 +105,11 @@ def _extensions(chunk: pa.RecordBatch, min_words: int, buckets: Buckets) -> Colu
     return _EXTENSIONS.pack(buckets, buckets.salted(checks, later, docs), **fields)
 
 
+def _settle_extensions(targets: np.ndarray, found: SimpleNamespace, buckets: Buckets) -> Addressed:
+    later = found.later | _follows_another(found.key, found.check, found.doc)
+    return buckets.scattered(targets, later, found.doc), vars(found) | {"later": later}
+
+
 def _confirmed(found: SimpleNamespace, buckets: Buckets) -> Columns:
     later = found.later | _follows_another(found.key, found.check, found.doc)
     docs = found.doc[later]
@@ -122,14 +136,15 @@ def _spans_of_unique(docs: DataFrame, min_words: int) -> DataFrame:
     block, buckets = (min_words + 1) // 2, Buckets.for_words(texts)
     with interim_tables(docs.sparkSession, "anchors") as save:
         probes = map_texts(texts, partial(_probes, block=block, buckets=buckets), _PROBES.schema)
-        hits = _PROBES.per_bucket(buckets, probes, partial(_hits, buckets=buckets), _PLACES.schema)
+        meet, settle = (partial(step, buckets=buckets) for step in (_hits, _settle_probes))
+        hits = _PROBES.per_bucket(buckets, probes, meet, _PLACES.schema, settle)
         leftwards = partial(_chain, before=min_words - block, after=1)
         candidates = save(_PLACES.per_bucket(buckets, hits, leftwards, _SPANS))
 
         extend = partial(_extensions, min_words=min_words, buckets=buckets)
         grown = map_texts(texts.join(candidates, "doc_id"), extend, _EXTENSIONS.schema)
-        confirm = partial(_confirmed, buckets=buckets)
-        later = _EXTENSIONS.per_bucket(buckets, grown, confirm, _PLACES.schema)
+        meet, settle = (partial(step, buckets=buckets) for step in (_confirmed, _settle_extensions))
+        later = _EXTENSIONS.per_bucket(buckets, grown, meet, _PLACES.schema, settle)
         rightwards = partial(_chain, before=0, after=min_words)
         return keep(_PLACES.per_bucket(buckets, later, rightwards, _SPANS), "repeated-spans")
 

@@ -3,11 +3,14 @@
 import math
 import zlib
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from flightloom.llm import bloom_lm, queries
 from flightloom.llm.bloom_lm import score_texts, train_model
+from flightloom.llm.buckets import Buckets
+from flightloom.llm.runtime import map_texts
 from tests.helpers import assert_rows, frame, table_rows, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -72,6 +75,15 @@ def test_the_filter_is_close_to_a_dictionary_and_need_not_be_broadcast(spark, rn
     assert_rows(score_texts(docs, model, broadcast_bytes=0), tuples(scores))
 
 
+def test_a_word_of_every_chunk_reaches_its_block_once_per_relay(spark):
+    grams, buckets = bloom_lm._GRAMS, Buckets(4, span=2)
+    texts = spark.range(24, numPartitions=24).selectExpr("'the the' AS text")
+    count = partial(bloom_lm._count_grams, order=1, buckets=buckets)
+    sent = grams.relayed(buckets, map_texts(texts, count, grams.schema), bloom_lm._add_up)
+    arrived = grams.unpack(sent.toArrow())
+    assert len(arrived.key) <= 2 * buckets.span and arrived.count.sum() == 24 * 3
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, bloom_lm.BROADCAST_BYTES])
 def test_no_training_texts_repeated_rows_and_null_ids(spark, broadcast_bytes):
     docs = frame(spark, DOCUMENTS, [(1, "a b"), (1, "a b"), (None, None)])
