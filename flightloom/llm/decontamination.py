@@ -5,21 +5,28 @@ becomes "NAME ran NUMBER UNIT". Windows of the documents' templates are hash-joi
 the items. Windows that line up with an item count if they fill its slots consistently: a value that
 the item repeats is repeated, and different names stay different. The plain lower-cased words are
 matched in the same way, so that a copy is found even if it has lost the capitals that mark names.
+
+A *stock* window is one that many items hold, such as part of an instruction. Joining on it would
+pair all those items with every document that quotes it. Documents that quote alike are therefore
+judged once, through the first of them.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.llm.arrays import bounds_of, is_among, mix, ranges, run_heads, to_lists
-from flightloom.llm.runtime import Columns, interim_tables, keep, map_texts
+from flightloom.llm.runtime import Columns, Save, interim_tables, keep, map_texts, per_key
 from flightloom.llm.words import DIGIT, UPPER, Words, plain_words, window_hashes, word_list
+from flightloom.operators.relational import computed_once
 
 WINDOW_WORDS = 8
 MIN_WORDS = 13
+STOCK_ITEMS = 32
 
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
@@ -49,6 +56,7 @@ _COMMON_WORDS = word_list(
 _FILTER_BITS = 1 << 27
 _FILTER_SHIFTS = (0, 18, 37)
 
+_WINDOW = ["verbatim", "key"]
 _WINDOWS = (
     "id long, verbatim boolean, key long, place long, first_word long, last_word long,"
     " n_words long, slots array<long>"
@@ -115,7 +123,9 @@ def _template_windows(
             _view(chunk["id"], words, values, view, opens_text, width, wanted)
             for view in (np.zeros_like(kinds), kinds)
         )
-        both = pa.concat_tables([plain, typed])
+        # A template window without a slot would only repeat the plain one.
+        has_slot = pc.greater(pc.list_value_length(typed["slots"]), 0)
+        both = pa.concat_tables([plain, typed.filter(has_slot)])
         columns = {name: both[name].combine_chunks() for name in both.column_names}
         return {**columns, "verbatim": np.arange(len(both)) < len(plain)}
 
@@ -151,11 +161,71 @@ def _fills_consistently(fillings: Column) -> Column:
     return single_valued & (F.size(F.array_distinct(names["now"])) == F.size(names))
 
 
+def _leaks_among(met: DataFrame, min_words: int) -> DataFrame:
+    """The pairs with enough consistent windows, given those in which documents and items met."""
+
+    def union_of(arrays: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+    pair = ["doc_id", "item_id", "item_words"]
+    alignments = (
+        met.groupBy(*pair, "verbatim", F.col("at") - F.col("place"))
+        .agg(
+            union_of(F.sequence("first_word", "last_word")).alias("covered"),
+            union_of(F.arrays_zip("was", "now")).alias("fillings"),
+        )
+        .where(_fills_consistently(F.col("fillings")))
+    )
+    matched = F.size(union_of(F.col("covered")))
+    as_written = F.size(union_of(F.when(F.col("verbatim"), F.col("covered"))))
+    pairs = alignments.groupBy(*pair).agg(
+        matched.cast("long").alias("matched_words"), (as_written < matched).alias("reworded")
+    )
+    return pairs.where(F.col("matched_words") >= F.least("item_words", F.lit(min_words)))
+
+
+def _shapes(quotes: DataFrame) -> DataFrame:
+    """A digest of each document's windows, which a shift or a renaming of values leaves alone."""
+    in_order = F.sort_array(F.collect_list(F.struct("verbatim", "at", "key", "now")))
+    values = computed_once(F.array_distinct(F.flatten("held.now")).alias("values"))
+
+    def outline(window: Column) -> Column:
+        offset = F.when(~window["verbatim"], window["at"] - F.col("held")[0]["at"])
+        numbers = F.transform(window["now"], lambda value: F.array_position("values", value))
+        return F.struct(window["key"], offset, numbers).cast("string")
+
+    shape = F.sha2(F.array_join(F.transform("held", outline), ""), 256).alias("shape")
+    held = quotes.groupBy("doc_id").agg(in_order.alias("held"))
+    return held.select("*", values).select("doc_id", shape)
+
+
+def _leaks_despite_stock(
+    seen: DataFrame, known: DataFrame, stock: DataFrame, save: Save, min_words: int
+) -> DataFrame:
+    """The pairs that a rarer window points to, and for other documents their closest item."""
+    rare = known.join(stock, _WINDOW, "left_anti")
+    suspects = seen.join(rare, _WINDOW).select("doc_id", "item_id").distinct()
+    met = suspects.join(known, "item_id").join(seen, ["doc_id", *_WINDOW])
+    named = save(_leaks_among(met, min_words))
+
+    quotes = seen.join(stock, _WINDOW, "left_semi").join(named, "doc_id", "left_anti")
+    # Only windows with slots have to line up.
+    quotes = save(quotes.withColumn("at", F.expr("IF(verbatim, 0, at)")).distinct())
+    shapes = save(_shapes(quotes))
+    firsts = shapes.groupBy("shape").agg(F.min("doc_id").alias("doc_id"))
+    met = quotes.join(firsts, "doc_id", "left_semi").join(known, _WINDOW)
+    missing = F.struct(F.col("item_words") - F.col("matched_words"), "item_id")
+    closest = F.min_by(F.struct(*named.columns[1:]), missing).alias("leak")
+    verdicts = per_key(_leaks_among(met, min_words).join(firsts, "doc_id"), ["shape"], closest)
+    return named.unionByName(shapes.join(verdicts, "shape").select("doc_id", "leak.*"))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     min_words: int = MIN_WORDS,
+    stock_items: int = STOCK_ITEMS,
 ) -> DataFrame:
     """The pairs of ``doc_id`` and ``item_id`` in which the document holds the item.
 
@@ -164,14 +234,13 @@ def find_leaks(
     ``reworded`` whether some of it matched only as a template. Each whole text is read once, and
     only windows that pass a filter of fixed size are shuffled.
 
+    Wording that over ``stock_items`` items share counts like any other, but is not expanded into
+    a pair for each: a document that holds nothing else gets the item of which it lacks least.
+
     Null texts, rows without an id, and items of fewer than ``window_words`` words match nothing.
-    Items with the same text go by their smallest id. Rows that share a ``doc_id`` are judged
-    together, and further columns are ignored.
+    Items that tie or have the same text go by their smallest id. Rows that share a ``doc_id`` are
+    judged together, and further columns are ignored.
     """
-
-    def union_of(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("id")).dropna()
     with interim_tables(docs.sparkSession, "templates") as save:
         known = save(_template_windows(items, window_words, lambda keys: np.arange(len(keys))))
@@ -179,25 +248,15 @@ def find_leaks(
         texts = docs.select(F.col("doc_id").alias("id"), "text").dropna()
         seen = _template_windows(texts, window_words, lambda keys: _passing(keys, table.value))
 
-        seen = seen.selectExpr("id AS doc_id", "verbatim", "key", "place AS at", "slots AS now")
+        seen = seen.selectExpr("id AS doc_id", *_WINDOW, "place AS at", "slots AS now")
         known = known.withColumnsRenamed({"id": "item_id", "n_words": "item_words", "slots": "was"})
-        pair = ["doc_id", "item_id", "item_words"]
-        alignments = (
-            seen.join(known, ["verbatim", "key"])
-            .groupBy(*pair, "verbatim", F.col("at") - F.col("place"))
-            .agg(
-                union_of(F.sequence("first_word", "last_word")).alias("covered"),
-                union_of(F.arrays_zip("was", "now")).alias("fillings"),
-            )
-            .where(_fills_consistently(F.col("fillings")))
-        )
-        matched = F.size(union_of(F.col("covered")))
-        as_written = F.size(union_of(F.when(F.col("verbatim"), F.col("covered"))))
-        pairs = alignments.groupBy(*pair).agg(
-            matched.cast("long").alias("matched_words"), (as_written < matched).alias("reworded")
-        )
-        enough = F.col("matched_words") >= F.least("item_words", F.lit(min_words))
-        return keep(pairs.where(enough), "benchmark-leaks")
+        holders = known.groupBy(*_WINDOW).agg(F.count_distinct("item_id").alias("items"))
+        stock = holders.where(F.col("items") > stock_items)
+        if stock.isEmpty():
+            leaks = _leaks_among(seen.join(known, _WINDOW), min_words)
+        else:
+            leaks = _leaks_despite_stock(save(seen), known, save(stock), save, min_words)
+        return keep(leaks, "benchmark-leaks")
 
 
 def keep_uncontaminated(

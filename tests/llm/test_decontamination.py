@@ -1,8 +1,8 @@
 """Benchmark decontamination. The questions are made up for the test."""
 
-from flightloom.llm import queries
+from flightloom.llm import decontamination, queries
 from flightloom.llm.decontamination import find_leaks, keep_uncontaminated
-from tests.helpers import assert_rows, frame, table_rows
+from tests.helpers import assert_rows, frame, table_rows, tuples
 from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
 
 BENCHMARK = "item_id bigint, text string"
@@ -37,6 +37,44 @@ def test_copies_and_consistent_rewordings_are_found(spark, rng):
     assert_rows(leaks, expected)
 
 
+def test_wording_that_many_items_share_is_found_without_pairing_up_all(spark, rng):
+    instruction, closing = prose(rng, 15), prose(rng, 9)
+    tasks = [f"{instruction} {prose(rng, 10 + n)} {closing}" for n in range(20)]
+    rides = [TEMPLATE.format("Ed", 50 + n, "km", "Al", "Al", 3, "km", "Ed") for n in range(20)]
+    # Only this item's template has one person throughout.
+    alone = TEMPLATE.format("Ed", 99, "km", "Ed", "Ed", 3, "km", "Ed")
+    texts = [
+        f"{tasks[7]} {tasks[9]}",
+        " ".join(tasks[3].split()[-13:]),
+        TEMPLATE.format("Ida", 9, "miles", "Li", "Li", 2, "miles", "Ida"),
+        TEMPLATE.format("Ida", 9, "miles", "Ida", "Ida", 2, "miles", "Ida"),
+        f"{closing} {prose(rng, 5)} {' '.join(instruction.split()[:8])}",
+        TEMPLATE.format("Ida", 9, "miles", "Li", "Bo", 2, "miles", "Ida"),
+        *(f"{prose(rng, n)} {instruction}" for n in range(10)),
+        *(f"{prose(rng, n)} {closing} {closing}" for n in range(10)),
+        *ODD_TEXTS,
+    ]
+    docs = documents(spark, texts)
+    benchmark = frame(spark, BENCHMARK, enumerate([*tasks, *rides, alone]))
+    every_pair = set(tuples(find_leaks(docs, benchmark, stock_items=100)))
+    leaks = tuples(find_leaks(docs, benchmark, stock_items=4))
+    assert set(leaks) < every_pair
+    assert {leak[0] for leak in leaks} == {leak[0] for leak in every_pair}
+    expected = [(0, 7), (0, 9), (1, 3), (2, 20), (3, 40), (4, 0), *((n, 0) for n in range(6, 16))]
+    assert sorted(leak[:2] for leak in leaks) == expected
+
+
+def test_quotes_are_alike_whatever_their_place_and_values(spark):
+    def quote(doc_id, first, second, values):
+        return [(doc_id, False, first, 1, values[:2]), (doc_id, False, second, 2, values[2:])]
+
+    rows = [*quote(0, 0, 1, [5, 6, 5]), *quote(1, 70, 71, [9, 8, 9])]
+    rows += [*quote(2, 0, 1, [5, 6, 6]), *quote(3, 0, 2, [5, 6, 5])]
+    quotes = frame(spark, "doc_id long, verbatim boolean, at long, key long, now array<long>", rows)
+    shapes = dict(decontamination._shapes(quotes).collect())
+    assert shapes[0] == shapes[1] and len(set(shapes.values())) == 3
+
+
 def test_clean_rows_stay_as_they_are(spark):
     clean = [(1, "fine"), (1, "fine"), (2, None), (None, "no id")]
     docs = with_clashes(frame(spark, DOCUMENTS, [*clean, (3, QUESTION), (3, QUESTION)]))
