@@ -7,8 +7,9 @@
 3. Every set has a bitmap with one flipped bit per shingle. The bits in which two bitmaps differ
    bound the overlap from above, and only pairs that pass are intersected as sorted arrays.
 
-Groups need connecting, not listing pair by pair. So a tile's documents first meet only its pivot,
-and afterwards only the documents that are not in their group yet. No link between groups is lost.
+`similar_pairs` lists every link between different sets. Groups only need connecting, so for them a
+tile's documents first meet its pivot, and afterwards only the documents that are not in their group
+yet. No link between groups is lost.
 """
 
 import itertools
@@ -113,8 +114,11 @@ def _describe(chunk: pa.RecordBatch, width: int, percent: int) -> Columns:
     }
 
 
-def _signed_sets(texts: DataFrame, save: Save, width: int, percent: int) -> DataFrame:
+def _signed_sets(docs: DataFrame, save: Save, width: int, percent: int) -> DataFrame:
     """Every document's set size; the set, its digest and its bitmap only if it may link."""
+    if width < 1 or not 1 <= percent <= 100:
+        raise ValueError("shingles need a word, and min_percent must lie between 1 and 100")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     buckets = Buckets.for_words(texts)
     send = partial(_shingles, width=width, buckets=buckets)
     shingles = map_texts(texts.dropna(), send, _SHINGLES.schema)
@@ -134,12 +138,15 @@ class _TileJoin:
         self._percent = percent
         self._cell_docs = cell_docs
 
+    def links(self) -> DataFrame:
+        """Every link between different sets, and one from each copy to the first of its kind."""
+        copies, entries = self._copies_and_entries()
+        pairs = self._cell_pairs(self._unsettled(entries, groups=copies.limit(0)))
+        return self._verified(pairs).union(copies.withColumn("jaccard", F.lit(1.0)))
+
     def components(self) -> DataFrame:
         """``node`` and ``component`` for every document that has a link."""
-        firsts = per_key(self._sets, ["digest"], F.min("doc_id").alias("first"))
-        copies = self._sets.join(firsts, "digest").where("doc_id != first")
-        copies = self._save(copies.select("doc_id", "first"))
-        entries = self._entries(self._sets.join(copies, "doc_id", "left_anti"))
+        copies, entries = self._copies_and_entries()
 
         # The document with the fewest rarer shingles lies nearest to the centre of its group.
         alone, rarer = entries.withColumn("group", F.col("doc_id")), F.expr("size - remaining")
@@ -156,6 +163,13 @@ class _TileJoin:
             pairs = self._pivot_pairs(entries, F.col("resident") & outside, at_random)
             groups = self._merge(groups, pairs)
 
+    def _copies_and_entries(self) -> tuple[DataFrame, DataFrame]:
+        """Each copy with the ``first`` document that has its set, and the others' `_entries`."""
+        firsts = per_key(self._sets, ["digest"], F.min("doc_id").alias("first"))
+        copies = self._sets.join(firsts, "digest").where("doc_id != first")
+        copies = self._save(copies.select("doc_id", "first"))
+        return copies, self._entries(self._sets.join(copies, "doc_id", "left_anti"))
+
     def _enough(self, overlap: Column, sizes: Column) -> Column:
         """Whether an overlap links two sets whose sizes add up to ``sizes``."""
         return overlap * (100 + self._percent) >= sizes * self._percent
@@ -250,6 +264,10 @@ class _TileJoin:
 
     def _merge(self, links: DataFrame, pairs: DataFrame) -> DataFrame:
         """The groups that known ``links`` form with those of ``pairs`` that prove similar."""
+        return connected_components(links.union(self._verified(pairs).drop("jaccard")), self._save)
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The distinct ``pairs`` that link, as ``first``, ``second`` and ``jaccard``."""
         sets = self._sets.select("doc_id", F.struct("size", "bitmap", "shingles"))
         candidates = (
             pairs.toDF("first", "second")
@@ -260,8 +278,7 @@ class _TileJoin:
             .selectExpr("first", "second", "a.shingles AS left", "b.shingles AS right")
         )
         intersect = partial(_intersect, percent=self._percent)
-        found = map_partitions(candidates, intersect, "first long, second long")
-        return connected_components(links.union(found), self._save)
+        return map_partitions(candidates, intersect, "first long, second long, jaccard double")
 
 
 def _intersect(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[Columns]:
@@ -274,16 +291,14 @@ def _intersect(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[Colu
             nearest = one.take(one.searchsorted(other), mode="clip")
             overlaps[pair] = np.count_nonzero(nearest == other)
         unions = np.diff(left_at) + np.diff(right_at) - overlaps
-        linked = batch.select(["first", "second"]).filter(100 * overlaps >= percent * unions)
-        yield {"first": linked["first"], "second": linked["second"]}
+        linked = 100 * overlaps >= percent * unions
+        ends = {name: batch[name].filter(linked) for name in ("first", "second")}
+        yield {**ends, "jaccard": (overlaps / unions)[linked]}
 
 
 def _groups_of_unique(docs: DataFrame, width: int, percent: int, cell_docs: int) -> DataFrame:
-    if width < 1 or not 1 <= percent <= 100:
-        raise ValueError("shingles need a word, and min_percent must lie between 1 and 100")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with interim_tables(docs.sparkSession, "tiles") as save:
-        sets = _signed_sets(texts, save, width, percent)
+        sets = _signed_sets(docs, save, width, percent)
         groups = _TileJoin(sets, save, percent, cell_docs).components().toDF("doc_id", "group")
         result = sets.join(groups, "doc_id", "left").selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(group, doc_id) AS component_id"
@@ -310,6 +325,40 @@ def similarity_groups(
     return _groups_of_unique(unique, shingle_words, min_percent, cell_docs)
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    cell_docs: int = CELL_DOCS,
+) -> DataFrame:
+    """The links behind `similarity_groups`: a ``first`` id, a greater ``second``, and ``jaccard``.
+
+    Of documents with equal sets, the one with the smallest id stands for all. Each of the others
+    occurs once, as its ``second`` with a ``jaccard`` of 1. Every link between different sets is
+    listed, so a group of near copies can have as many rows as pairs. Odd rows are treated as in
+    `similarity_groups`.
+    """
+    unique = one_row_per_id(docs.select("doc_id", "text"))
+    with interim_tables(docs.sparkSession, "tiles") as save:
+        sets = _signed_sets(unique, save, shingle_words, min_percent)
+        links = _TileJoin(sets, save, min_percent, cell_docs).links()
+        ends = {"first": F.least("first", "second"), "second": F.greatest("first", "second")}
+        return keep(links.withColumns(ends), "similar-pairs")
+
+
+def count_links(pairs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` in `similar_pairs`, with ``n_links`` as if copies had been paired up too."""
+    ends = pairs.select(F.explode(F.array("first", "second")).alias("doc_id")).distinct()
+    copies = pairs.where("jaccard = 1").selectExpr("second AS doc_id", "first")
+    members = ends.join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
+    sizes = per_key(members, ["first"], F.count("*")).toDF("second", "size")
+    between = pairs.where("jaccard < 1").select("first", "second")
+    within = sizes.select("second", "second")
+    reached = between.union(between.select("second", "first")).union(within).join(sizes, "second")
+    totals = per_key(reached, ["first"], (F.sum("size") - 1).alias("n_links"))
+    return members.join(totals, "first").select("doc_id", "n_links")
+
+
 def keep_one_per_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:

@@ -74,21 +74,27 @@ def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
     return {one: min(group) for one, group in groups.items()}
 
 
+def plain_shingles(text: str | None, width: int) -> set[tuple]:
+    words = words_of(text, lower=True)
+    starts = range(max(len(words) - width + 1, min(len(words), 1)))
+    return {tuple(words[start : start + width]) for start in starts}
+
+
+def plain_links(texts: dict[int, str | None], width: int = 5, percent: int = 80) -> dict:
+    """The similarity of each linked pair of ids, by comparing every two texts."""
+    sets, links = {doc_id: plain_shingles(text, width) for doc_id, text in texts.items()}, {}
+    for first, second in combinations(sorted(sets), 2):
+        common = len(sets[first] & sets[second])
+        union = len(sets[first]) + len(sets[second]) - common
+        if common > 0 and 100 * common >= percent * union:
+            links[first, second] = common / union
+    return links
+
+
 def plain_groups(texts: dict[int, str | None], width: int = 5, percent: int = 80) -> list[tuple]:
-    """Id, set size and component, by comparing every two texts."""
-    sets = {}
-    for doc_id, text in texts.items():
-        words = words_of(text, lower=True)
-        starts = range(max(len(words) - width + 1, min(len(words), 1)))
-        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
-
-    def similar(one: set, other: set) -> bool:
-        common = len(one & other)
-        return common > 0 and 100 * common >= percent * (len(one) + len(other) - common)
-
-    links = (pair for pair in combinations(sets, 2) if similar(*map(sets.get, pair)))
-    first = components(sets, links)
-    return [(doc_id, len(sets[doc_id]), first[doc_id]) for doc_id in sets]
+    """Id, set size and component, from the `plain_links`."""
+    first = components(texts, plain_links(texts, width, percent))
+    return [(n, len(plain_shingles(text, width)), first[n]) for n, text in texts.items()]
 
 
 def plain_novel_words(texts: dict[int, str | None], width: int = 13) -> dict[int, list[str]]:

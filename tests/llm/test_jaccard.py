@@ -1,9 +1,12 @@
 """The tiled Jaccard join, against comparing every two documents."""
 
+from collections import Counter
+from itertools import chain
+
 import pytest
 
 from flightloom.llm import queries
-from flightloom.llm.jaccard import keep_one_per_group, similarity_groups
+from flightloom.llm.jaccard import count_links, keep_one_per_group, similar_pairs, similarity_groups
 from tests.helpers import assert_rows, frame, table_rows
 from tests.llm.corpus import (
     CLASHING,
@@ -13,6 +16,7 @@ from tests.llm.corpus import (
     documents,
     edited,
     plain_groups,
+    plain_links,
     prose,
     with_clashes,
 )
@@ -49,6 +53,24 @@ def test_crowded_tiles_lose_no_link(spark, rng, width, percent, alphabet):
     assert_rows(similarity_groups(documents(spark, texts), width, percent, cell_docs=8), expected)
 
 
+def test_pairs_hold_every_link_and_each_copy_once(spark, rng):
+    texts = [babble(rng, rng.randint(8, 16), 15) for _ in range(250)]
+    texts = dict(enumerate([*texts, *texts[:20] * 3, *ODD_TEXTS * 2]))
+    links = plain_links(texts, 1, 70)
+    copies = {second for (_, second), jaccard in links.items() if jaccard == 1}
+    expected = [
+        (first, second, jaccard)
+        for (first, second), jaccard in links.items()
+        if first not in copies and (jaccard == 1 or second not in copies)
+    ]
+    odd = frame(spark, DOCUMENTS, [(0, texts[0]), (None, texts[0])])
+    docs = with_clashes(documents(spark, texts.values()).union(odd))
+    pairs = similar_pairs(docs, 1, 70, cell_docs=8)
+    assert len(expected) > 3 * len(copies) and sorted(pairs.collect()) == expected
+    assert_rows(count_links(pairs), Counter(chain(*links)).items())
+    assert count_links(similar_pairs(docs.limit(0))).isEmpty()
+
+
 def test_the_first_of_each_group_stays_unchanged(spark):
     kept = [(-1, "same old text"), (2, None), (3, None), (4, ""), (None, "same old text")]
     docs = frame(spark, DOCUMENTS, [*kept, kept[0], (5, "Same old TEXT")])
