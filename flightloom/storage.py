@@ -21,8 +21,14 @@ WITHOUT_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# Parquet options for rows of several megabytes, of which it would otherwise buffer a hundred.
-LARGE_ROWS = {"compression": "snappy", "parquet.page.size.row.check.min": "1"}
+# Parquet options for interim rows of up to several megabytes.
+LARGE_ROWS = {
+    "compression": "snappy",
+    # The writer would otherwise buffer a hundred rows before it looks at their size.
+    "parquet.page.size.row.check.min": "1",
+    # The reader decodes thousands of rows at once, unless their row group ends first.
+    "parquet.block.size": str(8 * 1024 * 1024),
+}
 
 
 def join_path(folder: str, *names: str) -> str:
