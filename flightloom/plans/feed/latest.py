@@ -20,9 +20,8 @@ from flightloom.plans.feed.listing import COPY_DATASET, copy_key
 from flightloom.plans.feed.reports import (
     SHOWN_RECORDS,
     DayReport,
-    assess_days,
+    assess_single_files,
     finish_reports,
-    opening_records,
 )
 from flightloom.session import tuned
 from flightloom.sinks.csv import csv_text
@@ -124,7 +123,7 @@ def copy_files(
     """Copy one of the ``files`` per day, given by its key. No other file is opened."""
     targets = {day: copy_key(namespace, day, key) for day, key in keys.items()}
     with tuned(files.sparkSession), cached(_parse_chosen(files, source, keys)) as parsed:
-        reports = assess_days(parsed.withColumn("opening", opening_records()))
+        reports = assess_single_files(parsed)
         if sound := {report.day: targets[report.day] for report in reports if report.is_written}:
             order = ["records_before"]
             text = csv_text(F.col("header"), F.col("records"), F.col("records_before") == 0)

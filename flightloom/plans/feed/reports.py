@@ -1,6 +1,7 @@
 """What a feed job did with each day, and the list of files that it could not read."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -61,24 +62,40 @@ def opening_records() -> Column:
     return F.slice("records", 1, SHOWN_RECORDS)
 
 
-def _report(day: Row) -> DayReport:
-    if day.broken:
-        return DayReport(day.ds, Outcome.FAILED, day.broken.file_key, reason=day.broken.fault)
-    records = [
+def _report(
+    day: date, broken: Row | None, files: int, records: int, shown: Sequence[Row]
+) -> DayReport:
+    """``shown`` are the day's first pieces, each a row that begins with its place."""
+    if broken:
+        return DayReport(day, Outcome.FAILED, broken.file_key, reason=broken.fault)
+    first_records = [
         {name: text for name, text in zip(piece.header, fields) if text not in NULL_TOKENS}
-        for piece in sorted(day.shown)
+        for piece in sorted(shown)
         for fields in piece.opening
     ]
     return DayReport(
-        day.ds,
+        day,
         Outcome.WRITTEN,
-        file_count=day.files,
-        record_count=day.records,
-        columns=min(day.shown).header,
-        first_records=records[:SHOWN_RECORDS],
+        file_count=files,
+        record_count=records,
+        columns=min(shown).header,
+        first_records=first_records[:SHOWN_RECORDS],
     )
 
 
+def assess_single_files(parsed: DataFrame) -> list[DayReport]:
+    """What loading one parsed file a day would report. Its first pieces tell, with no shuffle."""
+    first = parsed.where(F.col("records_before") < SHOWN_RECORDS)
+    fields = ["records_before", "ds", "file_key", "fault", "record_count", "header"]
+    by_day = defaultdict(list)
+    for piece in first.select(*fields, opening_records().alias("opening")).collect():
+        by_day[piece.ds].append(piece)
+    return [
+        _report(day, pieces[0] if pieces[0].fault else None, 1, pieces[0].record_count, pieces)
+        for day, pieces in by_day.items()
+    ]
+
+
 def assess_days(pieces: DataFrame) -> list[DayReport]:
     """What loading each day's pieces would report, with the ``columns`` of one of its files.
 
@@ -93,7 +110,7 @@ def assess_days(pieces: DataFrame) -> list[DayReport]:
     order = [F.col("record_count") == 0, F.col("file_key"), F.col("records_before")]
     first = top_per_group(pieces, ["ds"], order, SHOWN_RECORDS, "place").groupBy("ds")
     shown = first.agg(F.collect_list(F.struct("place", "header", "opening")).alias("shown"))
-    return [_report(day) for day in figures.join(shown, "ds").collect()]
+    return [_report(*day) for day in figures.join(shown, "ds").collect()]
 
 
 def finish_reports(days: Iterable[date], reports: Iterable[DayReport]) -> list[DayReport]:
