@@ -6,11 +6,14 @@ list that holds nothing but links is doubled. If it is full of them even at the
 whole group is a *crowd*, whose links are counted exactly without a row for each pair. At last some
 vectors are compared with all others, and if the graph has missed too many of their links, it is
 seeded afresh and refined further.
+
+A link between two vectors that share a seed cell is always found, however large that cell is.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import fmean
@@ -40,6 +43,8 @@ _LOG = logging.getLogger(__name__)
 # Vector components that a task holds at once when it compares cells.
 _BATCH_COMPONENTS = 1_000_000
 _LEAST_BATCH_ROWS = 300
+# A block of a large cell is so many strips of ``block_rows``, which a task compares one by one.
+_BLOCK_STRIPS = 8
 
 _NEIGHBOURS = "id long, other long, cosine double"
 
@@ -133,6 +138,68 @@ def _compare_cells(rows: pa.Table, descent: Descent) -> Columns:
     return {"id": sources, "other": targets, "cosine": pa.array(cosines, from_pandas=True)}
 
 
+def _merge_linked(roots: np.ndarray, low: np.ndarray, high: np.ndarray, linked: np.ndarray) -> None:
+    """Give linked rows one root, without listing every link of a dense matrix."""
+    while (apart := linked & (roots[low, None] != roots[high])).any():
+        ones, others = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        first = low[np.append(ones, apart[:, others].argmax(axis=0))]
+        second = high[np.append(apart[ones].argmax(axis=1), others)]
+        nodes, smallest = smallest_linked(roots[first], roots[second])
+        renamed = np.arange(len(roots))
+        renamed[nodes] = smallest
+        roots[:] = renamed[roots]
+
+
+def _link_blocks(rows: pa.Table, descent: Descent) -> Columns:
+    """The links between two blocks, or within one, and ties with a null cosine that span them.
+
+    A group that proves to be a crowd is counted later. It gives only its ties, marked as ``full``.
+    """
+    ids, blocks = rows["id"].to_numpy(), rows["block"].to_numpy()
+    vectors, roots = _unit_vectors(rows["vector"]), np.arange(len(rows))
+    low, high = (np.flatnonzero(blocks == rows[side][0].as_py()) for side in ("low", "high"))
+    opposite, is_full, offers = vectors[high].T, np.zeros(len(rows), bool), []
+    for strip in np.split(low, range(descent.block_rows, len(low), descent.block_rows)):
+        cosines = vectors[strip] @ opposite
+        linked = cosines >= descent.threshold
+        hit = np.flatnonzero(linked.any(axis=1))
+        strip, linked = strip[hit], linked[hit] & (strip[hit, None] != high)
+        _merge_linked(roots, strip, high, linked)
+        is_full[strip] = linked.sum(axis=1) >= descent.max_neighbours
+        one, other = np.nonzero(linked & ~is_full[strip, None])
+        offers.append((strip[one], high[other], cosines[hit[one], other]))
+    one, other, cosines = map(np.concatenate, zip(*offers))
+    crowded = np.isin(roots, roots[is_full])
+    listed, tied = ~crowded[one], np.flatnonzero(roots != np.arange(len(rows)))
+    one, other, cosines = one[listed], other[listed], cosines[listed]
+    sources, targets = np.concatenate([one, other, tied]), np.concatenate([other, one, roots[tied]])
+    cosines = np.concatenate([cosines, cosines, np.full(len(tied), np.nan)])
+    return {
+        "id": ids[sources],
+        "other": ids[targets],
+        "cosine": pa.array(cosines, from_pandas=True),
+        "full": crowded[sources],
+    }
+
+
+def _meet_blocks(
+    members: DataFrame, size: int, work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each block of a component's fringe, together with each of its blocks."""
+    is_core, hashed = F.col("core"), F.xxhash64("id")
+    fringe, core = F.ceil(F.col("fringe") / size), F.ceil(F.col("cores") / size)
+    block = F.when(is_core, fringe + F.pmod(hashed, core)).otherwise(F.pmod(hashed, fringe))
+    met = F.sequence(F.lit(0), F.when(is_core, fringe).otherwise(fringe + core) - 1)
+    meetings = (
+        members.where(fringe > 0)
+        .select("*", block.alias("block"), F.explode(met).alias("meets"))
+        .withColumns({"low": F.least("block", "meets"), "high": F.greatest("block", "meets")})
+    )
+    # Left to itself, Spark would reuse the join's partitioning and give one task a whole crowd.
+    pair = ["component", "low", "high"]
+    return map_groups(meetings.repartition(*pair), pair, work, schema)
+
+
 def _count_in_blocks(rows: pa.Table, threshold: float) -> Columns:
     """Each vector's partners in the other of two blocks, or within a block that meets itself."""
     vectors, weights = _unit_vectors(rows["vector"]), rows["weight"].to_numpy()
@@ -172,10 +239,11 @@ class _Graph:
         """``id, component, partners, links`` of the linked vectors, and the audited recall."""
         truth = self._true_partners()
         for seeding in range(self._descent.max_seedings):
-            links = self._refine(*self._seed_cells(seeding))
+            self._seed(seeding)
             for _ in range(self._descent.max_steps):
-                before, links = links, self._refine(*self._neighbourhoods())
-                if links <= 1.001 * before:
+                before = self._lists
+                self._refine(*self._neighbourhoods())
+                if self._has_settled(before):
                     break
             found = self._summarise()
             if (recall := self._recall(found, truth)) >= self._descent.min_recall:
@@ -199,11 +267,37 @@ class _Graph:
             "id long, space long, table long, sides long",
         )
         cells = sides.select(F.xxhash64("space", "table", "sides").alias("cell"), "id")
-        parts = F.ceil(F.count("*") / (4 * descent.seed_cell)).alias("parts")
-        part = F.pmod(F.xxhash64("id", "cell"), F.col("parts"))
-        split = cells.join(per_key(cells, ["cell"], parts), "cell")
-        most_tables = spaces.agg(F.max("tables")).first()[0] or 1
-        return split.select(F.xxhash64("cell", part).alias("cell"), "id"), most_tables
+        return self._save(cells), spaces.agg(F.max("tables")).first()[0] or 1
+
+    def _seed(self, seeding: int) -> None:
+        """Find all links within each cell. Mere neighbours come from parts of a bounded size."""
+        cells, most_tables = self._seed_cells(seeding)
+        parts = F.ceil(F.count("*") / (4 * self._descent.seed_cell)).alias("parts")
+        large = self._save(cells.groupBy("cell").agg(parts).where("parts > 1"))
+        part = F.pmod(F.xxhash64("id", "cell"), F.coalesce("parts", F.lit(1)))
+        split = cells.join(large, "cell", "left")
+        self._refine(split.select(F.xxhash64("cell", part).alias("cell"), "id"), most_tables)
+        if not large.isEmpty():
+            self._link_cells(cells.join(large, "cell", "left_semi"))
+
+    def _link_cells(self, cells: DataFrame) -> None:
+        """Compare large cells block against block. A core that is a crowd needs only its ties."""
+        descent, is_core = self._descent, F.col("core")
+        members = cells.withColumnRenamed("cell", "component").join(self._vectors, "id")
+        members = self._mark_cores(members)
+        cores = F.when(F.count_if(is_core) > descent.max_neighbours, F.count_if(is_core))
+        totals = per_key(
+            members,
+            ["component"],
+            cores.otherwise(0).alias("cores"),
+            (F.count("*") - cores.otherwise(0)).alias("fringe"),
+            F.min(F.when(is_core, F.col("id"))).alias("other"),
+        )
+        members = members.join(totals, "component").withColumn("core", F.expr("core AND cores > 0"))
+        ties = members.where("core").selectExpr("id", "other", "double(NULL)", "true")
+        link, schema = partial(_link_blocks, descent=descent), f"{_NEIGHBOURS}, full boolean"
+        offers = _meet_blocks(members, _BLOCK_STRIPS * descent.block_rows, link, schema)
+        self._accept(offers.union(ties))
 
     def _nearest(self, offers: DataFrame) -> DataFrame:
         nearest_first = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
@@ -219,8 +313,8 @@ class _Graph:
         cells = both.groupBy("id").agg(members).selectExpr("id AS cell", "explode(members) AS id")
         return cells, 2 * self._lists.count() / max(self._count, 1) + 1
 
-    def _refine(self, cells: DataFrame, cells_per_vector: float) -> int:
-        """Compare the members of each cell, update the lists, and count the links in them."""
+    def _refine(self, cells: DataFrame, cells_per_vector: float) -> None:
+        """Compare the members of each cell, and update the lists."""
         descent, rows = self._descent, int(self._count * cells_per_vector)
         for_all_tasks = min(2 * shuffle_partitions(cells.sparkSession), rows // _LEAST_BATCH_ROWS)
         batches = max(rows * (self._dimensions or 0) // _BATCH_COMPONENTS + 1, for_all_tasks)
@@ -232,24 +326,39 @@ class _Graph:
             F.coalesce("floor", F.lit(-2.0)).alias("floor"),
         )
         compare = partial(_compare_cells, descent=descent)
-        offers = self._save(map_groups(members, ["batch", "dimensions"], compare, _NEIGHBOURS))
-        self._ties.append(offers.where("cosine IS NULL").select("id", "other"))
+        offers = map_groups(members, ["batch", "dimensions"], compare, _NEIGHBOURS)
+        self._accept(offers.withColumn("full", F.lit(False)))
+
+    def _accept(self, offers: DataFrame) -> None:
+        """Keep the ties among the offers, and take the best of the others into the lists."""
+        descent, offers = self._descent, self._save(offers)
+        self._ties.append(offers.where("cosine IS NULL").drop("cosine"))
 
-        known = self._lists.union(offers.dropna()).groupBy("id", "other")
+        known = self._lists.union(offers.drop("full").dropna()).groupBy("id", "other")
         ranked = self._nearest(known.agg(F.max("cosine").alias("cosine")))
         links = F.count_if(self._is_link).over(Window.partitionBy("id"))
         listed = ranked.withColumn("links", links)
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / descent.neighbours)), F.lit(0))
         listed = listed.where(F.col("place") <= descent.neighbours * F.pow(F.lit(2), doublings))
         self._lists = self._save(listed.select("id", "other", "cosine"))
-        return self._lists.where(self._is_link).count()
+
+    def _has_settled(self, before: DataFrame) -> bool:
+        """Whether the lists that had room for more links have gained next to none."""
+        both = before.withColumn("old", F.lit(True)).union(self._lists.select("*", F.lit(False)))
+        counts = (F.count_if("old").alias("had"), F.count_if(~F.col("old")).alias("has"))
+        lists = both.where(self._is_link).groupBy("id").agg(*counts)
+        with_room = lists.where(F.col("had") < self._descent.max_neighbours)
+        had, has = with_room.agg(F.sum("had"), F.sum("has")).first()
+        return not has or has <= 1.001 * had
 
     def _summarise(self) -> DataFrame:
         descent, links = self._descent, self._lists.where(self._is_link).select("id", "other")
-        ties = reduce(DataFrame.union, self._ties).distinct()
-        groups = connected_components(ties, self._save).toDF("id", "component")
+        ties = reduce(DataFrame.union, self._ties)
+        groups = connected_components(ties.drop("full").distinct(), self._save)
+        groups = groups.toDF("id", "component")
         is_full = (F.count("*") >= descent.max_neighbours).alias("full")
-        members = groups.join(links.groupBy("id").agg(is_full), "id", "left")
+        full = links.groupBy("id").agg(is_full).union(ties.where("full").select("id", "full"))
+        members = groups.join(full.distinct(), "id", "left")
         crowds = per_key(members, ["component"], (F.count_if("full") > 0).alias("crowded"))
         groups = self._save(groups.join(crowds, "component"))
 
@@ -288,25 +397,14 @@ class _Graph:
             ["component"],
             F.count_if("core").alias("cores"),
             F.sum(F.when(F.col("core"), F.col("weight"))).alias("core_weight"),
-            F.ceil(F.count_if(~F.col("core")) / size).alias("fringe_blocks"),
+            F.count_if(~F.col("core")).alias("fringe"),
         )
         members = members.join(totals, "component")
         within_core = members.where("core").selectExpr("id", "cores - 1", "core_weight - weight")
 
-        is_core, hashed = F.col("core"), F.xxhash64("id")
-        fringe, core = F.col("fringe_blocks"), F.ceil(F.col("cores") / size)
-        block = F.when(is_core, fringe + F.pmod(hashed, core)).otherwise(F.pmod(hashed, fringe))
-        met = F.sequence(F.lit(0), F.when(is_core, fringe).otherwise(fringe + core) - 1)
-        meetings = (
-            members.where(fringe > 0)
-            .select("*", block.alias("block"), F.explode(met).alias("meets"))
-            .withColumns({"low": F.least("block", "meets"), "high": F.greatest("block", "meets")})
-        )
         count = partial(_count_in_blocks, threshold=self._descent.threshold)
         schema = "id long, partners long, links long"
-        # Left to itself, Spark would reuse the join's partitioning and give one task a whole crowd.
-        pair = ["component", "low", "high"]
-        return map_groups(meetings.repartition(*pair), pair, count, schema).union(within_core)
+        return _meet_blocks(members, size, count, schema).union(within_core)
 
     def _true_partners(self) -> dict[int, int]:
         """By brute force, the number of partners of those of a bounded sample that have any."""
@@ -326,13 +424,20 @@ class _Graph:
         )
         return dict(counts.groupBy("id").sum("partners").collect())
 
-    @staticmethod
-    def _recall(found: DataFrame, truth: dict[int, int]) -> float:
-        """The mean share of its partners that a probe has, in which crowds cannot hide pairs."""
+    def _recall(self, found: DataFrame, truth: dict[int, int]) -> float:
+        """The mean share of its partners that a probe has.
+
+        Probes whose partners fill a list are averaged apart from the others, and the lower mean
+        counts, so that a crowd cannot hide missed pairs.
+        """
         if not truth:
             return 1.0
         seen = dict(found.where(F.col("id").isin(list(truth))).select("id", "partners").collect())
-        return fmean(min(seen.get(probe, 0) / partners, 1) for probe, partners in truth.items())
+        shares = defaultdict(list)
+        for probe, partners in truth.items():
+            is_full = partners >= self._descent.max_neighbours
+            shares[is_full].append(min(seen.get(probe, 0) / partners, 1))
+        return min(map(fmean, shares.values()))
 
 
 def _is_usable(vector: Column) -> Column:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from flightloom.llm import neighbours
 from flightloom.llm.neighbours import Descent, embedding_groups
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import components, with_clashes
@@ -52,6 +53,45 @@ def test_descent_mends_poor_seeds_and_the_audit_tells_how_well(spark):
     assert recalls[0] < 0.98 < recalls[1] <= 1
 
 
+def test_every_link_within_a_large_seed_cell_is_found(spark):
+    rng = np.random.default_rng(2)
+    cone = 1 + rng.normal(scale=0.25, size=(1500, 96))
+    twins = cone[:60] + rng.normal(scale=0.12, size=(60, 96))
+    # A tight core, in a fringe that thins out until it no longer links.
+    noise = np.append(np.full(300, 0.01), np.linspace(0.08, 0.25, 300))[:, None]
+    vectors = np.vstack([cone, twins, 1 + noise * rng.normal(size=(600, 96))])
+    labels = np.repeat([0, 1], [1560, 600])
+    linked = plain_links(vectors, labels)
+    first = components(range(len(vectors)), np.argwhere(linked).tolist())
+    descent = Descent(max_steps=0, max_seedings=1, block_rows=30)
+    found = embedding_groups(table(spark, vectors, labels), descent)
+    assert found.where("vec_id < 60 AND n_links > 0").count() == 60
+    assert_rows(found, [(n, linked[n].sum(), first[n], n == first[n], 1.0) for n in first])
+
+
+def test_full_lists_do_not_end_the_descent(spark):
+    vectors = frame(spark, "id long, dimensions int", [])
+    graph = neighbours._Graph(vectors, lambda rows: rows, Descent())
+    crowd = spark.range(48 * 500).selectExpr("id DIV 48 AS id", "id AS other", "0.99D AS cosine")
+    graph._lists = crowd.union(frame(spark, "id long, other long, cosine double", [(-1, -2, 0.99)]))
+    assert not graph._has_settled(crowd)
+    assert graph._has_settled(graph._lists)
+
+
+def test_a_crowd_does_not_sway_the_audit(spark):
+    sparse = clusters([2] * 150 + [4] * 20, 0.1)
+    vectors = np.vstack([sparse, clusters([2500], 0.01)])
+    labels = np.repeat([0, 1], [len(sparse), 2500])
+    descent = Descent(
+        neighbours=3, seed_cell=4, seed_miss=0.3, max_steps=2, max_seedings=1, audit_probes=3000
+    )
+    rows = embedding_groups(table(spark, vectors, labels), descent).collect()
+    truth = plain_links(sparse, labels[: len(sparse)]).sum(axis=1)
+    recall = np.mean([row.n_links / links for row, links in zip(sorted(rows), truth) if links])
+    assert rows[0].audited_recall == pytest.approx(recall)
+    assert recall < 1
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
