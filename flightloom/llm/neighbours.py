@@ -45,6 +45,8 @@ _BATCH_COMPONENTS = 1_000_000
 _LEAST_BATCH_ROWS = 300
 # A block of a large cell is so many strips of ``block_rows``, which a task compares one by one.
 _BLOCK_STRIPS = 8
+# Draws of probes double in size until they are this many times as large as the first.
+_LARGEST_DRAW = 8
 
 _NEIGHBOURS = "id long, other long, cosine double"
 
@@ -61,7 +63,9 @@ class Descent:
     seed_miss: float = 0.001
     max_steps: int = 10
     block_rows: int = 512
+    # The audit draws so many probes, and then more until enough have partners but no full list.
     audit_probes: int = 1000
+    audit_linked: int = 50
     min_recall: float = 0.98
     max_seedings: int = 4
 
@@ -218,8 +222,9 @@ def _count_for_probes(
     for space, rows in _by_value(batches, "space"):
         if space in probes:
             probe_ids, probe_vectors = probes[space]
-            for first in range(0, len(rows), 2048):
-                part = rows.slice(first, 2048)
+            size = _BATCH_COMPONENTS // len(probe_ids) + 1
+            for first in range(0, len(rows), size):
+                part = rows.slice(first, size)
                 linked = probe_vectors @ _unit_vectors(part["vector"]).T >= threshold
                 counts = (linked & (probe_ids[:, None] != part["id"].to_numpy())).sum(axis=1)
                 yield {"id": probe_ids[counts > 0], "partners": counts[counts > 0]}
@@ -235,9 +240,8 @@ class _Graph:
         self._ties: list[DataFrame] = []
         self._is_link = F.col("cosine") >= descent.threshold
 
-    def search(self) -> tuple[DataFrame, float]:
+    def search(self) -> tuple[DataFrame, float | None]:
         """``id, component, partners, links`` of the linked vectors, and the audited recall."""
-        truth = self._true_partners()
         for seeding in range(self._descent.max_seedings):
             self._seed(seeding)
             for _ in range(self._descent.max_steps):
@@ -246,7 +250,10 @@ class _Graph:
                 if self._has_settled(before):
                     break
             found = self._summarise()
-            if (recall := self._recall(found, truth)) >= self._descent.min_recall:
+            if seeding == 0:
+                truth = self._true_partners(found)
+            recall = self._recall(found, truth)
+            if recall is None or recall >= self._descent.min_recall:
                 break
         else:
             _LOG.warning("the neighbour graph has a recall of only %.3f", recall)
@@ -406,11 +413,26 @@ class _Graph:
         schema = "id long, partners long, links long"
         return _meet_blocks(members, size, count, schema).union(within_core)
 
-    def _true_partners(self) -> dict[int, int]:
+    def _true_partners(self, found: DataFrame) -> dict[int, int]:
+        """The number of partners of those probes that have any.
+
+        The first draw is from all vectors, and later ones leave out those found to fill a list.
+        The rarer other links are, the more probes it takes: all, if there are next to none.
+        """
+        descent, place = self._descent, hash_share("id") * self._count
+        full = found.where(F.col("partners") >= descent.max_neighbours)
+        truth, pool, start, end = {}, self._vectors, 0, descent.audit_probes
+        while start < min(end, self._count):
+            truth |= self._partners_of(pool.where((place >= start) & (place < end)))
+            if sum(n < descent.max_neighbours for n in truth.values()) >= descent.audit_linked:
+                break
+            pool = self._vectors.join(full, "id", "left_anti")
+            start, end = end, end + min(end, _LARGEST_DRAW * descent.audit_probes)
+        return truth
+
+    def _partners_of(self, sample: DataFrame) -> dict[int, int]:
         """By brute force, the number of partners of those of a bounded sample that have any."""
-        most, threshold = self._descent.audit_probes, self._descent.threshold
-        drawn = self._vectors.where(hash_share("id") * self._count < most)
-        drawn = drawn.orderBy(hash_share("id")).limit(most).toArrow().combine_chunks()
+        drawn, threshold = sample.toArrow().combine_chunks(), self._descent.threshold
         probes = self._vectors.sparkSession.sparkContext.broadcast(
             {
                 space: (rows["id"].to_numpy(), _unit_vectors(rows["vector"]))
@@ -422,16 +444,18 @@ class _Graph:
             lambda batches: _count_for_probes(batches, probes.value, threshold),
             "id long, partners long",
         )
-        return dict(counts.groupBy("id").sum("partners").collect())
+        partners = dict(counts.groupBy("id").sum("partners").collect())
+        probes.unpersist()
+        return partners
 
-    def _recall(self, found: DataFrame, truth: dict[int, int]) -> float:
-        """The mean share of its partners that a probe has.
+    def _recall(self, found: DataFrame, truth: dict[int, int]) -> float | None:
+        """The mean share of its partners that a probe has, or None if no probe has any.
 
         Probes whose partners fill a list are averaged apart from the others, and the lower mean
         counts, so that a crowd cannot hide missed pairs.
         """
         if not truth:
-            return 1.0
+            return None
         seen = dict(found.where(F.col("id").isin(list(truth))).select("id", "partners").collect())
         shares = defaultdict(list)
         for probe, partners in truth.items():
@@ -450,7 +474,8 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
 
     Returns per vector ``vec_id``, its direct ``n_links``, the smallest id that links reach as
     ``component_id``, whether it is ``kept`` as that id, and the run's ``audited_recall``. Cosines
-    are exact in double precision, so a link may be missed but never invented.
+    are exact in double precision, so a link may be missed but never invented. The recall is null
+    if no two distinct vectors link, as there is then nothing to measure.
 
     Only vectors of one label and length are compared. A null label, and a vector that is null, zero
     or has a null or non-finite component, link with nothing. Equal vectors are searched once and
@@ -481,4 +506,5 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
             "coalesce(first, vec_id) AS component_id",
             "vec_id <=> coalesce(first, vec_id) AS kept",
         )
-        return keep(result.withColumn("audited_recall", F.lit(recall)), "similar-embeddings")
+        result = result.withColumn("audited_recall", F.lit(recall).cast("double"))
+        return keep(result, "similar-embeddings")

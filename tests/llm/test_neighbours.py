@@ -92,6 +92,20 @@ def test_a_crowd_does_not_sway_the_audit(spark):
     assert recall < 1
 
 
+def test_the_audit_draws_until_it_meets_rare_links(spark):
+    vectors, labels = clusters([1] * 600 + [2] * 8, 0.1), np.zeros(616, int)
+    descent = Descent(seed_cell=2, seed_miss=0.9, max_steps=0, max_seedings=1, audit_probes=8)
+    rows = embedding_groups(table(spark, vectors, labels), descent).collect()
+    recall = sum(row.n_links for row in rows) / plain_links(vectors, labels).sum()
+    assert 0 < recall < 1
+    assert rows[0].audited_recall == pytest.approx(recall)
+
+
+def test_recall_is_null_without_a_link_to_measure(spark):
+    found = embedding_groups(table(spark, np.eye(3), np.zeros(3, int)))
+    assert_rows(found, [(n, 0, n, True, None) for n in range(3)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
