@@ -5,6 +5,8 @@ becomes "NAME ran NUMBER UNIT". Windows of the documents' templates are hash-joi
 the items. Windows that line up with an item count if they fill its slots consistently: a value that
 the item repeats is repeated, and different names stay different. The plain lower-cased words are
 matched in the same way, so that a copy is found even if it has lost the capitals that mark names.
+A window that is mostly placeholders would match any table of figures, so it counts only in line
+with a *sound* one, of which at least half is plain words.
 
 A *stock* window is one that many items hold, such as part of an instruction. Joining on it would
 pair all those items with every document that quotes it. Documents that quote alike are therefore
@@ -56,10 +58,11 @@ _COMMON_WORDS = word_list(
 _FILTER_BITS = 1 << 27
 _FILTER_SHIFTS = (0, 18, 37)
 
+_PAIR = ["doc_id", "item_id", "item_words"]
 _WINDOW = ["verbatim", "key"]
 _WINDOWS = (
     "id long, verbatim boolean, key long, place long, first_word long, last_word long,"
-    " n_words long, slots array<long>"
+    " n_words long, slots array<long>, sound boolean"
 )
 
 
@@ -91,9 +94,8 @@ def _view(
     places, slots_before = wanted(keys), bounds_of(is_slot)
     rows = np.searchsorted(bounds, places, "right") - 1
     n_slots = slots_before[places + width] - slots_before[places]
-    # A window that is mostly placeholders would match any table of figures.
-    sound = (places + width <= bounds[rows + 1]) & (2 * n_slots <= width)
-    places, rows, n_slots = places[sound], rows[sound], n_slots[sound]
+    inside = places + width <= bounds[rows + 1]
+    places, rows, n_slots = places[inside], rows[inside], n_slots[inside]
 
     fillers = (values[is_slot] << np.uint64(2) | kinds[is_slot]).view(np.int64)
     next_heads = np.append(heads, words.bounds[-1])[places + width]
@@ -105,6 +107,7 @@ def _view(
         "last_word": next_heads - 1 - words.bounds[rows],
         "n_words": words.counts[rows],
         "slots": to_lists(fillers[ranges(slots_before[places], n_slots)], bounds_of(n_slots)),
+        "sound": 2 * n_slots <= width,
     }
     return pa.table(columns)
 
@@ -161,24 +164,34 @@ def _fills_consistently(fillings: Column) -> Column:
     return single_valued & (F.size(F.array_distinct(names["now"])) == F.size(names))
 
 
-def _leaks_among(met: DataFrame, min_words: int) -> DataFrame:
-    """The pairs with enough consistent windows, given those in which documents and items met."""
+def _union_of(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-    def union_of(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-    pair = ["doc_id", "item_id", "item_words"]
-    alignments = (
-        met.groupBy(*pair, "verbatim", F.col("at") - F.col("place"))
-        .agg(
-            union_of(F.sequence("first_word", "last_word")).alias("covered"),
-            union_of(F.arrays_zip("was", "now")).alias("fillings"),
-        )
-        .where(_fills_consistently(F.col("fillings")))
+def _alignments(met: DataFrame, covers: Column) -> DataFrame:
+    """Per consistent alignment with a sound window, what its windows have ``covered``.
+
+    Windows that are not sound can add to an alignment, but never spoil it.
+    """
+    fillings, sound = F.arrays_zip("was", "now"), F.col("sound")
+    lined_up = met.groupBy(*_PAIR, "verbatim", F.col("at") - F.col("place")).agg(
+        F.bool_or(sound).alias("anchored"),
+        _union_of(covers).alias("covered"),
+        _union_of(fillings).alias("fillings"),
+        _union_of(F.when(sound, covers)).alias("sound_covered"),
+        _union_of(F.when(sound, fillings)).alias("sound_fillings"),
     )
-    matched = F.size(union_of(F.col("covered")))
-    as_written = F.size(union_of(F.when(F.col("verbatim"), F.col("covered"))))
-    pairs = alignments.groupBy(*pair).agg(
+    whole = F.when(_fills_consistently(F.col("fillings")), F.col("covered"))
+    anchored = lined_up.where(F.col("anchored") & _fills_consistently(F.col("sound_fillings")))
+    return anchored.withColumn("covered", whole.otherwise(F.col("sound_covered")))
+
+
+def _leaks_among(met: DataFrame, min_words: int) -> DataFrame:
+    """The pairs with enough consistent windows, given those in which documents and items met."""
+    alignments = _alignments(met, F.sequence("first_word", "last_word"))
+    matched = F.size(_union_of(F.col("covered")))
+    as_written = F.size(_union_of(F.when(F.col("verbatim"), F.col("covered"))))
+    pairs = alignments.groupBy(*_PAIR).agg(
         matched.cast("long").alias("matched_words"), (as_written < matched).alias("reworded")
     )
     return pairs.where(F.col("matched_words") >= F.least("item_words", F.lit(min_words)))
@@ -238,6 +251,7 @@ def find_leaks(
     a pair for each: a document that holds nothing else gets the item of which it lacks least.
 
     Null texts, rows without an id, and items of fewer than ``window_words`` words match nothing.
+    An item whose template has no sound window at all is found only as written.
     Items that tie or have the same text go by their smallest id. Rows that share a ``doc_id`` are
     judged together, and further columns are ignored.
     """

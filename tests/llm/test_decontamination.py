@@ -1,5 +1,7 @@
 """Benchmark decontamination. The questions are made up for the test."""
 
+import pytest
+
 from flightloom.llm import decontamination, queries
 from flightloom.llm.decontamination import find_leaks, keep_uncontaminated
 from tests.helpers import assert_rows, frame, table_rows, tuples
@@ -64,6 +66,25 @@ def test_wording_that_many_items_share_is_found_without_pairing_up_all(spark, rn
     assert sorted(leak[:2] for leak in leaks) == expected
 
 
+@pytest.mark.parametrize("stock_items", [0, 32])
+def test_windows_of_mostly_slots_count_in_line_with_a_sound_one(spark, stock_items):
+    stores = "{} has {} kg, {} has {} kg and {} has {} kg."
+    item = stores.format("Mia", 3, "Omar", 5, "Li", 9)
+    copy = stores.format("Al", 4, "Bo", 6, "Ed", 2)
+    short, long = "How much in all?", "What is left when half of it has been sold?"
+    texts = [
+        f"{copy} {short}",
+        # No sound window, and a sound window that is out of line.
+        copy,
+        f"{copy} So it went, kg and Ed has 2 kg. {short}",
+        # The sound windows suffice, although the others have one name for two people.
+        f"{stores.format('Al', 4, 'Al', 6, 'Ed', 2)} {long}",
+    ]
+    benchmark = frame(spark, BENCHMARK, [(0, f"{item} {short}"), (1, f"{item} {long}")])
+    leaks = find_leaks(documents(spark, texts), benchmark, stock_items=stock_items)
+    assert_rows(leaks, [(0, 0, 17, 17, True), (3, 1, 23, 16, True)])
+
+
 def test_quotes_are_alike_whatever_their_place_and_values(spark):
     def quote(doc_id, first, second, values):
         return [(doc_id, False, first, 1, values[:2]), (doc_id, False, second, 2, values[2:])]
