@@ -60,6 +60,7 @@ _FILTER_SHIFTS = (0, 18, 37)
 
 _PAIR = ["doc_id", "item_id", "item_words"]
 _WINDOW = ["verbatim", "key"]
+_QUOTE = [*_WINDOW, "at"]
 _WINDOWS = (
     "id long, verbatim boolean, key long, place long, first_word long, last_word long,"
     " n_words long, slots array<long>, sound boolean"
@@ -212,25 +213,41 @@ def _shapes(quotes: DataFrame) -> DataFrame:
     return held.select("*", values).select("doc_id", shape)
 
 
+def _explained(met: DataFrame) -> DataFrame:
+    """For each pair, the document's windows that count towards it."""
+    alignments = _alignments(met, F.array(F.struct(*_QUOTE)))
+    return alignments.select(*_PAIR, F.inline("covered"))
+
+
 def _leaks_despite_stock(
     seen: DataFrame, known: DataFrame, stock: DataFrame, save: Save, min_words: int
 ) -> DataFrame:
-    """The pairs that a rarer window points to, and for other documents their closest item."""
+    """The pairs that a rarer window points to, and the closest item for each window left over."""
     rare = known.join(stock, _WINDOW, "left_anti")
     suspects = seen.join(rare, _WINDOW).select("doc_id", "item_id").distinct()
     met = suspects.join(known, "item_id").join(seen, ["doc_id", *_WINDOW])
     named = save(_leaks_among(met, min_words))
 
-    quotes = seen.join(stock, _WINDOW, "left_semi").join(named, "doc_id", "left_anti")
+    quotes = seen.join(stock, _WINDOW, "left_semi")
     # Only windows with slots have to line up.
     quotes = save(quotes.withColumn("at", F.expr("IF(verbatim, 0, at)")).distinct())
-    shapes = save(_shapes(quotes))
+    held = named.select("doc_id", "item_id").join(known, "item_id")
+    met = held.join(quotes, ["doc_id", *_WINDOW])
+    taken = _explained(met).select("doc_id", *_QUOTE, F.lit(False).alias("open")).distinct()
+    # A window that is taken calls for no further item, but still counts towards one.
+    quotes = save(quotes.join(taken, ["doc_id", *_QUOTE], "left").fillna({"open": True}))
+    unsettled = quotes.join(quotes.where("open").select("doc_id"), "doc_id", "left_semi")
+    shapes = save(_shapes(unsettled.withColumn("key", F.xxhash64("key", "open"))))
     firsts = shapes.groupBy("shape").agg(F.min("doc_id").alias("doc_id"))
+
     met = quotes.join(firsts, "doc_id", "left_semi").join(known, _WINDOW)
+    claims = _explained(met).join(quotes.where("open"), ["doc_id", *_QUOTE], "left_semi")
     missing = F.struct(F.col("item_words") - F.col("matched_words"), "item_id")
     closest = F.min_by(F.struct(*named.columns[1:]), missing).alias("leak")
-    verdicts = per_key(_leaks_among(met, min_words).join(firsts, "doc_id"), ["shape"], closest)
-    return named.unionByName(shapes.join(verdicts, "shape").select("doc_id", "leak.*"))
+    rivals = claims.join(_leaks_among(met, min_words), _PAIR)
+    chosen = rivals.groupBy("doc_id", *_QUOTE).agg(closest).join(firsts, "doc_id")
+    verdicts = per_key(chosen, ["shape"], F.collect_set("leak").alias("leaks"))
+    return named.unionByName(shapes.join(verdicts, "shape").select("doc_id", F.inline("leaks")))
 
 
 def find_leaks(
@@ -248,7 +265,8 @@ def find_leaks(
     only windows that pass a filter of fixed size are shuffled.
 
     Wording that over ``stock_items`` items share counts like any other, but is not expanded into
-    a pair for each: a document that holds nothing else gets the item of which it lacks least.
+    a pair for each. Where no item found by rarer wording accounts for such a window, it goes to
+    the one among its matching items of which the document lacks least.
 
     Null texts, rows without an id, and items of fewer than ``window_words`` words match nothing.
     An item whose template has no sound window at all is found only as written.

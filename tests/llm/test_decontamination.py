@@ -85,6 +85,24 @@ def test_windows_of_mostly_slots_count_in_line_with_a_sound_one(spark, stock_ite
     assert_rows(leaks, [(0, 0, 17, 17, True), (3, 1, 23, 16, True)])
 
 
+def test_one_leak_does_not_hide_others_in_shared_wording(spark, rng):
+    instruction = prose(rng, 15)
+    baking = "a baker sold {} loaves in the morning and twice as many in the evening"
+    rides = [TEMPLATE.format("Ed", 50 + n, "km", "Al", "Al", 3, "km", "Ed") for n in range(33)]
+    items = [f"{instruction} {task}" for task in (SHORT, *rides)]
+    items += [baking.format(n) for n in range(33)]
+    texts = [
+        items[0],
+        f"{items[0]} {instruction} {QUESTION}",
+        f"{items[0]} {instruction} {QUESTION} {baking.format(77)}",
+        f"{instruction} {QUESTION} {baking.format(77)}",
+    ]
+    leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, enumerate(items)))
+    pairs = [(0, 0), (1, 0), (1, 1), (2, 0), (2, 1), (2, 34), (3, 1), (3, 34)]
+    sizes = [len(item.split()) for item in items]
+    assert_rows(leaks, [(doc, item, sizes[item], sizes[item], item > 0) for doc, item in pairs])
+
+
 def test_quotes_are_alike_whatever_their_place_and_values(spark):
     def quote(doc_id, first, second, values):
         return [(doc_id, False, first, 1, values[:2]), (doc_id, False, second, 2, values[2:])]
