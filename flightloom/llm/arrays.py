@@ -27,6 +27,23 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`np.unique` with its inverse, for unsigned 64-bit values whose high bits mostly differ.
+
+    Sorting values is several times faster than sorting places, so each place rides in the low bits
+    of its hash. That leaves the hashes nearly in order, which a merge sort finishes in one pass.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        moves = np.argsort(ordered, kind="stable")
+        order, ordered = order[moves], ordered[moves]
+    heads, which = run_heads(ordered), np.empty(len(hashes), np.int64)
+    which[order] = np.cumsum(heads) - 1
+    return ordered[heads], which
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the SplitMix64 finaliser."""
     mixed = values ^ (values >> np.uint64(30))

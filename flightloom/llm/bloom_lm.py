@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.llm.arrays import look_up, mix, ranges, run_heads
+from flightloom.llm.arrays import bounds_of, distinct_hashes, look_up, mix, ranges, run_heads
 from flightloom.llm.buckets import Addressed, Buckets, Records
 from flightloom.llm.runtime import Columns, arrow_schema, keep, map_groups, map_texts
 from flightloom.llm.words import split_words
+from flightloom.session import session_defaults
 
 BROADCAST_BYTES = 192 * 1024 * 1024
 
@@ -41,7 +42,14 @@ _ANSWERS = Records(block=np.uint32, level=np.uint8, count=np.int64)
 _BLOCKS = "bucket int, cells binary, words binary, counts binary, n_tokens long, n_words long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-# The filter's level and, for single words, the exact count of each of some sorted keys.
+# Each call into Python works on a few megabytes. A worker that is silent for a minute is stuck on
+# its connection, and Spark would wait for it forever instead of running the task again.
+_STALL_SETTINGS = {
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "60",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
+
+# The filter's level and, for single words, the exact count of each of some keys.
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -62,6 +70,11 @@ class BloomModel:
         return self.filter_bytes + 16 * (self.n_words + self.buckets.count)
 
 
+def _keep(rows: DataFrame, label: str) -> DataFrame:
+    with session_defaults(rows.sparkSession, _STALL_SETTINGS):
+        return keep(rows, label)
+
+
 def _gram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Per length, the key of the n-gram that ends at each token; its place; the texts' bounds.
 
@@ -102,7 +115,7 @@ def _add_up(targets: np.ndarray, grams: SimpleNamespace) -> Addressed:
 
 def _build_block(rows: pa.Table) -> Columns:
     grams = _GRAMS.unpack(rows)
-    keys, which = np.unique(grams.key, return_inverse=True)
+    keys, which = distinct_hashes(grams.key)
     counts = np.bincount(which, grams.count).astype(np.int64)
     levels = np.frexp(counts)[1]
     cells = np.zeros(levels.sum() * _BITS_PER_ENTRY // 64 + 1, np.uint64)
@@ -132,7 +145,7 @@ def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
     buckets = Buckets.for_words(texts)
     grams = map_texts(texts, partial(_count_grams, order=order, buckets=buckets), _GRAMS.schema)
     grams = _GRAMS.relayed(buckets, grams, _add_up)
-    blocks = keep(map_groups(grams, ["bucket"], _build_block, _BLOCKS), "language-model")
+    blocks = _keep(map_groups(grams, ["bucket"], _build_block, _BLOCKS), "language-model")
     totals = blocks.agg(F.sum("n_tokens"), F.sum("n_words"), F.sum(F.length("cells"))).first()
     return BloomModel(blocks, order, buckets, *(total or 0 for total in totals))
 
@@ -185,26 +198,26 @@ def _typical_count(levels: np.ndarray) -> np.ndarray:
 
 def _score(rows: pa.Table, lookup: Lookup, order: int, weight: float, mass: float) -> Columns:
     keys, places, bounds = _gram_keys(rows["text"], order)
-
-    def read(grams: np.ndarray) -> list[np.ndarray]:
-        distinct, which = np.unique(grams, return_inverse=True)
-        return [found[which] for found in lookup(distinct)]
+    distinct, which = zip(*map(distinct_hashes, keys))
+    firsts = bounds_of([len(one) for one in distinct])
+    levels, counts = lookup(np.concatenate(distinct))
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds[:-1])
 
-    shorter, exact = read(keys[0])
+    shorter, *longer = (levels[first:][found] for first, found in zip(firsts, which))
+    exact = counts[: firsts[1]]
     chance = (_typical_count(shorter) + 0.5) / mass
-    for length, grams in enumerate(keys[1:], 2):
+    for length, found in enumerate(longer, 2):
         history = np.roll(shorter, 1) * (places >= length - 2)
-        shorter = np.minimum(read(grams)[0], np.minimum(history, shorter))
+        shorter = np.minimum(found, np.minimum(history, shorter))
         share = _typical_count(shorter) / np.maximum(_typical_count(history), 1)
         chance = np.where(history > 0, weight * share + (1 - weight) * chance, chance)
     return {
         "doc_id": rows["doc_id"],
         "n_tokens": np.diff(bounds),
-        "n_known": per_text((exact > 0).astype(np.int64)),
-        "base_score": per_text(np.log10((exact + 0.5) / mass)),
+        "n_known": per_text((exact > 0).astype(np.int64)[which[0]]),
+        "base_score": per_text(np.log10((exact + 0.5) / mass)[which[0]]),
         "score": per_text(np.log10(chance)),
     }
 
@@ -219,16 +232,30 @@ def _score_by_broadcast(texts: DataFrame, model: BloomModel, score: Callable) ->
 
     scores = map_texts(texts, lambda chunk: score(chunk, lookup), _SCORES)
     try:
-        return keep(scores, "text-scores")
+        return _keep(scores, "text-scores")
     finally:
         shared.destroy()
 
 
-def _asked_keys(texts: pa.Array, order: int, buckets: Buckets) -> np.ndarray:
-    """The distinct keys of some texts by block. Words come last in each, which compresses best."""
-    keys = np.sort(np.concatenate(_gram_keys(texts, order)[0]))
-    keys = keys[run_heads(keys)]
-    return keys[np.lexsort((keys & _ONE == _ONE, buckets.of(keys)))]
+def _ask(batch: pa.Table, order: int, buckets: Buckets) -> Columns:
+    """Questions for the keys that `_score` will look up, in the same order."""
+    by_length = map(np.sort, _gram_keys(batch["text"], order)[0])
+    keys = np.concatenate([one[run_heads(one)] for one in by_length])
+    high = (keys >> _HALF) * (keys & _ONE)
+    askers = np.full(len(keys), batch["bucket"][0].as_py(), np.uint32)
+    return _QUESTIONS.pack(buckets, buckets.of(keys), low=keys, high=high, asker=askers)
+
+
+def _answer(questions: pa.Table, block: pa.Table, homes: Buckets) -> Columns:
+    """Every batch asks for the frequent keys, which have the most levels. Each is probed once."""
+    asked, rows = _QUESTIONS.unpack(questions), block.to_pylist()
+    number = questions["bucket"][0].as_py()
+    sizes = sum(len(row["cells"]) // 8 for row in rows), sum(row["n_words"] for row in rows)
+    swapped, which = distinct_hashes(asked.low.astype(np.uint64) << _HALF | asked.high)
+    keys, numbers = swapped << _HALF | swapped >> _HALF, np.full(len(swapped), number, np.uint32)
+    levels, counts = _Blocks(rows, range(number, number + 1), *sizes).look_up(numbers, keys)
+    told = {"block": numbers[which], "level": levels[which], "count": counts[which]}
+    return _ANSWERS.pack(homes, asked.asker, **told)
 
 
 def _score_by_shuffle(texts: DataFrame, model: BloomModel, score: Callable) -> DataFrame:
@@ -240,42 +267,28 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel, score: Callable) -> D
     order, buckets, homes = model.order, model.buckets, Buckets.for_words(texts)
     answer_schema, score_schema = arrow_schema(_ANSWERS.schema), arrow_schema(_SCORES)
 
-    def ask(batch: pa.Table) -> Columns:
-        keys = _asked_keys(batch["text"], order, buckets)
-        high = (keys >> _HALF) * (keys & _ONE)
-        askers = np.full(len(keys), batch["bucket"][0].as_py())
-        return _QUESTIONS.pack(buckets, buckets.of(keys), low=keys, high=high, asker=askers)
-
     def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
         if not len(questions):
             return answer_schema.empty_table()
-        asked, rows = _QUESTIONS.unpack(questions), block.to_pylist()
-        number = questions["bucket"][0].as_py()
-        sizes = sum(len(row["cells"]) // 8 for row in rows), sum(row["n_words"] for row in rows)
-        keys = asked.high.astype(np.uint64) << _HALF | asked.low
-        numbers = np.full(len(keys), number)
-        levels, counts = _Blocks(rows, range(number, number + 1), *sizes).look_up(numbers, keys)
-        packed = _ANSWERS.pack(homes, asked.asker, block=numbers, level=levels, count=counts)
-        return pa.Table.from_pydict(packed, answer_schema)
+        return pa.Table.from_pydict(_answer(questions, block, homes), answer_schema)
 
     def finish(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        asked, told = _asked_keys(batch["text"], order, buckets), _ANSWERS.unpack(answers)
-        by_key = np.argsort(asked)
-        asked, replies = asked[by_key], np.argsort(told.block, kind="stable")[by_key]
+        told = _ANSWERS.unpack(answers)
 
         def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            places = replies[np.searchsorted(asked, keys)]
+            sent, places = np.argsort(buckets.of(keys), kind="stable"), np.empty(len(keys), int)
+            places[sent] = np.argsort(told.block, kind="stable")
             return told.level[places], told.count[places]
 
         return pa.Table.from_pydict(score(batch, lookup), score_schema)
 
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(homes.count)).cast("int")
-    batches = texts.withColumn("bucket", batch)
+    batches, ask = texts.withColumn("bucket", batch), partial(_ask, order=order, buckets=buckets)
     questions = _QUESTIONS.relayed(buckets, map_groups(batches, ["bucket"], ask, _QUESTIONS.schema))
     at_blocks = questions.groupBy("bucket").cogroup(model.blocks.groupBy("bucket"))
     answers = _ANSWERS.relayed(homes, at_blocks.applyInArrow(answer, _ANSWERS.schema))
     at_home = batches.groupBy("bucket").cogroup(answers.groupBy("bucket"))
-    return at_home.applyInArrow(finish, _SCORES)
+    return _keep(at_home.applyInArrow(finish, _SCORES), "text-scores")
 
 
 def score_texts(

@@ -1,17 +1,22 @@
 """The Bloom filter language model, against exact counts."""
 
 import math
+import time
 import zlib
 from collections import Counter
 from functools import partial
 
+import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from flightloom.llm import bloom_lm, queries
+from flightloom.llm.arrays import distinct_hashes, mix
 from flightloom.llm.bloom_lm import score_texts, train_model
 from flightloom.llm.buckets import Buckets
 from flightloom.llm.runtime import map_texts
-from tests.helpers import assert_rows, frame, table_rows, tuples
+from flightloom.session import session_settings
+from tests.helpers import assert_rows, frame, plan_text, table_rows, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, words_of
 
 END = object()
@@ -91,3 +96,24 @@ def test_no_training_texts_repeated_rows_and_null_ids(spark, broadcast_bytes):
     expected = [(1, 3, 0, 0, 0), (1, 3, 0, 0, 0), (None, 1, 0, 0, 0)]
     assert_rows(score_texts(docs, model, broadcast_bytes=broadcast_bytes), expected)
     assert score_texts(docs.limit(0), model, broadcast_bytes=broadcast_bytes).isEmpty()
+
+
+@pytest.mark.parametrize("size", [0, 1, 1024, 5000])
+def test_distinct_hashes_are_exact_even_if_they_differ_only_in_their_low_bits(size):
+    numbers = np.random.default_rng(size).integers(0, 900, size, np.uint64)
+    for hashes in (mix(numbers), numbers, ~numbers, mix(numbers // 3) ^ numbers % 3):
+        for found, expected in zip(distinct_hashes(hashes), np.unique(hashes, return_inverse=True)):
+            assert found.tolist() == expected.tolist()
+
+
+def test_scores_from_a_distributed_model_are_worked_out_once(spark, capsys):
+    docs = documents(spark, ["a b", "b c"])
+    scores = score_texts(docs, train_model(docs), broadcast_bytes=0)
+    assert "Exchange" not in plan_text(scores, capsys) and scores.count() == 2
+
+
+def test_a_silent_worker_fails_its_task_instead_of_holding_up_the_job(spark, monkeypatch):
+    monkeypatch.setattr(bloom_lm, "_count_grams", lambda chunk, order, buckets: time.sleep(30))
+    patience = {"spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "2"}
+    with session_settings(spark, patience), pytest.raises(Py4JJavaError, match="Python worker"):
+        train_model(documents(spark, ["a b"]))
