@@ -2,27 +2,31 @@
 
 Spark's file stream remembers every path that it ever saw in one process. Here the keys that were
 taken in form a table by day beside the stream's checkpoint, and a listing is anti-joined with it.
+The new files are stored there too, as a table by step, until their last step is done.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.functions.keys import key_day
 from flightloom.operators.relational import distinct_days
 from flightloom.sinks.day_table import DayTable
-from flightloom.sources.feed import days_to_load, read_files
-from flightloom.storage import LARGE_ROWS, Files, join_path
+from flightloom.sources.feed import days_to_load, read_files, select_files, with_key_hashes
+from flightloom.storage import LARGE_ROWS, Files, cached, escape_glob, join_path
 from flightloom.streaming.runner import start_stream
 
 DAYS_PER_LISTING = 16
 FILES_PER_STEP = 50_000
 
+StepHandler = Callable[[DataFrame, Sequence[date], int], None]
+
 
 def follow_days(
     spark: SparkSession,
@@ -74,34 +78,70 @@ class Intake:
         """All that was recorded for the days."""
         return self._table.read(days)
 
-    def take_new(
-        self, days: Sequence[date], handle: Callable[[DataFrame, Sequence[date], int], None]
-    ) -> None:
+    def take_new(self, days: Sequence[date], handle: StepHandler) -> None:
         """Call ``handle`` with new files, their days and a step number, until none are left."""
-        state, path = Files(self.spark), join_path(self.checkpoint, "step.json")
-        step = json.loads(state.read_text(path)) if state.exists(path) else {"number": 0}
-
-        def carry_out(files: DataFrame) -> None:
-            # Spark applies this filter to its listing, so no other file is opened.
-            chosen = files.where(f"xxhash64(file_key) IN ({', '.join(map(str, step['hashes']))})")
-            handle(chosen, [date.fromisoformat(day) for day in step["days"]], step["number"])
-            state.write_text(path, json.dumps({"number": step["number"]}))
-
-        if "hashes" in step:
-            carry_out(read_files(self.spark, self.source, map(date.fromisoformat, step["days"])))
+        number = self._resume(handle)
         files = read_files(self.spark, self.source, days)
-        while new := self._first_unseen(files, days):
-            found = sorted({str(day) for day, _ in new})
-            step = {"number": step["number"] + 1, "days": found, "hashes": [key for _, key in new]}
-            state.write_text(path, json.dumps(step))
-            carry_out(files)
-            if len(new) < self.files_per_step:
-                break
-
-    def _first_unseen(self, files: DataFrame, days: Sequence[date]) -> list[Row]:
-        unseen = files.join(self.read(days).select("file_key"), "file_key", "anti")
-        first = unseen.select("ds", "file_key").orderBy("file_key").limit(self.files_per_step)
-        return first.select("ds", F.xxhash64("file_key")).collect()
+        # Keys compress so well that Spark would broadcast millions of them.
+        seen = self.read(days).select("file_key").hint("merge")
+        with cached(files.drop("body").join(seen, "file_key", "anti")) as new:
+            counts = dict(sorted(new.groupBy("ds").count().collect()))
+            if not counts:
+                return
+            plan = Files(self.spark).new_folder(self.checkpoint, "plan")
+            numbered, steps = self._in_steps(new, counts, number + 1)
+            numbered.write.parquet(plan.path, "append", ["step"])
+        progress = {"number": number, "plan": plan.path.rpartition("/")[2], "days": steps}
+        self._carry_out(progress, files, handle)
+        plan.remove()
+
+    def _in_steps(
+        self, new: DataFrame, counts: Mapping[date, int], first: int
+    ) -> tuple[DataFrame, dict]:
+        """Give the files a ``step`` in key order, and find each day's first and last step."""
+        size, bounds = self.files_per_step, list(accumulate(counts.values(), initial=0))
+        before = F.map_from_arrays(F.lit(list(counts)), F.lit(bounds[:-1]))[F.col("ds")]
+        place = before + F.row_number().over(Window.partitionBy("ds").orderBy("file_key")) - 1
+        steps = {
+            str(day): (first + start // size, first + (end - 1) // size)
+            for day, (start, end) in zip(counts, pairwise(bounds))
+        }
+        return new.withColumn("step", first + F.floor(place / size)), steps
+
+    def _carry_out(self, progress: dict, files: DataFrame, handle: StepHandler) -> int:
+        """Do the planned steps that follow ``number``, and return the last one."""
+        steps = {date.fromisoformat(day): span for day, span in progress["days"].items()}
+        final = max(last for _, last in steps.values())
+        for step in range(progress["number"] + 1, final + 1):
+            self._save(progress | {"number": step - 1})
+            folder = join_path(self.checkpoint, progress["plan"], f"step={step}")
+            listed = self.spark.read.schema(files.drop("body").schema).parquet(escape_glob(folder))
+            days = [day for day, (first, last) in steps.items() if first <= step <= last]
+            handle(select_files(files, listed, self.source), days, step)
+        self._save({"number": final})
+        return final
+
+    def _resume(self, handle: StepHandler) -> int:
+        """Finish the steps that an earlier run left undone, and return the last step's number."""
+        state = Files(self.spark)
+        if not state.exists(self._progress_path):
+            return 0
+        progress = json.loads(state.read_text(self._progress_path))
+        if days := [date.fromisoformat(day) for day in progress.get("days", ())]:
+            files = read_files(self.spark, self.source, days)
+            if "plan" in progress:
+                return self._carry_out(progress, files, handle)
+            # Older checkpoints name the files of their one unfinished step by hash.
+            handle(with_key_hashes(files, progress["hashes"]), days, progress["number"])
+            self._save({"number": progress["number"]})
+        return progress["number"]
+
+    def _save(self, progress: dict) -> None:
+        Files(self.spark).write_text(self._progress_path, json.dumps(progress))
+
+    @property
+    def _progress_path(self) -> str:
+        return join_path(self.checkpoint, "step.json")
 
     @property
     def _table(self) -> DayTable:

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from flightloom.operators.skew import HOT_KEY_SETTING
 from flightloom.session import build_session, session_settings
 from flightloom.sinks.day_table import DayTable
 from flightloom.sources.pieces import PIECE_SETTING
+from tests.helpers import write_feed
 from tests.odd_tables import write_odd_tables
 
 
@@ -87,6 +89,38 @@ def any_size(request):
         request.getfixturevalue("everything_is_large")
 
 
+@pytest.fixture(params=["mounted", "remote"])
+def any_store(request, spark, tmp_path):
+    """Spells a test's folder as it is, or as a path that only Spark's readers can open."""
+    if request.param == "mounted":
+        yield str
+        return
+    name = f"store{uuid.uuid4().hex}"
+    with session_settings(spark, {f"fs.viewfs.mounttable.{name}.link./data": tmp_path.as_uri()}):
+        yield lambda folder: f"viewfs://{name}/data/{Path(folder).relative_to(tmp_path)}"
+
+
+@pytest.fixture
+def gathered_per_file(spark, tmp_path):
+    """The bytes by which a feed job's task results grow with each further file of a day."""
+    context = spark.sparkContext
+
+    def gathered(job, count: int) -> int:
+        folder, scheduler = tmp_path / str(count), context._jsc.sc().dagScheduler()
+        keys = (f"2024-01-15/{uuid.UUID(int=n * 3**70 % 2**128)}.csv" for n in range(count))
+        root = write_feed(folder / "feed", dict.fromkeys(keys, "gate\n1"))
+        first = scheduler.nextStageId()
+        job(root, folder)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        store, stages = context._jsc.sc().statusStore(), range(first, scheduler.nextStageId())
+        known = filter(context.statusTracker().getStageInfo, stages)
+        return sum(store.lastStageAttempt(stage).resultSize() for stage in known)
+
+    # With this setting, whatever Spark's readers list shows up in task results.
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "0"}):
+        yield lambda job: (gathered(job, 4500) - gathered(job, 1500)) / 3000
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """A block in which replacing days stops at the worst moment: the old rows have just gone."""

@@ -1,5 +1,6 @@
 """Streams under late rows, restarts and crashes. The corrupted CSV bodies are made up."""
 
+import json
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from flightloom.plans.mart.publishing import mart_table
 from flightloom.session import session_settings
 from flightloom.sources.pieces import PIECE_SETTING
 from flightloom.streaming import bursts, counts, current_status, feed, follow_ups
+from flightloom.streaming.intake import Intake
 from flightloom.streaming.runner import await_all, start_stream, stream_table
 from tests.helpers import (
     AIRPORT_SCHEMA,
@@ -164,6 +166,40 @@ def test_an_interrupted_append_repeats_nothing(spark, tmp_path, out, run, monkey
     assert_rows(feed.raw_table(spark, out).read().select("gate"), [("1",), ("2",), ("3",)])
 
 
+def test_appending_gathers_no_list_of_files(spark, gathered_per_file):
+    def append(root, folder):
+        places = (str(folder / name) for name in ("out", "quarantine", "checkpoint"))
+        await_all([feed.stream_append(spark, root, *places, until_caught_up=True)])
+
+    assert gathered_per_file(append) < 50
+
+
+def test_interrupted_steps_come_again_with_the_same_files(spark, tmp_path, any_store):
+    root = write_feed(tmp_path / "feed", {f"{MONDAY}/{name}": "a" for name in "bcdef"})
+    intake, calls = Intake(spark, any_store(root), str(tmp_path / "state"), files_per_step=2), []
+
+    def handle(files, days, step):
+        calls.append((step, "".join(sorted(row.file_key[-1] for row in files.collect()))))
+        intake.record(files, step)
+        if len(calls) == 2:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        intake.take_new([MONDAY], handle)
+    write_feed(tmp_path / "feed", {f"{MONDAY}/a": "a"})
+    intake.take_new([MONDAY], handle)
+    assert calls == [(1, "bc"), (2, "de"), (2, "de"), (3, "f"), (4, "a")]
+
+
+def test_an_unfinished_step_that_is_named_by_hashes_is_finished(spark, tmp_path, out, run):
+    root = write_feed(tmp_path / "feed", {f"{MONDAY}/1": "gate\n1", f"{MONDAY}/2": "gate\n2"})
+    hashes = list(spark.sql(f"SELECT xxhash64('{MONDAY}/2')").first())
+    step = {"number": 7, "days": [str(MONDAY)], "hashes": hashes}
+    write_feed(tmp_path / "checkpoint", {"step.json": json.dumps(step)})
+    run(feed.stream_append, spark, root, out, str(tmp_path / "quarantine"))
+    assert_rows(spark.read.parquet(out).select("gate", "batch_id"), [("2", 7), ("1", 8)])
+
+
 def test_a_stream_waits_a_quarter_of_an_hour_between_batches(flights, tmp_path):
     query = start_stream(flights.stream, lambda batch, batch_id: None, str(tmp_path / "checkpoint"))
     try:
