@@ -53,7 +53,8 @@ def stream_compact(
 
     def rebuild(files: DataFrame, days: Sequence[date], step: int) -> None:
         intake.record(profile_pieces(parse_pieces(files, source)), step)
-        _announce(days, write_day_folders(intake.read(days), destination, declared), on_report)
+        if days:
+            _announce(days, write_day_folders(intake.read(days), destination, declared), on_report)
 
     look_at = partial(intake.take_new, handle=rebuild)
     return follow_days(spark, source, look_at, checkpoint, until_caught_up, arrivals)

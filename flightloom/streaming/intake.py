@@ -9,7 +9,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,7 +79,7 @@ class Intake:
         return self._table.read(days)
 
     def take_new(self, days: Sequence[date], handle: StepHandler) -> None:
-        """Call ``handle`` with new files, their days and a step number, until none are left."""
+        """Call ``handle`` with each step's new files, the days that it completes and its number."""
         number = self._resume(handle)
         files = read_files(self.spark, self.source, days)
         # Keys compress so well that Spark would broadcast millions of them.
@@ -98,25 +98,22 @@ class Intake:
     def _in_steps(
         self, new: DataFrame, counts: Mapping[date, int], first: int
     ) -> tuple[DataFrame, dict]:
-        """Give the files a ``step`` in key order, and find each day's first and last step."""
+        """Give the files a ``step`` in key order, and find each day's last step."""
         size, bounds = self.files_per_step, list(accumulate(counts.values(), initial=0))
         before = F.map_from_arrays(F.lit(list(counts)), F.lit(bounds[:-1]))[F.col("ds")]
         place = before + F.row_number().over(Window.partitionBy("ds").orderBy("file_key")) - 1
-        steps = {
-            str(day): (first + start // size, first + (end - 1) // size)
-            for day, (start, end) in zip(counts, pairwise(bounds))
-        }
+        steps = {str(day): first + (end - 1) // size for day, end in zip(counts, bounds[1:])}
         return new.withColumn("step", first + F.floor(place / size)), steps
 
     def _carry_out(self, progress: dict, files: DataFrame, handle: StepHandler) -> int:
         """Do the planned steps that follow ``number``, and return the last one."""
-        steps = {date.fromisoformat(day): span for day, span in progress["days"].items()}
-        final = max(last for _, last in steps.values())
+        last_steps = {date.fromisoformat(day): last for day, last in progress["days"].items()}
+        final = max(last_steps.values())
         for step in range(progress["number"] + 1, final + 1):
             self._save(progress | {"number": step - 1})
             folder = join_path(self.checkpoint, progress["plan"], f"step={step}")
             listed = self.spark.read.schema(files.drop("body").schema).parquet(escape_glob(folder))
-            days = [day for day, (first, last) in steps.items() if first <= step <= last]
+            days = [day for day, last in last_steps.items() if last == step]
             handle(select_files(files, listed, self.source), days, step)
         self._save({"number": final})
         return final

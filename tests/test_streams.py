@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -132,6 +133,15 @@ def test_compaction_opens_no_file_twice(spark, tmp_path, out, run, run_roughly):
     assert_rows(spark.read.parquet(out), [(1.0, MONDAY), (2.5, MONDAY)])
 
 
+def test_a_day_that_takes_several_steps_is_rebuilt_once(spark, tmp_path, out, run, monkeypatch):
+    monkeypatch.setattr(feed, "Intake", partial(Intake, files_per_step=2))
+    bodies = {f"{MONDAY}/{n}": f"a\n{n}" for n in range(3)} | {f"{TUESDAY}/3": "a\n3"}
+    root, reports = write_feed(tmp_path / "feed", bodies), []
+    run(feed.stream_compact, spark, root, out, on_report=reports.append)
+    assert [(report.day, report.file_count) for report in reports] == [(MONDAY, 3), (TUESDAY, 1)]
+    assert_rows(spark.read.parquet(out), [(0, MONDAY), (1, MONDAY), (2, MONDAY), (3, TUESDAY)])
+
+
 def test_an_unchanged_newest_file_is_not_copied_again(spark, tmp_path, out, run, run_twice):
     root, reports = write_feed(tmp_path / "feed", {f"{MONDAY}/flights_05:17:17.csv": "a\n1"}), []
     run(feed.stream_latest, spark, root, out, "team")
