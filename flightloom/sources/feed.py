@@ -72,12 +72,12 @@ def _from_binary_files(found: DataFrame, root: str) -> DataFrame:
 
 
 def _load(
-    spark: SparkSession, root: str, days: Sequence[date], file_format: str, **options: str
+    spark: SparkSession, root: str, keys: Iterable[str], file_format: str, **options: str
 ) -> DataFrame:
-    folders = [escape_glob(join_path(root, day.isoformat())) for day in days]
+    """Read the files or folders at these keys, which may hold any characters."""
     with tuned(spark):
         reader = spark.read.options(recursiveFileLookup=True, **WITHOUT_CHECKSUMS, **options)
-        return reader.load(folders, file_format)
+        return reader.load([join_path(root, key) for key in keys], file_format, __globPaths__=False)
 
 
 def _reads_overlooked(spark: SparkSession) -> bool:
@@ -212,7 +212,7 @@ def read_files(spark: SparkSession, root: str, days: Iterable[date] | None = Non
         return empty_frame(spark, FILE_SCHEMA)
     if folder := _mounted_folder(spark, root):
         return _open_mounted(_list_mounted(spark, folder, wanted), folder)
-    files = _from_binary_files(_load(spark, root, wanted, "binaryFile"), root)
+    files = _from_binary_files(_load(spark, root, map(str, wanted), "binaryFile"), root)
     overlooked = _overlooked_keys(spark, root, wanted)
     return files.union(_read_overlooked(spark, root, overlooked)) if overlooked else files
 
@@ -253,12 +253,12 @@ def with_exact_times(listing: DataFrame, root: str) -> DataFrame:
     return listing.withColumn("modified_at", exact)
 
 
-def read_lines(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
-    """Each ``line`` in the days' folders, with the ``offset`` of the split that it was read from.
+def read_lines(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """Each ``line`` of the given files, with the ``offset`` of the split that it was read from.
 
     Only a line feed ends a line, so carriage returns are kept.
     """
-    return _load(spark, root, days, "text", lineSep="\n").select(
+    return _load(spark, root, keys, "text", lineSep="\n").select(
         *_identity(spark, root),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line"),

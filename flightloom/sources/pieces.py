@@ -9,11 +9,10 @@ in which it began. Only a few figures per chunk are ever brought together for on
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightloom.operators.joins import lookup_join
-from flightloom.operators.relational import any_of
 from flightloom.session import as_bytes, exclusive_settings
 from flightloom.sources.feed import OVERLOOKED_ENDING, read_files, read_lines
 from flightloom.sources.records import ends_in_quotes, first_row, parse_files
@@ -48,18 +47,14 @@ def _concatenation(order: str, text: Column) -> Column:
     return F.array_join(parts["text"], "").alias("text")
 
 
-def _read_chunks(files: DataFrame, root: str, key_ranges: Sequence[Row]) -> DataFrame:
-    """The ``text`` of each split of the files, which lie within the given range of each day."""
-    spark = files.sparkSession
-    in_range = any_of([F.col("file_key").between(first, last) for _, first, last in key_ranges])
-    chunks = (
-        read_lines(spark, root, [day for day, _, _ in key_ranges])
-        .where(_is_large(spark) & in_range)
+def _read_chunks(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """The ``text`` of each split of the files. Their folders are not listed again."""
+    return (
+        read_lines(spark, root, keys)
         .withColumn("line_no", F.monotonically_increasing_id())
         .groupBy(*_CHUNK)
         .agg(_concatenation("line_no", F.concat("line", F.lit("\n"))))
     )
-    return lookup_join(chunks, files.select("file_key"), ["file_key"])
 
 
 def _find_seams(chunks: DataFrame) -> DataFrame:
@@ -109,16 +104,15 @@ def _mend_rows(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _cut_files(files: DataFrame, root: str, key_ranges: Sequence[Row]) -> DataFrame:
+def _cut_files(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """The files' text in runs of whole rows, stored so that later passes need not cut it again."""
-    spark = files.sparkSession
     settings = {
         "spark.sql.files.maxPartitionBytes": str(_piece_bytes(spark)),
         # By default a task would assemble 128 chunks in memory at a time.
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4",
     }
     with exclusive_settings(spark, settings):
-        chunks = materialize(_read_chunks(files, root, key_ranges))
+        chunks = materialize(_read_chunks(spark, root, keys))
         return materialize(_mend_rows(chunks))
 
 
@@ -161,10 +155,11 @@ def parse_pieces(files: DataFrame, root: str) -> DataFrame:
     """
     is_large = _is_large(files.sparkSession)
     large = files.where(is_large).drop("body")
-    key_ranges = large.groupBy("ds").agg(F.min("file_key"), F.max("file_key")).collect()
-    if not key_ranges:
+    # There are fewer of these than splits, of which Spark holds a list anyway.
+    keys = [key for (key,) in large.select("file_key").collect()]
+    if not keys:
         return parse_files(files)
-    texts = _cut_files(large, root, key_ranges)
+    texts = _cut_files(files.sparkSession, root, keys)
     pieces = lookup_join(_settle_files(parse_files(_repeat_headers(texts))), large, ["file_key"])
     return parse_files(files.where(~is_large)).unionByName(pieces)
 

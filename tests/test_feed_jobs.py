@@ -237,6 +237,16 @@ def test_scheduled_runs_load_only_their_own_days(spark, feed, out):
     assert changed_folders(before, out) == {f"users/t/avia/{TUESDAY}"}
 
 
+def test_a_run_gathers_no_list_of_the_files_beside_a_large_one(spark, gathered_per_file):
+    def copy(root, folder):
+        write_feed(folder / "feed", {f"{MONDAY}/z.csv": "gate\n" + "1\n" * 300})
+        [report] = run_job(spark, "feed_copy", root, str(folder / "out"), "t", [MONDAY])
+        assert report.record_count == 300
+
+    with session_settings(spark, {PIECE_SETTING: "400"}):
+        assert gathered_per_file(copy) < 50
+
+
 def test_the_history_follows_the_days_on_which_a_column_has_values(spark, feed, out):
     bodies = {MONDAY: "n,x,gap,ds\n1,2,5,true\n2,3", TUESDAY: "n,x,gap\n.5,y,", WEDNESDAY: "N"}
     daily, merged = str(out / "daily"), str(out / "merged")

@@ -161,6 +161,15 @@ def test_listing_finds_data_files_under_their_exact_keys(spark, tmp_path, spelli
     assert_rows(list_files(spark, root).drop("modified_at"), [(key, DAY, 2) for key in data])
 
 
+def test_large_files_are_cut_under_their_exact_keys(spark, tmp_path, any_store):
+    keys = [f"{DAY}/{name}" for name in ("a b+c%20.csv", "deep/er/к=я", "[x]*?.txt")]
+    feed = dict.fromkeys(keys, "a\n" + "1\n" * 40) | {f"{DAY}/b._COPYING_": "a\n1"}
+    with session_settings(spark, {PIECE_SETTING: "50"}):
+        pieces = read_pieces(spark, any_store(write_feed(tmp_path / "a [feed]", feed)))
+    counts = pieces.groupBy("file_key").agg(F.count("*"), F.sum(F.size("records")))
+    assert_rows(counts, [*((key, 2, 40) for key in keys), (f"{DAY}/b._COPYING_", 1, 1)])
+
+
 def test_files_that_a_filter_excludes_are_not_opened(spark, tmp_path, capsys):
     files = read_files(spark, write_feed(tmp_path, {f"{DAY}/a": "1", "2024-01-16/b": "2"}))
     assert "content" not in plan_text(files.drop("body"), capsys)
