@@ -204,10 +204,14 @@ def days_to_load(spark: SparkSession, root: str, days: Iterable[date] | None) ->
     return feed_days(spark, root) if days is None else list(days)
 
 
+def _days_with_folders(spark: SparkSession, root: str, days: Iterable[date] | None) -> list[date]:
+    found = set(feed_days(spark, root))
+    return sorted(found if days is None else found.intersection(days))
+
+
 def read_files(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
     """The data files of the given days, or of all days. Other folders are not even listed."""
-    found = set(feed_days(spark, root))
-    wanted = sorted(found if days is None else found.intersection(days))
+    wanted = _days_with_folders(spark, root, days)
     if not wanted:
         return empty_frame(spark, FILE_SCHEMA)
     if folder := _mounted_folder(spark, root):
@@ -218,8 +222,11 @@ def read_files(spark: SparkSession, root: str, days: Iterable[date] | None = Non
 
 
 def list_files(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
-    """Like `read_files`, but without ``body``."""
-    return read_files(spark, root, days).drop("body")
+    """Like `read_files`, but without ``body``. Times in a mounted feed have microseconds."""
+    wanted, folder = _days_with_folders(spark, root, days), _mounted_folder(spark, root)
+    if wanted and folder:
+        return _list_mounted(spark, folder, wanted)
+    return read_files(spark, root, wanted).drop("body")
 
 
 def with_key_hashes(files: DataFrame, hashes: Iterable[int]) -> DataFrame:
@@ -238,21 +245,6 @@ def select_files(files: DataFrame, listed: DataFrame, root: str) -> DataFrame:
     return with_key_hashes(files, (value for (value,) in hashes))
 
 
-def with_exact_times(listing: DataFrame, root: str) -> DataFrame:
-    """Restore the microseconds of ``modified_at``, which a mounted folder has and Hadoop drops."""
-    scheme, _, folder = Files(listing.sparkSession).qualified(root).partition(":")
-    if scheme != "file":
-        return listing
-
-    # Defined here, so that it is shipped by value and executors need not have this package.
-    def micros(keys: pa.Array) -> pa.Array:
-        paths = (os.path.join(folder, key) for key in keys.to_pylist())
-        return pa.array([os.stat(path).st_mtime_ns // 1000 for path in paths], pa.int64())
-
-    exact = F.timestamp_micros(F.arrow_udf(micros, "bigint")("file_key"))
-    return listing.withColumn("modified_at", exact)
-
-
 def read_lines(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """Each ``line`` of the given files, with the ``offset`` of the split that it was read from.
 

@@ -215,6 +215,16 @@ def test_the_listing_has_every_data_file_with_its_exact_time(spark, feed):
         assert_rows(list_with_destinations(spark, root, "t").select("file_key"), [(keys[0],)])
 
 
+def test_the_listing_looks_at_each_file_once_and_in_few_tasks(spark, feed, tmp_path):
+    keys = [f"{MONDAY}/{n}.csv" for n in range(640)]
+    # This is Spark's default, under which its readers start a task for every 32 files.
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        listed = list_with_destinations(spark, feed(dict.fromkeys(keys, "a")), "t")
+        assert listed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        (tmp_path / "feed" / keys[0]).unlink()
+        assert sorted(row.file_key for row in listed.collect()) == sorted(keys)
+
+
 def test_scheduled_runs_load_only_their_own_days(spark, feed, out):
     root = feed({f"{MONDAY}/1": BROKEN, f"{MONDAY}/2": "a,b\n1", f"{TUESDAY}/1": "c"})
     starts = [("feed_copy", "15 23:45"), ("feed_copy", "15 00:00"), ("feed_copy", "17 00:00")]
