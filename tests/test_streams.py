@@ -153,6 +153,15 @@ def test_an_unchanged_newest_file_is_not_copied_again(spark, tmp_path, out, run,
     assert changed_folders(before, out) == {f"users/team/avia/{TUESDAY}"}
 
 
+def test_finding_the_newest_file_gathers_no_list_of_files(spark, gathered_per_file):
+    def copy(root, folder):
+        out, checkpoint = str(folder / "out"), str(folder / "checkpoint")
+        await_all([feed.stream_latest(spark, root, out, "team", checkpoint, until_caught_up=True)])
+        assert list(stored_files(out)) == [f"users/team/avia/{max(stored_files(root))}"]
+
+    assert gathered_per_file(copy) < 50
+
+
 def test_with_arrival_keys_only_their_days_are_listed(spark, tmp_path, out, run):
     root = write_feed(tmp_path / "feed", {f"{MONDAY}/1": "a\n1", f"{TUESDAY}/1": "a\n2"})
     notices = Inbox(spark, tmp_path / "notices", "file_key string")
