@@ -62,7 +62,7 @@ def _with_keys(
 def _parse_latest(
     spark: SparkSession, source: str, days: Iterable[date] | None
 ) -> tuple[dict[date, str], DataFrame]:
-    files = read_files(spark, source, days)
+    files = read_files(spark, source, days, newest_only=True)
     keys = latest_keys(files)
     return keys, _parse_chosen(files, source, keys)
 
@@ -147,7 +147,7 @@ def copy_latest(
     copy of the same name and nothing else.
     """
     days = days_to_load(spark, source, days)
-    files = read_files(spark, source, days)
+    files = read_files(spark, source, days, newest_only=True)
     reports = copy_files(files, source, destination, namespace, latest_keys(files))
     return finish_reports(days, reports)
 

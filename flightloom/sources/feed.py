@@ -117,7 +117,7 @@ def _mounted_folder(spark: SparkSession, root: str) -> bytes | None:
 
 
 def _list_mounted(spark: SparkSession, folder: bytes, days: Sequence[date]) -> DataFrame:
-    """The data files as they are now. A day's names are dealt out before any file is looked at."""
+    """Lists anew for every action. A day's names are dealt out before any file is looked at."""
 
     # Defined here, so that they are shipped by value and executors need not have this package.
     def keys_under(parent: bytes) -> Iterator[tuple[bytes]]:
@@ -145,13 +145,17 @@ def _list_mounted(spark: SparkSession, folder: bytes, days: Sequence[date]) -> D
         keys = keys.where(~key.endswith(OVERLOOKED_ENDING))
     dealt = keys.where(F.is_valid_utf8(key)).repartition(cores, "key")
     found = dealt.mapInArrow(describe, "key binary, size_bytes bigint, micros bigint")
-    listing = found.where(_is_data_file(key, F.col("size_bytes"))).select(
+    return found.where(_is_data_file(key, F.col("size_bytes"))).select(
         key.alias("file_key"),
         key_day(key).alias("ds"),
         "size_bytes",
         F.timestamp_micros("micros").alias("modified_at"),
     )
-    return materialize(listing)
+
+
+def _newest(listing: DataFrame) -> DataFrame:
+    """Each day's row with the greatest ``file_key``, which is a listing's first column."""
+    return listing.groupBy("ds").agg(F.max(F.struct("*")).alias("file")).select("file.*")
 
 
 def _open_mounted(listing: DataFrame, folder: bytes) -> DataFrame:
@@ -209,23 +213,35 @@ def _days_with_folders(spark: SparkSession, root: str, days: Iterable[date] | No
     return sorted(found if days is None else found.intersection(days))
 
 
-def read_files(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
-    """The data files of the given days, or of all days. Other folders are not even listed."""
+def read_files(
+    spark: SparkSession, root: str, days: Iterable[date] | None = None, newest_only: bool = False
+) -> DataFrame:
+    """The data files of the given days, or of all days. Other folders are not even listed.
+
+    ``newest_only`` keeps each day's greatest key. Unlike with a later filter, the other files are
+    not stored in the listing, and no tasks are started for them.
+    """
     wanted = _days_with_folders(spark, root, days)
     if not wanted:
         return empty_frame(spark, FILE_SCHEMA)
     if folder := _mounted_folder(spark, root):
-        return _open_mounted(_list_mounted(spark, folder, wanted), folder)
+        listing = _list_mounted(spark, folder, wanted)
+        return _open_mounted(materialize(_newest(listing) if newest_only else listing), folder)
     files = _from_binary_files(_load(spark, root, map(str, wanted), "binaryFile"), root)
-    overlooked = _overlooked_keys(spark, root, wanted)
-    return files.union(_read_overlooked(spark, root, overlooked)) if overlooked else files
+    if overlooked := _overlooked_keys(spark, root, wanted):
+        files = files.union(_read_overlooked(spark, root, overlooked))
+    if not newest_only:
+        return files
+    with tuned(spark):
+        keys = [file.file_key for file in _newest(files.select("file_key", "ds")).collect()]
+    return files.where(F.col("file_key").isin(keys))
 
 
 def list_files(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
     """Like `read_files`, but without ``body``. Times in a mounted feed have microseconds."""
     wanted, folder = _days_with_folders(spark, root, days), _mounted_folder(spark, root)
     if wanted and folder:
-        return _list_mounted(spark, folder, wanted)
+        return materialize(_list_mounted(spark, folder, wanted))
     return read_files(spark, root, wanted).drop("body")
 
 

@@ -78,7 +78,7 @@ def stream_latest(
 
     def look_at(days: Sequence[date]) -> None:
         handled = json.loads(state.read_text(path)) if state.exists(path) else {}
-        files = read_files(spark, source, days)
+        files = read_files(spark, source, days, newest_only=True)
         newest = latest_keys(files).items()
         if moved := {day: key for day, key in newest if key > handled.get(str(day), "")}:
             _announce(moved, copy_files(files, source, destination, namespace, moved), on_report)

@@ -170,6 +170,17 @@ def test_large_files_are_cut_under_their_exact_keys(spark, tmp_path, any_store):
     assert_rows(counts, [*((key, 2, 40) for key in keys), (f"{DAY}/b._COPYING_", 1, 1)])
 
 
+def test_the_newest_file_is_the_greatest_data_file_of_its_day(spark, tmp_path, any_store):
+    newest = {f"{DAY}/z/я.csv": "1", "2024-01-16/b._COPYING_": "2"}
+    others = [f"{DAY}/{name}" for name in ("z.csv", "z/z.csv", "zz/_SUCCESS")] + ["2024-01-16/a"]
+    empty = dict.fromkeys([f"{DAY}/zzz.csv", "2024-01-17/a"], "")
+    root = any_store(write_feed(tmp_path / "feed", newest | dict.fromkeys(others, "999") | empty))
+    files = read_files(spark, root, newest_only=True)
+    assert files.dtypes == read_files(spark, root).dtypes
+    assert_rows(files.select("file_key", "body"), newest.items())
+    assert_rows(read_files(spark, root, [date(2024, 1, 17)], newest_only=True), [])
+
+
 def test_files_that_a_filter_excludes_are_not_opened(spark, tmp_path, capsys):
     files = read_files(spark, write_feed(tmp_path, {f"{DAY}/a": "1", "2024-01-16/b": "2"}))
     assert "content" not in plan_text(files.drop("body"), capsys)

@@ -162,6 +162,17 @@ def test_finding_the_newest_file_gathers_no_list_of_files(spark, gathered_per_fi
     assert gathered_per_file(copy) < 50
 
 
+def test_superseded_files_add_no_tasks_to_a_copy(spark, gathered_per_file, monkeypatch):
+    def copy(root, folder):
+        out, checkpoint = str(folder / "out"), str(folder / "checkpoint")
+        await_all([feed.stream_latest(spark, root, out, "team", checkpoint, until_caught_up=True)])
+        assert list(stored_files(out)) == [f"users/team/avia/{max(stored_files(root))}"]
+
+    # With tasks this small, a few thousand files call for as many of them as a large feed does.
+    monkeypatch.setattr("flightloom.sources.feed._MOST_TASK_BYTES", 1024 * 1024)
+    assert gathered_per_file(copy) < 5
+
+
 def test_with_arrival_keys_only_their_days_are_listed(spark, tmp_path, out, run):
     root = write_feed(tmp_path / "feed", {f"{MONDAY}/1": "a\n1", f"{TUESDAY}/1": "a\n2"})
     notices = Inbox(spark, tmp_path / "notices", "file_key string")
